@@ -1,0 +1,46 @@
+"""Second, independent statements of the queries in DuckDB's SQL, which the tests compare with.
+
+Each ``sql/<name>.sql`` beside a package's code defines one relation over the tables of an extract.
+It is written for plainness, not for scale, and may select from the relations of other such files.
+A line ``-- reading <relation> for <table>`` evaluates it with that relation in the table's place.
+"""
+
+import re
+from functools import cache
+from pathlib import Path
+
+_SELECTED_FROM = re.compile(r"\b(FROM|JOIN) (\w+)")
+_STAND_IN = re.compile(r"^-- reading (\w+) for (\w+)$", re.MULTILINE)
+
+
+@cache
+def definitions() -> dict[str, str]:
+    """The text of every SQL file, by the name of the relation that it defines."""
+    paths = sorted(Path(__file__).parent.glob("*/sql/*.sql"))
+    return {path.stem: path.read_text(encoding="utf-8") for path in paths}
+
+
+def sql_for(name: str) -> str:
+    """One self-contained statement that returns the named relation."""
+    return with_definitions(definitions()[name])
+
+
+def with_definitions(statement: str) -> str:
+    """A statement, preceded by the definitions of all the relations that it needs."""
+    stand_ins = {table: relation for relation, table in _STAND_IN.findall(statement)}
+    needed: dict[str, str] = {}
+
+    def redirect(source: re.Match) -> str:
+        return f"{source[1]} {stand_ins.get(source[2], source[2])}"
+
+    def define(name: str, text: str) -> None:
+        if name not in stand_ins.values():
+            text = _SELECTED_FROM.sub(redirect, text)
+        for _, source in _SELECTED_FROM.findall(text):
+            if source in definitions() and source not in needed:
+                define(source, definitions()[source])
+        needed[name] = text
+
+    define("final_rows", statement)
+    relations = ",\n".join(f"{name} AS (\n{text}\n)" for name, text in needed.items())
+    return f"WITH {relations}\nSELECT * FROM final_rows"
