@@ -53,20 +53,24 @@ TABLES = {
 
 
 class Extract:
-    """The tables in an extract folder, and the layers derived from them as unwritten views."""
+    """The tables in an extract folder, and the layers derived from them as unwritten views.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    With ``before``, only the rows that were staged before that moment are seen.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, before: datetime | None = None):
         self.spark = tune(spark)
         self.data_dir = data_dir
+        self.before = before
 
     def table(self, name: str) -> DataFrame:
         """One of the extract's tables, under its declared schema."""
         return self.spark.read.schema(TABLES[name]).parquet(f"{self.data_dir}/{name}.parquet")
 
-    def staged(self, feed: Feed, before: datetime | None = None) -> DataFrame:
-        """A feed's staged rows: all of them, or those ingested before a moment."""
+    def staged(self, feed: Feed) -> DataFrame:
+        """A feed's staged rows."""
         rows = self.table(feed.staging.name)
-        return rows.where(F.col("ingestion_timestamp") < before) if before else rows
+        return rows.where(F.col("ingestion_timestamp") < self.before) if self.before else rows
 
     def staging_tables(self) -> dict[str, DataFrame]:
         """The three staging tables by name."""

@@ -26,6 +26,6 @@ def surrogate_key(column: Column | str) -> Column:
     return F.sha2(column, 256)
 
 
-def first_that_applies(rules: Iterable[tuple[str, Column]]) -> Column:
-    """The label of the first true condition, or null if there is none."""
-    return F.coalesce(*(F.when(condition, label) for label, condition in rules))
+def first_that_applies(rules: Iterable[tuple[str, Column]], otherwise: str | None = None) -> Column:
+    """The label of the first condition that is true."""
+    return F.coalesce(*(F.when(condition, label) for label, condition in rules), F.lit(otherwise))

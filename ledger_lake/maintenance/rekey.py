@@ -1,0 +1,73 @@
+"""Giving stored fact rows other dimension keys: after late records, or after a change of rule."""
+
+from collections.abc import Collection
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledger_lake.functions.text import first_that_applies
+from ledger_lake.operators.lookup import lookup
+from ledger_lake.operators.upsert import replace_rows
+from ledger_lake.plans import cleanse, star
+from ledger_lake.plans.load import stored_account_keys
+from ledger_lake.sources.catalog import CONTROL, DIM_ACCOUNTS, FACT_TRANSACTIONS, TableSpec
+from ledger_lake.sources.lake import Lake
+
+
+def repair_missing_keys(
+    lake: Lake, transactions: DataFrame, run_time: datetime, fact: TableSpec = FACT_TRANSACTIONS
+) -> DataFrame:
+    """Fill the fact's null keys from the stored dimensions, and return the rows that gained one.
+
+    The cleansed ``transactions`` supply the account id, which the fact does not keep. Rows that
+    have both keys are left alone, even if their account has changed hands since.
+    """
+    table = lake.table(fact)
+    stored = table.read()
+    unlinked = (
+        stored.where(F.col("dim_customer_id").isNull())
+        .withColumn("lacked_account", F.col("dim_account_id").isNull())
+        .drop("dim_account_id", "dim_customer_id", "processed_timestamp")
+        .join(transactions.select("transaction_id", "account_id"), "transaction_id")
+    )
+    found_account, found_customer = F.col("lacked_account"), F.col("dim_customer_id").isNotNull()
+    repaired = first_that_applies(
+        [
+            ("both", found_account & found_customer),
+            ("account", found_account),
+            ("customer", found_customer),
+        ]
+    )
+    repairs = (
+        lookup(unlinked, stored_account_keys(lake), "account_id", "inner")
+        .where(found_account | found_customer)
+        .select("*", cleanse.processed_at(run_time), repaired.alias("repaired"))
+    )
+    repairs = lake.save(CONTROL, "last_fact_repairs", repairs.select(*fact.columns, "repaired"))
+    replace_rows(table, stored, repairs, repairs, "transaction_id")
+    return repairs.select(
+        "transaction_id", "transaction_date", "dim_account_id", "dim_customer_id", "repaired"
+    )
+
+
+def backfill_fact(
+    lake: Lake,
+    staged_accounts: DataFrame,
+    transactions: DataFrame,
+    allowed_types: Collection[str],
+    first_day: date,
+    last_day: date,
+    run_time: datetime,
+) -> None:
+    """Rebuild the account dimension for other account types, and the fact for a range of days.
+
+    Both ends of the range are included. The partitions of other days are not touched.
+    """
+    accounts = cleanse.cleanse_accounts(staged_accounts, run_time, allowed_types)
+    lake.table(DIM_ACCOUNTS).overwrite(star.account_dimension(accounts))
+
+    fact = lake.table(FACT_TRANSACTIONS)
+    in_range = F.col("transaction_date").between(first_day, last_day)
+    rows = star.transaction_fact(transactions.where(in_range), stored_account_keys(lake), run_time)
+    fact.replace_partitions(rows, fact.partitions_of(fact.read().where(in_range)))

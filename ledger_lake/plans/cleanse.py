@@ -121,18 +121,19 @@ def cleanse_accounts(
     return newest.select(*account_columns(), processed_at(run_time))
 
 
-def transaction_columns(run_time: datetime) -> list[Column]:
-    """The cleansed form of an identified transaction row.
+def day_or_default(text: Column | str, run_time: datetime) -> Column:
+    """A transaction's date. One that is missing or malformed becomes the day of the run."""
+    return F.coalesce(parse_day(text), F.lit(run_day(run_time)))
 
-    A missing amount becomes zero, and a missing or malformed date becomes the day of the run.
-    """
-    day = F.coalesce(parse_day("transaction_date"), F.lit(run_day(run_time)))
+
+def transaction_columns(run_time: datetime) -> list[Column]:
+    """The cleansed form of an identified transaction row. A missing amount becomes zero."""
     return [
         F.col("record_id").alias("transaction_id"),
         trim_to_null("account_id").alias("account_id"),
         F.lower("transaction_type").alias("transaction_type"),
         or_zero("amount").alias("amount"),
-        day.alias("transaction_date"),
+        day_or_default("transaction_date", run_time).alias("transaction_date"),
     ]
 
 

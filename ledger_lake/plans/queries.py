@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledger_lake.extract import LAST_QUARTER, RUN_TIME, Extract
 from ledger_lake.operators.frames import union_all
-from ledger_lake.plans import cleanse, daily, ingest, load, marks, publish, star, transform
+from ledger_lake.plans import daily, ingest, load, marks, publish, star, transform
 from ledger_lake.plans.quarantine import FAULTY_LINES, quarantine_faulty_lines
 from ledger_lake.sources import catalog
 from ledger_lake.sources.catalog import ACCOUNTS, CUSTOMERS, FEEDS, TRANSACTIONS, Feed, TableSpec
@@ -186,9 +186,9 @@ def star_atomic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     extract = Extract(spark, data_dir)
     lake = extract.lake
-    publish.publish(lake, _draft_star(extract, before=LAST_QUARTER))
+    publish.publish(lake, _draft_star(lake, Extract(spark, data_dir, before=LAST_QUARTER)))
     opened = {"before": publish.current_release(lake)}
-    draft = _draft_star(extract)
+    draft = _draft_star(lake, extract)
     opened["during"] = publish.current_release(lake)
     publish.publish(lake, draft)
     opened["after"] = publish.current_release(lake)
@@ -211,11 +211,9 @@ def _write(extract: Extract, spec: TableSpec, rows: DataFrame) -> DataFrame:
     return extract.written(spec)
 
 
-def _draft_star(extract: Extract, before: datetime | None = None) -> Lake:
-    draft = publish.new_draft(extract.lake)
-    customers = cleanse.cleanse_customers(extract.staged(CUSTOMERS, before), RUN_TIME, extract.key)
-    accounts = cleanse.cleanse_accounts(extract.staged(ACCOUNTS, before), RUN_TIME)
-    transactions = cleanse.cleanse_transactions(extract.staged(TRANSACTIONS, before), RUN_TIME)
-    with Scratch(extract.spark) as scratch:
-        load.write_star(draft, customers, accounts, scratch.keep(transactions), RUN_TIME)
+def _draft_star(lake: Lake, extract: Extract) -> Lake:
+    draft = publish.new_draft(lake)
+    with Scratch(lake.spark) as scratch:
+        transactions = scratch.keep(extract.transactions)
+        load.write_star(draft, extract.customers, extract.accounts, transactions, RUN_TIME)
     return draft

@@ -6,9 +6,9 @@ they give the planner true sizes for the joins that follow.
 
 import tempfile
 import uuid
-from typing import Self
+from typing import Any, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from ledger_lake.errors import LakeError
 from ledger_lake.sources import files
@@ -50,6 +50,12 @@ class Scratch:
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def keep_and_measure(self, rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+        """Like :meth:`keep`, and also return an aggregate of the rows at no further scan."""
+        observation = Observation()
+        kept = self.keep(rows.observe(observation, aggregate.alias("value")))
+        return kept, observation.get["value"]
+
     def __enter__(self) -> Self:
         return self
 

@@ -48,13 +48,23 @@ class Table:
         """A filter that prunes a scan to the given top-level partitions."""
         return self._partition().isin(list(partitions))
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
+    def data_files(self) -> DataFrame:
+        """The ``path``, ``length`` and partition of each data file, listed at this call."""
+        columns = {"path": "string", "length": "bigint"}
+        columns |= {name: self.spec.columns[name] for name in self.spec.partition_by}
+        return self.spark.read.load(files.literal(self.path), "binaryFile", ddl(columns))
+
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[str], rebalance: bool = True
+    ) -> None:
         """Make rows the whole content of the given partitions, and of any other they fall in.
 
         Rows may come from the table itself, since Spark swaps folders only once every task has
-        succeeded. A listed partition that receives no row ceases to exist.
+        succeeded. A listed partition that receives no row ceases to exist. Without ``rebalance``,
+        rows go to files as the caller has spread them over tasks.
         """
-        filled = self._write(rows, F.collect_set(self._partition()), dynamic=True)
+        written_to = F.collect_set(self._partition())
+        filled = self._write(rows, written_to, dynamic=True, rebalance=rebalance)
         column = self.spec.partition_by[0]
         for emptied in sorted(set(partitions) - set(filled)):
             self.spark.sql(
@@ -85,6 +95,7 @@ class Table:
         measure: Column,
         mode: str = "overwrite",
         dynamic: bool = False,
+        rebalance: bool = True,
         load: str | None = None,
     ):
         """Write the declared columns and return the value of an aggregate over what was written."""
@@ -96,7 +107,7 @@ class Table:
         rows = rows.select(*declared)
         if dict(rows.dtypes) != declared:
             raise TypeError(f"{self.spec.name} takes {declared}, not {dict(rows.dtypes)}")
-        if folders:
+        if folders and rebalance:
             # Gathers each folder's rows into few files, yet splits an oversized one among tasks.
             rows = rows.hint("rebalance", *folders)
 
