@@ -6,19 +6,22 @@ a job writes goes to a new working lake in the session's shared checkpoint folde
 """
 
 from datetime import UTC, date, datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_lake.functions.pii import SecretKey
 from ledger_lake.plans import cleanse
+from ledger_lake.plans.load import stored_account_keys
 from ledger_lake.plans.star import Star, account_dimension, account_keys, customer_dimension
 from ledger_lake.session import tune
 from ledger_lake.sources.archive import LandingArchive
 from ledger_lake.sources.catalog import (
     ACCOUNTS,
     CUSTOMERS,
+    DIM_ACCOUNTS,
+    DIM_CUSTOMERS,
     FEEDS,
     TRANSACTIONS,
     Feed,
@@ -80,6 +83,17 @@ class Extract:
         """The files that wait to be ingested, ready to appear in a new landing folder."""
         return LandingArchive(self.table("landing_files"), self.table("landing_lines"))
 
+    def write_dimensions(self) -> DataFrame:
+        """Write the account and customer dimensions to the working lake, and return their keys."""
+        self.lake.write_all(
+            partial(self.lake.table(spec).overwrite, rows)
+            for spec, rows in (
+                (DIM_ACCOUNTS, account_dimension(self.accounts)),
+                (DIM_CUSTOMERS, customer_dimension(self.customers)),
+            )
+        )
+        return stored_account_keys(self.lake)
+
     def written(self, spec: TableSpec) -> DataFrame:
         """A table of the working lake, without the time of the run that wrote it."""
         return self.lake.table(spec).read().drop("processed_timestamp")

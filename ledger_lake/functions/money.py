@@ -31,6 +31,13 @@ def subtract(left: Column | str, right: Column | str) -> Column:
     return add(left, -as_column(right))
 
 
+def times(amount: Column, factor: int) -> Column:
+    """An amount times a whole number, narrowed as in :func:`add`. Null if it overflows."""
+    digits = len(str(abs(factor)))
+    exact = amount.try_cast(f"decimal({37 - digits},22)") * F.lit(factor).cast(f"decimal({digits})")
+    return F.coalesce(exact, F.try_multiply(amount, F.lit(factor)).try_cast(MONEY))
+
+
 def ratio(part: Column | str, whole: Column | str) -> Column:
     """``part / whole`` as a double, null if ``whole`` is zero. Decimal division keeps 6 places."""
     return F.try_divide(as_column(part).cast("double"), as_column(whole).cast("double"))

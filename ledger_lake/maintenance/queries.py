@@ -5,7 +5,6 @@ deliveries in two batches.
 """
 
 from datetime import UTC, date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +13,9 @@ from ledger_lake.extract import LAST_QUARTER, RUN_TIME, Extract
 from ledger_lake.maintenance import merge, rekey
 from ledger_lake.operators.upsert import classify_changes
 from ledger_lake.plans import cleanse, star
-from ledger_lake.plans.load import stored_account_keys
 from ledger_lake.sources.catalog import (
     ACCOUNTS,
     CUSTOMERS,
-    DIM_ACCOUNTS,
-    DIM_CUSTOMERS,
     FACT_TRANSACTIONS,
     INT_ACCOUNTS,
     INT_CUSTOMERS,
@@ -56,7 +52,7 @@ def int_accounts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after the merges, and whether each row was inserted, moved, updated or left."""
     now, then = Extract(spark, data_dir), Extract(spark, data_dir, before=LAST_QUARTER)
-    keys = _write_dimensions(now)
+    keys = now.write_dimensions()
     merge.start_fact(now.lake, then.staged(TRANSACTIONS), keys, RUN_TIME)
     start = materialize(now.written(FACT_TRANSACTIONS))
     for batch in _last_quarter_batches(now.staged(TRANSACTIONS)):
@@ -69,14 +65,14 @@ def fact_late_dimension_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows that gain a key when the last quarter's accounts and customers arrive."""
     now, then = Extract(spark, data_dir), Extract(spark, data_dir, before=LAST_QUARTER)
     _write_fact(now, keys=then.keys_by_account)
-    _write_dimensions(now)
+    now.write_dimensions()
     return rekey.repair_missing_keys(now.lake, now.transactions, RUN_TIME)
 
 
 def fact_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after credit accounts have been admitted for the first quarter of 2025 only."""
     extract = Extract(spark, data_dir)
-    _write_fact(extract, keys=_write_dimensions(extract))
+    _write_fact(extract, keys=extract.write_dimensions())
     rekey.backfill_fact(
         extract.lake,
         extract.staged(ACCOUNTS),
@@ -98,16 +94,6 @@ def _last_quarter_batches(staged: DataFrame) -> list[DataFrame]:
     ]
 
 
-def _write_dimensions(extract: Extract) -> DataFrame:
-    """Overwrite the account and customer dimensions, and return their keys by account."""
-    lake = extract.lake
-    lake.write_all(
-        partial(lake.table(spec).overwrite, getattr(extract.star, spec.name))
-        for spec in (DIM_ACCOUNTS, DIM_CUSTOMERS)
-    )
-    return stored_account_keys(lake)
-
-
 def _write_fact(extract: Extract, keys: DataFrame) -> None:
     rows = star.transaction_fact(extract.transactions, keys, RUN_TIME)
     extract.lake.table(FACT_TRANSACTIONS).overwrite(rows)

@@ -1,4 +1,4 @@
-"""Running totals and exact positions within groups of any size."""
+"""Running totals, and so exact ranks, within groups of any size."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -56,14 +56,6 @@ def running_totals(
     return joined.select(*rows.columns, *sums)
 
 
-def positions(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add each row's ``position`` in its group, from 1, and the ``group_size``."""
-    counted = running_totals(rows.withColumn("one", F.lit(1)), group, order, ["one"])
-    return counted.drop("one").withColumnsRenamed(
-        {"running_one": "position", "total_one": "group_size"}
-    )
-
-
 def percentile_position(size: Column, percent: int) -> Column:
     """``ceil(size * percent / 100)`` in integer arithmetic: the nearest-rank position."""
     return F.call_function("div", size * percent + 99, F.lit(100))

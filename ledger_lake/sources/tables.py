@@ -27,6 +27,10 @@ class Table:
             raise IncompleteTable(f"{self.path} is missing or was not completely written")
         return self._scan()
 
+    def read_or_empty(self) -> DataFrame:
+        """All rows, or none if nothing has ever been written."""
+        return self.read() if files.exists(self.spark, self.path) else self._empty()
+
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the table, rows and schema, and return how many rows were written."""
         return self._write(rows, F.count("*"))

@@ -8,8 +8,10 @@ this library gives the same result when replayed, so each row takes effect exact
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledger_lake.errors import LostProgress
+from ledger_lake.operators.frames import union_all
 from ledger_lake.sources import files
 from ledger_lake.sources.lake import Lake
 from ledger_lake.sources.tables import LoadLog
@@ -28,6 +30,7 @@ def drain(
     job: str,
     handle: Callable[[DataFrame, int], object],
     logs: Iterable[LoadLog] = (),
+    output_mode: str = "append",
 ) -> None:
     """Handle all that has arrived since the job's last run, then stop.
 
@@ -38,6 +41,7 @@ def drain(
     _require_progress(lake, progress, logs)
     query = (
         stream.writeStream.foreachBatch(handle)
+        .outputMode(output_mode)
         .option("checkpointLocation", progress)
         .trigger(availableNow=True)
         .start()
@@ -48,6 +52,16 @@ def drain(
         query.stop()
 
 
+def side_by_side(**streams: DataFrame) -> DataFrame:
+    """Several streams as one, so that one job and one progress record cover them all."""
+    return union_all(rows.select(F.struct("*").alias(name)) for name, rows in streams.items())
+
+
+def side(batch: DataFrame, name: str) -> DataFrame:
+    """The rows that one of the streams of :func:`side_by_side` has put into a batch."""
+    return batch.where(F.col(name).isNotNull()).select(f"{name}.*")
+
+
 def _require_progress(lake: Lake, progress: str, logs: Iterable[LoadLog]) -> None:
     offsets = files.children(lake.spark, f"{progress}/offsets")
     last_known = max((batch_load(int(name)) for name in offsets if name.isdigit()), default="")
