@@ -25,7 +25,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
 
 
 def partition_files(table: Table) -> DataFrame:
-    """The number of data ``files`` and their ``bytes`` per partition, as they are at this call."""
+    """The number of data ``files`` and their ``bytes`` per partition."""
     return table.data_files().groupBy(*table.spec.partition_by).agg(
         F.count("*").alias("files"), F.sum("length").alias("bytes")
     )

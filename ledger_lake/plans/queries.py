@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_lake.extract import LAST_QUARTER, RUN_TIME, Extract
+from ledger_lake.functions.money import total
 from ledger_lake.operators.frames import union_all
-from ledger_lake.plans import daily, ingest, load, marks, publish, star, transform
+from ledger_lake.plans import daily, drills, ingest, load, marks, publish, star, transform
 from ledger_lake.plans.quarantine import FAULTY_LINES, quarantine_faulty_lines
 from ledger_lake.sources import catalog
 from ledger_lake.sources.catalog import ACCOUNTS, CUSTOMERS, FEEDS, TRANSACTIONS, Feed, TableSpec
@@ -61,6 +62,29 @@ def ingest_after_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     return marks.ingest_after_marks(extract.lake, extract.landing_archive().deliver(), RUN_TIME)
 
 
+def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals per staged transaction file, after a run was stopped and started again.
+
+    The stop falls after the run has written its rows and before it has recorded its progress.
+    """
+    extract = Extract(spark, data_dir)
+    lake, archive = extract.lake, extract.landing_archive()
+    ingest.ingest_feed(lake, archive.deliver(MID_OCTOBER_RUN), TRANSACTIONS, MID_OCTOBER_RUN)
+    with drills.surviving_the_stop():
+        failing = drills.stopping_once(lake, [catalog.STAGING])
+        ingest.ingest_feed(failing, archive.deliver(), TRANSACTIONS, RUN_TIME)
+    ingest.ingest_feed(lake, archive.landing_dir, TRANSACTIONS, RUN_TIME)
+    return (
+        lake.staged(TRANSACTIONS)
+        .groupBy("source_file")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull("amount")).alias("null_amounts"),
+            total("amount").alias("amount_total"),
+        )
+    )
+
+
 def ingest_schema_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction staging after one run without the ``channel`` field and one with it."""
     extract = Extract(spark, data_dir)
@@ -155,27 +179,19 @@ def create_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after the daily job has added the landing files to the staged history."""
     extract = Extract(spark, data_dir)
-    landing_dir, run_time = prepare_daily_run(extract)
+    landing_dir, run_time = _prepare_daily_run(extract)
     daily.run_daily(extract.lake, landing_dir, run_time, extract.key, retries=0)
     return extract.written(catalog.FACT_TRANSACTIONS)
 
 
-def prepare_daily_run(extract: Extract) -> tuple[str, datetime]:
-    """Copy the staged history to the working lake and restore the landing folder.
-
-    Returns that folder and a run time after every load so far, so that new rows beat old ones.
-    """
-    lake = extract.lake
-    loads = union_all(extract.staged(feed).select("ingestion_timestamp") for feed in FEEDS)
-    last_load = loads.agg(F.zeroifnull(F.unix_seconds(F.max("ingestion_timestamp"))))
-    archive, (last_second,), *_ = lake.write_all(
-        [
-            extract.landing_archive,
-            last_load.first,
-            *(partial(ingest.import_history, lake, feed, extract.staged(feed)) for feed in FEEDS),
-        ]
-    )
-    return archive.deliver(), max(RUN_TIME, datetime.fromtimestamp(last_second + 1, UTC))
+def daily_run_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals of all eleven tables, after each stage was stopped midway and retried."""
+    extract = Extract(spark, data_dir)
+    landing_dir, run_time = _prepare_daily_run(extract)
+    layers = [catalog.STAGING, catalog.CLEANSED, catalog.CURATED]
+    failing = drills.stopping_once(extract.lake, layers)
+    daily.run_daily(failing, landing_dir, run_time, extract.key, retry_delay=timedelta(0))
+    return drills.control_totals(extract.lake)
 
 
 def star_atomic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,6 +217,24 @@ def star_atomic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(seen).groupBy(*seen[0].columns).agg(F.count("*").alias("row_count"))
 
 
+def _prepare_daily_run(extract: Extract) -> tuple[str, datetime]:
+    """Copy the staged history to the working lake and restore the landing folder.
+
+    Returns that folder and a run time after every load so far, so that new rows beat old ones.
+    """
+    lake = extract.lake
+    loads = union_all(extract.staged(feed).select("ingestion_timestamp") for feed in FEEDS)
+    last_load = loads.agg(F.zeroifnull(F.unix_seconds(F.max("ingestion_timestamp"))))
+    archive, (last_second,), *_ = lake.write_all(
+        [
+            extract.landing_archive,
+            last_load.first,
+            *(partial(ingest.import_history, lake, feed, extract.staged(feed)) for feed in FEEDS),
+        ]
+    )
+    return archive.deliver(), max(RUN_TIME, datetime.fromtimestamp(last_second + 1, UTC))
+
+
 def _ingest_one(extract: Extract, feed: Feed) -> DataFrame:
     ingest.ingest_feed(extract.lake, extract.landing_archive().deliver(), feed, RUN_TIME)
     return extract.lake.staged(feed).drop("ingestion_timestamp")

@@ -7,6 +7,7 @@ from ledger_lake.extract import RUN_DATE, Extract
 from ledger_lake.operators.frames import union_all
 from ledger_lake.quality import consistency, deliveries, duplicates, losses
 from ledger_lake.quality.profile import profile
+from ledger_lake.quality.sampling import monetary_unit_sample
 from ledger_lake.sources.catalog import ACCOUNTS, FEEDS, LINEAGE, QUARANTINE, TRANSACTIONS
 
 
@@ -75,3 +76,8 @@ def transaction_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def double_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that were posted more than once under different ids."""
     return duplicates.repeated_postings(Extract(spark, data_dir).described_transactions)
+
+
+def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An auditor's sample of transactions, drawn at every 25,000 of absolute amount."""
+    return monetary_unit_sample(Extract(spark, data_dir).transactions)

@@ -9,6 +9,7 @@ STAGING = "staging"
 CLEANSED = "cleansed"
 CURATED = "curated"
 MARTS = "marts"
+MODELS = "models"
 QUARANTINE = "quarantine"
 CONTROL = "control"
 

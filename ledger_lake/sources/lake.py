@@ -33,7 +33,9 @@ class Lake:
         return self.path(CONTROL, f"progress/{job}")
 
     def table(self, spec: TableSpec) -> Table:
-        """A table that is written whole."""
+        """The table that a spec describes."""
+        if LOAD in spec.partition_by:
+            return self.log(spec)
         return Table(self.spark, self.path(spec.layer, spec.name), spec, self.on_write)
 
     def log(self, spec: TableSpec) -> LoadLog:
@@ -58,7 +60,7 @@ class Lake:
         has_files = self.spark.read.format("binaryFile").load(path).select("path").take(1)
         for spec in CORE_TABLES:
             if (spec.layer, spec.name) == (layer, name) and not has_files:
-                return (self.log if LOAD in spec.partition_by else self.table)(spec).read()
+                return self.table(spec).read()
         return self.spark.read.option("mergeSchema", "true").parquet(path)
 
     def write_all(self, writes: Iterable[Callable[[], object]]) -> list:

@@ -11,6 +11,8 @@ from ledger_lake.sources import files
 from ledger_lake.sources.catalog import LOAD, TableSpec, ddl
 from ledger_lake.sources.scratch import Scratch
 
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -53,10 +55,11 @@ class Table:
         return self._partition().isin(list(partitions))
 
     def data_files(self) -> DataFrame:
-        """The ``path``, ``length`` and partition of each data file, listed at this call."""
-        columns = {"path": "string", "length": "bigint"}
-        columns |= {name: self.spec.columns[name] for name in self.spec.partition_by}
-        return self.spark.read.load(files.literal(self.path), "binaryFile", ddl(columns))
+        """The ``path``, ``length`` and partition of each data file."""
+        folders = {name: self.spec.columns[name] for name in self.spec.partition_by}
+        schema = f"{_FILE_LISTING}, {ddl(folders)}" if folders else _FILE_LISTING
+        listing = self.spark.read.load(files.literal(self.path), "binaryFile", schema)
+        return listing.select("path", "length", *folders)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[str], rebalance: bool = True
