@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from ledger_lake.functions.pii import SecretKey
 from ledger_lake.plans import cleanse
-from ledger_lake.plans.load import stored_account_keys
-from ledger_lake.plans.star import Star, account_dimension, account_keys, customer_dimension
+from ledger_lake.plans.load import stored_account_links
+from ledger_lake.plans.star import Star, account_dimension, account_links, customer_dimension
 from ledger_lake.session import tune
 from ledger_lake.sources.archive import LandingArchive
 from ledger_lake.sources.catalog import (
@@ -29,7 +29,7 @@ from ledger_lake.sources.catalog import (
     ddl,
 )
 from ledger_lake.sources.lake import Lake
-from ledger_lake.sources.scratch import new_folder
+from ledger_lake.sources.scratch import materialize, new_folder
 
 RUN_TIME = datetime(2025, 11, 9, 12, tzinfo=UTC)
 RUN_DATE = RUN_TIME.date()
@@ -84,7 +84,7 @@ class Extract:
         return LandingArchive(self.table("landing_files"), self.table("landing_lines"))
 
     def write_dimensions(self) -> DataFrame:
-        """Write the account and customer dimensions to the working lake, and return their keys."""
+        """Write the account and customer dimensions to the working lake; return their links."""
         self.lake.write_all(
             partial(self.lake.table(spec).overwrite, rows)
             for spec, rows in (
@@ -92,7 +92,7 @@ class Extract:
                 (DIM_CUSTOMERS, customer_dimension(self.customers)),
             )
         )
-        return stored_account_keys(self.lake)
+        return stored_account_links(self.lake)
 
     def written(self, spec: TableSpec) -> DataFrame:
         """A table of the working lake, without the time of the run that wrote it."""
@@ -130,9 +130,14 @@ class Extract:
         return cleanse.transaction_details(self.staged(TRANSACTIONS), RUN_TIME)
 
     @cached_property
-    def keys_by_account(self) -> DataFrame:
-        """The account and customer dimension keys per ``account_id``."""
-        return account_keys(account_dimension(self.accounts), customer_dimension(self.customers))
+    def stored_transactions(self) -> DataFrame:
+        """The cleansed transactions, computed once for a job that reads them several times."""
+        return materialize(self.transactions)
+
+    @cached_property
+    def links(self) -> DataFrame:
+        """The account and customer that each account's transactions link to."""
+        return account_links(self.accounts, self.customers)
 
     @cached_property
     def star(self) -> Star:

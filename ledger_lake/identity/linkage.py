@@ -1,6 +1,8 @@
 """Probabilistic record linkage, for records that differ in several fields at once."""
 
 import json
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,24 +70,24 @@ def _birth_keys(born: Column) -> list[Column]:
 def _candidates(records: DataFrame, scratch: Scratch) -> DataFrame:
     """The pairs of ids worth comparing, as ``source`` and ``target``.
 
-    Their full names are within two edits, and their birth dates are near or their addresses equal;
-    or, after a change of surname, their first names are near and all else is equal. Records that
-    are identical in such a respect are each paired with the first of them, not with one another.
+    Each search names traits that two records must share, and a name of theirs that must be within
+    two edits. Records that are identical in such a respect are each paired with the first of them,
+    not with one another.
     """
-    traits = F.col("traits")
-    full_name = F.concat(traits["first"], F.lit(" "), traits["last"])
-    born, street = traits["born"], traits["street"]
+    first, last, born, street = (F.col("traits")[at] for at in ("first", "last", "born", "street"))
+    full_name = F.concat(first, F.lit(" "), last)
     searches = [
-        *((shared, full_name) for shared in (born, street, *_birth_keys(born))),
-        (F.concat(born.cast("string"), street), traits["first"]),
-    ]
-    keys = [
-        F.struct(
-            F.when(shared.isNotNull(), F.xxhash64(F.lit(number), shared)).alias("block"),
-            name.alias("name"),
-        )
-        for number, (shared, name) in enumerate(searches)
+        ([born], full_name),
+        ([street], full_name),
+        ([born, street], first),
+        *(([near_birth, first], last) for near_birth in _birth_keys(born)),
+        *(([near_birth, last], first) for near_birth in _birth_keys(born)),
     ]
+    keys = []
+    for number, (shared, name) in enumerate(searches):
+        known = reduce(and_, (trait.isNotNull() for trait in shared))
+        block = F.when(known, F.xxhash64(F.lit(number), *shared))
+        keys.append(F.struct(block.alias("block"), name.alias("name")))
     entries = records.select("customer_id", F.inline(F.array(*keys))).dropna()
     firsts = scratch.keep(entries.groupBy("block", "name").agg(F.min("customer_id").alias("first")))
 

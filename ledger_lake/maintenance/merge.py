@@ -73,16 +73,21 @@ def merge_accounts(
     return upsert_whole(lake.table(VERSIONED_ACCOUNTS), updates, ACCOUNTS.key, F.col(VERSION))
 
 
-def start_fact(lake: Lake, staged: DataFrame, keys: DataFrame, run_time: datetime) -> None:
+def start_fact(lake: Lake, staged: DataFrame, links: DataFrame, run_time: datetime) -> None:
     """Overwrite the fact and its date and type dimensions, for later batches to be merged into."""
     with Scratch(lake.spark) as scratch:
         transactions = scratch.keep(versioned_transactions(staged, run_time))
-        fact = star.transaction_fact(transactions, keys, run_time, carry=(VERSION,))
-        tables = [*_own_dimensions(lake, transactions), (lake.table(VERSIONED_FACT), fact)]
-        lake.write_all(partial(table.overwrite, rows) for table, rows in tables)
+        fact = star.fact_by_day(transactions, links, run_time, carry=[VERSION])
+        dimensions = _own_dimensions(lake, transactions)
+        lake.write_all(
+            [
+                *(partial(table.overwrite, rows) for table, rows in dimensions),
+                partial(lake.table(VERSIONED_FACT).overwrite, fact, rebalance=False),
+            ]
+        )
 
 
-def merge_fact(lake: Lake, batch: DataFrame, keys: DataFrame, run_time: datetime) -> list[str]:
+def merge_fact(lake: Lake, batch: DataFrame, links: DataFrame, run_time: datetime) -> list[str]:
     """Merge staged transactions into the fact, and return the dates that were rewritten.
 
     New dates and types go to their dimensions first, so that no stored key ever dangles.
@@ -91,7 +96,7 @@ def merge_fact(lake: Lake, batch: DataFrame, keys: DataFrame, run_time: datetime
         transactions = scratch.keep(versioned_transactions(batch, run_time))
         dimensions = _own_dimensions(lake, transactions)
         lake.write_all(partial(_add_missing, table, rows) for table, rows in dimensions)
-        updates = star.transaction_fact(transactions, keys, run_time, carry=(VERSION,))
+        updates = star.transaction_fact(transactions, links, run_time, carry=[VERSION])
         return upsert_partitions(lake.table(VERSIONED_FACT), updates, TRANSACTIONS.key)
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from ledger_lake.extract import LAST_QUARTER, RUN_TIME, Extract
 from ledger_lake.maintenance import merge, rekey
 from ledger_lake.operators.upsert import classify_changes
-from ledger_lake.plans import cleanse, star
+from ledger_lake.plans import cleanse
+from ledger_lake.plans.load import write_fact
 from ledger_lake.sources.catalog import (
     ACCOUNTS,
     CUSTOMERS,
@@ -52,11 +53,11 @@ def int_accounts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after the merges, and whether each row was inserted, moved, updated or left."""
     now, then = Extract(spark, data_dir), Extract(spark, data_dir, before=LAST_QUARTER)
-    keys = now.write_dimensions()
-    merge.start_fact(now.lake, then.staged(TRANSACTIONS), keys, RUN_TIME)
+    links = now.write_dimensions()
+    merge.start_fact(now.lake, then.staged(TRANSACTIONS), links, RUN_TIME)
     start = materialize(now.written(FACT_TRANSACTIONS))
     for batch in _last_quarter_batches(now.staged(TRANSACTIONS)):
-        merge.merge_fact(now.lake, batch, keys, RUN_TIME)
+        merge.merge_fact(now.lake, batch, links, RUN_TIME)
     final = now.written(FACT_TRANSACTIONS)
     return classify_changes(start, final, "transaction_id", ["transaction_date"]).drop("previous")
 
@@ -64,19 +65,19 @@ def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_late_dimension_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows that gain a key when the last quarter's accounts and customers arrive."""
     now, then = Extract(spark, data_dir), Extract(spark, data_dir, before=LAST_QUARTER)
-    _write_fact(now, keys=then.keys_by_account)
+    write_fact(now.lake, now.stored_transactions, then.links, RUN_TIME)
     now.write_dimensions()
-    return rekey.repair_missing_keys(now.lake, now.transactions, RUN_TIME)
+    return rekey.repair_missing_keys(now.lake, now.stored_transactions, RUN_TIME)
 
 
 def fact_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after credit accounts have been admitted for the first quarter of 2025 only."""
     extract = Extract(spark, data_dir)
-    _write_fact(extract, keys=extract.write_dimensions())
+    write_fact(extract.lake, extract.stored_transactions, extract.write_dimensions(), RUN_TIME)
     rekey.backfill_fact(
         extract.lake,
         extract.staged(ACCOUNTS),
-        extract.transactions,
+        extract.stored_transactions,
         BACKFILL_TYPES,
         *BACKFILL_DAYS,
         RUN_TIME,
@@ -92,8 +93,3 @@ def _last_quarter_batches(staged: DataFrame) -> list[DataFrame]:
         staged.where((ingested >= LAST_QUARTER) & (ingested < MID_QUARTER)),
         staged.where(ingested >= MID_QUARTER),
     ]
-
-
-def _write_fact(extract: Extract, keys: DataFrame) -> None:
-    rows = star.transaction_fact(extract.transactions, keys, RUN_TIME)
-    extract.lake.table(FACT_TRANSACTIONS).overwrite(rows)

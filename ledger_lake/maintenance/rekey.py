@@ -10,7 +10,7 @@ from ledger_lake.functions.text import first_that_applies
 from ledger_lake.operators.lookup import lookup
 from ledger_lake.operators.upsert import replace_rows
 from ledger_lake.plans import cleanse, star
-from ledger_lake.plans.load import stored_account_keys
+from ledger_lake.plans.load import stored_account_links
 from ledger_lake.sources.catalog import CONTROL, DIM_ACCOUNTS, FACT_TRANSACTIONS, TableSpec
 from ledger_lake.sources.lake import Lake
 
@@ -40,7 +40,7 @@ def repair_missing_keys(
         ]
     )
     repairs = (
-        lookup(unlinked, stored_account_keys(lake), "account_id", "inner")
+        star.with_party_keys(lookup(unlinked, stored_account_links(lake), "account_id", "inner"))
         .where(found_account | found_customer)
         .select("*", cleanse.processed_at(run_time), repaired.alias("repaired"))
     )
@@ -69,5 +69,5 @@ def backfill_fact(
 
     fact = lake.table(FACT_TRANSACTIONS)
     in_range = F.col("transaction_date").between(first_day, last_day)
-    rows = star.transaction_fact(transactions.where(in_range), stored_account_keys(lake), run_time)
-    fact.replace_partitions(rows, fact.partitions_of(fact.read().where(in_range)))
+    rows = star.fact_by_day(transactions.where(in_range), stored_account_links(lake), run_time)
+    fact.replace_partitions(rows, fact.partitions_of(fact.read().where(in_range)), rebalance=False)

@@ -14,11 +14,13 @@ def top_per_group(
     Spark plans this as a group limit that also runs before the shuffle, so each task sends at most
     ``count`` rows of a group, however many it has.
     """
-    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    return numbered.where(F.col(place) <= count)
+    in_order = Window.partitionBy(*group).orderBy(*order)
+    return rows.withColumn(place, F.row_number().over(in_order)).where(F.col(place) <= count)
 
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> DataFrame:
     """One whole row per key: the greatest by the given columns, with nulls lowest."""
     order = [F.desc_nulls_last(name) for name in by]
-    return top_per_group(rows, key, order, 1, "_place").drop("_place")
+    # A sort is fastest when the first bytes decide. Serial ids share theirs; their hashes do not.
+    hashed = rows.withColumn("_hash", F.hash(*key))
+    return top_per_group(hashed, ["_hash", *key], order, 1, "_place").drop("_hash", "_place")

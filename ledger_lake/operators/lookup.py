@@ -11,6 +11,10 @@ from ledger_lake.operators.frames import overall, shuffle_width
 
 _JOINS_THAT_KEEP_ROWS_APART = ("inner", "left", "left_semi", "left_anti")
 
+# Keys are counted in hash buckets, so that counting shuffles little however many keys there are.
+_BUCKETS_PER_PARTITION = 64
+_SLICES_PER_PARTITION = 4
+
 
 def lookup(
     rows: DataFrame,
@@ -22,12 +26,15 @@ def lookup(
     """Join rows, whose keys may be badly skewed, to a table with one row or a few per key.
 
     The table is broadcast if everything it is computed from fits the session's broadcast limit.
-    Otherwise both sides are shuffled, with the hot keys, null included, salted. ``condition``
-    further restricts matches; the columns it names must each be on one side only.
+    Otherwise both sides are shuffled, with the hot keys, null included, salted. Keys must have the
+    same types on both sides. ``condition`` further restricts matches; the columns it names must
+    each be on one side only.
     """
     if how not in _JOINS_THAT_KEEP_ROWS_APART:
         raise ValueError(f"how must be one of {_JOINS_THAT_KEEP_ROWS_APART}, not {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
+    if differing := [key for key in keys if dict(rows.dtypes)[key] != dict(table.dtypes)[key]]:
+        raise TypeError(f"equal keys of different types hash differently: {', '.join(differing)}")
     if fits_broadcast(table):
         table = F.broadcast(table)
     else:
@@ -57,16 +64,17 @@ def fits_broadcast(table: DataFrame) -> bool:
 def _salt_hot_keys(
     rows: DataFrame, table: DataFrame, keys: list[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """Add a ``_salt`` column that cuts each hot key into slices, and copy its matches to each."""
-    key_hash = F.xxhash64(*keys)
-    counts = rows.groupBy(key_hash.alias("_hot")).count()
-    slice_rows = overall(counts, F.sum("count")) / (4 * shuffle_width(rows))
+    """Add a ``_salt`` that cuts each overfull bucket into slices, and copy its matches to each."""
+    partitions = shuffle_width(rows)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS_PER_PARTITION * partitions))
+    counts = rows.groupBy(bucket.alias("_hot")).count()
+    slice_rows = overall(counts, F.sum("count")) / (_SLICES_PER_PARTITION * partitions)
     slices = F.least(F.ceil(F.col("count") / slice_rows), F.col("count"))
-    # Fewer than four keys per shuffle partition can exceed a slice, which bounds this broadcast.
+    # Fewer than four buckets per shuffle partition can exceed a slice, which bounds this broadcast.
     hot = F.broadcast(counts.select("_hot", slices.alias("_slices")).where(F.col("_slices") > 1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        side = side.join(hot, key_hash == F.col("_hot"), "left")
+        side = side.join(hot, bucket == F.col("_hot"), "left")
         return side.withColumn("_salt", salt).drop("_hot", "_slices")
 
     # The partition number separates even identical rows, and is the same when a task is rerun.

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_lake.functions import money
+from ledger_lake.operators.frames import shuffle_width
 from ledger_lake.sources.scratch import materialize
 
 
@@ -30,7 +31,7 @@ def running_totals(
         "running": within.rowsBetween(Window.unboundedPreceding, Window.currentRow),
         "total": within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
     }
-    local = blocks.withColumns(
+    local = blocks.repartitionById(shuffle_width(rows), "_block").withColumns(
         {
             f"{kind}_{name}": F.sum(name).over(frame)
             for name in measures

@@ -25,6 +25,7 @@ from ledger_lake.sources.catalog import (
     STAR_TABLES,
 )
 from ledger_lake.sources.lake import Lake
+from ledger_lake.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +43,7 @@ def write_star(
     transactions: DataFrame,
     run_time: datetime,
 ) -> None:
-    """Overwrite the four dimensions, and then the fact with keys from the written dimensions."""
+    """Overwrite the four dimensions, and then the fact with links to the written dimensions."""
     dimensions = [
         (DIM_CUSTOMERS, star.customer_dimension(customers)),
         (DIM_ACCOUNTS, star.account_dimension(accounts)),
@@ -50,18 +51,20 @@ def write_star(
         (DIM_TRANSACTION_TYPE, star.type_dimension(transactions)),
     ]
     lake.write_all(partial(lake.table(spec).overwrite, rows) for spec, rows in dimensions)
-    write_fact(lake, transactions, stored_account_keys(lake), run_time)
+    with Scratch(lake.spark) as scratch:
+        # The links are a small part of the dimensions. Stored, their true size picks the join.
+        write_fact(lake, transactions, scratch.keep(stored_account_links(lake)), run_time)
 
 
-def stored_account_keys(lake: Lake) -> DataFrame:
-    """The dimension keys per ``account_id``, from the lake's written dimensions."""
-    return star.account_keys(lake.table(DIM_ACCOUNTS).read(), lake.table(DIM_CUSTOMERS).read())
+def stored_account_links(lake: Lake) -> DataFrame:
+    """What each account's transactions link to, according to the lake's written dimensions."""
+    return star.account_links(lake.table(DIM_ACCOUNTS).read(), lake.table(DIM_CUSTOMERS).read())
 
 
-def write_fact(lake: Lake, transactions: DataFrame, keys: DataFrame, run_time: datetime) -> None:
+def write_fact(lake: Lake, transactions: DataFrame, links: DataFrame, run_time: datetime) -> None:
     """Overwrite the fact, and fail if the join has lost or multiplied a transaction."""
-    rows = star.transaction_fact(transactions, keys, run_time)
-    write = partial(lake.table(FACT_TRANSACTIONS).overwrite, rows)
+    rows = star.fact_by_day(transactions, links, run_time)
+    write = partial(lake.table(FACT_TRANSACTIONS).overwrite, rows, rebalance=False)
     written, expected = run_together(lake.spark, [write, transactions.count])
     if written != expected:
         raise CheckFailed(f"the fact has {written} rows for {expected} transactions")

@@ -165,7 +165,7 @@ def dim_transaction_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction fact, with null keys where an account or a customer is not known."""
     extract = Extract(spark, data_dir)
-    load.write_fact(extract.lake, extract.transactions, extract.keys_by_account, RUN_TIME)
+    load.write_fact(extract.lake, extract.stored_transactions, extract.links, RUN_TIME)
     return extract.written(catalog.FACT_TRANSACTIONS)
 
 

@@ -1,10 +1,11 @@
 """The star schema: four dimensions and the transaction fact, as functions of the cleansed rows."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_lake.functions.dates import date_key
@@ -45,23 +46,50 @@ def type_dimension(transactions: DataFrame) -> DataFrame:
     return types.select(surrogate_key("transaction_type").alias("dim_transaction_type_id"), "*")
 
 
-def account_keys(dim_accounts: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    """Per ``account_id``, the two dimension keys that its transactions get."""
-    owners = dim_customers.select("customer_id", "dim_customer_id")
-    accounts = dim_accounts.select("account_id", "dim_account_id", "customer_id")
-    return lookup(accounts, owners, "customer_id").drop("customer_id")
+def account_links(accounts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per ``account_id``, the ids of the dimension rows that its transactions link to."""
+    owners = customers.select("customer_id", F.col("customer_id").alias("linked_customer"))
+    return lookup(accounts.select("account_id", "customer_id"), owners, "customer_id").select(
+        "account_id", F.col("account_id").alias("linked_account"), "linked_customer"
+    )
+
+
+def with_party_keys(linked: DataFrame) -> DataFrame:
+    """Add the account and customer dimension keys to rows that have their :func:`account_links`."""
+    return linked.withColumns(
+        {
+            "dim_account_id": surrogate_key("linked_account"),
+            "dim_customer_id": surrogate_key("linked_customer"),
+        }
+    )
 
 
 def transaction_fact(
-    transactions: DataFrame, keys: DataFrame, run_time: datetime, carry: tuple[str, ...] = ()
+    transactions: DataFrame, links: DataFrame, run_time: datetime, carry: Sequence[str] = ()
 ) -> DataFrame:
-    """Exactly one fact row per transaction, given the :func:`account_keys`.
+    """Exactly one fact row per transaction, given the :func:`account_links`.
 
     A missing, unknown or rejected account leaves both of those keys null. The date and type
     dimensions are made from these very rows, so their keys are computed instead of looked up, and
     the transactions pass through a single join. ``carry`` names input columns to keep.
     """
-    return lookup(transactions, keys, "account_id").select(
+    keyed = lookup(transactions, with_party_keys(links), "account_id")
+    return keyed.select(*_fact_columns(run_time), *carry)
+
+
+def fact_by_day(
+    transactions: DataFrame, links: DataFrame, run_time: datetime, carry: Sequence[str] = ()
+) -> DataFrame:
+    """The :func:`transaction_fact`, with each day's rows gathered into few tasks for writing.
+
+    Four hashes make up most of a fact row, so they are computed only after that shuffle.
+    """
+    gathered = lookup(transactions, links, "account_id").hint("rebalance", "transaction_date")
+    return with_party_keys(gathered).select(*_fact_columns(run_time), *carry)
+
+
+def _fact_columns(run_time: datetime) -> list[Column | str]:
+    return [
         surrogate_key("transaction_id").alias("fact_transaction_id"),
         "transaction_id",
         surrogate_key("transaction_type").alias("dim_transaction_type_id"),
@@ -71,8 +99,7 @@ def transaction_fact(
         "amount",
         "transaction_date",
         processed_at(run_time),
-        *carry,
-    )
+    ]
 
 
 @dataclass(frozen=True)
@@ -95,11 +122,10 @@ class Star:
         cls, customers: DataFrame, accounts: DataFrame, transactions: DataFrame, run_time: datetime
     ) -> Self:
         """The star as views over cleansed rows, with nothing written."""
-        dim_customers, dim_accounts = customer_dimension(customers), account_dimension(accounts)
         return cls(
-            dim_customers,
-            dim_accounts,
+            customer_dimension(customers),
+            account_dimension(accounts),
             date_dimension(transactions),
             type_dimension(transactions),
-            transaction_fact(transactions, account_keys(dim_accounts, dim_customers), run_time),
+            transaction_fact(transactions, account_links(accounts, customers), run_time),
         )

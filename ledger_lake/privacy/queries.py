@@ -9,6 +9,7 @@ from ledger_lake.functions.pii import SecretKey
 from ledger_lake.operators.protect import protect
 from ledger_lake.plans.cleanse import CUSTOMER_POLICY
 from ledger_lake.plans.ingest import import_history
+from ledger_lake.plans.star import customer_dimension, fact_by_day
 from ledger_lake.privacy.erasure import erase_customers
 from ledger_lake.privacy.risk import anonymity_groups
 from ledger_lake.privacy.rotation import rotate_key
@@ -42,12 +43,13 @@ def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out the extract's erasure requests on a working lake, and return the receipts."""
     extract = Extract(spark, data_dir)
     lake = extract.lake
+    fact = fact_by_day(extract.transactions, extract.links, RUN_TIME)
     lake.write_all(
         [
             partial(import_history, lake, CUSTOMERS, extract.staged(CUSTOMERS)),
             partial(lake.table(INT_CUSTOMERS).overwrite, extract.customers),
-            partial(lake.table(DIM_CUSTOMERS).overwrite, extract.star.dim_customers),
-            partial(lake.table(FACT_TRANSACTIONS).overwrite, extract.star.fact_transactions),
+            partial(lake.table(DIM_CUSTOMERS).overwrite, customer_dimension(extract.customers)),
+            partial(lake.table(FACT_TRANSACTIONS).overwrite, fact, rebalance=False),
         ]
     )
     return erase_customers(lake, extract.table("erasure_requests"))

@@ -29,13 +29,20 @@ class Table:
             raise IncompleteTable(f"{self.path} is missing or was not completely written")
         return self._scan()
 
+    def exists(self) -> bool:
+        """Whether anything has ever been written."""
+        return files.exists(self.spark, self.path)
+
     def read_or_empty(self) -> DataFrame:
         """All rows, or none if nothing has ever been written."""
-        return self.read() if files.exists(self.spark, self.path) else self._empty()
+        return self.read() if self.exists() else self._empty()
+
+    def overwrite(self, rows: DataFrame, rebalance: bool = True) -> int:
+        """Replace the table, rows and schema, and return how many rows were written.
 
-    def overwrite(self, rows: DataFrame) -> int:
-        """Replace the table, rows and schema, and return how many rows were written."""
-        return self._write(rows, F.count("*"))
+        Without ``rebalance``, rows go to files as the caller has spread them over tasks.
+        """
+        return self._write(rows, F.count("*"), rebalance=rebalance)
 
     def append(self, rows: DataFrame) -> int:
         """Add rows in new files and return how many they were."""
@@ -67,8 +74,7 @@ class Table:
         """Make rows the whole content of the given partitions, and of any other they fall in.
 
         Rows may come from the table itself, since Spark swaps folders only once every task has
-        succeeded. A listed partition that receives no row ceases to exist. Without ``rebalance``,
-        rows go to files as the caller has spread them over tasks.
+        succeeded. A listed partition that receives no row ceases to exist.
         """
         written_to = F.collect_set(self._partition())
         filled = self._write(rows, written_to, dynamic=True, rebalance=rebalance)
@@ -137,7 +143,7 @@ class LoadLog(Table):
 
     def read(self) -> DataFrame:
         """The rows of all loads; none before the first."""
-        return self._scan() if files.exists(self.spark, self.path) else self._empty()
+        return self._scan() if self.exists() else self._empty()
 
     def loads(self) -> list[str]:
         """The names of the loads, in ascending order."""

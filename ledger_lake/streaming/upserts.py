@@ -9,7 +9,7 @@ from ledger_lake.maintenance import merge
 from ledger_lake.operators.frames import union_all
 from ledger_lake.operators.upsert import VERSION, replace_rows
 from ledger_lake.plans import cleanse
-from ledger_lake.plans.load import stored_account_keys
+from ledger_lake.plans.load import stored_account_links
 from ledger_lake.sources.catalog import INT_TRANSACTIONS, TRANSACTIONS
 from ledger_lake.sources.lake import Lake
 from ledger_lake.sources.landing import file_stream, read_feed
@@ -30,7 +30,7 @@ def land_files_in_fact(lake: Lake, landing_dir: str, run_time: datetime) -> None
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         apply = merge.merge_fact if batch_id else merge.start_fact
-        apply(lake, batch, stored_account_keys(lake), run_time)
+        apply(lake, batch, stored_account_links(lake), run_time)
 
     rows = cleanse.without_description(read_feed(file_stream(lake.spark), landing_dir, TRANSACTIONS))
     untimed = rows.withColumn("ingestion_timestamp", F.lit(None).cast("timestamp"))
