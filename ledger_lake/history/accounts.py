@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledger_lake.functions.dates import month_start, month_starts, utc_day
 from ledger_lake.functions.money import subtract
+from ledger_lake.history.versions import as_versions
 from ledger_lake.operators.lookup import lookup
 from ledger_lake.plans.cleanse import account_columns, is_valid_account, newest_deliveries
 from ledger_lake.sources.catalog import ACCOUNTS
@@ -40,6 +41,12 @@ def month_end_snapshots(staged: DataFrame, first_month: date, last_month: date)
     )
 
 
+def ownership_history(staged: DataFrame) -> DataFrame:
+    """One row per account and stretch of time with the same owner and type on record."""
+    per_run = _last_state_per(staged, F.col("ingestion_timestamp"))
+    return as_versions(per_run, "account_id", ("customer_id", "account_type"))
+
+
 def owners_as_of(transactions: DataFrame, staged_accounts: DataFrame) -> DataFrame:
     """Each transaction with its account's owner and type on its own date, and the owner today."""
     day = F.col("transaction_date")

@@ -1,8 +1,8 @@
 """Where each customer lived, as a slowly changing dimension."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from ledger_lake.history.versions import as_versions
 from ledger_lake.plans.cleanse import customer_columns, newest_deliveries
 from ledger_lake.sources.catalog import CUSTOMERS
 
@@ -10,22 +10,7 @@ TRACKED = ("city", "state", "zip_code")
 
 
 def residence_history(staged: DataFrame) -> DataFrame:
-    """One row per customer and stay at one place, valid from its first load until the next stay.
-
-    Deliveries are first cut down to one per customer and ingestion run, so the windows hold at
-    most one row per run, however often a customer was sent.
-    """
-    per_run = newest_deliveries(staged, CUSTOMERS, per=["ingestion_timestamp"]).select(
-        *customer_columns(), F.col("ingestion_timestamp").alias("valid_from")
-    )
-    timeline = Window.partitionBy("customer_id").orderBy("valid_from")
-    place = F.struct(*TRACKED)
-    moves = per_run.withColumn("moved", ~F.lag(place).over(timeline).eqNullSafe(place))
-    versions = moves.where("moved").select(
-        "customer_id",
-        F.row_number().over(timeline).alias("version_no"),
-        *TRACKED,
-        "valid_from",
-        F.lead("valid_from").over(timeline).alias("valid_to"),
-    )
-    return versions.withColumn("is_current", F.col("valid_to").isNull())
+    """One row per customer and stay at one place, valid from its first load until the next stay."""
+    per_run = newest_deliveries(staged, CUSTOMERS, per=["ingestion_timestamp"])
+    states = per_run.select(*customer_columns(), "ingestion_timestamp")
+    return as_versions(states, "customer_id", TRACKED)

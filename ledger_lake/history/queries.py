@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledger_lake.extract import LAST_QUARTER, RUN_TIME, YEAR_END, YEAR_START, Extract
-from ledger_lake.history.accounts import month_end_snapshots, owners_as_of
+from ledger_lake.history.accounts import month_end_snapshots, owners_as_of, ownership_history
 from ledger_lake.history.customers import residence_history
 from ledger_lake.history.restatements import restate_months
 from ledger_lake.sources.catalog import ACCOUNTS, CURATED, CUSTOMERS, TRANSACTIONS
@@ -16,6 +16,13 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.lake.save(CURATED, "customer_history", history)
 
 
+def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history of who owned each account, as what type, and from when to when."""
+    extract = Extract(spark, data_dir)
+    history = ownership_history(extract.staged(ACCOUNTS))
+    return extract.lake.save(CURATED, "account_history", history)
+
+
 def account_month_end_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored owner, type and balance of every account at each month end of the year."""
     extract = Extract(spark, data_dir)

@@ -17,6 +17,9 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
 
     Fails if the rewritten partitions do not hold exactly the rows that they held before.
     """
+    if target_bytes <= 0:
+        raise ValueError("the target file size must be positive")
+    table = table.as_stored()
     rewritten: set[str] = set()
     # Merged files take less room than their parts, which can call for fewer files still.
     while partitions := _compact_once(table, target_bytes):

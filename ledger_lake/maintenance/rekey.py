@@ -11,19 +11,17 @@ from ledger_lake.operators.lookup import lookup
 from ledger_lake.operators.upsert import replace_rows
 from ledger_lake.plans import cleanse, star
 from ledger_lake.plans.load import stored_account_links
-from ledger_lake.sources.catalog import CONTROL, DIM_ACCOUNTS, FACT_TRANSACTIONS, TableSpec
+from ledger_lake.sources.catalog import CONTROL, DIM_ACCOUNTS, FACT_TRANSACTIONS
 from ledger_lake.sources.lake import Lake
 
 
-def repair_missing_keys(
-    lake: Lake, transactions: DataFrame, run_time: datetime, fact: TableSpec = FACT_TRANSACTIONS
-) -> DataFrame:
+def repair_missing_keys(lake: Lake, transactions: DataFrame, run_time: datetime) -> DataFrame:
     """Fill the fact's null keys from the stored dimensions, and return the rows that gained one.
 
     The cleansed ``transactions`` supply the account id, which the fact does not keep. Rows that
     have both keys are left alone, even if their account has changed hands since.
     """
-    table = lake.table(fact)
+    table = lake.table(FACT_TRANSACTIONS).as_stored()
     stored = table.read()
     unlinked = (
         stored.where(F.col("dim_customer_id").isNull())
@@ -44,7 +42,7 @@ def repair_missing_keys(
         .where(found_account | found_customer)
         .select("*", cleanse.processed_at(run_time), repaired.alias("repaired"))
     )
-    repairs = lake.save(CONTROL, "last_fact_repairs", repairs.select(*fact.columns, "repaired"))
+    repairs = lake.save(CONTROL, "last_fact_repairs", repairs.select(*stored.columns, "repaired"))
     replace_rows(table, stored, repairs, repairs, "transaction_id")
     return repairs.select(
         "transaction_id", "transaction_date", "dim_account_id", "dim_customer_id", "repaired"

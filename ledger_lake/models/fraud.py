@@ -9,10 +9,21 @@ from pyspark.sql import functions as F
 from ledger_lake.models.classifier import class_probabilities, fit_classifier
 from ledger_lake.monitoring.transfers import fraud_verdicts
 from ledger_lake.operators.lookup import lookup
+from ledger_lake.sources.scratch import materialize
 
 FEATURES = ("kind", "online", "debit_size", "size_above_usual", "surge", "surge_step")
 
 
+def fit_and_score(
+    transactions: DataFrame, reviews: DataFrame, first_day: date, model_path: str
+) -> DataFrame:
+    """Learn from the time before a day, save the model to a new path, and score from that day on."""
+    features = materialize(fraud_features(transactions))
+    model = fit_fraud_model(features, reviews, before=first_day)
+    model.save(model_path)
+    return score_fraud(model, features.where(F.col("transaction_date") >= first_day))
+
+
 def fraud_features(transactions: DataFrame) -> DataFrame:
     """The :data:`FEATURES` of each described transaction. No review has any part in them.
 

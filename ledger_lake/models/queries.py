@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_lake.extract import LAST_QUARTER, RUN_DATE, YEAR_START, Extract
-from ledger_lake.models import fraud
 from ledger_lake.models.attrition import score_attrition
 from ledger_lake.models.forecast import forecast_volumes
+from ledger_lake.models.fraud import fit_and_score
 from ledger_lake.models.next_product import recommend_products
 from ledger_lake.models.segments import segment_customers
 from ledger_lake.models.transaction_types import infer_types
 from ledger_lake.sources.catalog import MODELS
-from ledger_lake.sources.scratch import materialize
 
 LAST_DAY_BEFORE_FORECAST = date(2025, 8, 31)
 
@@ -21,11 +20,8 @@ LAST_DAY_BEFORE_FORECAST = date(2025, 8, 31)
 def fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud scores from the last quarter on, by a saved model that learned from earlier reviews."""
     extract = Extract(spark, data_dir)
-    cutoff = LAST_QUARTER.date()
-    features = materialize(fraud.fraud_features(extract.described_transactions))
-    model = fraud.fit_fraud_model(features, extract.table("fraud_reviews"), before=cutoff)
-    model.save(extract.lake.path(MODELS, "fraud"))
-    return fraud.score_fraud(model, features.where(F.col("transaction_date") >= cutoff))
+    reviews, model_path = extract.table("fraud_reviews"), extract.lake.path(MODELS, "fraud")
+    return fit_and_score(extract.described_transactions, reviews, LAST_QUARTER.date(), model_path)
 
 
 def transaction_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:

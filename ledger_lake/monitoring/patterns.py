@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledger_lake.functions.money import money_out, subtract, times
+from ledger_lake.functions.money import money_in, money_out, subtract, times
 from ledger_lake.operators.frames import union_all
 from ledger_lake.operators.medians import ROWS_PER_TASK, AddMedian, split_by_group_size
 
@@ -94,6 +94,31 @@ def split_deposits(
     )
 
 
+def passing_funds(
+    transactions: DataFrame, least: int = 1_000, days: int = 3, tolerance_percent: int = 10
+) -> DataFrame:
+    """Spells in which about as much leaves an account as enters it, the mark of a money mule.
+
+    A spell starts on a day with money coming in and lasts ``days`` days. It is reported if at least
+    ``least`` came in, and what went out differs from that by no more than the tolerance.
+    """
+    daily = (
+        transactions.where(F.col("account_id").isNotNull() & ~F.col("date_defaulted"))
+        .groupBy("account_id", F.col("transaction_date").alias("first_date"))
+        .agg(money_in("amount").alias("came"), money_out("amount").alias("went"))
+        .withColumn("day_no", F.unix_date("first_date"))
+    )
+    spell = Window.partitionBy("account_id").orderBy("day_no").rangeBetween(0, days - 1)
+    spells = daily.withColumns(
+        {"money_in": F.sum("came").over(spell), "money_out": F.sum("went").over(spell)}
+    )
+    received, kept = F.col("money_in"), F.abs(subtract("money_in", "money_out"))
+    passed_on = times(kept, 100) <= times(received, tolerance_percent)
+    return spells.where((F.col("came") > 0) & (received >= least) & passed_on).select(
+        "account_id", "first_date", "money_in", "money_out"
+    )
+
+
 def standing_payments(
     transactions: DataFrame, fewest_days: int = 3, monthly_share: float = 0.75
 ) -> DataFrame:

@@ -22,6 +22,11 @@ def split_deposit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.split_deposits(extract.transactions, extract.accounts)
 
 
+def pass_through_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts that passed on nearly all of a sizeable inflow within three days."""
+    return patterns.passing_funds(Extract(spark, data_dir).transactions)
+
+
 def recurring_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly subscriptions and bills on each account."""
     return patterns.standing_payments(Extract(spark, data_dir).described_transactions)

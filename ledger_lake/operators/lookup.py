@@ -77,9 +77,10 @@ def _salt_hot_keys(
         side = side.join(hot, bucket == F.col("_hot"), "left")
         return side.withColumn("_salt", salt).drop("_hot", "_slices")
 
-    # The partition number separates even identical rows, and is the same when a task is rerun.
-    width = F.coalesce("_slices", F.lit(1))
+    # A rerun task must deal its rows out as before, so the salt is not random. It comes from one
+    # other column, usually an id, and from the partition number, which parts even identical rows.
+    deal = F.xxhash64(F.spark_partition_id(), *rows.drop(*keys).columns[:1])
     return (
-        salted(rows, F.pmod(F.spark_partition_id(), width)),
-        salted(table, F.explode(F.sequence(F.lit(0), width - 1))),
+        salted(rows, F.zeroifnull(F.when(F.col("_slices") > 1, F.pmod(deal, "_slices")))),
+        salted(table, F.explode(F.sequence(F.lit(0), F.zeroifnull(F.col("_slices") - 1)))),
     )

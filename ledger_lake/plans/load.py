@@ -94,10 +94,11 @@ def link_report(tables: star.Star) -> DataFrame:
         F.lit(True).alias("is_use"),
         "amount",
     )
+    # The fact's own key is a hash of the transaction id, which is far cheaper to read and shuffle.
     members = (
         getattr(tables, spec.name).select(
             F.lit(spec.name).alias("table_name"),
-            F.col(spec.key).alias("key"),
+            F.col(spec.key if spec in DIMENSIONS else "transaction_id").alias("key"),
             F.lit(False).alias("is_use"),
         )
         for spec in STAR_TABLES

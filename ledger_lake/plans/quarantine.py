@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from ledger_lake.functions.text import first_that_applies
 from ledger_lake.operators.lookup import lookup
-from ledger_lake.sources.catalog import FEEDS, LOAD, QUARANTINE, Feed, TableSpec
+from ledger_lake.privacy.receipts import without_erased
+from ledger_lake.sources.catalog import CUSTOMERS, FEEDS, LOAD, QUARANTINE, Feed, TableSpec
 from ledger_lake.sources.lake import Lake
 from ledger_lake.sources.landing import feed_name, parse_cell, stream_lines, text_schema
 from ledger_lake.sources.scratch import Scratch
@@ -45,12 +46,19 @@ def quarantine_faulty_lines(lake: Lake, landing_dir: str, feeds: Sequence[Feed]
                 body.where(F.col("position") != F.col("header.position"))
                 .withColumn("feed", feed_name(F.col("source_file"), feeds))
                 .withColumn("reason", _first_fault(feeds))
+                .where(F.col("reason").isNotNull())
             )
-            table.write_load(batch_load(batch_id), faults.where(F.col("reason").isNotNull()))
+            table.write_load(batch_load(batch_id), without_erased(lake, faults, customer_of_line()))
 
     drain(stream_lines(lake.spark, landing_dir, feeds), lake, "quarantine", examine, [table])
 
 
+def customer_of_line() -> Column:
+    """The raw id on a quarantined line of the customer feed; null for the other feeds."""
+    cells = F.from_csv("line", text_schema(CUSTOMERS))
+    return F.when(F.col("feed") == CUSTOMERS.name, cells[CUSTOMERS.key])
+
+
 def _field_count(line: Column) -> Column:
     return F.size(F.split(F.regexp_replace(line, _QUOTED_FIELD, ""), ","))
 

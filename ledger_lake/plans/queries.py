@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledger_lake.extract import LAST_QUARTER, RUN_TIME, Extract
 from ledger_lake.functions.money import total
+from ledger_lake.maintenance.refresh import merge_new_loads
 from ledger_lake.operators.frames import union_all
 from ledger_lake.plans import daily, drills, ingest, load, marks, publish, star, transform
 from ledger_lake.plans.quarantine import FAULTY_LINES, quarantine_faulty_lines
@@ -184,6 +185,15 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.written(catalog.FACT_TRANSACTIONS)
 
 
+def daily_run_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact after the landing files have been merged into the star of the staged history."""
+    extract = Extract(spark, data_dir)
+    landing_dir, run_time = _prepare_daily_run(extract)
+    merge_new_loads(extract.lake, run_time, extract.key)
+    daily.run_daily_incremental(extract.lake, landing_dir, run_time, extract.key, retries=0)
+    return extract.written(catalog.FACT_TRANSACTIONS)
+
+
 def daily_run_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of all eleven tables, after each stage was stopped midway and retried."""
     extract = Extract(spark, data_dir)

@@ -1,6 +1,6 @@
 """Erasing customers on request. Their accounts and transactions stay, but lead to nobody."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,31 +11,20 @@ from ledger_lake.errors import CheckFailed
 from ledger_lake.functions.text import surrogate_key, trim_to_null
 from ledger_lake.operators.frames import union_all
 from ledger_lake.operators.lookup import lookup
-from ledger_lake.sources.catalog import (
-    CONTROL,
-    CUSTOMERS,
-    DIM_CUSTOMERS,
-    FACT_TRANSACTIONS,
-    INT_CUSTOMERS,
-    LOAD,
-    TableSpec,
-)
+from ledger_lake.plans.publish import releases
+from ledger_lake.plans.quarantine import FAULTY_LINES, customer_of_line
+from ledger_lake.privacy.receipts import RECEIPTS
+from ledger_lake.sources.catalog import CUSTOMERS, DIM_CUSTOMERS, FACT_TRANSACTIONS, INT_CUSTOMERS
 from ledger_lake.sources.lake import Lake
-from ledger_lake.sources.scratch import materialize
+from ledger_lake.sources.scratch import Scratch, materialize
 from ledger_lake.sources.tables import Table
 
-_COUNTS = ("staged_rows_deleted", "dimension_rows_deleted", "facts_unlinked")
-RECEIPTS = TableSpec(
-    CONTROL,
-    "erasure_receipts",
-    {
-        "customer_id": "string",
-        "first_requested_at": "timestamp",
-        **dict.fromkeys(_COUNTS, "bigint"),
-        LOAD: "string",
-    },
-    partition_by=(LOAD,),
-)
+# The tables whose rows a receipt counts.
+_COUNTED = {
+    "staged_rows_deleted": CUSTOMERS.staging,
+    "dimension_rows_deleted": DIM_CUSTOMERS,
+    "facts_unlinked": FACT_TRANSACTIONS,
+}
 
 
 @dataclass(frozen=True)
@@ -44,44 +33,60 @@ class _Holding:
 
     table: Table
     subject: Column
-    counted_as: str | None = None
 
     def read(self) -> DataFrame:
         return self.table.read().withColumn("subject", self.subject)
 
+    def erase(self, subjects: DataFrame, partitions: Sequence[str]) -> None:
+        """Rewrite the given partitions without the subjects, or the table if it has none."""
+        if self.table.spec.partition_by:
+            rows = self.read().where(self.table.in_partitions(partitions))
+            self.table.replace_partitions(self._without(rows, subjects), partitions)
+        else:
+            self.table.rewrite(self._without(self.read(), subjects))
 
-def erase_customers(
-    lake: Lake,
-    requests: DataFrame,
-    cleansed: TableSpec = INT_CUSTOMERS,
-    fact: TableSpec = FACT_TRANSACTIONS,
-) -> DataFrame:
-    """Erase the requested customers from all three layers, and return one receipt for each.
+    def _without(self, rows: DataFrame, subjects: DataFrame) -> DataFrame:
+        if self.table.spec.name != FACT_TRANSACTIONS.name:
+            return lookup(rows, subjects, "subject", "left_anti")
+        marked = lookup(rows, subjects.withColumn("erased", F.lit(True)), "subject")
+        return marked.withColumn("dim_customer_id", F.when(F.isnull("erased"), F.col("subject")))
 
+
+def erase_customers(lake: Lake, requests: DataFrame) -> DataFrame:
+    """Erase the requested customers, and return one receipt for each.
+
+    This covers staging, the quarantine, the cleansed layer, the star and its published releases.
     ``requests`` has ``customer_id`` and ``requested_at``. A receipt is stored before anything is
     deleted and never replaced, so a retry or a repeated request returns the original counts.
-    Tables that are kept current by merges are named by their versioned specs.
     """
-    by_id = surrogate_key(F.trim("customer_id"))
-    personal = [
-        _Holding(lake.log(CUSTOMERS.staging), by_id, "staged_rows_deleted"),
-        _Holding(lake.table(cleansed), by_id),
-        _Holding(lake.table(DIM_CUSTOMERS), by_id, "dimension_rows_deleted"),
-    ]
-    facts = _Holding(lake.table(fact), F.col("dim_customer_id"), "facts_unlinked")
-
+    holdings = _holdings(lake)
     requested = materialize(_first_requests(requests))
     subjects = requested.select("subject")
-    receipts = _issue_receipts(lake, requested, _traces([*personal, facts], subjects))
+    with Scratch(lake.spark) as scratch:
+        traces = scratch.keep(_traces(holdings, subjects))
+        receipts = _issue_receipts(lake, requested, traces)
+        affected = traces.groupBy("path").agg(F.collect_set("partition")).collect()
 
-    deletions = [partial(_delete, holding, subjects) for holding in personal]
-    lake.write_all([*deletions, partial(_unlink, facts, subjects)])
-
-    if not _traces([*personal, facts], subjects).isEmpty():
+    lake.write_all(partial(holdings[path].erase, subjects, folders) for path, folders in affected)
+    if not _traces(holdings, subjects).isEmpty():
         raise CheckFailed("some of the requested customers are still in the lake")
     return receipts
 
 
+def _holdings(lake: Lake) -> dict[str, _Holding]:
+    """Customer staging and those of the other tables with customers that exist, by path."""
+    by_id, by_key = surrogate_key(F.trim("customer_id")), F.col("dim_customer_id")
+    stars = [lake, *(release.lake for release in releases(lake))]
+    others = [
+        (lake.table(FAULTY_LINES), surrogate_key(F.trim(customer_of_line()))),
+        (lake.table(INT_CUSTOMERS), by_id),
+        *((star.table(DIM_CUSTOMERS), by_key) for star in stars),
+        *((star.table(FACT_TRANSACTIONS), by_key) for star in stars),
+    ]
+    written = [(lake.table(CUSTOMERS.staging), by_id), *(one for one in others if one[0].exists())]
+    return {table.path: _Holding(table.as_stored(), subject) for table, subject in written}
+
+
 def _first_requests(requests: DataFrame) -> DataFrame:
     return (
         requests.groupBy(trim_to_null("customer_id").alias("customer_id"))
@@ -91,46 +96,26 @@ def _first_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def _traces(holdings: list[_Holding], subjects: DataFrame) -> DataFrame:
-    """For each subject that any of the tables holds, its rows in each."""
+def _traces(holdings: dict[str, _Holding], subjects: DataFrame) -> DataFrame:
+    """The ``count`` of each subject's rows per table ``path`` and ``partition``."""
     rows = union_all(
-        holding.read().select("subject", F.lit(holding.counted_as).alias("counted_as"))
-        for holding in holdings
+        holding.read().select(
+            "subject", holding.table.partition().alias("partition"), F.lit(path).alias("path")
+        )
+        for path, holding in holdings.items()
     )
-    counts = (F.count_if(F.col("counted_as") == name).alias(name) for name in _COUNTS)
-    return lookup(rows, subjects, "subject", "left_semi").groupBy("subject").agg(*counts)
+    return lookup(rows, subjects, "subject", "left_semi").groupBy(*rows.columns).count()
 
 
 def _issue_receipts(lake: Lake, requested: DataFrame, traces: DataFrame) -> DataFrame:
+    counts = traces.groupBy("subject").agg(
+        *(
+            F.sum(F.when(F.col("path") == lake.table(spec).path, F.col("count"))).alias(name)
+            for name, spec in _COUNTED.items()
+        )
+    )
     receipts = lake.log(RECEIPTS)
     new = requested.join(receipts.read(), "customer_id", "left_anti")
-    counted = new.join(traces, "subject", "left").fillna(0, _COUNTS)
+    counted = new.join(counts, "subject", "left").fillna(0, list(_COUNTED))
     receipts.write_load(f"erasure-{len(receipts.loads()):06d}", counted)
-    return receipts.read().drop(LOAD).join(requested, "customer_id", "left_semi")
-
-
-def _delete(holding: _Holding, subjects: DataFrame) -> None:
-    _rewrite(holding, subjects, lambda rows: lookup(rows, subjects, "subject", "left_anti"))
-
-
-def _unlink(holding: _Holding, subjects: DataFrame) -> None:
-    erased = subjects.withColumn("erased", F.lit(True))
-    key = F.when(F.col("erased").isNull(), F.col("dim_customer_id"))
-    _rewrite(
-        holding,
-        subjects,
-        lambda rows: lookup(rows, erased, "subject").withColumn("dim_customer_id", key),
-    )
-
-
-def _rewrite(
-    holding: _Holding, subjects: DataFrame, change: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Apply a change to those parts of a table that hold any of the subjects."""
-    table, rows = holding.table, holding.read()
-    affected = lookup(rows, subjects, "subject", "left_semi")
-    if not table.spec.partition_by:
-        if not affected.isEmpty():
-            table.rewrite(change(rows))
-    elif partitions := table.partitions_of(affected):
-        table.replace_partitions(change(rows.where(table.in_partitions(partitions))), partitions)
+    return receipts.read().drop(*RECEIPTS.partition_by).join(requested, "customer_id", "left_semi")

@@ -8,7 +8,7 @@ from ledger_lake.extract import RUN_TIME, Extract
 from ledger_lake.functions.pii import SecretKey
 from ledger_lake.operators.protect import protect
 from ledger_lake.plans.cleanse import CUSTOMER_POLICY
-from ledger_lake.plans.ingest import import_history
+from ledger_lake.plans.ingest import import_history, ingest_feed
 from ledger_lake.plans.star import customer_dimension, fact_by_day
 from ledger_lake.privacy.erasure import erase_customers
 from ledger_lake.privacy.risk import anonymity_groups
@@ -55,6 +55,15 @@ def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     return erase_customers(lake, extract.table("erasure_requests"))
 
 
+def ingest_after_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer staging after the erasures and the next ingestion, which brings nobody back."""
+    extract = Extract(spark, data_dir)
+    import_history(extract.lake, CUSTOMERS, extract.staged(CUSTOMERS))
+    erase_customers(extract.lake, extract.table("erasure_requests"))
+    ingest_feed(extract.lake, extract.landing_archive().deliver(), CUSTOMERS, RUN_TIME)
+    return extract.lake.staged(CUSTOMERS).drop("ingestion_timestamp")
+
+
 def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of the groups in which birth date and place leave the dimension's customers."""
     return anonymity_groups(Extract(spark, data_dir).customers)

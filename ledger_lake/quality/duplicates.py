@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_lake.functions.money import subtract
+from ledger_lake.operators.lookup import lookup
 from ledger_lake.plans.cleanse import identified
 from ledger_lake.sources.catalog import LINEAGE, Feed
+from ledger_lake.sources.scratch import materialize
 
 
 def repeated_keys(staged: DataFrame, feed: Feed) -> DataFrame:
@@ -15,6 +17,10 @@ def repeated_keys(staged: DataFrame, feed: Feed) -> DataFrame:
     more than one of them, so that only the tie-break on raw values chose the survivor.
     """
     rows = identified(staged, feed)
+    # Most ids come once. Counting ids first leaves few rows for the wide aggregations.
+    repeated = materialize(rows.groupBy("record_id").count().where(F.col("count") > 1).drop("count"))
+    rows = materialize(lookup(rows, repeated, "record_id", "left_semi"))
+
     payload = [name for name in feed.fields if name != feed.key]
     versions = (
         rows.groupBy("record_id", *payload)
@@ -27,10 +33,8 @@ def repeated_keys(staged: DataFrame, feed: Feed) -> DataFrame:
             (F.max_by("variants", "last_sent") > 1).alias("newest_is_tied"),
         )
     )
-    repeats = (
-        rows.groupBy("record_id")
-        .agg(F.count("*").alias("row_count"), F.count_distinct("source_file").alias("file_count"))
-        .where(F.col("row_count") > 1)
+    repeats = rows.groupBy("record_id").agg(
+        F.count("*").alias("row_count"), F.count_distinct("source_file").alias("file_count")
     )
     return repeats.join(versions, "record_id").select(
         F.lit(feed.staging.name).alias("table_name"), "*"

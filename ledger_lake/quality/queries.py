@@ -1,5 +1,7 @@
 """The audits, each run on an extract."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from ledger_lake.operators.frames import union_all
 from ledger_lake.quality import consistency, deliveries, duplicates, losses
 from ledger_lake.quality.profile import profile
 from ledger_lake.quality.sampling import monetary_unit_sample
+from ledger_lake.session import run_together
 from ledger_lake.sources.catalog import ACCOUNTS, FEEDS, LINEAGE, QUARANTINE, TRANSACTIONS
 
 
@@ -27,7 +30,8 @@ def account_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids of all three feeds that were staged more than once."""
     extract = Extract(spark, data_dir)
-    return union_all(duplicates.repeated_keys(extract.staged(feed), feed) for feed in FEEDS)
+    audits = (partial(duplicates.repeated_keys, extract.staged(feed), feed) for feed in FEEDS)
+    return union_all(run_together(spark, audits))
 
 
 def transaction_defaults_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,9 +35,10 @@ def activity_rollup(star: Star) -> DataFrame:
     monthly = star.fact_transactions.groupBy(
         F.year(day).alias("year"), F.month(day).alias("month"), "dim_account_id", "dim_customer_id"
     ).agg(*_flows())
-    described = monthly.join(
-        star.dim_accounts.select("dim_account_id", "account_type"), "dim_account_id", "left"
-    ).join(star.dim_customers.select("dim_customer_id", "state"), "dim_customer_id", "left")
+    # An account is down to one row per month now, but one customer may own any share of them.
+    states = star.dim_customers.select("dim_customer_id", "state")
+    types = star.dim_accounts.select("dim_account_id", "account_type")
+    described = lookup(monthly, states, "dim_customer_id").join(types, "dim_account_id", "left")
 
     # A row of nulls counts for nothing, but yields the grand total even if the fact is empty.
     padded = union_all([described, labels(described.sparkSession, "state", [""])])

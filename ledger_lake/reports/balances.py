@@ -17,6 +17,9 @@ from ledger_lake.operators.running import percentile_position, running_totals
 
 PERCENTILES = (10, 50, 90, 99)
 
+# The account types that are meant to stay in credit. A loan is negative by nature.
+DEPOSIT_TYPES = ("checking", "savings")
+
 
 def statement_lines(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each known account's transactions in date order, numbered, with the balance after each."""
@@ -43,38 +46,8 @@ def statement_lines(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
 def monthly_balances(
     transactions: DataFrame, accounts: DataFrame, first_day: date, last_day: date
 ) -> DataFrame:
-    """Closing, lowest and average end-of-day balance per account and month, from its opening on.
-
-    A balance changes only on days with transactions, so the work is done on stretches of equal
-    balance rather than on a row for every account and day.
-    """
-    day_after = F.lit(last_day + timedelta(days=1))
-    movements = transactions.where(F.col("transaction_date") > first_day).select(
-        "account_id", F.least("transaction_date", day_after).alias("day"), "amount"
-    )
-    counted_from = F.greatest("opening_date", F.lit(first_day))
-    month_openings = accounts.withColumn(
-        "month", F.explode(month_starts(counted_from, F.lit(last_day)))
-    ).select("account_id", F.greatest("month", counted_from).alias("day"), "balance")
-    turning_points = (
-        union_all([movements, month_openings])
-        .groupBy("account_id", "day")
-        .agg(F.sum("amount").alias("amount"), F.max("balance").alias("balance"))
-    )
-
-    # One row per account and day of the period is left, however busy the account is.
-    timeline = Window.partitionBy("account_id").orderBy("day")
-    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ever = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    still_to_come = subtract(*(or_zero(F.sum("amount").over(frame)) for frame in (ever, so_far)))
-    reported = F.last("balance", ignorenulls=True).over(so_far)
-    stretches = turning_points.select(
-        "account_id",
-        "day",
-        F.datediff(F.coalesce(F.lead("day").over(timeline), day_after), "day").alias("days"),
-        subtract(reported, still_to_come).alias("balance"),
-    ).where(F.col("balance").isNotNull() & (F.col("day") < day_after))
-
+    """Closing, lowest and average end-of-day balance per account and month since its opening."""
+    stretches = _balance_stretches(transactions, accounts, first_day, last_day)
     balance, days = F.col("balance"), F.col("days")
     balance_days = balance.cast("decimal(34,18)") * days.cast("decimal(2,0)")
     return stretches.groupBy("account_id", month_start("day").alias("month_start")).agg(
@@ -86,6 +59,33 @@ def monthly_balances(
     )
 
 
+def overdrafts(
+    transactions: DataFrame, accounts: DataFrame, first_day: date, last_day: date
+) -> DataFrame:
+    """One row per unbroken run of days that a checking or savings account ended below zero.
+
+    Runs are cut off at the ends of the period. ``is_open`` marks those that reach its last day.
+    """
+    deposit_accounts = accounts.where(F.col("account_type").isin(*DEPOSIT_TYPES))
+    stretches = _balance_stretches(transactions, deposit_accounts, first_day, last_day)
+    # Within one run, the calendar and the count of overdrawn days advance in step.
+    timeline = Window.partitionBy("account_id").orderBy("day")
+    end = F.date_add("day", F.col("days") - 1)
+    return (
+        stretches.where(F.col("balance") < 0)
+        .withColumn("run", F.unix_date(end) - F.sum("days").over(timeline))
+        .groupBy("account_id", "run")
+        .agg(
+            F.min("day").alias("first_date"),
+            F.max(end).alias("last_date"),
+            F.sum("days").cast("int").alias("days"),
+            F.min("balance").alias("lowest_balance"),
+            (F.max(end) == last_day).alias("is_open"),
+        )
+        .drop("run")
+    )
+
+
 def balances_by_type(accounts: DataFrame) -> DataFrame:
     """Per account type: exact percentiles, and the largest 1% of deposits as a share of all."""
     balance = F.col("balance")
@@ -112,3 +112,39 @@ def balances_by_type(accounts: DataFrame) -> DataFrame:
         *percentiles,
         ratio(F.sum(F.when(in_top_percent, balance)), money_in(balance)).alias("top_percent_share"),
     )
+
+
+def _balance_stretches(
+    transactions: DataFrame, accounts: DataFrame, first_day: date, last_day: date
+) -> DataFrame:
+    """Each account's end-of-day ``balance`` from a ``day`` on, for so many ``days`` of one month.
+
+    A balance changes only on days with transactions, so this takes far fewer rows than one for
+    every account and day.
+    """
+    day_after = F.lit(last_day + timedelta(days=1))
+    movements = transactions.where(F.col("transaction_date") > first_day).select(
+        "account_id", F.least("transaction_date", day_after).alias("day"), "amount"
+    )
+    counted_from = F.greatest("opening_date", F.lit(first_day))
+    month_openings = accounts.withColumn(
+        "month", F.explode(month_starts(counted_from, F.lit(last_day)))
+    ).select("account_id", F.greatest("month", counted_from).alias("day"), "balance")
+    turning_points = (
+        union_all([movements, month_openings])
+        .groupBy("account_id", "day")
+        .agg(F.sum("amount").alias("amount"), F.max("balance").alias("balance"))
+    )
+
+    # One row per account and day of the period is left, however busy the account is.
+    timeline = Window.partitionBy("account_id").orderBy("day")
+    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ever = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    still_to_come = subtract(*(or_zero(F.sum("amount").over(frame)) for frame in (ever, so_far)))
+    reported = F.last("balance", ignorenulls=True).over(so_far)
+    return turning_points.select(
+        "account_id",
+        "day",
+        F.datediff(F.coalesce(F.lead("day").over(timeline), day_after), "day").alias("days"),
+        subtract(reported, still_to_come).alias("balance"),
+    ).where(F.col("balance").isNotNull() & (F.col("day") < day_after))

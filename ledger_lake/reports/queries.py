@@ -46,6 +46,12 @@ def monthly_account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances.monthly_balances(extract.transactions, extract.accounts, YEAR_START, YEAR_END)
 
 
+def overdraft_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spell of the year in which a checking or savings account was overdrawn."""
+    extract = Extract(spark, data_dir)
+    return balances.overdrafts(extract.transactions, extract.accounts, YEAR_START, YEAR_END)
+
+
 def balance_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact balance percentiles and deposit concentration per account type."""
     return balances.balances_by_type(Extract(spark, data_dir).accounts)

@@ -1,13 +1,3 @@
-WITH daily_net AS (
-    SELECT account_id, transaction_date, sum(amount) AS net FROM int_transactions GROUP BY ALL
-),
-day_ends AS (
-    SELECT a.account_id, day, balance - coalesce(sum(net), 0) AS day_end
-    FROM int_accounts AS a
-    JOIN (SELECT DATE '2024-10-01' + range::INT AS day FROM range(365)) ON day >= opening_date
-    LEFT JOIN daily_net AS n ON n.account_id = a.account_id AND transaction_date > day
-    GROUP BY a.account_id, balance, day
-)
 SELECT
     account_id,
     date_trunc('month', day)::DATE AS month_start,
@@ -16,5 +6,5 @@ SELECT
     min(day_end) AS lowest_balance,
     avg(day_end)::DOUBLE AS average_balance,
     (count(*) FILTER (day_end < 0))::INT AS days_negative
-FROM day_ends
+FROM day_end_balances
 GROUP BY ALL

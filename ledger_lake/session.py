@@ -12,6 +12,10 @@ def tune(spark: SparkSession) -> SparkSession:
     defaults = {
         # Split a skewed join even when the step after it then needs a shuffle of its own.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Even a small shuffle may feed hundreds of date folders, so keep it on all cores.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+        # Keep one sketch per day in a hash table, instead of sorting the rows after 128 days.
+        "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
         # List a year of date folders with one task per core rather than one per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
             spark.sparkContext.defaultParallelism
@@ -29,6 +33,9 @@ def build_session(name: str, settings: dict[str, str] | None = None) -> SparkSes
     """Start a session, or join the running one. Master and sizing come from ``spark-submit``."""
     defaults = {
         "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        # Batches and iterations repeat their plans, whose generated code then compiles only once.
+        "spark.sql.codegen.cache.maxEntries": "4000",
         # Recording a Python call site for every column expression slows down plan building.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

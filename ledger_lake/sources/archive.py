@@ -5,32 +5,37 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledger_lake.operators.frames import overall, shuffle_width
 from ledger_lake.operators.lookup import lookup
 from ledger_lake.sources import files
 from ledger_lake.sources.scratch import Scratch, new_folder
 
-LINES_PER_PIECE = 2_000_000
+# A file of up to this many lines is always restored whole.
+SHORT_FILE_LINES = 5_000
+
+_PIECES_PER_TASK = 4
 
 
 class LandingArchive:
     """Writes the archived CSV files out once, then lets them appear in a landing folder.
 
     ``landing_files`` has ``file_name``, ``arrived_at`` and ``header_line``. ``landing_lines`` has
-    ``file_name``, ``line_id`` and ``line``. One task writes one file, so a very long file is
-    restored as several pieces, in sibling folders, each with the file's name and header.
+    ``file_name``, ``line_id`` and ``line``. One task writes one file, so a file with more than a
+    task's share of all lines is restored as several pieces, in sibling folders, each with the
+    file's name and header. Only the list of file names is ever collected.
     """
 
     def __init__(
         self,
         landing_files: DataFrame,
         landing_lines: DataFrame,
-        lines_per_piece: int = LINES_PER_PIECE,
+        short_file_lines: int = SHORT_FILE_LINES,
     ):
         self._spark = landing_files.sparkSession
         self._root = new_folder(self._spark)
         files.make_folder(self._spark, self._piece_folder(0))
         with Scratch(self._spark) as scratch:
-            manifest = scratch.keep(_manifest(landing_files, landing_lines, lines_per_piece))
+            manifest = scratch.keep(_manifest(landing_files, landing_lines, short_file_lines))
             _write_pieces(manifest, landing_lines, f"{self._root}/held")
             arrival = F.unix_micros("arrived_at").alias("arrival_micros")
             self._held = manifest.select("file_name", "file_key", "pieces", arrival).collect()
@@ -61,10 +66,12 @@ class LandingArchive:
         return f"{self._root}/landing/piece-{piece}"
 
 
-def _manifest(landing_files: DataFrame, lines: DataFrame, lines_per_piece: int) -> DataFrame:
-    pieces = F.ceil(F.count("*") / lines_per_piece).alias("pieces")
+def _manifest(landing_files: DataFrame, lines: DataFrame, short_file_lines: int) -> DataFrame:
+    lengths = lines.groupBy("file_name").count()
+    share = overall(lengths, F.sum("count")) / (_PIECES_PER_TASK * shuffle_width(lines))
+    pieces = F.ceil(F.col("count") / F.greatest(share, F.lit(short_file_lines))).alias("pieces")
     return (
-        landing_files.join(lines.groupBy("file_name").agg(pieces), "file_name", "left")
+        landing_files.join(lengths.select("file_name", pieces), "file_name", "left")
         .fillna({"pieces": 1})
         .withColumn("file_key", F.sha2("file_name", 256))
     )

@@ -56,12 +56,10 @@ class Lake:
 
     def open(self, layer: str, name: str) -> DataFrame:
         """Any table by layer and name, with every column that its files hold."""
-        path = files.literal(self.path(layer, name))
-        has_files = self.spark.read.format("binaryFile").load(path).select("path").take(1)
         for spec in CORE_TABLES:
-            if (spec.layer, spec.name) == (layer, name) and not has_files:
-                return self.table(spec).read()
-        return self.spark.read.option("mergeSchema", "true").parquet(path)
+            if (spec.layer, spec.name) == (layer, name):
+                return self.table(spec).as_stored().read()
+        return self.spark.read.parquet(files.literal(self.path(layer, name)), mergeSchema=True)
 
     def write_all(self, writes: Iterable[Callable[[], object]]) -> list:
         """Run writes that do not depend on each other, and return their results in order."""

@@ -1,8 +1,10 @@
 """Plain Parquet folders with a declared schema, which any Spark job can read."""
 
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +39,18 @@ class Table:
         """All rows, or none if nothing has ever been written."""
         return self.read() if self.exists() else self._empty()
 
+    def as_stored(self) -> Self:
+        """The table with all further columns that its files hold, lest a rewrite drop them."""
+        reader = self.spark.read.option("mergeSchema", "true")
+        try:
+            stored = reader.parquet(files.literal(self.path)).dtypes if self.exists() else []
+        except AnalysisException as failure:
+            if failure.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return self
+        further = {name: kind for name, kind in stored if name not in self.spec.columns}
+        return replace(self, spec=self.spec.with_columns(**further))
+
     def overwrite(self, rows: DataFrame, rebalance: bool = True) -> int:
         """Replace the table, rows and schema, and return how many rows were written.
 
@@ -53,13 +67,17 @@ class Table:
         with Scratch(self.spark) as scratch:
             return self.overwrite(scratch.keep(rows))
 
+    def partition(self) -> Column:
+        """A row's top-level partition as text; null if the table has no partitions."""
+        return F.coalesce(*self.spec.partition_by[:1], F.lit(None)).cast("string")
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The top-level partitions that rows belong to: one short text per folder."""
-        return sorted(row[0] for row in rows.select(self._partition()).distinct().collect())
+        return sorted(row[0] for row in rows.select(self.partition()).distinct().collect())
 
     def in_partitions(self, partitions: Collection[str]) -> Column:
         """A filter that prunes a scan to the given top-level partitions."""
-        return self._partition().isin(list(partitions))
+        return self.partition().isin(list(partitions))
 
     def data_files(self) -> DataFrame:
         """The ``path``, ``length`` and partition of each data file."""
@@ -76,7 +94,7 @@ class Table:
         Rows may come from the table itself, since Spark swaps folders only once every task has
         succeeded. A listed partition that receives no row ceases to exist.
         """
-        written_to = F.collect_set(self._partition())
+        written_to = F.collect_set(self.partition())
         filled = self._write(rows, written_to, dynamic=True, rebalance=rebalance)
         column = self.spec.partition_by[0]
         for emptied in sorted(set(partitions) - set(filled)):
@@ -88,9 +106,6 @@ class Table:
                 nothing=self._empty(),
             )
 
-    def _partition(self) -> Column:
-        return F.col(self.spec.partition_by[0]).cast("string")
-
     def _relation(self) -> DataFrame:
         return self.spark.read.schema(ddl(self.spec.columns)).parquet(files.literal(self.path))
 

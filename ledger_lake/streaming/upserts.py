@@ -1,6 +1,7 @@
 """Streams that keep the cleansed transactions and the fact current."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,14 +39,20 @@ def land_files_in_fact(lake: Lake, landing_dir: str, run_time: datetime) -> None
 
 
 def keep_transactions_current(lake: Lake, staged: DataFrame, run_time: datetime) -> None:
-    """Merge a stream of staged rows into ``int_transactions``, counting each id's ``deliveries``.
+    """Merge a stream of staged rows into ``int_transactions``, counting each id's deliveries."""
+    handle = partial(merge_transactions, lake, run_time)
+    drain(cleanse.without_description(staged), lake, "live_transactions", handle)
 
-    The job owns the table: its first batch starts it anew. A row remembers the last batch that
-    counted towards it, so a replayed batch is not counted again.
+
+def merge_transactions(lake: Lake, run_time: datetime, batch: DataFrame, batch_id: int) -> None:
+    """Merge one numbered batch of staged rows, without descriptions, into ``int_transactions``.
+
+    One stream owns the table: its first batch starts it anew. A row remembers the last batch that
+    counted towards its ``deliveries``, so a replayed batch is not counted again.
     """
     table = lake.table(LIVE_TRANSACTIONS)
 
-    def cleansed(tallies: DataFrame, batch_id: int) -> DataFrame:
+    def cleansed(tallies: DataFrame) -> DataFrame:
         return tallies.select("*", f"{VERSION}.*").select(
             *cleanse.transaction_columns(run_time),
             cleanse.processed_at(run_time),
@@ -53,24 +60,20 @@ def keep_transactions_current(lake: Lake, staged: DataFrame, run_time: datetime)
             *tallies.columns,
         )
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        arrivals = (
-            cleanse.identified(batch, TRANSACTIONS)
-            .select("record_id", merge.version_of(batch, TRANSACTIONS))
-            .groupBy("record_id")
-            .agg(F.max(VERSION).alias(VERSION), F.count("*").alias("deliveries"))
-        )
-        if batch_id == 0:
-            table.overwrite(cleansed(arrivals, batch_id))
-            return
-        stored = table.read()
-        with Scratch(lake.spark) as scratch:
-            tallies = _add_to_stored(scratch.keep(arrivals), stored, batch_id)
-            updates = scratch.keep(cleansed(tallies, batch_id))
-            outgoing = updates.select("transaction_id", F.explode("was_on").alias("transaction_date"))
-            replace_rows(table, stored, outgoing, updates, "transaction_id")
-
-    drain(cleanse.without_description(staged), lake, "live_transactions", merge_batch)
+    arrivals = (
+        cleanse.identified(batch, TRANSACTIONS)
+        .select("record_id", merge.version_of(batch, TRANSACTIONS))
+        .groupBy("record_id")
+        .agg(F.max(VERSION).alias(VERSION), F.count("*").alias("deliveries"))
+    )
+    if batch_id == 0:
+        table.overwrite(cleansed(arrivals))
+        return
+    stored = table.read()
+    with Scratch(lake.spark) as scratch:
+        updates = scratch.keep(cleansed(_add_to_stored(scratch.keep(arrivals), stored, batch_id)))
+        outgoing = updates.select("transaction_id", F.explode("was_on").alias("transaction_date"))
+        replace_rows(table, stored, outgoing, updates, "transaction_id")
 
 
 def _add_to_stored(arrivals: DataFrame, stored: DataFrame, batch_id: int) -> DataFrame:
