@@ -33,8 +33,8 @@ def customer_measures(star: Star) -> DataFrame:
 def segment_customers(star: Star, segments: int = 5, starts: int = 4) -> DataFrame:
     """Each active customer's ``segment``, from the best of several k-means starts."""
     measures = materialize(customer_measures(star))
-    count, *spreads = measures.agg(F.count("*"), *map(_spread, MEASURES)).first()
-    if count == 0:
+    spreads = measures.agg(*map(_spread, MEASURES)).first()
+    if not any(spread.varies for spread in spreads):
         return measures.select("customer_id", F.lit(0).alias("segment"))
 
     standardised = [

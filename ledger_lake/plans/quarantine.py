@@ -5,6 +5,7 @@ what was lost and why, and ask the sender for a correction.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,14 @@ from ledger_lake.operators.lookup import lookup
 from ledger_lake.privacy.receipts import without_erased
 from ledger_lake.sources.catalog import CUSTOMERS, FEEDS, LOAD, QUARANTINE, Feed, TableSpec
 from ledger_lake.sources.lake import Lake
-from ledger_lake.sources.landing import feed_name, parse_cell, stream_lines, text_schema
+from ledger_lake.sources.landing import (
+    each_file_once,
+    feed_name,
+    file_stream,
+    parse_cell,
+    read_lines,
+    text_schema,
+)
 from ledger_lake.sources.scratch import Scratch
 from ledger_lake.streaming.runner import batch_load, drain
 
@@ -34,9 +42,10 @@ def quarantine_faulty_lines(lake: Lake, landing_dir: str, feeds: Sequence[Feed]
     ``field_count``: more or fewer fields than the file's own header. ``bad_number`` and
     ``bad_date``: a cell that is not empty, but cannot be read as its declared type.
     """
-    table = lake.log(FAULTY_LINES)
+    table, read = lake.log(FAULTY_LINES), partial(read_lines, feeds=feeds)
 
     def examine(batch: DataFrame, batch_id: int) -> None:
+        batch = each_file_once(batch, landing_dir, read)
         # A task reads its part of a file from top to bottom, so this numbers the lines repeatably.
         lines = batch.withColumn("position", F.monotonically_increasing_id())
         lines = lines.where(F.trim("line") != "").withColumn("fields", _field_count(F.col("line")))
@@ -50,7 +59,7 @@ def quarantine_faulty_lines(lake: Lake, landing_dir: str, feeds: Sequence[Feed]
             )
             table.write_load(batch_load(batch_id), without_erased(lake, faults, customer_of_line()))
 
-    drain(stream_lines(lake.spark, landing_dir, feeds), lake, "quarantine", examine, [table])
+    drain(read(file_stream(lake.spark), landing_dir), lake, "quarantine", examine, [table])
 
 
 def customer_of_line() -> Column:

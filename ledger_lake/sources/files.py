@@ -7,6 +7,9 @@ import re
 
 from pyspark.sql import SparkSession
 
+# Matches a character that has a special meaning in the paths that Spark's readers take.
+WILDCARD = r"[\\*?\[\]{}]"
+
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system that serves a path, and the path in that system's own type."""
@@ -50,4 +53,4 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 def literal(path: str) -> str:
     """Escape a path so that Spark's readers do not take any of it for a wildcard."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return re.sub(WILDCARD, r"\\\g<0>", path)

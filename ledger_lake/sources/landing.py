@@ -1,6 +1,6 @@
 """Readers for the CSV files in a landing folder. The folder's path may contain wildcards."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +8,11 @@ from pyspark.sql.streaming import DataStreamReader
 
 from ledger_lake.functions.dates import parse_day
 from ledger_lake.functions.text import first_that_applies
+from ledger_lake.sources import files
 from ledger_lake.sources.catalog import Feed, ddl
 
+Reader = DataFrameReader | DataStreamReader
+
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader for which no file is too late. By default, Spark skips those over a week old."""
@@ -29,38 +32,47 @@ def parse_cell(text: Column, kind: str) -> Column:
     return parse_day(text) if kind == "date" else text.try_cast(kind)
 
 
-def read_feed(
-    reader: DataFrameReader | DataStreamReader, landing_dir: str, feed: Feed
-) -> DataFrame:
-    """One typed row per non-blank line after a header, with the name of its ``source_file``.
+def read_feed(reader: Reader, location: str | list[str], feed: Feed) -> DataFrame:
+    """One typed row per non-blank line after a header, with its ``source_file`` and ``path``.
 
     Missing, empty and unreadable cells are null, and surplus cells are ignored.
     """
     cells = reader.schema(text_schema(feed)).csv(
-        landing_dir, header=True, pathGlobFilter=feed.file_pattern
+        location, header=True, pathGlobFilter=feed.file_pattern
     )
     fields = [parse_cell(F.col(name), kind).alias(name) for name, kind in feed.fields.items()]
-    return cells.select(*fields, _file_name().alias("source_file"))
-
-
-def stream_lines(spark: SparkSession, landing_dir: str, feeds: Iterable[Feed]) -> DataFrame:
-    """The raw lines of the feeds' files, headers included, as a stream."""
-    return (
-        file_stream(spark)
-        .text(landing_dir, pathGlobFilter=_any_of(feeds))
-        .select(
-            F.col("_metadata.file_path").alias("path"),
-            (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
-            _file_name().alias("source_file"),
-            F.col("value").alias("line"),
-        )
+    return cells.select(*fields, *_origin())
+
+
+def read_lines(reader: Reader, location: str | list[str], feeds: Iterable[Feed]) -> DataFrame:
+    """The raw lines of the feeds' files, headers included, with ``source_file`` and ``path``."""
+    return reader.text(location, pathGlobFilter=_any_of(feeds)).select(
+        F.col("value").alias("line"),
+        (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
+        *_origin(),
     )
 
 
+def each_file_once(
+    batch: DataFrame, landing_dir: str, read: Callable[[Reader, list[str]], DataFrame]
+) -> DataFrame:
+    """A batch of a stream that ``read`` made, with no file in it twice.
+
+    If any path in a batch contains a wildcard character, the file source of Spark 4.1 reads all
+    the others once more. While the folder holds such a path, batches are read anew by file.
+    """
+    spark = batch.sparkSession
+    listing = spark.read.format("binaryFile").load(landing_dir).select(*_origin())
+    if listing.where(F.col("path").rlike(files.WILDCARD)).isEmpty():
+        return batch
+    paths = [files.literal(file.path) for file in batch.select("path").distinct().collect()]
+    return read(spark.read, paths) if paths else batch
+
+
 def list_files(spark: SparkSession, landing_dir: str, feeds: Iterable[Feed]) -> DataFrame:
     """The distinct ``file_name`` values of the feeds' files. No file is opened."""
     listing = spark.read.format("binaryFile").load(landing_dir, pathGlobFilter=_any_of(feeds))
-    return listing.select(_file_name().alias("file_name")).distinct()
+    return listing.select(_decoded("file_name").alias("file_name")).distinct()
 
 
 def feed_name(file_name: Column, feeds: Iterable[Feed]) -> Column:
@@ -72,6 +84,12 @@ def _any_of(feeds: Iterable[Feed]) -> str:
     return "{" + ",".join(feed.file_pattern for feed in feeds) + "}"
 
 
-def _file_name() -> Column:
-    # Spark reports the name percent-encoded, but with plus signs as they are.
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+def _origin() -> list[Column]:
+    return [_decoded("file_name").alias("source_file"), _decoded("file_path").alias("path")]
+
+
+def _decoded(metadata: str) -> Column:
+    # Spark reports names percent-encoded, but with plus signs as they are.
+    text = F.col(f"_metadata.{metadata}")
+    decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), decoded).otherwise(text)

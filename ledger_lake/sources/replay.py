@@ -50,6 +50,7 @@ class Replay:
 
 
 def _parquet_stream(spark: SparkSession, folder: str, columns: dict[str, str]) -> DataFrame:
+    if files.literal(folder) != folder:
+        raise ValueError(f"a stream would repeat the files under {folder}, a path with wildcards")
     files.make_folder(spark, folder)
-    reader = file_stream(spark).schema(ddl(columns))
-    return reader.parquet(files.literal(folder), recursiveFileLookup=True)
+    return file_stream(spark).schema(ddl(columns)).parquet(folder, recursiveFileLookup=True)

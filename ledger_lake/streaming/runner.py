@@ -65,6 +65,8 @@ def side(batch: DataFrame, name: str) -> DataFrame:
 def _require_progress(lake: Lake, progress: str, logs: Iterable[LoadLog]) -> None:
     offsets = files.children(lake.spark, f"{progress}/offsets")
     last_known = max((batch_load(int(name)) for name in offsets if name.isdigit()), default="")
+    if last_known and not files.exists(lake.spark, f"{progress}/sources"):
+        raise LostProgress(f"{progress} no longer says which files its batches were made of")
     for log in logs:
         if any(load.startswith(_BATCH_PREFIX) and load > last_known for load in log.loads()):
             raise LostProgress(f"{log.path} holds batches that {progress} does not record")

@@ -1,15 +1,16 @@
 """Comparing a Spark result with the same query stated in DuckDB's SQL."""
 
 import math
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
+from ledger_lake.crosscheck import with_definitions
 from ledger_lake.extract import TABLES
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
+def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run a statement with an extract's tables registered as views."""
     with duckdb.connect() as connection:
         for name in TABLES:
@@ -17,9 +18,13 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def exact_rows(statement: str, data_dir: str | Path) -> list[tuple]:
+    """The rows of a statement that may select from any relation that the library defines."""
+    return _rows(run_sql(with_definitions(statement), data_dir))
+
+
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows in any order. Only doubles may differ, in their last digits."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
     assert _columns(actual) == _columns(expected), (_columns(actual), _columns(expected))
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
@@ -33,10 +38,13 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
     ]
 
 
+def _rows(table: pa.Table) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in table.columns)))
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     exact = [column.name for column in table.schema if not pa.types.is_floating(column.type)]
-    ordered = table.sort_by([(name, "ascending") for name in exact])
-    return list(zip(*(column.to_pylist() for column in ordered.columns)))
+    return _rows(table.sort_by([(name, "ascending") for name in exact]))
 
 
 def _same_value(got, wanted) -> bool:
