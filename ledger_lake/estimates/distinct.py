@@ -54,7 +54,9 @@ def active_customers(sketches: DataFrame, first_day: date, last_day: date) -> in
     return days.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch"))).first()[0]
 
 
-def rolling_active_customers(sketches: DataFrame, spans: Sequence[int] = ACTIVITY_DAYS) -> DataFrame:
+def rolling_active_customers(
+    sketches: DataFrame, spans: Sequence[int] = ACTIVITY_DAYS
+) -> DataFrame:
     """For each day that has a sketch, the distinct customers of the days up to it, per span."""
     days_ago = F.col("days_ago")
 

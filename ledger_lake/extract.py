@@ -5,6 +5,7 @@ job from end to end on an extract: a folder of ``<table>.parquet``, which is onl
 a job writes goes to a new working lake in the session's shared checkpoint folder.
 """
 
+from dataclasses import replace
 from datetime import UTC, date, datetime
 from functools import cached_property, partial
 
@@ -14,7 +15,13 @@ from pyspark.sql import functions as F
 from ledger_lake.functions.pii import SecretKey
 from ledger_lake.plans import cleanse
 from ledger_lake.plans.load import stored_account_links
-from ledger_lake.plans.star import Star, account_dimension, account_links, customer_dimension
+from ledger_lake.plans.star import (
+    Star,
+    account_dimension,
+    account_links,
+    customer_dimension,
+    type_dimension,
+)
 from ledger_lake.session import tune
 from ledger_lake.sources.archive import LandingArchive
 from ledger_lake.sources.catalog import (
@@ -137,9 +144,15 @@ class Extract:
     @cached_property
     def links(self) -> DataFrame:
         """The account and customer that each account's transactions link to."""
-        return account_links(self.accounts, self.customers)
+        customer_ids = cleanse.identified(self.staged(CUSTOMERS), CUSTOMERS).select("record_id")
+        return account_links(self.accounts, customer_ids.distinct().toDF("customer_id"))
 
     @cached_property
     def star(self) -> Star:
-        """The star schema."""
-        return Star.derive(self.customers, self.accounts, self.transactions, RUN_TIME)
+        """The star schema for reports, which look types up by key but never list them.
+
+        Its types come straight from staging, unused ones too, which saves de-duplicating twice.
+        """
+        types = self.staged(TRANSACTIONS).select(cleanse.type_column())
+        star = Star.derive(self.customers, self.accounts, self.transactions, RUN_TIME)
+        return replace(star, dim_transaction_type=type_dimension(types))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledger_lake.functions.dates import month_start
 from ledger_lake.functions.money import subtract, total
+from ledger_lake.operators.dedup import sorted_groups
 from ledger_lake.plans import cleanse
 from ledger_lake.sources.catalog import TRANSACTIONS
 
@@ -20,18 +21,15 @@ def restate_months(staged: DataFrame, reported_at: datetime, run_time: datetime)
     staged = cleanse.without_description(staged)
     delivery = F.struct(*cleanse.delivery_order(staged, TRANSACTIONS))
     was_reported = F.col("ingestion_timestamp") < reported_at
-    versions = (
-        cleanse.identified(staged, TRANSACTIONS)
-        .groupBy("record_id")
-        .agg(F.max(F.when(was_reported, delivery)).alias("then"), F.max(delivery).alias("now"))
+    versions = sorted_groups(cleanse.identified(staged, TRANSACTIONS), ["record_id"]).agg(
+        F.max(F.when(was_reported, delivery)).alias("then"), F.max(delivery).alias("now")
     )
 
     def entry(side: str) -> Column:
         raw = F.col(side)
+        month = month_start(cleanse.day_or_default(raw.transaction_date, run_time))
         values = F.struct(
-            F.lit(side).alias("side"),
-            month_start(cleanse.day_or_default(raw.transaction_date, run_time)).alias("month_start"),
-            raw.amount.alias("amount"),
+            F.lit(side).alias("side"), month.alias("month_start"), raw.amount.alias("amount")
         )
         return F.when(raw.isNotNull(), values).alias(side)
 

@@ -67,7 +67,7 @@ def identity_clusters(staged: DataFrame) -> DataFrame:
         "source",
         comparable("first_name").alias("first_name"),
         known_birth_date().alias("born"),
-        F.posexplode(F.array(comparable("last_name"), comparable("address"))).alias("kind", "value"),
+        F.posexplode(F.array(*map(comparable, ("last_name", "address")))).alias("kind", "value"),
     ).dropna()
     shared = (
         traits.groupBy(*trait)

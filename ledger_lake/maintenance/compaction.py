@@ -11,6 +11,9 @@ from ledger_lake.sources.tables import Table
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
+# Merged files take less room than their parts, which can call for fewer files still.
+_MOST_PASSES = 4
+
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
     """Rewrite each partition that has more files than its size calls for, and return these.
@@ -21,8 +24,10 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
         raise ValueError("the target file size must be positive")
     table = table.as_stored()
     rewritten: set[str] = set()
-    # Merged files take less room than their parts, which can call for fewer files still.
-    while partitions := _compact_once(table, target_bytes):
+    for _ in range(_MOST_PASSES):
+        partitions = _compact_once(table, target_bytes)
+        if not partitions:
+            break
         rewritten.update(partitions)
     return sorted(rewritten)
 
@@ -38,7 +43,7 @@ def _compact_once(table: Table, target_bytes: int) -> list[str]:
     (folder,) = table.spec.partition_by
     sized = partition_files(table).withColumn("_files", F.ceil(F.col("bytes") / target_bytes))
     with Scratch(table.spark) as scratch:
-        fragmented = sized.where(F.col("files") > F.col("_files"))
+        fragmented = sized.dropna().where(F.col("files") > F.col("_files"))
         fragmented, size = scratch.keep_and_measure(fragmented, F.sum("bytes"))
         if size is None:
             return []

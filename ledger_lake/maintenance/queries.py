@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from ledger_lake.extract import LAST_QUARTER, RUN_TIME, Extract
 from ledger_lake.maintenance import merge, rekey
-from ledger_lake.operators.upsert import classify_changes
+from ledger_lake.operators.frames import union_all
+from ledger_lake.operators.upsert import VERSION, classify_changes
 from ledger_lake.plans import cleanse
 from ledger_lake.plans.load import write_fact
 from ledger_lake.sources.catalog import (
@@ -55,11 +56,19 @@ def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     now, then = Extract(spark, data_dir), Extract(spark, data_dir, before=LAST_QUARTER)
     links = now.write_dimensions()
     merge.start_fact(now.lake, then.staged(TRANSACTIONS), links, RUN_TIME)
-    start = materialize(now.written(FACT_TRANSACTIONS))
-    for batch in _last_quarter_batches(now.staged(TRANSACTIONS)):
+    batches = _last_quarter_batches(now.staged(TRANSACTIONS))
+    # Only the rows that a batch names can change, so only these are kept and compared.
+    named = union_all(batches).select(F.trim("transaction_id").alias("transaction_id"))
+    fact = now.written(FACT_TRANSACTIONS)
+    start = materialize(fact.join(named, "transaction_id", "left_semi"))
+    for batch in batches:
         merge.merge_fact(now.lake, batch, links, RUN_TIME)
-    final = now.written(FACT_TRANSACTIONS)
-    return classify_changes(start, final, "transaction_id", ["transaction_date"]).drop("previous")
+
+    final = now.lake.table(merge.VERSIONED_FACT).read()
+    was_merged = F.col(VERSION).ingestion_timestamp >= LAST_QUARTER
+    merged, left = (final.where(part).select(*fact.columns) for part in (was_merged, ~was_merged))
+    changes = classify_changes(start, merged, "transaction_id", ["transaction_date"])
+    return changes.drop("previous").union(left.withColumn("change", F.lit("unchanged")))
 
 
 def fact_late_dimension_repair(spark: SparkSession, data_dir: str) -> DataFrame:

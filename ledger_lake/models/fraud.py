@@ -17,8 +17,8 @@ FEATURES = ("kind", "online", "debit_size", "size_above_usual", "surge", "surge_
 def fit_and_score(
     transactions: DataFrame, reviews: DataFrame, first_day: date, model_path: str
 ) -> DataFrame:
-    """Learn from the time before a day, save the model to a new path, and score from that day on."""
-    features = materialize(fraud_features(transactions))
+    """Learn from the time before a day, save the model to a new path, and score from then on."""
+    features = fraud_features(transactions)
     model = fit_fraud_model(features, reviews, before=first_day)
     model.save(model_path)
     return score_fraud(model, features.where(F.col("transaction_date") >= first_day))
@@ -39,6 +39,7 @@ def fraud_features(transactions: DataFrame) -> DataFrame:
         F.col("description").rlike(r"(?i)\bonline\b").alias("online"),
         F.when(amount < 0, F.log1p(-amount)).alias("debit_size"),
     )
+    rows = materialize(rows)
     account_day = ["account_id", "transaction_date"]
     days = (
         rows.dropna(subset=["account_id", "debit_size"])
@@ -55,7 +56,7 @@ def fraud_features(transactions: DataFrame) -> DataFrame:
         (F.sum("sizes").over(account) / all_debits).alias("usual_size"),
     )
     return (
-        lookup(rows, habits, account_day, condition=F.col("debit_size").isNotNull())
+        lookup(rows, materialize(habits), account_day, condition=F.col("debit_size").isNotNull())
         .withColumn("size_above_usual", F.col("debit_size") - F.col("usual_size"))
         .withColumn("surge_step", F.round(2 * F.col("surge")).cast("string"))
         .select("transaction_id", "transaction_date", *FEATURES)

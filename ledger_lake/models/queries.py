@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledger_lake.extract import LAST_QUARTER, RUN_DATE, YEAR_START, Extract
 from ledger_lake.models.attrition import score_attrition

@@ -41,7 +41,7 @@ def segment_customers(star: Star, segments: int = 5, starts: int = 4) -> DataFra
         (F.col(name) - spread.mean) / spread.deviation if spread.varies else F.lit(0.0)
         for name, spread in zip(MEASURES, spreads)
     ]
-    points = measures.select("customer_id", array_to_vector(F.array(*standardised)).alias("features"))
+    points = measures.withColumn("features", array_to_vector(F.array(*standardised)))
     attempts = (KMeans(k=segments, seed=seed, maxIter=100, tol=0.01) for seed in range(starts))
     models = run_together(points.sparkSession, (partial(each.fit, points) for each in attempts))
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -57,6 +57,6 @@ def _clues() -> Column:
     }
     words = F.regexp_extract_all(F.lower(F.coalesce("description", F.lit(""))), F.lit(r"\p{L}+"), 0)
     return F.concat(
-        F.array(*(F.concat_ws(":", direction, F.lit(name), value) for name, value in shapes.items())),
+        F.array(*(F.concat_ws(":", direction, F.lit(name), it) for name, it in shapes.items())),
         F.transform(F.array_distinct(words), lambda word: F.concat(direction, word)),
     )

@@ -74,7 +74,8 @@ def split_deposits(
     There is one row for each day on which such a deposit completes or extends a series.
     """
     amount, day = F.col("amount"), F.col("transaction_date")
-    just_under = (F.col("transaction_type") == "deposit") & (amount >= near_limit) & (amount < limit)
+    is_deposit = F.col("transaction_type") == "deposit"
+    just_under = is_deposit & (amount >= near_limit) & (amount < limit)
     return (
         transactions.where(just_under & ~F.col("date_defaulted"))
         .groupBy("account_id", day)

@@ -16,7 +16,7 @@ SETTLEMENT_DAYS = 3
 
 
 def transfer_legs(transactions: DataFrame) -> DataFrame:
-    """The described transactions that are legs, with ``is_out``, ``partner`` and ``transfer_ref``."""
+    """The transactions that are legs, with ``is_out``, ``partner`` and ``transfer_ref``."""
     direction, partner, number = (F.regexp_extract("description", _LEG, part) for part in (1, 2, 3))
     return transactions.where(F.col("description").rlike(_LEG)).withColumns(
         {"is_out": direction == "to", "partner": partner, "transfer_ref": number}
@@ -87,7 +87,9 @@ def account_networks(transactions: DataFrame) -> DataFrame:
     )
 
 
-def rank_accounts(transactions: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
+def rank_accounts(
+    transactions: DataFrame, iterations: int = 10, damping: float = 0.85
+) -> DataFrame:
     """How strongly transferred money gathers in each account, and how many accounts pay it."""
     ranks = page_rank(transfer_edges(transactions), iterations, damping)
     return ranks.withColumnsRenamed({"node": "account_id", "sources": "payers"})
@@ -103,13 +105,18 @@ def fraud_verdicts(reviews: DataFrame) -> DataFrame:
 def trace_fraud(transactions: DataFrame, reviews: DataFrame) -> DataFrame:
     """The accounts that money may have reached from confirmed fraud, and from which day on."""
     dated = transactions.where(~F.col("date_defaulted") & F.col("account_id").isNotNull())
-    confirmed = dated.join(fraud_verdicts(reviews).where("is_fraud"), "transaction_id")
-    origins = materialize(
-        confirmed.groupBy(F.col("account_id").alias("node")).agg(
-            F.min("transaction_date").alias("time")
-        )
+    description = F.col("description")
+    relevant = materialize(
+        dated.withColumn("description", F.when(description.rlike(_LEG), description))
+        .join(fraud_verdicts(reviews).where("is_fraud"), "transaction_id", "left")
+        .where(F.col("is_fraud") | description.isNotNull())
+    )
+    origins = (
+        relevant.where("is_fraud")
+        .groupBy(F.col("account_id").alias("node"))
+        .agg(F.min("transaction_date").alias("time"))
     )
-    exposed = earliest_arrivals(transfer_edges(dated), origins)
+    exposed = earliest_arrivals(transfer_edges(relevant), origins)
     return exposed.join(origins.withColumnRenamed("time", "first_fraud"), "node", "left").select(
         F.col("node").alias("account_id"),
         F.col("time").alias("exposed_on"),

@@ -1,8 +1,8 @@
-"""Choosing the first rows of each group."""
+"""Choosing among the rows of a key, when there are nearly as many keys as rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 
@@ -21,6 +21,18 @@ def top_per_group(
 def greatest_per_key(rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> DataFrame:
     """One whole row per key: the greatest by the given columns, with nulls lowest."""
     order = [F.desc_nulls_last(name) for name in by]
+    first = top_per_group(_with_hash(rows, key), ["_hash", *key], order, 1, "_place")
+    return first.drop("_hash", "_place")
+
+
+def sorted_groups(rows: DataFrame, key: Sequence[str]) -> GroupedData:
+    """Group for the least or greatest text or struct, which Spark finds by sorting the keys.
+
+    The result has an extra ``_hash`` column.
+    """
+    return _with_hash(rows, key).groupBy("_hash", *key)
+
+
+def _with_hash(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     # A sort is fastest when the first bytes decide. Serial ids share theirs; their hashes do not.
-    hashed = rows.withColumn("_hash", F.hash(*key))
-    return top_per_group(hashed, ["_hash", *key], order, 1, "_place").drop("_hash", "_place")
+    return rows.withColumn("_hash", F.hash(*key))

@@ -89,7 +89,9 @@ def earliest_arrivals(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """
     with Scratch(edges.sparkSession) as scratch:
         edges = scratch.keep(edges.select("source", "target", "time").distinct())
-        first = starts.groupBy("node").agg(F.min("time").alias("time"), F.lit(True).alias("improved"))
+        first = starts.groupBy("node").agg(
+            F.min("time").alias("time"), F.lit(True).alias("improved")
+        )
         reached, improved = scratch.keep_and_measure(first, F.count_if("improved"))
         while improved:
             frontier = reached.where("improved").select(
@@ -112,7 +114,7 @@ def earliest_arrivals(edges: DataFrame, starts: DataFrame) -> DataFrame:
 
 def _undirected(edges: DataFrame) -> DataFrame:
     ends = ("source", "target")
-    return edges.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target")).distinct()
+    return edges.select(F.least(*ends), F.greatest(*ends)).toDF(*ends).distinct()
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -129,7 +131,8 @@ def _choose_leaders(edges: DataFrame, seed: int, edges_in_memory: int) -> DataFr
 
     def merge_chunk(chunk: pa.Table) -> pa.RecordBatch:
         def both_ends(suffix: str) -> pa.Array:
-            return pa.concat_arrays(chunk[f"source{suffix}"].chunks + chunk[f"target{suffix}"].chunks)
+            sources, targets = chunk[f"source{suffix}"], chunk[f"target{suffix}"]
+            return pa.concat_arrays(sources.chunks + targets.chunks)
 
         encoded = both_ends("").dictionary_encode()
         nodes, codes = encoded.dictionary, encoded.indices.to_numpy()

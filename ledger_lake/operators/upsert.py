@@ -71,7 +71,7 @@ def classify_changes(
 ) -> DataFrame:
     """The rows of ``after``, each with its ``change`` and its ``previous`` values as a struct.
 
-    A row is ``inserted``, ``moved`` (a ``located_by`` column differs), ``updated`` or ``unchanged``.
+    A row is ``inserted``, ``moved`` (in a ``located_by`` column), ``updated`` or ``unchanged``.
     """
     values = [name for name in after.columns if name != key]
     paired = after.join(before.select(key, F.struct(*values).alias("previous")), key, "left")

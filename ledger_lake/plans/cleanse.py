@@ -126,12 +126,17 @@ def day_or_default(text: Column | str, run_time: datetime) -> Column:
     return F.coalesce(parse_day(text), F.lit(run_day(run_time)))
 
 
+def type_column() -> Column:
+    """A transaction's type in lower case. Spaces and accents still tell types apart."""
+    return F.lower("transaction_type").alias("transaction_type")
+
+
 def transaction_columns(run_time: datetime) -> list[Column]:
     """The cleansed form of an identified transaction row. A missing amount becomes zero."""
     return [
         F.col("record_id").alias("transaction_id"),
         trim_to_null("account_id").alias("account_id"),
-        F.lower("transaction_type").alias("transaction_type"),
+        type_column(),
         or_zero("amount").alias("amount"),
         day_or_default("transaction_date", run_time).alias("transaction_date"),
     ]

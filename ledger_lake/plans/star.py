@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledger_lake.functions.dates import date_key
 from ledger_lake.functions.text import surrogate_key
-from ledger_lake.operators.lookup import lookup
+from ledger_lake.operators.lookup import fits_broadcast, lookup
 from ledger_lake.plans.cleanse import processed_at
 from ledger_lake.sources.catalog import DIM_ACCOUNTS, DIM_CUSTOMERS, STAR_TABLES
 from ledger_lake.sources.lake import Lake
@@ -82,10 +82,16 @@ def fact_by_day(
 ) -> DataFrame:
     """The :func:`transaction_fact`, with each day's rows gathered into few tasks for writing.
 
-    Four hashes make up most of a fact row, so they are computed only after that shuffle.
+    Four hashes make up most of a fact row, so they are added only after that shuffle and its sort.
     """
-    gathered = lookup(transactions, links, "account_id").hint("rebalance", "transaction_date")
-    return with_party_keys(gathered).select(*_fact_columns(run_time), *carry)
+
+    def gathered(rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", "transaction_date").sortWithinPartitions("transaction_date")
+
+    if fits_broadcast(links):
+        return transaction_fact(gathered(transactions), links, run_time, carry)
+    linked = gathered(lookup(transactions, links, "account_id"))
+    return with_party_keys(linked).select(*_fact_columns(run_time), *carry)
 
 
 def _fact_columns(run_time: datetime) -> list[Column | str]:

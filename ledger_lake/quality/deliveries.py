@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledger_lake.functions.dates import parse_day, utc_day
 from ledger_lake.functions.money import ratio, total
+from ledger_lake.operators.dedup import sorted_groups
 from ledger_lake.operators.frames import overall
 from ledger_lake.operators.lookup import lookup
 from ledger_lake.operators.running import running_totals
@@ -74,8 +75,7 @@ def arrival_lags(staged: DataFrame) -> DataFrame:
     """
     staged = cleanse.without_description(staged)
     lags = (
-        cleanse.identified(staged, TRANSACTIONS)
-        .groupBy("record_id")
+        sorted_groups(cleanse.identified(staged, TRANSACTIONS), ["record_id"])
         .agg(
             F.max(F.struct(*cleanse.delivery_order(staged, TRANSACTIONS))).alias("newest"),
             utc_day(F.min("ingestion_timestamp")).alias("arrived"),

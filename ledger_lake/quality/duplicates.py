@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_lake.functions.money import subtract
+from ledger_lake.operators.dedup import sorted_groups
 from ledger_lake.operators.lookup import lookup
 from ledger_lake.plans.cleanse import identified
 from ledger_lake.sources.catalog import LINEAGE, Feed
@@ -18,7 +19,7 @@ def repeated_keys(staged: DataFrame, feed: Feed) -> DataFrame:
     """
     rows = identified(staged, feed)
     # Most ids come once. Counting ids first leaves few rows for the wide aggregations.
-    repeated = materialize(rows.groupBy("record_id").count().where(F.col("count") > 1).drop("count"))
+    repeated = materialize(rows.groupBy("record_id").count().where(F.col("count") > 1))
     rows = materialize(lookup(rows, repeated, "record_id", "left_semi"))
 
     payload = [name for name in feed.fields if name != feed.key]
@@ -50,8 +51,7 @@ def repeated_postings(transactions: DataFrame) -> DataFrame:
     posting = ["account_id", "transaction_date", "transaction_type", "amount", "description"]
     comparable = F.col("account_id").isNotNull() & (F.col("amount") != 0) & ~F.col("date_defaulted")
     return (
-        transactions.where(comparable)
-        .groupBy(*posting)
+        sorted_groups(transactions.where(comparable), posting)
         .agg(
             F.min("transaction_id").alias("first_transaction_id"),
             F.count("*").alias("postings"),

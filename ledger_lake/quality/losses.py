@@ -8,7 +8,8 @@ from ledger_lake.functions.money import or_zero, subtract, total
 from ledger_lake.functions.text import first_that_applies, trim_to_null
 from ledger_lake.operators.lookup import lookup
 from ledger_lake.plans import cleanse
-from ledger_lake.sources.catalog import ACCOUNTS, TRANSACTIONS
+from ledger_lake.sources.catalog import TRANSACTIONS
+from ledger_lake.sources.scratch import materialize
 
 
 def rejected_accounts(staged: DataFrame) -> DataFrame:
@@ -29,8 +30,11 @@ def defaulted_transactions(staged: DataFrame) -> DataFrame:
     staged = cleanse.without_description(staged)
     delivery = F.struct(*cleanse.delivery_order(staged, TRANSACTIONS))
     has_date, has_amount = parse_day("transaction_date").isNotNull(), F.col("amount").isNotNull()
+    rows = cleanse.identified(staged, TRANSACTIONS)
+    # Few transactions ever had a gap, and only their deliveries need to be put in order.
+    suspects = materialize(rows.where(~has_date | ~has_amount).select("record_id").distinct())
     newest = (
-        cleanse.identified(staged, TRANSACTIONS)
+        lookup(rows, suspects, "record_id", "left_semi")
         .groupBy("record_id")
         .agg(
             F.max(F.when(~has_date | ~has_amount, delivery)).alias("faulty"),

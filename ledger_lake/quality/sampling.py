@@ -1,29 +1,27 @@
 """Drawing transactions for an auditor to examine."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledger_lake.functions.money import MONEY, subtract
+from ledger_lake.functions.money import subtract
 from ledger_lake.operators.running import running_totals
 
 
 def monetary_unit_sample(
-    transactions: DataFrame, start: Decimal | int = 12_500, interval: Decimal | int = 25_000
+    transactions: DataFrame, start: int = 12_500, interval: int = 25_000
 ) -> DataFrame:
     """The transactions hit by evenly spaced points on the running sum of absolute amounts.
 
     Transactions are taken in id order, and the points lie at ``start`` and every ``interval``
     after it. The chance of a hit grows with the amount, and is certain from one interval on.
     """
-    if start <= 0 or interval <= 0:
-        raise ValueError("start and interval must be positive")
-    first, step = F.lit(start).cast(MONEY), F.lit(interval).cast(MONEY)
+    if not all(isinstance(units, int) and units > 0 for units in (start, interval)):
+        raise ValueError("start and interval must be positive whole units of money")
 
     def points_up_to(amount: Column) -> Column:
-        passed = F.call_function("div", subtract(amount, first), step) + 1
-        return F.when(amount >= first, passed).otherwise(0)
+        # No point lies between two whole units, so integer arithmetic is exact, and far cheaper.
+        reach = F.greatest(amount.cast("bigint") - start + interval, F.lit(0))
+        return F.call_function("div", reach, F.lit(interval))
 
     sized = transactions.select(
         "transaction_id", "account_id", "amount", F.abs("amount").alias("size")

@@ -11,6 +11,7 @@ from ledger_lake.operators.dedup import top_per_group
 from ledger_lake.operators.frames import labels, union_all
 from ledger_lake.operators.lookup import lookup
 from ledger_lake.plans.star import Star
+from ledger_lake.sources.scratch import materialize
 
 ROLLUP_LEVELS = ("year", "month", "state", "account_type")
 
@@ -20,7 +21,7 @@ def totals_by_day_and_type(star: Star) -> DataFrame:
     totals = star.fact_transactions.groupBy("transaction_date", "dim_transaction_type_id").agg(
         *_flows(), F.count_distinct("dim_account_id").alias("accounts")
     )
-    return lookup(totals, star.dim_transaction_type, "dim_transaction_type_id").select(
+    return _with_type_names(totals, star).select(
         "transaction_date", "transaction_type", "transactions", "accounts", "money_in", "money_out"
     )
 
@@ -68,7 +69,7 @@ def overview_by_customer(star: Star, today: date) -> DataFrame:
         F.col("transaction_type").isNotNull(), F.struct(-F.col("transactions"), "transaction_type")
     )
     activity = (
-        lookup(by_type, star.dim_transaction_type, "dim_transaction_type_id")
+        _with_type_names(by_type, star)
         .groupBy("dim_customer_id")
         .agg(
             *_summed_flows(),
@@ -111,6 +112,11 @@ def top_spenders(star: Star, places: int = 10) -> DataFrame:
     )
 
 
+def _with_type_names(rows: DataFrame, star: Star) -> DataFrame:
+    # As a view over all transactions, the dimension would seem too large to broadcast.
+    return lookup(rows, materialize(star.dim_transaction_type), "dim_transaction_type_id")
+
+
 def _flows() -> list[Column]:
     return [
         F.count("*").alias("transactions"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_lake.functions.dates import month_start, month_starts
-from ledger_lake.functions.money import add, money_in, or_zero, ratio, subtract
+from ledger_lake.functions.money import add, money_in, ratio, subtract
 from ledger_lake.operators.frames import union_all
 from ledger_lake.operators.lookup import lookup
 from ledger_lake.operators.running import percentile_position, running_totals
@@ -122,29 +122,36 @@ def _balance_stretches(
     A balance changes only on days with transactions, so this takes far fewer rows than one for
     every account and day.
     """
-    day_after = F.lit(last_day + timedelta(days=1))
-    movements = transactions.where(F.col("transaction_date") > first_day).select(
-        "account_id", F.least("transaction_date", day_after).alias("day"), "amount"
-    )
+    day, day_after = F.col("day"), F.lit(last_day + timedelta(days=1))
     counted_from = F.greatest("opening_date", F.lit(first_day))
+    # Going back in time from the reported balance, every transaction is undone in its turn.
+    reported = accounts.select(
+        "account_id",
+        F.date_add(day_after, 1).alias("day"),
+        F.col("balance").alias("step"),
+        counted_from.alias("counted_from"),
+    )
+    undone = transactions.where(F.col("transaction_date") > first_day).select(
+        "account_id",
+        F.least("transaction_date", day_after).alias("day"),
+        (-F.col("amount")).alias("step"),
+    )
     month_openings = accounts.withColumn(
         "month", F.explode(month_starts(counted_from, F.lit(last_day)))
-    ).select("account_id", F.greatest("month", counted_from).alias("day"), "balance")
+    ).select("account_id", F.greatest("month", counted_from).alias("day"))
     turning_points = (
-        union_all([movements, month_openings])
-        .groupBy("account_id", "day")
-        .agg(F.sum("amount").alias("amount"), F.max("balance").alias("balance"))
+        union_all([reported, undone, month_openings])
+        .groupBy("account_id", day)
+        .agg(F.sum("step").alias("step"), F.max("counted_from").alias("counted_from"))
     )
 
     # One row per account and day of the period is left, however busy the account is.
-    timeline = Window.partitionBy("account_id").orderBy("day")
-    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ever = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    still_to_come = subtract(*(or_zero(F.sum("amount").over(frame)) for frame in (ever, so_far)))
-    reported = F.last("balance", ignorenulls=True).over(so_far)
+    backwards = Window.partitionBy("account_id").orderBy(day.desc())
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
     return turning_points.select(
         "account_id",
-        "day",
-        F.datediff(F.coalesce(F.lead("day").over(timeline), day_after), "day").alias("days"),
-        subtract(reported, still_to_come).alias("balance"),
-    ).where(F.col("balance").isNotNull() & (F.col("day") < day_after))
+        day,
+        F.datediff(F.least(F.lag(day).over(backwards), day_after), day).alias("days"),
+        F.sum("step").over(later).alias("balance"),
+        F.max("counted_from").over(later).alias("counted_from"),
+    ).where(day.between(F.col("counted_from"), last_day))

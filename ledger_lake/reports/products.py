@@ -24,6 +24,7 @@ def idle_accounts(
         .groupBy("account_id")
         .agg(F.max("transaction_date").alias("last_activity"))
     )
+    idle_since = F.coalesce("last_activity", "opening_date")
     idleness = materialize(
         accounts.join(last_use, "account_id", "left").select(
             "account_id",
@@ -31,7 +32,7 @@ def idle_accounts(
             "account_type",
             "balance",
             "last_activity",
-            F.datediff(F.lit(as_of), F.coalesce("last_activity", "opening_date")).alias("idle_days"),
+            F.datediff(F.lit(as_of), idle_since).alias("idle_days"),
         )
     )
     dormant = F.col("idle_days") >= dormant_after

@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the library's performance defaults wherever the session has no value of its own."""
+    # Executors may still be starting, so the shuffle width counts as a measure of the cluster too.
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = max(spark.sparkContext.defaultParallelism, width)
     defaults = {
         # Split a skewed join even when the step after it then needs a shuffle of its own.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -17,9 +20,7 @@ def tune(spark: SparkSession) -> SparkSession:
         # Keep one sketch per day in a hash table, instead of sorting the rows after 128 days.
         "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
         # List a year of date folders with one task per core rather than one per folder.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-            spark.sparkContext.defaultParallelism
-        ),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         # Let a day's worth of small files spread over all cores.
         "spark.sql.files.openCostInBytes": "512k",
     }

@@ -1,11 +1,12 @@
 """Staged rows as streams: live from a folder, or replayed from history."""
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledger_lake.operators.frames import overall, union_all
+from ledger_lake.operators.frames import union_all
 from ledger_lake.sources import files
 from ledger_lake.sources.catalog import Feed, ddl
 from ledger_lake.sources.lake import Lake
@@ -18,35 +19,25 @@ def staged_stream(lake: Lake, feed: Feed) -> DataFrame:
     return _parquet_stream(lake.spark, lake.log(feed.staging).path, feed.staged_columns)
 
 
-class Replay:
-    """Plays staged tables back as streams, in equal stretches of ingestion time.
+def replay(tables: Sequence[DataFrame], stretches: int = 2) -> Iterator[list[DataFrame]]:
+    """Play staged tables back as streams, in equal stretches of ingestion time.
 
-    Each step of the iteration lets the next stretch of every table arrive and yields the streams,
-    for a job to be started on from its saved progress.
+    Each step lets the next stretch of every table arrive and yields the streams, for a job to be
+    started on from its saved progress.
     """
-
-    def __init__(self, tables: Sequence[DataFrame], stretches: int = 2):
-        self._spark = tables[0].sparkSession
-        self._stretches = stretches
-        self._folders = [new_folder(self._spark) for _ in tables]
-        self._streams = []
-
-        moment = F.unix_micros("ingestion_timestamp")
-        times = union_all(table.select(moment.alias("moment")) for table in tables)
-        span = overall(times, F.struct(F.min("moment").alias("start"), F.max("moment").alias("end")))
-        elapsed = (moment - span["start"]) / (span["end"] - span["start"] + 1)
-        stretch = F.least(F.floor(elapsed * stretches), F.lit(stretches - 1))
-        for table, folder in zip(tables, self._folders):
-            table.withColumn("stretch", stretch).write.partitionBy("stretch").parquet(f"{folder}/held")
-            self._streams.append(_parquet_stream(self._spark, f"{folder}/live", dict(table.dtypes)))
-
-    def __iter__(self) -> Iterator[list[DataFrame]]:
-        for number in range(self._stretches):
-            for folder in self._folders:
-                held = f"{folder}/held/stretch={number}"
-                if files.exists(self._spark, held):
-                    files.move(self._spark, held, f"{folder}/live/{number}")
-            yield self._streams
+    spark = tables[0].sparkSession
+    folders = [new_folder(spark) for _ in tables]
+    streams = [_parquet_stream(spark, to, dict(table.dtypes)) for table, to in zip(tables, folders)]
+
+    ingested = F.col("ingestion_timestamp")
+    ends = (F.zeroifnull(F.unix_micros(end(ingested))) for end in (F.min, F.max))
+    first, last = union_all(table.select(ingested) for table in tables).agg(*ends).first()
+    cuts = [first + (last + 1 - first) * number // stretches for number in range(stretches + 1)]
+    for number, (start, end) in enumerate(pairwise(cuts)):
+        due = ingested.between(F.timestamp_micros(F.lit(start)), F.timestamp_micros(F.lit(end - 1)))
+        for table, folder in zip(tables, folders):
+            table.where(due).write.parquet(f"{folder}/{number}")
+        yield streams
 
 
 def _parquet_stream(spark: SparkSession, folder: str, columns: dict[str, str]) -> DataFrame:

@@ -13,8 +13,6 @@ from ledger_lake.sources import files
 from ledger_lake.sources.catalog import LOAD, TableSpec, ddl
 from ledger_lake.sources.scratch import Scratch
 
-_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 @dataclass(frozen=True)
 class Table:
@@ -81,10 +79,13 @@ class Table:
 
     def data_files(self) -> DataFrame:
         """The ``path``, ``length`` and partition of each data file."""
-        folders = {name: self.spec.columns[name] for name in self.spec.partition_by}
-        schema = f"{_FILE_LISTING}, {ddl(folders)}" if folders else _FILE_LISTING
-        listing = self.spark.read.load(files.literal(self.path), "binaryFile", schema)
-        return listing.select("path", "length", *folders)
+        listing = self.spark.read.load(files.literal(self.path), "binaryFile")
+        folders = {
+            name: (F.col(name) if name in listing.columns else F.lit(None)).cast(kind)
+            for name, kind in self.spec.columns.items()
+            if name in self.spec.partition_by
+        }
+        return listing.withColumns(folders).select("path", "length", *folders)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[str], rebalance: bool = True

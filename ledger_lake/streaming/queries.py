@@ -4,6 +4,7 @@ The extract's rows arrive in two batches. The job stops after each, and is start
 saved progress for the next.
 """
 
+from collections.abc import Iterator
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledger_lake.extract import RUN_TIME, Extract
 from ledger_lake.plans.cleanse import without_description
 from ledger_lake.sources.catalog import ACCOUNTS, FACT_TRANSACTIONS, TRANSACTIONS, Feed
-from ledger_lake.sources.replay import Replay
+from ledger_lake.sources.replay import replay
 from ledger_lake.streaming import alerts, totals, upserts
 from ledger_lake.streaming.waiting import WaitingRoom
 
@@ -79,5 +80,5 @@ def stream_debit_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return bursts.alerts()
 
 
-def _replay(extract: Extract, *feeds: Feed) -> Replay:
-    return Replay([without_description(extract.staged(feed)) for feed in feeds])
+def _replay(extract: Extract, *feeds: Feed) -> Iterator[list[DataFrame]]:
+    return replay([without_description(extract.staged(feed)) for feed in feeds])

@@ -62,7 +62,8 @@ class TransactionChanges(BatchLog):
         """Store and return the changes that a batch of staged transactions makes."""
         arrivals = versioned_transactions(staged, run_time).withColumn("sign", F.lit(1))
         booked = self.before(batch_id).where(F.col("sign") == 1)
-        reversals = booked.join(arrivals, "transaction_id", "left_semi").withColumn("sign", F.lit(-1))
+        contested = booked.join(arrivals, "transaction_id", "left_semi")
+        reversals = contested.withColumn("sign", F.lit(-1))
 
         newest_first = Window.partitionBy("transaction_id").orderBy(F.desc(VERSION), "sign")
         ranked = union_all([arrivals, reversals]).withColumns(

@@ -82,9 +82,10 @@ def keep_account_positions(
     )
 
     def update(batch: DataFrame, batch_id: int) -> None:
+        accounts = versioned_accounts(side(batch, "account"), run_time)
         reported, changed = lake.write_all(
             [
-                partial(reports.write, batch_id, versioned_accounts(side(batch, "account"), run_time)),
+                partial(reports.write, batch_id, accounts),
                 partial(changes.record, batch_id, side(batch, "transaction"), run_time),
             ]
         )
@@ -100,7 +101,8 @@ def keep_account_positions(
                 positions = scratch.keep(positions)
                 replace_rows(table, table.read(), positions, positions, "account_id")
 
-    both = side_by_side(account=staged_accounts, transaction=without_description(staged_transactions))
+    transactions = without_description(staged_transactions)
+    both = side_by_side(account=staged_accounts, transaction=transactions)
     drain(both, lake, POSITIONS.name, update, [changes.table, reports.table])
 
 

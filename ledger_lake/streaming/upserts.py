@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_lake.maintenance import merge
-from ledger_lake.operators.frames import union_all
+from ledger_lake.operators.dedup import sorted_groups
 from ledger_lake.operators.upsert import VERSION, replace_rows
 from ledger_lake.plans import cleanse
 from ledger_lake.plans.load import stored_account_links
@@ -33,9 +33,9 @@ def land_files_in_fact(lake: Lake, landing_dir: str, run_time: datetime) -> None
         apply = merge.merge_fact if batch_id else merge.start_fact
         apply(lake, batch, stored_account_links(lake), run_time)
 
-    rows = cleanse.without_description(read_feed(file_stream(lake.spark), landing_dir, TRANSACTIONS))
+    rows = read_feed(file_stream(lake.spark), landing_dir, TRANSACTIONS)
     untimed = rows.withColumn("ingestion_timestamp", F.lit(None).cast("timestamp"))
-    drain(untimed, lake, "files_to_fact", merge_batch)
+    drain(cleanse.without_description(untimed), lake, "files_to_fact", merge_batch)
 
 
 def keep_transactions_current(lake: Lake, staged: DataFrame, run_time: datetime) -> None:
@@ -60,11 +60,11 @@ def merge_transactions(lake: Lake, run_time: datetime, batch: DataFrame, batch_i
             *tallies.columns,
         )
 
-    arrivals = (
-        cleanse.identified(batch, TRANSACTIONS)
-        .select("record_id", merge.version_of(batch, TRANSACTIONS))
-        .groupBy("record_id")
-        .agg(F.max(VERSION).alias(VERSION), F.count("*").alias("deliveries"))
+    versions = cleanse.identified(batch, TRANSACTIONS).select(
+        "record_id", merge.version_of(batch, TRANSACTIONS)
+    )
+    arrivals = sorted_groups(versions, ["record_id"]).agg(
+        F.max(VERSION).alias(VERSION), F.count("*").alias("deliveries")
     )
     if batch_id == 0:
         table.overwrite(cleansed(arrivals))
@@ -78,20 +78,20 @@ def merge_transactions(lake: Lake, run_time: datetime, batch: DataFrame, batch_i
 
 def _add_to_stored(arrivals: DataFrame, stored: DataFrame, batch_id: int) -> DataFrame:
     """Per arriving id: its newest version, all its deliveries, and the dates it is stored under."""
-    known = stored.select(
-        F.col("transaction_id").alias("record_id"),
-        F.col("deliveries").alias("counted"),
-        VERSION,
-        "last_batch",
-        "transaction_date",
-    ).join(arrivals, "record_id", "left_semi")
-    uncounted = F.when(F.max("last_batch") >= batch_id, 0).otherwise(F.max("deliveries"))
-    return (
-        union_all([arrivals, known])
+    # A run that stopped while it moved a row may have left it under two dates.
+    known = (
+        stored.withColumnRenamed("transaction_id", "record_id")
+        .join(arrivals, "record_id", "left_semi")
         .groupBy("record_id")
         .agg(
-            F.max(VERSION).alias(VERSION),
-            (F.zeroifnull(F.max("counted")) + uncounted).alias("deliveries"),
+            F.max(F.struct("last_batch", "deliveries", VERSION)).alias("known"),
             F.collect_set("transaction_date").alias("was_on"),
         )
     )
+    uncounted = F.when(F.col("known.last_batch") >= batch_id, 0).otherwise(F.col("deliveries"))
+    return arrivals.join(known, "record_id", "left").select(
+        "record_id",
+        F.greatest(VERSION, f"known.{VERSION}").alias(VERSION),
+        (F.zeroifnull("known.deliveries") + uncounted).alias("deliveries"),
+        "was_on",
+    )

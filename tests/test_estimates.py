@@ -40,8 +40,8 @@ def test_empty_text_is_a_value_and_null_is_not(bank):
 
 def test_active_customers(spark, extract):
     visits = defaultdict(list)
-    known = "SELECT transaction_date, customer_id FROM joined_transactions WHERE dim_customer_id > ''"
-    for day, customer in exact_rows(known, extract):
+    facts = "SELECT transaction_date, dim_customer_id FROM fact_transactions"
+    for day, customer in exact_rows(f"{facts} WHERE dim_customer_id IS NOT NULL", extract):
         visits[day].append(customer)
 
     def active(last_day: date, days: int) -> int:
@@ -76,8 +76,8 @@ def test_amount_quantiles(spark, extract):
 
 
 def test_hot_accounts(spark, extract):
-    per_account = "SELECT trim(account_id, ' ') AS id, count(*) FROM stg_transactions WHERE id <> ''"
-    exact = dict(exact_rows(f"{per_account} GROUP BY id", extract))
+    per_account = "SELECT trim(account_id, ' ') AS id, count(*) FROM stg_transactions"
+    exact = dict(exact_rows(f"{per_account} WHERE id <> '' GROUP BY id", extract))
     total = sum(exact.values())
     found = queries.approx_hot_accounts(spark, extract).collect()
     hot = {account for account, rows in exact.items() if rows >= 0.002 * total}

@@ -98,7 +98,7 @@ def test_segments_are_nearly_as_tight_as_the_best_of_many_attempts(spark, extrac
     measures = exact_rows(
         "SELECT customer_id, count(*) AS transactions, sum(greatest(amount, 0)) AS money_in, "
         "-sum(least(amount, 0)) AS money_out, "
-        "(SELECT sum(abs(balance)) FROM int_accounts a WHERE a.customer_id = t.customer_id) AS held "
+        "(SELECT sum(abs(balance)) FROM int_accounts a WHERE a.customer_id = t.customer_id) "
         "FROM joined_transactions t WHERE dim_customer_id IS NOT NULL GROUP BY customer_id",
         extract,
     )

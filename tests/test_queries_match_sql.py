@@ -1,4 +1,4 @@
-"""Every query that has a statement in SQL returns the same rows, on an extract with awkward rows."""
+"""Every query that is also stated in SQL returns the same rows, awkward ones included."""
 
 import importlib
 import inspect
