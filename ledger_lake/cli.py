@@ -18,6 +18,7 @@ from ledger_lake.plans import daily, ingest, load, marks, publish, quarantine, t
 from ledger_lake.plans.cleanse import ALLOWED_ACCOUNT_TYPES
 from ledger_lake.privacy.erasure import erase_customers
 from ledger_lake.privacy.rotation import rotate_key
+from ledger_lake.quality.headers import header_drift
 from ledger_lake.quality.profile import inspect_table
 from ledger_lake.session import build_session
 from ledger_lake.sources import catalog
@@ -67,6 +68,12 @@ def _ingest(lake: Lake, options: Namespace) -> None:
         ingest.ingest_all(lake, options.landing, options.run_time)
 
 
+def _headers(lake: Lake, options: Namespace) -> None:
+    """Record where the headers of the landing files depart from the declared fields."""
+    drift = lake.save(catalog.QUARANTINE, "header_drift", header_drift(lake.spark, options.landing))
+    drift.groupBy("feed", "drift").count().show(truncate=False)
+
+
 def _quarantine(lake: Lake, options: Namespace) -> None:
     """Keep the raw text of the lines of new CSV files that cannot be read in full."""
     quarantine.quarantine_faulty_lines(lake, options.landing)
@@ -189,6 +196,7 @@ def _parser() -> ArgumentParser:
     add = command("ingest", _ingest, landing).add_argument
     add("--after-marks", action="store_true", help="take the files named after the last one taken")
 
+    command("headers", _headers, landing)
     command("quarantine", _quarantine, landing)
     command("cleanse", _cleanse, types)
     command("load", _load)

@@ -97,7 +97,8 @@ def merge_fact(lake: Lake, batch: DataFrame, links: DataFrame, run_time: datetim
         dimensions = _own_dimensions(lake, transactions)
         lake.write_all(partial(_add_missing, table, rows) for table, rows in dimensions)
         updates = star.transaction_fact(transactions, links, run_time, carry=[VERSION])
-        return upsert_partitions(lake.table(VERSIONED_FACT), updates, TRANSACTIONS.key)
+        ids = transactions.select(TRANSACTIONS.key)
+        return upsert_partitions(lake.table(VERSIONED_FACT), updates, ids)
 
 
 def versioned_accounts(

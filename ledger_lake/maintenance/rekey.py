@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from ledger_lake.functions.text import first_that_applies
 from ledger_lake.operators.lookup import lookup
-from ledger_lake.operators.upsert import replace_rows
 from ledger_lake.plans import cleanse, star
 from ledger_lake.plans.load import stored_account_links
-from ledger_lake.sources.catalog import CONTROL, DIM_ACCOUNTS, FACT_TRANSACTIONS
+from ledger_lake.sources.catalog import DIM_ACCOUNTS, FACT_TRANSACTIONS
 from ledger_lake.sources.lake import Lake
+from ledger_lake.sources.scratch import materialize
 
 
 def repair_missing_keys(lake: Lake, transactions: DataFrame, run_time: datetime) -> DataFrame:
@@ -23,30 +23,14 @@ def repair_missing_keys(lake: Lake, transactions: DataFrame, run_time: datetime)
     """
     table = lake.table(FACT_TRANSACTIONS).as_stored()
     stored = table.read()
-    unlinked = (
-        stored.where(F.col("dim_customer_id").isNull())
-        .withColumn("lacked_account", F.col("dim_account_id").isNull())
-        .drop("dim_account_id", "dim_customer_id", "processed_timestamp")
-        .join(transactions.select("transaction_id", "account_id"), "transaction_id")
-    )
-    found_account, found_customer = F.col("lacked_account"), F.col("dim_customer_id").isNotNull()
-    repaired = first_that_applies(
-        [
-            ("both", found_account & found_customer),
-            ("account", found_account),
-            ("customer", found_customer),
-        ]
-    )
-    repairs = (
-        star.with_party_keys(lookup(unlinked, stored_account_links(lake), "account_id", "inner"))
-        .where(found_account | found_customer)
-        .select("*", cleanse.processed_at(run_time), repaired.alias("repaired"))
-    )
-    repairs = lake.save(CONTROL, "last_fact_repairs", repairs.select(*stored.columns, "repaired"))
-    replace_rows(table, stored, repairs, repairs, "transaction_id")
-    return repairs.select(
-        "transaction_id", "transaction_date", "dim_account_id", "dim_customer_id", "repaired"
-    )
+    repairs = materialize(_find_repairs(stored, transactions, stored_account_links(lake)))
+    if days := table.partitions_of(repairs):
+        fix = F.struct("dim_account_id", "dim_customer_id", cleanse.processed_at(run_time))
+        fixes = repairs.select("transaction_id", fix.alias("fix"))
+        rows = stored.where(table.in_partitions(days)).join(fixes, "transaction_id", "left")
+        filled = {name: F.coalesce(f"fix.{name}", name) for name in rows.select("fix.*").columns}
+        table.replace_partitions(rows.withColumns(filled), days)
+    return repairs
 
 
 def backfill_fact(
@@ -69,3 +53,24 @@ def backfill_fact(
     in_range = F.col("transaction_date").between(first_day, last_day)
     rows = star.fact_by_day(transactions.where(in_range), stored_account_links(lake), run_time)
     fact.replace_partitions(rows, fact.partitions_of(fact.read().where(in_range)), rebalance=False)
+
+
+def _find_repairs(fact: DataFrame, transactions: DataFrame, links: DataFrame) -> DataFrame:
+    unlinked = (
+        fact.where(F.isnull("dim_customer_id"))
+        .select("transaction_id", "transaction_date", F.isnull("dim_account_id").alias("lacked"))
+        .join(transactions.select("transaction_id", "account_id"), "transaction_id")
+    )
+    found_account, found_customer = F.col("lacked"), F.col("linked_customer").isNotNull()
+    repaired = first_that_applies(
+        [
+            ("both", found_account & found_customer),
+            ("account", found_account),
+            ("customer", found_customer),
+        ]
+    ).alias("repaired")
+    return (
+        star.with_party_keys(lookup(unlinked, links, "account_id", "inner"))
+        .where(found_account | found_customer)
+        .select("transaction_id", "transaction_date", "dim_account_id", "dim_customer_id", repaired)
+    )

@@ -1,19 +1,20 @@
-"""Infers a transaction's type from its description and amount, with naive Bayes."""
+"""Infers a transaction's type from its description and amount, with a decision list.
+
+Every clue, such as a word on a round debit, votes for the type that it most often came with. The
+most reliable clue of a transaction decides (Yarowsky, 1994). The model is a table, so neither the
+words nor the types, which are free text, have to fit in any one place.
+"""
 
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledger_lake.operators.lookup import lookup
 from ledger_lake.sources.scratch import materialize
 
-# Types are free text. The model tells apart this many of the commonest; a bank has about ten.
-MOST_TYPES = 100
-
-_HASHED_CLUES = 1 << 14
-_SMOOTHING = 0.05
+# A clue is judged as if this many further examples had contradicted it, so rare ones count little.
+_DOUBT = 3
 
 
 def infer_types(transactions: DataFrame, train_before: date) -> DataFrame:
@@ -21,42 +22,53 @@ def infer_types(transactions: DataFrame, train_before: date) -> DataFrame:
 
     The model learns from all the others, so no returned row's ``known_type`` has a part in it.
     """
+    is_example = (F.col("transaction_date") < train_before) & F.col("transaction_type").isNotNull()
     rows = materialize(
         transactions.select(
             "transaction_id",
             F.col("transaction_type").alias("known_type"),
-            (F.col("transaction_date") < train_before).alias("is_early"),
-            F.col("amount").cast("double"),
-            "description",
+            is_example.alias("is_example"),
+            _shape(F.col("amount").cast("double")).alias("shape"),
+            _words(F.col("description")).alias("words"),
         )
     )
-    is_example = F.col("is_early") & F.col("known_type").isNotNull()
-    commonest = rows.where(is_example).groupBy("known_type").count()
-    types = [row[0] for row in commonest.orderBy(F.desc("count"), "known_type").take(MOST_TYPES)]
-    if not types:
-        nothing = F.lit(None).cast("string")
-        return rows.select("transaction_id", "known_type", nothing.alias("predicted_type"))
-
-    hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=_HASHED_CLUES)
-    hashed = hashing.transform(rows.withColumn("clues", _clues()))
-    label = F.array_position(F.lit(types), F.col("known_type")) - 1
-    examples = hashed.where(is_example & (label >= 0)).withColumn("label", label)
-    predicted = NaiveBayes(smoothing=_SMOOTHING).fit(examples).transform(hashed.where(~is_example))
-    chosen = F.get(F.lit(types), F.col("prediction").cast("int"))
-    return predicted.select("transaction_id", "known_type", chosen.alias("predicted_type"))
-
-
-def _clues() -> Column:
-    """The shape of the amount, and every word of the description paired with the direction."""
-    amount = F.col("amount")
-    direction = F.signum(amount).cast("int").cast("string")
-    shapes = {
-        "octave": F.floor(F.log2(F.abs(amount) + 1)),
-        "whole": amount == F.rint(amount),
-        "tens": amount / 10 == F.rint(amount / 10),
-    }
-    words = F.regexp_extract_all(F.lower(F.coalesce("description", F.lit(""))), F.lit(r"\p{L}+"), 0)
-    return F.concat(
-        F.array(*(F.concat_ws(":", direction, F.lit(name), it) for name, it in shapes.items())),
-        F.transform(F.array_distinct(words), lambda word: F.concat(direction, word)),
+    # Without their numbers, many transactions look alike. Each look is worked on only once.
+    look = ["shape", "words"]
+    examples, asked = rows.where("is_example"), rows.where(~F.col("is_example"))
+    rules = _learn(examples.groupBy(*look, "known_type").count())
+    votes = lookup(_with_clues(asked.select(*look).distinct()), materialize(rules), "clue", "inner")
+    verdicts = votes.groupBy(*look).agg(F.max("rule")["type"].alias("predicted_type"))
+    answered = lookup(asked, materialize(verdicts), look)
+    return answered.select("transaction_id", "known_type", "predicted_type")
+
+
+def _learn(examples: DataFrame) -> DataFrame:
+    """Per ``clue``, a ``rule``: how reliable the clue is, and the type that it points to."""
+    seen = _with_clues(examples).groupBy("clue", "known_type").agg(F.sum("count").alias("count"))
+    rule = F.struct(
+        (F.max("count") / (F.sum("count") + _DOUBT)).alias("reliability"),
+        F.max_by("known_type", F.struct("count", "known_type")).alias("type"),
+    )
+    return seen.groupBy("clue").agg(rule.alias("rule"))
+
+
+def _shape(amount: Column) -> Column:
+    """The direction, roundness and order of magnitude of an amount, from coarse to fine."""
+    roundness = sum((amount / unit == F.rint(amount / unit)).cast("int") for unit in (1, 10))
+    magnitude = F.floor(F.log10(F.abs(amount) + 1))
+    return F.concat_ws(":", F.signum(amount).cast("int"), roundness, magnitude)
+
+
+def _words(description: Column) -> Column:
+    return F.regexp_replace(F.lower(F.coalesce(description, F.lit(""))), r"\P{L}+", " ")
+
+
+def _with_clues(looks: DataFrame) -> DataFrame:
+    """One row per word, the empty one included, and per degree of detail of the shape."""
+    words = F.array_union(F.split("words", " "), F.lit([""]))
+    shapes = F.array(*(F.substring_index("shape", ":", parts) for parts in range(4)))
+    return (
+        looks.withColumn("word", F.explode(words))
+        .withColumn("detail", F.explode(shapes))
+        .select(*looks.columns, F.xxhash64(F.concat_ws(" ", "word", "detail")).alias("clue"))
     )

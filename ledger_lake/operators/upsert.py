@@ -30,15 +30,16 @@ def upsert_whole(table: Table, updates: DataFrame, key: str, version: Column) ->
     return count
 
 
-def upsert_partitions(table: Table, updates: DataFrame, key: str) -> list[str]:
+def upsert_partitions(table: Table, updates: DataFrame, keys: DataFrame) -> list[str]:
     """Merge one update per key into a partitioned table. Returns the partitions it rewrote.
 
     An update may move its row to another partition. If a stopped run left such a row in both, the
-    stale copy is removed now. ``updates`` is read twice, so it should be cheap to compute.
+    stale copy is removed now. ``keys`` is the key column of the updates. If it is stored and small,
+    the table is searched without a shuffle.
     """
+    (key,) = keys.columns
     stored = table.read()
-    rivals = stored.select(key, VERSION, *table.spec.partition_by)
-    rivals = rivals.join(updates.select(key), key, "left_semi")
+    rivals = stored.select(key, VERSION, *table.spec.partition_by).join(keys, key, "left_semi")
     contenders = union_all(
         [updates.withColumn("_stored", F.lit(False)), rivals.withColumn("_stored", F.lit(True))]
     )

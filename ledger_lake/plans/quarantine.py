@@ -19,6 +19,7 @@ from ledger_lake.sources.landing import (
     each_file_once,
     feed_name,
     file_stream,
+    numbered,
     parse_cell,
     read_lines,
     text_schema,
@@ -45,10 +46,8 @@ def quarantine_faulty_lines(lake: Lake, landing_dir: str, feeds: Sequence[Feed]
     table, read = lake.log(FAULTY_LINES), partial(read_lines, feeds=feeds)
 
     def examine(batch: DataFrame, batch_id: int) -> None:
-        batch = each_file_once(batch, landing_dir, read)
-        # A task reads its part of a file from top to bottom, so this numbers the lines repeatably.
-        lines = batch.withColumn("position", F.monotonically_increasing_id())
-        lines = lines.where(F.trim("line") != "").withColumn("fields", _field_count(F.col("line")))
+        lines = numbered(each_file_once(batch, landing_dir, read))
+        lines = lines.withColumn("fields", _field_count(F.col("line")))
         with Scratch(lake.spark) as scratch:
             body = lookup(lines, scratch.keep(_headers(lines)), "path", "inner")
             faults = (

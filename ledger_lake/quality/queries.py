@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledger_lake.extract import RUN_DATE, Extract
 from ledger_lake.operators.frames import union_all
 from ledger_lake.quality import consistency, deliveries, duplicates, losses
+from ledger_lake.quality.headers import header_drift
 from ledger_lake.quality.profile import profile
 from ledger_lake.quality.sampling import monetary_unit_sample
 from ledger_lake.session import run_together
@@ -67,6 +68,11 @@ def file_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.audit_files(union_all(lineage))
 
 
+def landing_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landing files whose header departs from the declared fields, and the rows at stake."""
+    return header_drift(spark, Extract(spark, data_dir).landing_archive().deliver())
+
+
 def late_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days transactions take to arrive."""
     return deliveries.arrival_lags(Extract(spark, data_dir).staged(TRANSACTIONS))

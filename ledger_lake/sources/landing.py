@@ -53,6 +53,14 @@ def read_lines(reader: Reader, location: str | list[str], feeds: Iterable[Feed])
     )
 
 
+def numbered(lines: DataFrame) -> DataFrame:
+    """The non-blank raw lines, with a ``position`` that rises within each block of a file.
+
+    A task reads its blocks from top to bottom, so a rerun gives the same numbers.
+    """
+    return lines.withColumn("position", F.monotonically_increasing_id()).where(F.trim("line") != "")
+
+
 def each_file_once(
     batch: DataFrame, landing_dir: str, read: Callable[[Reader, list[str]], DataFrame]
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from ledger_lake.operators.dedup import top_per_group
 from ledger_lake.operators.frames import union_all
 from ledger_lake.sources.catalog import CONTROL, MARTS, TableSpec
 from ledger_lake.sources.lake import Lake
+from ledger_lake.sources.scratch import Scratch
 from ledger_lake.streaming.runner import drain
 from ledger_lake.streaming.state import BatchLog
 
@@ -93,17 +94,17 @@ class DebitBursts:
         return self._alerts.read()
 
     def _count(self, debits: DataFrame, batch_id: int) -> None:
-        group = list(_ACCOUNT_DAY)
-        touched = debits.select(*group).distinct()
-        known = self._first_debits.before(batch_id).join(touched, group, "left_semi")
-        distinct = (
-            union_all([debits, known])
-            .groupBy(*group, "transaction_id")
-            .agg(F.min("seen_at").alias("seen_at"), F.max("place").isNull().alias("is_new"))
-        )
-        order = ["is_new", "seen_at", "transaction_id"]
-        leading = top_per_group(distinct, group, order, self._threshold, "place")
-        newcomers = self._first_debits.write(batch_id, leading.where("is_new"))
+        group, order = list(_ACCOUNT_DAY), ["is_new", "seen_at", "transaction_id"]
+        with Scratch(self._lake.spark) as scratch:
+            touched = debits.select(*group).distinct()
+            known = self._first_debits.recall(batch_id, scratch.keep(touched))
+            distinct = (
+                union_all([debits, known])
+                .groupBy(*group, "transaction_id")
+                .agg(F.min("seen_at").alias("seen_at"), F.max("place").isNull().alias("is_new"))
+            )
+            leading = top_per_group(distinct, group, order, self._threshold, "place")
+            newcomers = self._first_debits.write(batch_id, leading.where("is_new"))
         triggers = newcomers.where(F.col("place") == self._threshold)
         renamed = {"transaction_id": "trigger_transaction_id", "seen_at": "alerted_at"}
         self._alerts.write(batch_id, triggers.withColumnsRenamed(renamed))

@@ -15,6 +15,7 @@ from ledger_lake.operators.frames import union_all
 from ledger_lake.operators.upsert import VERSION
 from ledger_lake.sources.catalog import CONTROL, LOAD, TableSpec
 from ledger_lake.sources.lake import Lake
+from ledger_lake.sources.scratch import Scratch
 from ledger_lake.streaming.runner import batch_load
 
 
@@ -32,6 +33,14 @@ class BatchLog:
         """The rows as they were when a batch first began."""
         return self.table.read().where(F.col(LOAD) < batch_load(batch_id)).drop(LOAD)
 
+    def recall(self, batch_id: int, keys: DataFrame) -> DataFrame:
+        """The rows from before a batch that have one of the keys.
+
+        The keys should be stored. Spark then knows their size and broadcasts them if they are few,
+        so that a small batch does not shuffle the whole log.
+        """
+        return self.before(batch_id).join(keys, keys.columns, "left_semi")
+
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows and return them as stored."""
         self.table.write_load(batch_load(batch_id), rows)
@@ -61,14 +70,21 @@ class TransactionChanges(BatchLog):
     def record(self, batch_id: int, staged: DataFrame, run_time: datetime) -> DataFrame:
         """Store and return the changes that a batch of staged transactions makes."""
         arrivals = versioned_transactions(staged, run_time).withColumn("sign", F.lit(1))
-        booked = self.before(batch_id).where(F.col("sign") == 1)
-        contested = booked.join(arrivals, "transaction_id", "left_semi")
-        reversals = contested.withColumn("sign", F.lit(-1))
-
-        newest_first = Window.partitionBy("transaction_id").orderBy(F.desc(VERSION), "sign")
-        ranked = union_all([arrivals, reversals]).withColumns(
-            {"place": F.row_number().over(newest_first), "above": F.lag("sign").over(newest_first)}
-        )
-        takes_over = (F.col("place") == 1) & (F.col("sign") == 1)
-        gives_way = (F.col("place") == 2) & (F.col("above") == 1)
-        return self.write(batch_id, ranked.where(takes_over | gives_way))
+        if batch_id == 0:
+            return self.write(batch_id, arrivals)
+        with Scratch(self.table.spark) as scratch:
+            arrivals = scratch.keep(arrivals)
+            earlier = self.recall(batch_id, arrivals.select("transaction_id"))
+            reversals = earlier.where(F.col("sign") == 1).withColumn("sign", F.lit(-1))
+            return self.write(batch_id, _in_effect(union_all([arrivals, reversals])))
+
+
+def _in_effect(candidates: DataFrame) -> DataFrame:
+    """The arrivals that are newer than all booked versions, and the reversals of the last ones."""
+    newest_first = Window.partitionBy("transaction_id").orderBy(F.desc(VERSION), "sign")
+    ranked = candidates.withColumns(
+        {"place": F.row_number().over(newest_first), "above": F.lag("sign").over(newest_first)}
+    )
+    takes_over = (F.col("place") == 1) & (F.col("sign") == 1)
+    gives_way = (F.col("place") == 2) & (F.col("above") == 1)
+    return ranked.where(takes_over | gives_way)

@@ -90,11 +90,10 @@ def keep_account_positions(
             ]
         )
         touched = reported.select("account_id").union(changed.select("account_id")).distinct()
-        bases = greatest_per_key(
-            reports.read().join(touched, "account_id", "left_semi"), ["account_id"], [VERSION]
-        )
         with Scratch(lake.spark) as scratch:
-            positions = _positions(scratch.keep(bases), changes.read(), run_time)
+            known = reports.recall(batch_id, scratch.keep(touched)).unionByName(reported)
+            bases = scratch.keep(greatest_per_key(known, ["account_id"], [VERSION]))
+            positions = _positions(bases, changes.read(), run_time)
             if batch_id == 0:
                 table.overwrite(positions)
             else:

@@ -6,17 +6,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_lake.functions.text import trim_to_null
-from ledger_lake.operators.frames import overall
+from ledger_lake.operators.frames import overall, union_all
 from ledger_lake.operators.lookup import lookup
 from ledger_lake.plans.cleanse import is_valid_account
 from ledger_lake.sources.catalog import CONTROL, LOAD, MARTS
 from ledger_lake.sources.lake import Lake
-from ledger_lake.streaming.runner import drain, side, side_by_side
+from ledger_lake.sources.scratch import Scratch
+from ledger_lake.streaming.runner import batch_load, drain, side, side_by_side
 from ledger_lake.streaming.state import BatchLog
 
 LONGEST_WAIT = timedelta(days=7)
 
 _PAIR = ["transaction_id", "account_id"]
+_WAIT = {
+    "transaction_id": "string",
+    "account_id": "string",
+    "first_seen": "timestamp",
+    "outcome": "string",
+    "released_at": "timestamp",
+}
+_CLOSING = "-closing"
 
 
 class WaitingRoom:
@@ -30,31 +39,30 @@ class WaitingRoom:
         self._lake = lake
         wait_micros = longest_wait // timedelta(microseconds=1)
         self._deadline = F.timestamp_micros(F.unix_micros("first_seen") + wait_micros)
-        held = {"transaction_id": "string", "account_id": "string", "first_seen": "timestamp"}
         self._arrivals = BatchLog(
             lake, CONTROL, "account_arrivals", account_id="string", arrived_at="timestamp"
         )
-        self._held = BatchLog(lake, CONTROL, "held_transactions", **held)
-        self._outcomes = BatchLog(
-            lake, MARTS, "wait_outcomes", **held, outcome="string", released_at="timestamp"
-        )
+        # Per batch, who was in the room. Those without an outcome are carried into the next.
+        self._held = BatchLog(lake, CONTROL, "held_transactions", **_WAIT)
+        self._outcomes = BatchLog(lake, MARTS, "wait_outcomes", **_WAIT)
 
     def run(self, staged_accounts: DataFrame, staged_transactions: DataFrame) -> None:
         """Take in what has arrived on the two streams, and write the outcomes now known."""
+        accounts = staged_accounts.select(
+            F.when(is_valid_account(), F.trim("account_id")).alias("account_id"),
+            F.col("ingestion_timestamp").alias("arrived_at"),
+        )
         pairs = staged_transactions.select(
             *(trim_to_null(name).alias(name) for name in _PAIR), "ingestion_timestamp"
         )
-        both = side_by_side(account=staged_accounts, pair=pairs.dropna())
+        both = side_by_side(account=accounts, pair=pairs.dropna())
         drain(both, self._lake, "account_wait", self._advance, [self._arrivals.table])
 
     def close(self) -> None:
         """Expire whatever is still waiting, because the streams have ended."""
-        table = self._outcomes.table
         if batches := self._held.table.loads():
-            # Sorts after the last batch and before the next, should the streams go on after all.
-            load = f"{batches[-1]}-closing"
-            settled = table.read().where(F.col(LOAD) < load)
-            table.write_load(load, self._settle(settled, overdue=F.lit(True)))
+            expired = self._left_waiting(batches[-1]).withColumn("outcome", F.lit("expired"))
+            self._outcomes.table.write_load(batches[-1] + _CLOSING, expired)
 
     def outcomes(self) -> DataFrame:
         """The outcomes written so far."""
@@ -63,9 +71,9 @@ class WaitingRoom:
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
         accounts = side(batch, "account")
         arrivals = (
-            accounts.where(is_valid_account())
-            .groupBy(F.trim("account_id").alias("account_id"))
-            .agg(F.min("ingestion_timestamp").alias("arrived_at"))
+            accounts.dropna()
+            .groupBy("account_id")
+            .agg(F.min("arrived_at").alias("arrived_at"))
             .join(self._arrivals.before(batch_id), "account_id", "left_anti")
         )
         self._arrivals.write(batch_id, arrivals)
@@ -75,20 +83,27 @@ class WaitingRoom:
             lookup(side(batch, "pair"), self._arrivals.read(), "account_id", "left_anti", in_time)
             .groupBy(*_PAIR)
             .agg(F.min("ingestion_timestamp").alias("first_seen"))
-            .join(self._held.before(batch_id), _PAIR, "left_anti")
         )
-        self._held.write(batch_id, early)
-
-        overdue = overall(accounts, F.max("ingestion_timestamp")) > self._deadline
-        self._outcomes.write(batch_id, self._settle(self._outcomes.before(batch_id), overdue))
-
-    def _settle(self, settled: DataFrame, overdue: Column) -> DataFrame:
-        waiting = self._held.read().join(settled, _PAIR, "left_anti")
+        overdue = overall(accounts, F.max("arrived_at")) > self._deadline
+        previous = batch_load(batch_id - 1)
+        with Scratch(self._lake.spark) as scratch:
+            early = scratch.keep(early)
+            repeats = self._held.recall(batch_id, early.select(*_PAIR))
+            waiting = early.join(repeats, _PAIR, "left_anti")
+            if previous + _CLOSING not in self._outcomes.table.loads():
+                waiting = union_all([waiting, self._left_waiting(previous)])
+            judged = self._held.write(batch_id, self._judge(waiting, overdue))
+        self._outcomes.write(batch_id, judged.dropna(subset="outcome"))
+
+    def _left_waiting(self, load: str) -> DataFrame:
+        return self._held.table.read().where((F.col(LOAD) == load) & F.isnull("outcome"))
+
+    def _judge(self, waiting: DataFrame, overdue: Column) -> DataFrame:
         arrived_at = F.col("arrived_at")
         released = arrived_at <= self._deadline
+        outcome = F.when(released, "released").when(~released | overdue, "expired")
         return (
             lookup(waiting, self._arrivals.read(), "account_id")
-            .where(F.coalesce(arrived_at > F.col("first_seen"), overdue))
-            .withColumn("outcome", F.when(released, "released").otherwise("expired"))
-            .withColumn("released_at", F.when(released, arrived_at))
+            .where(arrived_at.isNull() | (arrived_at > F.col("first_seen")))
+            .withColumns({"outcome": outcome, "released_at": F.when(released, arrived_at)})
         )

@@ -42,6 +42,7 @@ def owners(lake):
 
 def test_the_stages_and_the_upkeep_run_one_by_one(bank, lake, first_day, run, monkeypatch, capsys):
     run("ingest", "--landing", first_day.path, "--after-marks")
+    run("headers", "--landing", first_day.path)
     run("quarantine", "--landing", first_day.path)
     run("cleanse")
     run("load")

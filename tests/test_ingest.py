@@ -7,13 +7,16 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from ledger_lake.errors import LostProgress
 from ledger_lake.plans import drills, marks
 from ledger_lake.plans.ingest import ingest_all, ingest_feed
 from ledger_lake.plans.quarantine import FAULTY_LINES, quarantine_faulty_lines
+from ledger_lake.quality.headers import header_drift
 from ledger_lake.sources.archive import LandingArchive
 from ledger_lake.sources.catalog import ACCOUNTS, CUSTOMERS, STAGING, TRANSACTIONS
+from ledger_lake.sources.landing import read_feed
 from tests.bank import NOW, bag, data_files, exactly, march
 
 
@@ -137,6 +140,24 @@ def test_marks_pass_over_earlier_names_and_move_only_after_the_append(bank, lake
     assert bag(lake.staged(ACCOUNTS), "account_id") == exactly("3")
 
 
+def test_a_filter_on_the_file_name_leaves_other_files_unopened(spark, landing):
+    earlier = landing.put("accounts_1.csv", "1")
+    landing.put("accounts_2.csv", "2")
+    rows = read_feed(spark.read, landing.path, ACCOUNTS)
+    earlier.unlink()
+    assert bag(rows.where(F.col("source_file") > earlier.name), "account_id") == exactly("2")
+
+
+def test_headers_are_compared_with_the_declared_fields(spark, landing):
+    landing.put("accounts_1.csv", "1")
+    landing.put("accounts_2.csv", "1", "", "2", header='"Account_ID", owner,balance,opening_date')
+    assert bag(header_drift(spark, landing.path).drop("feed", "source_file")) == exactly(
+        (2, "customer_id", "owner", "renamed", 2),
+        (3, "account_type", "balance", "moved", 2),
+        (5, "balance", None, "missing", 2),
+    )
+
+
 def test_faulty_lines_are_kept_once_with_their_first_fault(lake, landing):
     sound = ['1,"a,b",loan,any text,5', "2,1,loan,2020-01-01,"]
     landing.put("accounts_1.csv", *sound, "3,1,loan", "4,1,loan,x,N/A", "5,1,loan,x,N/A,more")
