@@ -60,7 +60,7 @@ def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     # Only the rows that a batch names can change, so only these are kept and compared.
     named = union_all(batches).select(F.trim("transaction_id").alias("transaction_id"))
     fact = now.written(FACT_TRANSACTIONS)
-    start = materialize(fact.join(named, "transaction_id", "left_semi"))
+    start = materialize(fact.join(named.distinct(), "transaction_id", "left_semi"))
     for batch in batches:
         merge.merge_fact(now.lake, batch, links, RUN_TIME)
 

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledger_lake.operators.dedup import top_per_group
 from ledger_lake.operators.frames import union_all
 from ledger_lake.operators.lookup import lookup
 from ledger_lake.sources.scratch import Scratch, materialize
@@ -18,6 +19,8 @@ from ledger_lake.sources.scratch import Scratch, materialize
 # The most edges that a task holds in memory while it looks for nodes to merge.
 EDGES_IN_MEMORY = 2_000_000
 
+_ITERATIONS_BEFORE_SHORTCUTS = 6
+
 
 def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
     """Each ``node`` of the edges with its ``component``, named by the least node in it.
@@ -85,23 +88,26 @@ def earliest_arrivals(edges: DataFrame, starts: DataFrame) -> DataFrame:
 
     A start has a ``node`` and a ``time``. An edge can be taken only at its own ``time``, so paths
     never go back in time. Each iteration follows the edges of the nodes that have just improved,
-    and the search ends when none does.
+    and the search ends when none does. A search that drags on also takes shortcuts, one path into
+    each node, which double in length every time. A chain of n edges then takes about log n steps.
     """
     with Scratch(edges.sparkSession) as scratch:
-        edges = scratch.keep(edges.select("source", "target", "time").distinct())
+        ends = [F.col("time").alias(end) for end in ("leaves", "arrives")]
+        hops = scratch.keep(edges.select("source", "target", *ends).distinct())
+        shortcuts = top_per_group(hops, ["target"], ["arrives", "source"], 1, "place")
         first = starts.groupBy("node").agg(
             F.min("time").alias("time"), F.lit(True).alias("improved")
         )
         reached, improved = scratch.keep_and_measure(first, F.count_if("improved"))
+        iterations = 0
         while improved:
-            frontier = reached.where("improved").select(
-                F.col("node").alias("source"), F.col("time").alias("since")
-            )
-            taken = lookup(edges, frontier, "source", "left_semi", F.col("time") >= F.col("since"))
-            offers = taken.select(F.col("target").alias("node"), F.col("time").alias("offer"))
+            offers = [_offers(hops, reached.where("improved"))]
+            if iterations >= _ITERATIONS_BEFORE_SHORTCUTS:
+                shortcuts = scratch.keep(_doubled(shortcuts))
+                offers.append(_offers(shortcuts, reached))
             known, offered = F.min("time"), F.min("offer")
             best = (
-                union_all([reached, offers])
+                union_all([reached, *offers])
                 .groupBy("node")
                 .agg(
                     F.least(known, offered).alias("time"),
@@ -109,9 +115,27 @@ def earliest_arrivals(edges: DataFrame, starts: DataFrame) -> DataFrame:
                 )
             )
             reached, improved = scratch.keep_and_measure(best, F.count_if("improved"))
+            iterations += 1
         return materialize(reached.drop("improved"))
 
 
+def _offers(paths: DataFrame, reached: DataFrame) -> DataFrame:
+    """The ``node`` and arrival time of each path whose source is reached before the path leaves."""
+    sources = reached.select(F.col("node").alias("source"), "time")
+    taken = lookup(paths, sources, "source", "left_semi", F.col("time") <= F.col("leaves"))
+    return taken.select(F.col("target").alias("node"), F.col("arrives").alias("offer"))
+
+
+def _doubled(paths: DataFrame) -> DataFrame:
+    """Extend each path backwards by the one into its source, if that arrives in time."""
+    feeders = paths.select(
+        F.col("target").alias("source"), F.struct("source", "leaves", "arrives").alias("feeder")
+    )
+    connects = F.col("feeder.arrives") <= F.col("leaves")
+    start = {name: F.coalesce(f"feeder.{name}", name) for name in ("source", "leaves")}
+    return lookup(paths, feeders, "source", condition=connects).withColumns(start).drop("feeder")
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     ends = ("source", "target")
     return edges.select(F.least(*ends), F.greatest(*ends)).toDF(*ends).distinct()

@@ -86,52 +86,49 @@ def link_report(tables: star.Star) -> DataFrame:
     For a dimension, ``used_rows`` are those that a fact row points to, and ``linked_facts`` and
     ``linked_amount`` cover these fact rows. For the fact, they cover the rows with all four keys.
     """
-    fact = tables.fact_transactions
-    uses = fact.select(
-        F.explode(
-            F.create_map(*(c for spec in DIMENSIONS for c in (F.lit(spec.name), F.col(spec.key))))
-        ).alias("table_name", "key"),
-        F.lit(True).alias("is_use"),
-        "amount",
-    )
     # The fact's own key is a hash of the transaction id, which is far cheaper to read and shuffle.
     members = (
         getattr(tables, spec.name).select(
             F.lit(spec.name).alias("table_name"),
             F.col(spec.key if spec in DIMENSIONS else "transaction_id").alias("key"),
-            F.lit(False).alias("is_use"),
+            F.lit(1).alias("members"),
         )
         for spec in STAR_TABLES
     )
     # Stacking members and uses replaces four joins with one aggregation, which no key can skew.
     per_key = (
-        union_all([uses.where(F.col("key").isNotNull()), *members])
+        union_all([_key_uses(tables.fact_transactions), *members])
         .groupBy("table_name", "key")
-        .agg(
-            F.count_if(~F.col("is_use")).alias("members"),
-            F.count_if("is_use").alias("uses"),
-            F.sum("amount").alias("amount"),
-        )
-    )
-    fully_keyed = fact.where(reduce(and_, (F.col(spec.key).isNotNull() for spec in DIMENSIONS)))
-    fact_links = fully_keyed.agg(
-        F.lit(FACT_TRANSACTIONS.name).alias("table_name"),
-        F.count("*").alias("uses"),
-        F.sum("amount").alias("amount"),
+        .agg(*(F.sum(name).alias(name) for name in ("members", "uses", "amount")))
     )
-    every_table = labels(fact.sparkSession, "table_name", (spec.name for spec in STAR_TABLES))
+    every_table = labels(per_key.sparkSession, "table_name", (spec.name for spec in STAR_TABLES))
 
-    dangling = F.col("members").eqNullSafe(0)
-    used = (F.col("uses") > 0) | (F.col("table_name") == FACT_TRANSACTIONS.name)
+    is_fact = F.col("table_name") == FACT_TRANSACTIONS.name
+    used, found = F.isnotnull("uses") | is_fact, F.isnotnull("members") | is_fact
     return (
-        union_all([per_key, fact_links, every_table])
+        union_all([per_key, every_table])
         .groupBy("table_name")
         .agg(
             F.zeroifnull(F.sum("members")).alias("row_count"),
             F.zeroifnull(F.sum(F.when(used, F.col("members")))).alias("used_rows"),
-            F.zeroifnull(F.sum(F.when(~dangling, F.col("uses")))).alias("linked_facts"),
-            total(F.when(~dangling, F.col("amount"))).alias("linked_amount"),
+            F.zeroifnull(F.sum(F.when(found, F.col("uses")))).alias("linked_facts"),
+            total(F.when(found, F.col("amount"))).alias("linked_amount"),
             F.count_if(F.col("members") > 1).alias("repeated_keys"),
-            F.count_if(dangling).alias("dangling_keys"),
+            F.count_if(used & ~found).alias("dangling_keys"),
         )
     )
+
+
+def _key_uses(fact: DataFrame) -> DataFrame:
+    """The fact's ``uses`` and ``amount`` per dimension key, and for its rows with all four keys."""
+    keys = {spec.name: F.col(spec.key) for spec in DIMENSIONS}
+    keys[FACT_TRANSACTIONS.name] = F.when(reduce(and_, map(F.isnotnull, keys.values())), "")
+    # An account all but implies its customer, and dates and types have few combinations.
+    parties = [DIM_ACCOUNTS.name, DIM_CUSTOMERS.name]
+    return (
+        fact.withColumns(keys)
+        .groupingSets([parties, [name for name in keys if name not in parties]], *keys)
+        .agg(F.count("*").alias("uses"), F.sum("amount").alias("amount"))
+        .unpivot(["uses", "amount"], list(keys), "table_name", "key")
+        .dropna(subset="key")
+    )

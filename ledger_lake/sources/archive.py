@@ -1,14 +1,17 @@
 """Restores a landing folder from its archive: one table of files and one of their lines."""
 
+import math
+from dataclasses import dataclass
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledger_lake.operators.frames import overall, shuffle_width
+from ledger_lake.operators.frames import shuffle_width, union_all
 from ledger_lake.operators.lookup import lookup
 from ledger_lake.sources import files
-from ledger_lake.sources.scratch import Scratch, new_folder
+from ledger_lake.sources.scratch import new_folder
 
 # A file of up to this many lines is always restored whole.
 SHORT_FILE_LINES = 5_000
@@ -16,13 +19,22 @@ SHORT_FILE_LINES = 5_000
 _PIECES_PER_TASK = 4
 
 
+@dataclass(frozen=True)
+class _File:
+    file_no: int
+    file_name: str
+    header_line: str
+    arrival_micros: int
+    pieces: int
+
+
 class LandingArchive:
     """Writes the archived CSV files out once, then lets them appear in a landing folder.
 
     ``landing_files`` has ``file_name``, ``arrived_at`` and ``header_line``. ``landing_lines`` has
     ``file_name``, ``line_id`` and ``line``. One task writes one file, so a file with more than a
     task's share of all lines is restored as several pieces, in sibling folders, each with the
-    file's name and header. Only the list of file names is ever collected.
+    file's name and header. Only the list of files is collected, as any reader of the folder does.
     """
 
     def __init__(
@@ -33,12 +45,11 @@ class LandingArchive:
     ):
         self._spark = landing_files.sparkSession
         self._root = new_folder(self._spark)
-        files.make_folder(self._spark, self._piece_folder(0))
-        with Scratch(self._spark) as scratch:
-            manifest = scratch.keep(_manifest(landing_files, landing_lines, short_file_lines))
-            _write_pieces(manifest, landing_lines, f"{self._root}/held")
-            arrival = F.unix_micros("arrived_at").alias("arrival_micros")
-            self._held = manifest.select("file_name", "file_key", "pieces", arrival).collect()
+        self._held = _plan_files(landing_files, landing_lines, short_file_lines)
+        for piece in range(max((file.pieces for file in self._held), default=1)):
+            files.make_folder(self._spark, self._piece_folder(piece))
+        if self._held:
+            _write_pieces(self._held, landing_lines, f"{self._root}/held")
 
     @property
     def landing_dir(self) -> str:
@@ -47,48 +58,49 @@ class LandingArchive:
 
     def deliver(self, arrived_before: datetime | None = None) -> str:
         """Let the files that arrived before a moment appear, or all. Returns the landing path."""
-        limit = arrived_before.timestamp() * 1e6 if arrived_before else float("inf")
+        limit = arrived_before.timestamp() * 1e6 if arrived_before else math.inf
         due = [file for file in self._held if file.arrival_micros < limit]
         self._held = [file for file in self._held if file.arrival_micros >= limit]
-        for piece in range(1, max((file.pieces for file in due), default=0)):
-            files.make_folder(self._spark, self._piece_folder(piece))
-        for file in due:
-            if "/" in file.file_name:
-                raise ValueError(f"{file.file_name!r} is not a bare file name")
-            for piece in range(file.pieces):
-                held = f"{self._root}/held/file_piece={file.file_key}-{piece}"
-                (part,) = files.children(self._spark, held)
-                target = f"{self._piece_folder(piece)}/{file.file_name}"
-                files.move(self._spark, f"{held}/{part}", target)
+        targets = {
+            f"file_piece={file.file_no}-{piece}": f"{self._piece_folder(piece)}/{file.file_name}"
+            for file in due
+            for piece in range(file.pieces)
+        }
+        files.name_part_files(self._spark, f"{self._root}/held", targets)
         return self.landing_dir
 
     def _piece_folder(self, piece: int) -> str:
         return f"{self._root}/landing/piece-{piece}"
 
 
-def _manifest(landing_files: DataFrame, lines: DataFrame, short_file_lines: int) -> DataFrame:
-    lengths = lines.groupBy("file_name").count()
-    share = overall(lengths, F.sum("count")) / (_PIECES_PER_TASK * shuffle_width(lines))
-    pieces = F.ceil(F.col("count") / F.greatest(share, F.lit(short_file_lines))).alias("pieces")
-    return (
-        landing_files.join(lengths.select("file_name", pieces), "file_name", "left")
-        .fillna({"pieces": 1})
-        .withColumn("file_key", F.sha2("file_name", 256))
+def _plan_files(landing_files: DataFrame, lines: DataFrame, short_file_lines: int) -> list[_File]:
+    listed = (
+        landing_files.join(lines.groupBy("file_name").count(), "file_name", "left")
+        .select("file_name", "header_line", F.unix_micros("arrived_at"), F.zeroifnull("count"))
+        .collect()
     )
-
-
-def _write_pieces(manifest: DataFrame, lines: DataFrame, folder: str) -> None:
+    if paths := [name for name, *_ in listed if "/" in name]:
+        raise ValueError(f"{paths[0]!r} is not a bare file name")
+    share = sum(length for *_, length in listed) / (_PIECES_PER_TASK * shuffle_width(lines))
+    piece_lines = max(share, short_file_lines)
+    return [
+        _File(number, *file, pieces=max(1, math.ceil(length / piece_lines)))
+        for number, (*file, length) in enumerate(listed)
+    ]
+
+
+def _write_pieces(planned: list[_File], lines: DataFrame, folder: str) -> None:
+    manifest = lines.sparkSession.createDataFrame(pa.Table.from_pylist([*map(vars, planned)]))
     headers = manifest.select(
-        "file_key",
+        "file_no",
         F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"),
         F.col("header_line").alias("line"),
     )
-    bodies = lookup(lines, manifest.select("file_name", "file_key", "pieces"), "file_name", "inner")
-    bodies = bodies.withColumn("piece", F.pmod(F.xxhash64("line_id"), "pieces"))
+    bodies = lookup(lines, manifest, "file_name", "inner")
     (
-        bodies.unionByName(headers, allowMissingColumns=True)
-        .select(F.concat_ws("-", "file_key", "piece").alias("file_piece"), "line_id", "line")
-        .repartition("file_piece")
+        union_all([headers, bodies.withColumn("piece", F.pmod(F.xxhash64("line_id"), "pieces"))])
+        .select(F.concat_ws("-", "file_no", "piece").alias("file_piece"), "line_id", "line")
+        .repartition(shuffle_width(lines), "file_piece")
         .sortWithinPartitions("file_piece", F.asc_nulls_first("line_id"))
         .drop("line_id")
         .write.partitionBy("file_piece")

@@ -4,6 +4,7 @@ They go through Hadoop's file system layer, so every scheme that the cluster can
 """
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -13,7 +14,7 @@ WILDCARD = r"[\\*?\[\]{}]"
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system that serves a path, and the path in that system's own type."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _path_type(spark)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -43,14 +44,20 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder into an existing folder, never over something else."""
-    system, origin = resolve(spark, source)
-    _, destination = resolve(spark, target)
-    if system.exists(destination) or not system.rename(origin, destination):
-        raise OSError(f"cannot move {source} to {target}")
+def name_part_files(spark: SparkSession, output: str, targets: Mapping[str, str]) -> None:
+    """Move the one file in each named subfolder of an output to a path in an existing folder."""
+    system, parent = resolve(spark, output)
+    path = _path_type(spark)
+    for subfolder, target in targets.items():
+        (part,) = system.listStatus(path(parent, subfolder))
+        if not system.rename(part.getPath(), path(target)):
+            raise OSError(f"cannot move the file in {output}/{subfolder} to {target}")
 
 
 def literal(path: str) -> str:
     """Escape a path so that Spark's readers do not take any of it for a wildcard."""
     return re.sub(WILDCARD, r"\\\g<0>", path)
+
+
+def _path_type(spark: SparkSession):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")

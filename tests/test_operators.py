@@ -153,3 +153,15 @@ def test_paths_never_go_back_in_time(bank):
         bank.frame("node string, time int", [("a", 5), ("alone", 1)]),
     )
     assert bag(reached) == exactly(("a", 5), ("b", 5), ("c", 5), ("d", 6), ("alone", 1))
+
+
+def test_a_long_chain_is_followed_to_its_break_in_few_iterations(spark, bank):
+    edges = [(node, node + 1, 0 if node == 700 else node // 10) for node in range(800)]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "long chain")
+    reached = earliest_arrivals(
+        bank.frame("source int, target int, time int", edges),
+        bank.frame("node int, time int", [(101, 10)]),
+    )
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert bag(reached) == exactly(*((node + 1, node // 10) for node in range(100, 700)))
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("long chain")) < 150
