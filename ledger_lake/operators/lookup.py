@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledger_lake.operators.frames import overall, shuffle_width
+from ledger_lake.operators.frames import shuffle_width
 
 _JOINS_THAT_KEEP_ROWS_APART = ("inner", "left", "left_semi", "left_anti")
 
@@ -67,8 +67,14 @@ def _salt_hot_keys(
     """Add a ``_salt`` that cuts each overfull bucket into slices, and copy its matches to each."""
     partitions = shuffle_width(rows)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS_PER_PARTITION * partitions))
-    counts = rows.groupBy(bucket.alias("_hot")).count()
-    slice_rows = overall(counts, F.sum("count")) / (_SLICES_PER_PARTITION * partitions)
+    # The number of buckets depends on the shuffle's width alone, so their counts fit in one row.
+    counts = (
+        rows.groupBy(bucket.alias("_hot"))
+        .count()
+        .agg(F.sum("count").alias("total"), F.collect_list(F.struct("_hot", "count")).alias("each"))
+        .select("total", F.inline("each"))
+    )
+    slice_rows = F.col("total") / (_SLICES_PER_PARTITION * partitions)
     slices = F.least(F.ceil(F.col("count") / slice_rows), F.col("count"))
     # Fewer than four buckets per shuffle partition can exceed a slice, which bounds this broadcast.
     hot = F.broadcast(counts.select("_hot", slices.alias("_slices")).where(F.col("_slices") > 1))

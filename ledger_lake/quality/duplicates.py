@@ -8,7 +8,7 @@ from ledger_lake.operators.dedup import sorted_groups
 from ledger_lake.operators.lookup import lookup
 from ledger_lake.plans.cleanse import identified
 from ledger_lake.sources.catalog import LINEAGE, Feed
-from ledger_lake.sources.scratch import materialize
+from ledger_lake.sources.scratch import Scratch, materialize
 
 
 def repeated_keys(staged: DataFrame, feed: Feed) -> DataFrame:
@@ -18,10 +18,15 @@ def repeated_keys(staged: DataFrame, feed: Feed) -> DataFrame:
     more than one of them, so that only the tie-break on raw values chose the survivor.
     """
     rows = identified(staged, feed)
-    # Most ids come once. Counting ids first leaves few rows for the wide aggregations.
-    repeated = materialize(rows.groupBy("record_id").count().where(F.col("count") > 1))
-    rows = materialize(lookup(rows, repeated, "record_id", "left_semi"))
+    # Most ids come once, so counting ids first leaves few rows for the wide aggregations. These
+    # may hold personal data, and their working copy is removed at once.
+    with Scratch(staged.sparkSession) as scratch:
+        repeated = scratch.keep(rows.groupBy("record_id").count().where(F.col("count") > 1))
+        copies = scratch.keep(lookup(rows, repeated, "record_id", "left_semi"))
+        return materialize(_compare_copies(copies, feed))
 
+
+def _compare_copies(rows: DataFrame, feed: Feed) -> DataFrame:
     payload = [name for name in feed.fields if name != feed.key]
     versions = (
         rows.groupBy("record_id", *payload)

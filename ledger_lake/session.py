@@ -21,6 +21,8 @@ def tune(spark: SparkSession) -> SparkSession:
         "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
         # List a year of date folders with one task per core rather than one per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        # Unlike Spark's default, this type has statistics, so filters on load time skip files.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         # Let a day's worth of small files spread over all cores.
         "spark.sql.files.openCostInBytes": "512k",
     }

@@ -124,3 +124,9 @@ def test_compaction_merges_small_files_and_leaves_compact_days_alone(bank, lake)
     after = data_files(table.path)
     assert len(after["day=1"]) == 1 and after["day=2"] == before["day=2"]
     assert bag(table.read()) == rows
+
+
+def test_an_empty_table_needs_no_compaction(lake):
+    fact = lake.table(FACT_TRANSACTIONS)
+    fact.overwrite(fact.read_or_empty())
+    assert compact(fact) == []
