@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_lake.functions.text import first_that_applies
-from ledger_lake.operators.lookup import lookup
+from ledger_lake.operators.lookup import fits_broadcast, lookup
 from ledger_lake.plans import cleanse, star
 from ledger_lake.plans.load import stored_account_links
 from ledger_lake.sources.catalog import DIM_ACCOUNTS, FACT_TRANSACTIONS
@@ -27,9 +27,11 @@ def repair_missing_keys(lake: Lake, transactions: DataFrame, run_time: datetime)
     if days := table.partitions_of(repairs):
         fix = F.struct("dim_account_id", "dim_customer_id", cleanse.processed_at(run_time))
         fixes = repairs.select("transaction_id", fix.alias("fix"))
-        rows = stored.where(table.in_partitions(days)).join(fixes, "transaction_id", "left")
+        few = fits_broadcast(fixes)
+        rows = stored.where(table.in_partitions(days))
+        rows = rows.join(F.broadcast(fixes) if few else fixes, "transaction_id", "left")
         filled = {name: F.coalesce(f"fix.{name}", name) for name in rows.select("fix.*").columns}
-        table.replace_partitions(rows.withColumns(filled), days)
+        table.replace_partitions(rows.withColumns(filled), days, rebalance=not few)
     return repairs
 
 

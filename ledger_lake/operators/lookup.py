@@ -22,13 +22,15 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     condition: Column | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join rows, whose keys may be badly skewed, to a table with one row or a few per key.
 
     The table is broadcast if everything it is computed from fits the session's broadcast limit.
     Otherwise both sides are shuffled, with the hot keys, null included, salted. Keys must have the
     same types on both sides. ``condition`` further restricts matches; the columns it names must
-    each be on one side only.
+    each be on one side only. ``spread_by`` names columns that tell a hot key's rows apart; by
+    default the first one that is no key, which is usually an id.
     """
     if how not in _JOINS_THAT_KEEP_ROWS_APART:
         raise ValueError(f"how must be one of {_JOINS_THAT_KEEP_ROWS_APART}, not {how!r}")
@@ -38,7 +40,7 @@ def lookup(
     if fits_broadcast(table):
         table = F.broadcast(table)
     else:
-        rows, table = _salt_hot_keys(rows, table, keys)
+        rows, table = _salt_hot_keys(rows, table, keys, spread_by or rows.drop(*keys).columns[:1])
         keys.append("_salt")
 
     renamed = {key: f"_table_{key}" for key in keys}
@@ -62,7 +64,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def _salt_hot_keys(
-    rows: DataFrame, table: DataFrame, keys: list[str]
+    rows: DataFrame, table: DataFrame, keys: list[str], spread_by: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """Add a ``_salt`` that cuts each overfull bucket into slices, and copy its matches to each."""
     partitions = shuffle_width(rows)
@@ -83,9 +85,9 @@ def _salt_hot_keys(
         side = side.join(hot, bucket == F.col("_hot"), "left")
         return side.withColumn("_salt", salt).drop("_hot", "_slices")
 
-    # A rerun task must deal its rows out as before, so the salt is not random. It comes from one
-    # other column, usually an id, and from the partition number, which parts even identical rows.
-    deal = F.xxhash64(F.spark_partition_id(), *rows.drop(*keys).columns[:1])
+    # A rerun task must deal its rows out as before, so the salt is not random. The partition
+    # number is the same on a rerun, and parts even identical rows.
+    deal = F.xxhash64(F.spark_partition_id(), *spread_by)
     return (
         salted(rows, F.zeroifnull(F.when(F.col("_slices") > 1, F.pmod(deal, "_slices")))),
         salted(table, F.explode(F.sequence(F.lit(0), F.zeroifnull(F.col("_slices") - 1)))),

@@ -73,7 +73,7 @@ def _ingest_after(
         advanced = labels(lake.spark, "table_name", [table_name])
         lake.log(INGEST_MARKS).write_load(load, advanced.withColumn("last_file", F.lit(newest)))
 
-    staged = lake.log(feed.staging).read().where(F.col(LOAD) == load)
+    staged = lake.log(feed.staging).read_load(load)
     appended = staged.groupBy(F.col("source_file").alias("file_name")).count()
     return listed.join(appended, "file_name", "left").select(
         F.lit(table_name).alias("table_name"),

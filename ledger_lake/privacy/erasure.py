@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledger_lake.errors import CheckFailed
 from ledger_lake.functions.text import surrogate_key, trim_to_null
 from ledger_lake.operators.frames import union_all
-from ledger_lake.operators.lookup import lookup
+from ledger_lake.operators.lookup import fits_broadcast, lookup
 from ledger_lake.plans.publish import releases
 from ledger_lake.plans.quarantine import FAULTY_LINES, customer_of_line
 from ledger_lake.privacy.receipts import RECEIPTS
@@ -40,8 +40,9 @@ class _Holding:
     def erase(self, subjects: DataFrame, partitions: Sequence[str]) -> None:
         """Rewrite the given partitions without the subjects, or the table if it has none."""
         if self.table.spec.partition_by:
-            rows = self.read().where(self.table.in_partitions(partitions))
-            self.table.replace_partitions(self._without(rows, subjects), partitions)
+            rows = self._without(self.read().where(self.table.in_partitions(partitions)), subjects)
+            # After a broadcast join, the rows still lie together as in their files.
+            self.table.replace_partitions(rows, partitions, rebalance=not fits_broadcast(subjects))
         else:
             self.table.rewrite(self._without(self.read(), subjects))
 

@@ -22,8 +22,8 @@ def repeated_keys(staged: DataFrame, feed: Feed) -> DataFrame:
     # may hold personal data, and their working copy is removed at once.
     with Scratch(staged.sparkSession) as scratch:
         repeated = scratch.keep(rows.groupBy("record_id").count().where(F.col("count") > 1))
-        copies = scratch.keep(lookup(rows, repeated, "record_id", "left_semi"))
-        return materialize(_compare_copies(copies, feed))
+        copies = lookup(rows, repeated, "record_id", "left_semi", spread_by=staged.columns)
+        return materialize(_compare_copies(scratch.keep(copies), feed))
 
 
 def _compare_copies(rows: DataFrame, feed: Feed) -> DataFrame:

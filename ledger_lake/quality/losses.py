@@ -34,7 +34,7 @@ def defaulted_transactions(staged: DataFrame) -> DataFrame:
     # Few transactions ever had a gap, and only their deliveries need to be put in order.
     suspects = materialize(rows.where(~has_date | ~has_amount).select("record_id").distinct())
     newest = (
-        lookup(rows, suspects, "record_id", "left_semi")
+        lookup(rows, suspects, "record_id", "left_semi", spread_by=staged.columns)
         .groupBy("record_id")
         .agg(
             F.max(F.when(~has_date | ~has_amount, delivery)).alias("faulty"),

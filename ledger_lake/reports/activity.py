@@ -39,7 +39,8 @@ def activity_rollup(star: Star) -> DataFrame:
     # An account is down to one row per month now, but one customer may own any share of them.
     states = star.dim_customers.select("dim_customer_id", "state")
     types = star.dim_accounts.select("dim_account_id", "account_type")
-    described = lookup(monthly, states, "dim_customer_id").join(types, "dim_account_id", "left")
+    located = lookup(materialize(monthly), states, "dim_customer_id", spread_by=["dim_account_id"])
+    described = located.join(types, "dim_account_id", "left")
 
     # A row of nulls counts for nothing, but yields the grand total even if the fact is empty.
     padded = union_all([described, labels(described.sparkSession, "state", [""])])

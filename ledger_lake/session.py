@@ -9,23 +9,21 @@ from pyspark.sql import SparkSession
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the library's performance defaults wherever the session has no value of its own."""
-    # Executors may still be starting, so the shuffle width counts as a measure of the cluster too.
-    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cores = max(spark.sparkContext.defaultParallelism, width)
+    context = spark.sparkContext
     defaults = {
         # Split a skewed join even when the step after it then needs a shuffle of its own.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        # Even a small shuffle may feed hundreds of date folders, so keep it on all cores.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
         # Keep one sketch per day in a hash table, instead of sorting the rows after 128 days.
         "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
-        # List a year of date folders with one task per core rather than one per folder.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
-        # Unlike Spark's default, this type has statistics, so filters on load time skip files.
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-        # Let a day's worth of small files spread over all cores.
-        "spark.sql.files.openCostInBytes": "512k",
     }
+    if context.master.startswith("local"):
+        # Little data may still span a year of date folders. One machine should write, read and
+        # list them with one task per core. On a cluster, these values would make tiny files.
+        defaults |= {
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+            "spark.sql.files.openCostInBytes": "512k",
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": context.defaultParallelism,
+        }
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
@@ -37,6 +35,8 @@ def build_session(name: str, settings: dict[str, str] | None = None) -> SparkSes
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        # Unlike Spark's default, this type has statistics, so filters on load time skip files.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         # Batches and iterations repeat their plans, whose generated code then compiles only once.
         "spark.sql.codegen.cache.maxEntries": "4000",
         # Recording a Python call site for every column expression slows down plan building.

@@ -161,6 +161,11 @@ class LoadLog(Table):
         """The rows of all loads; none before the first."""
         return self._scan() if self.exists() else self._empty()
 
+    def read_load(self, load: str) -> DataFrame:
+        """The rows of one load, if there is such a load, without listing the others."""
+        folder = f"{self.path}/{LOAD}={load}"
+        return replace(self, path=folder).read().drop(LOAD)
+
     def loads(self) -> list[str]:
         """The names of the loads, in ascending order."""
         prefix = f"{LOAD}="

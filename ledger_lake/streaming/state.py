@@ -44,7 +44,7 @@ class BatchLog:
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows and return them as stored."""
         self.table.write_load(batch_load(batch_id), rows)
-        return self.table.read().where(F.col(LOAD) == batch_load(batch_id)).drop(LOAD)
+        return self.table.read_load(batch_load(batch_id))
 
 
 class TransactionChanges(BatchLog):

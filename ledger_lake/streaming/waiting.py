@@ -9,7 +9,7 @@ from ledger_lake.functions.text import trim_to_null
 from ledger_lake.operators.frames import overall, union_all
 from ledger_lake.operators.lookup import lookup
 from ledger_lake.plans.cleanse import is_valid_account
-from ledger_lake.sources.catalog import CONTROL, LOAD, MARTS
+from ledger_lake.sources.catalog import CONTROL, MARTS
 from ledger_lake.sources.lake import Lake
 from ledger_lake.sources.scratch import Scratch
 from ledger_lake.streaming.runner import batch_load, drain, side, side_by_side
@@ -96,7 +96,7 @@ class WaitingRoom:
         self._outcomes.write(batch_id, judged.dropna(subset="outcome"))
 
     def _left_waiting(self, load: str) -> DataFrame:
-        return self._held.table.read().where((F.col(LOAD) == load) & F.isnull("outcome"))
+        return self._held.table.read_load(load).where(F.isnull("outcome"))
 
     def _judge(self, waiting: DataFrame, overdue: Column) -> DataFrame:
         arrived_at = F.col("arrived_at")
