@@ -11,9 +11,11 @@ from ledger_lake.operators.frames import shuffle_width
 
 _JOINS_THAT_KEEP_ROWS_APART = ("inner", "left", "left_semi", "left_anti")
 
-# Keys are counted in hash buckets, so that counting shuffles little however many keys there are.
-_BUCKETS_PER_PARTITION = 64
+# A key is hot if it has more than one slice of all rows. Keys are counted in hash buckets, of which
+# there are never more than 2^18, so counting shuffles little however many keys there are.
 _SLICES_PER_PARTITION = 4
+_MOST_SLICES = 1 << 14
+_BUCKETS_PER_SLICE = 16
 
 
 def lookup(
@@ -67,18 +69,16 @@ def _salt_hot_keys(
     rows: DataFrame, table: DataFrame, keys: list[str], spread_by: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """Add a ``_salt`` that cuts each overfull bucket into slices, and copy its matches to each."""
-    partitions = shuffle_width(rows)
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS_PER_PARTITION * partitions))
-    # The number of buckets depends on the shuffle's width alone, so their counts fit in one row.
+    all_slices = min(_SLICES_PER_PARTITION * shuffle_width(rows), _MOST_SLICES)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS_PER_SLICE * all_slices))
     counts = (
         rows.groupBy(bucket.alias("_hot"))
         .count()
         .agg(F.sum("count").alias("total"), F.collect_list(F.struct("_hot", "count")).alias("each"))
         .select("total", F.inline("each"))
     )
-    slice_rows = F.col("total") / (_SLICES_PER_PARTITION * partitions)
-    slices = F.least(F.ceil(F.col("count") / slice_rows), F.col("count"))
-    # Fewer than four buckets per shuffle partition can exceed a slice, which bounds this broadcast.
+    slices = F.least(F.ceil(F.col("count") / F.col("total") * all_slices), F.col("count"))
+    # There are fewer overfull buckets than slices, which bounds this broadcast.
     hot = F.broadcast(counts.select("_hot", slices.alias("_slices")).where(F.col("_slices") > 1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

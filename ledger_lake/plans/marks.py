@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_lake.operators.frames import labels, union_all
-from ledger_lake.plans.ingest import stage_rows
+from ledger_lake.plans.ingest import MARK_PREFIX, refuse_loads, stage_rows
 from ledger_lake.sources.catalog import CONTROL, FEEDS, LOAD, Feed, TableSpec
 from ledger_lake.sources.lake import Lake
 from ledger_lake.sources.landing import list_files, read_feed
+from ledger_lake.streaming.runner import BATCH_PREFIX
 
 INGEST_MARKS = TableSpec(
     CONTROL,
@@ -57,10 +58,11 @@ def ingest_after_marks(
 def _ingest_after(
     lake: Lake, landing_dir: str, run_time: datetime, feed: Feed, mark: str | None
 ) -> DataFrame:
+    refuse_loads(lake, feed, BATCH_PREFIX)
     table_name = feed.staging.name
     floor = mark or ""
     # A run that stops before storing its mark is retried from the same one, into the same load.
-    load = f"{feed.name}-after-{hashlib.sha256(floor.encode()).hexdigest()[:24]}"
+    load = f"{MARK_PREFIX}{feed.name}-{hashlib.sha256(floor.encode()).hexdigest()[:24]}"
 
     listed = list_files(lake.spark, landing_dir, [feed])
     listed = listed.withColumn("taken", F.col("file_name") > floor)

@@ -16,12 +16,12 @@ from ledger_lake.sources import files
 from ledger_lake.sources.lake import Lake
 from ledger_lake.sources.tables import LoadLog
 
-_BATCH_PREFIX = "batch-"
+BATCH_PREFIX = "batch-"
 
 
 def batch_load(batch_id: int) -> str:
     """The name of the load that a batch writes. Names sort as the batches do."""
-    return f"{_BATCH_PREFIX}{batch_id:09d}"
+    return f"{BATCH_PREFIX}{batch_id:09d}"
 
 
 def drain(
@@ -68,5 +68,5 @@ def _require_progress(lake: Lake, progress: str, logs: Iterable[LoadLog]) -> Non
     if last_known and not files.exists(lake.spark, f"{progress}/sources"):
         raise LostProgress(f"{progress} no longer says which files its batches were made of")
     for log in logs:
-        if any(load.startswith(_BATCH_PREFIX) and load > last_known for load in log.loads()):
+        if any(load.startswith(BATCH_PREFIX) and load > last_known for load in log.loads()):
             raise LostProgress(f"{log.path} holds batches that {progress} does not record")

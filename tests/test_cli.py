@@ -12,6 +12,7 @@ from ledger_lake.plans import publish
 from ledger_lake.plans.daily import run_daily
 from ledger_lake.plans.load import check_star
 from ledger_lake.plans.star import Star
+from ledger_lake.privacy.erasure import erase_customers
 from ledger_lake.sources.catalog import INT_CUSTOMERS
 from tests.bank import NOW, SECRET, bag, exactly
 
@@ -80,6 +81,25 @@ def test_the_incremental_job_merges_repairs_and_keeps_former_owners(lake, first_
     check_star(lake)
 
 
+def test_merging_goes_on_after_an_erasure_and_after_a_rebuild(bank, lake, first_day, run):
+    daily = ("daily", "--landing", first_day.path, "--retries", "0")
+    first_day.put("customers_2.csv", "2,Bea")
+    run(*daily, "--incremental")
+    erase_customers(lake, bank.frame(TABLES["erasure_requests"], [(1, "1", NOW)]))
+    first_day.put("customers_3.csv", "1,Ada")
+    first_day.put("accounts_2.csv", "002,2,Loan,2020-01-01,1")
+    run(*daily, "--incremental")
+    assert owners(lake) == exactly(("T1", None), ("T2", "2"))
+
+    run(*daily)
+    first_day.put("customers_4.csv", "2,Bea,,,,Newby")
+    first_day.put("transactions_2.csv", "T1,002,2025-03-09,Fee,-1")
+    run(*daily, "--incremental")
+    assert owners(lake) == exactly(("T1", "2"), ("T2", "2"))
+    assert bag(lake.open("cleansed", "int_customers"), "city") == exactly("Newby")
+    assert bag(lake.open("cleansed", "int_transactions"), "amount") == exactly(-1, 5)
+
+
 def test_every_mart_can_be_written_from_a_live_lake(bank, lake, first_day, run):
     run("daily", "--landing", first_day.path, "--retries", "0")
     reviews = bank.frame(TABLES["fraud_reviews"], [(1, "T1", True, NOW)])

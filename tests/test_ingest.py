@@ -140,6 +140,17 @@ def test_marks_pass_over_earlier_names_and_move_only_after_the_append(bank, lake
     assert bag(lake.staged(ACCOUNTS), "account_id") == exactly("3")
 
 
+def test_a_feed_is_not_ingested_both_with_and_without_marks(lake, landing):
+    landing.put("accounts_1.csv", "1")
+    landing.put("customers_1.csv", "1")
+    ingest_feed(lake, landing.path, ACCOUNTS, NOW)
+    marks.ingest_after_marks(lake, landing.path, NOW, (CUSTOMERS,))
+    with pytest.raises(LostProgress):
+        marks.ingest_after_marks(lake, landing.path, NOW, (ACCOUNTS,))
+    with pytest.raises(LostProgress):
+        ingest_feed(lake, landing.path, CUSTOMERS, NOW)
+
+
 def test_a_filter_on_the_file_name_leaves_other_files_unopened(spark, landing):
     earlier = landing.put("accounts_1.csv", "1")
     landing.put("accounts_2.csv", "2")
