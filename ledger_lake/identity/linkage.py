@@ -14,7 +14,7 @@ from ledger_lake.identity.rules import comparable, known_birth_date, persons
 from ledger_lake.operators.lookup import lookup
 from ledger_lake.operators.protect import protect
 from ledger_lake.operators.similarity import MAX_EDITS, near_pairs
-from ledger_lake.plans.cleanse import CUSTOMER_POLICY, customer_columns, newest_deliveries
+from ledger_lake.plans import cleanse
 from ledger_lake.sources.catalog import CUSTOMERS
 from ledger_lake.sources.scratch import Scratch, materialize
 
@@ -27,21 +27,28 @@ _HAND_SIZE = 100
 def link_customers(staged: DataFrame, key: SecretKey, threshold: float = 0.9) -> DataFrame:
     """Each customer id with its person, and that person's protected golden record.
 
-    Ids are joined where the learned probability of being one person reaches the threshold.
-    ``match_probability`` is that of an id's likeliest partner, also if it falls short, and null if
-    no record comes near it. The golden record has the newest known value of each field.
+    Two ids are joined if the learned probability of being one person reaches the threshold for any
+    of their records, former names and addresses included. ``match_probability`` is that of an id's
+    likeliest partner, also if it falls short, and null if no record comes near it. The golden
+    record has the newest known value of each field.
     """
-    newest = newest_deliveries(staged, CUSTOMERS).select(*customer_columns(), "ingestion_timestamp")
+    columns = [*cleanse.customer_columns(), "ingestion_timestamp"]
+    record = F.struct("customer_id", F.xxhash64(_traits()).alias("version"))
+    versions = (
+        cleanse.identified(staged, CUSTOMERS)
+        .select(*columns)
+        .select(record.alias("record"), _traits().alias("traits"))
+    )
     with Scratch(staged.sparkSession) as scratch:
-        customers, count = scratch.keep_and_measure(newest, F.count("*"))
-        records = customers.select("customer_id", _traits().alias("traits"))
+        customers = scratch.keep(cleanse.newest_deliveries(staged, CUSTOMERS).select(*columns))
+        records, count = scratch.keep_and_measure(versions.distinct(), F.count("*"))
         pairs = scratch.keep(_compared(_candidates(records, scratch), records))
         scored = pairs.withColumn("probability", _learn_probability(pairs, records, count))
 
         best = scored.select(F.explode(F.array("source", "target")).alias("customer_id"), "*")
         best = best.groupBy("customer_id").agg(F.max("probability").alias("match_probability"))
         members = persons(customers, scored.where(F.col("probability") >= threshold))
-        golden = protect(_golden_records(members), CUSTOMER_POLICY, key)
+        golden = protect(_golden_records(members), cleanse.CUSTOMER_POLICY, key)
         linked = members.select("customer_id", "person_id", "cluster_size")
         return materialize(lookup(linked.join(best, "customer_id", "left"), golden, "person_id"))
 
@@ -68,7 +75,7 @@ def _birth_keys(born: Column) -> list[Column]:
 
 
 def _candidates(records: DataFrame, scratch: Scratch) -> DataFrame:
-    """The pairs of ids worth comparing, as ``source`` and ``target``.
+    """The pairs of different customers' records worth comparing, as ``source`` and ``target``.
 
     Each search names traits that two records must share, and a name of theirs that must be within
     two edits. Records that are identical in such a respect are each paired with the first of them,
@@ -88,29 +95,30 @@ def _candidates(records: DataFrame, scratch: Scratch) -> DataFrame:
         known = reduce(and_, (trait.isNotNull() for trait in shared))
         block = F.when(known, F.xxhash64(F.lit(number), *shared))
         keys.append(F.struct(block.alias("block"), name.alias("name")))
-    entries = records.select("customer_id", F.inline(F.array(*keys))).dropna()
-    firsts = scratch.keep(entries.groupBy("block", "name").agg(F.min("customer_id").alias("first")))
+    entries = records.select("record", F.inline(F.array(*keys))).dropna()
+    firsts = scratch.keep(entries.groupBy("block", "name").agg(F.min("record").alias("first")))
 
-    identical = lookup(entries, firsts, ["block", "name"], "inner").select("first", "customer_id")
+    identical = lookup(entries, firsts, ["block", "name"], "inner").select("first", "record")
     near = (
         near_pairs(firsts, "block", "name")
         .join(firsts, ["block", "name"])
-        .join(firsts.toDF("block", "other_name", "customer_id"), ["block", "other_name"])
+        .join(firsts.toDF("block", "other_name", "record"), ["block", "other_name"])
     )
     ends = identical.columns
     return (
         identical.union(near.select(*ends))
         .select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
-        .where(F.col("source") < F.col("target"))
+        .where(F.col("source.customer_id") < F.col("target.customer_id"))
         .distinct()
     )
 
 
 def _compared(pairs: DataFrame, records: DataFrame) -> DataFrame:
-    for end in ("source", "target"):
+    ends = ("source", "target")
+    for end in ends:
         pairs = lookup(pairs, records.toDF(end, f"{end}_traits"), end)
     pattern = _agreement(F.col("source_traits"), F.col("target_traits"))
-    return pairs.select("source", "target", pattern)
+    return pairs.select(*(F.col(end).customer_id.alias(end) for end in ends), pattern)
 
 
 def _agreement(one: Column, other: Column) -> Column:
@@ -136,7 +144,7 @@ def _agreement(one: Column, other: Column) -> Column:
 
 def _learn_probability(pairs: DataFrame, records: DataFrame, count: int) -> Column:
     """An expression that gives the match probability of a pair's ``pattern``."""
-    draw = F.xxhash64("customer_id")
+    draw = F.xxhash64("record")
     hand = Window.partitionBy(F.pmod(draw, F.lit(count // _HAND_SIZE + 1))).orderBy(draw)
     strangers = records.withColumn("other", F.lag("traits").over(hand)).select(
         _agreement(F.col("traits"), F.col("other"))

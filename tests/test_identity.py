@@ -69,6 +69,7 @@ def test_linkage_finds_planted_duplicates_and_leaves_households_apart(bank, key)
     staged = bank.customers(
         *(row(f"a{number}", **one) for number, one in enumerate(people + relatives)),
         *(row(f"b{n}", march(3), **registered_again(n, people[n])) for n in range(40)),
+        row("a0", march(4), **person()),
     )
     linked = {one.customer_id: one for one in link_customers(staged, key).collect()}
 
