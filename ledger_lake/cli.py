@@ -25,6 +25,7 @@ from ledger_lake.sources import catalog
 from ledger_lake.sources.catalog import ACCOUNTS, CUSTOMERS, TRANSACTIONS
 from ledger_lake.sources.lake import Lake
 from ledger_lake.sources.replay import staged_stream
+from ledger_lake.sources.scratch import temporary_results
 from ledger_lake.streaming import alerts, totals, waiting
 
 SECRET_VARIABLE = "LEDGER_LAKE_SECRET"
@@ -40,7 +41,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     lake = Lake(build_session(f"ledger-lake {options.command}"), options.lake.rstrip("/"))
     try:
-        options.job(lake, options)
+        with temporary_results(lake.spark):
+            options.job(lake, options)
     except LakeError as failure:
         raise SystemExit(f"ledger-lake {options.command}: {failure}") from failure
 

@@ -6,6 +6,8 @@ they give the planner true sizes for the joins that follow.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from ledger_lake.errors import LakeError
 from ledger_lake.sources import files
 
+_result_scopes: list["Scratch"] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -33,8 +37,23 @@ def new_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and return the stored copy, which stays for as long as it may be read."""
-    return Scratch(rows.sparkSession).keep(rows)
+    """Compute rows once and return the stored copy, which stays for the caller to read."""
+    scratch = _result_scopes[-1] if _result_scopes else Scratch(rows.sparkSession)
+    return scratch.keep(rows)
+
+
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Put all that any thread materializes meanwhile in one new folder, and remove it at the end.
+
+    Wrap a whole job in this once nothing reads its returned DataFrames afterwards.
+    """
+    with Scratch(spark) as scratch:
+        _result_scopes.append(scratch)
+        try:
+            yield
+        finally:
+            _result_scopes.remove(scratch)
 
 
 class Scratch:

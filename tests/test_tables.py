@@ -9,7 +9,7 @@ from ledger_lake.errors import IncompleteTable
 from ledger_lake.quality.profile import inspect_table
 from ledger_lake.sources import files
 from ledger_lake.sources.catalog import INT_TRANSACTIONS, TableSpec
-from ledger_lake.sources.scratch import Scratch, shared_folder
+from ledger_lake.sources.scratch import Scratch, materialize, shared_folder, temporary_results
 from tests.bank import bag, data_files, exactly
 
 COLUMNS = "id int, day date"
@@ -76,3 +76,10 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_its_own(spark):
         assert shared_folder(spark).removeprefix("file:") in path
         assert not files.exists(spark, path)
         assert kept.count() == 3
+
+
+def test_results_stay_unless_they_were_declared_temporary(spark):
+    with temporary_results(spark):
+        temporary = materialize(spark.range(1)).inputFiles()[0]
+    lasting = materialize(spark.range(1)).inputFiles()[0]
+    assert files.exists(spark, lasting) and not files.exists(spark, temporary)
