@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_lake.llm.arrays import runs
@@ -56,3 +56,11 @@ def per_slice(compute: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Callable:
                 yield compute(batch[rows])
 
     return on_batches
+
+
+def spare_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
