@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 
 from ledger_lake.llm import bpe
 from ledger_lake.llm.boosting import BoostedTrees
+from ledger_lake.llm.decontamination import find_leaks
+from ledger_lake.llm.embedding_dedup import near_duplicate_vectors
+from ledger_lake.llm.jaccard import near_duplicate_groups
+from ledger_lake.llm.language_model import score_texts
 from ledger_lake.llm.quality import quality_score, train_quality_model
 from ledger_lake.llm.secrets import SHAPES, find_secrets
+from ledger_lake.llm.substrings import remove_repeats
 from ledger_lake.llm.toxicity import toxicity, train_toxicity_model
 from ledger_lake.llm.workspace import tune_for_texts
 
@@ -53,6 +58,40 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*_decision(_quality_held_out(), GOOD_FROM))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a trigram model of nine tenths of the corpus."""
+    held_out = _in_fold(0, of=10)
+    scores = score_texts(read_table(spark, data_dir, "documents"), is_training=~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.drop("doc_id").columns)
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links to near duplicates of its own label, and the group that they form."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def shingle_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of exact and near copies, and its number of links."""
+    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without its repeated passages: what went, and a digest of what is left."""
+    cut = remove_repeats(read_table(spark, data_dir, "documents"), single_spaces=True)
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", digest, "removed")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is contaminated, and by which benchmark items."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    n_items = F.size("leaks").cast("bigint")
+    return find_leaks(docs, benchmark).select(
+        "doc_id", (n_items > 0).alias("contaminated"), n_items.alias("n_items"), "leaks"
+    )
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of BPE tokens, and digests of their ids and of those decoded."""
     vocabulary = multilingual_vocabulary()
