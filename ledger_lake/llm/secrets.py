@@ -167,7 +167,8 @@ def peak_entropy(run: Column, characters: CharacterClass) -> Column:
         positions = F.sequence(F.lit(0), F.size(symbols) - 1)
         return F.aggregate(positions, empty, lambda window, at: slide(symbols, window, at))["least"]
 
-    symbols = F.transform(F.split(run, ""), lambda one: F.instr(F.lit(characters.alphabet), one) - 1)
+    alphabet = F.lit(characters.alphabet)
+    symbols = F.transform(F.split(run, ""), lambda character: F.instr(alphabet, character) - 1)
     return math.log2(width) - _let(symbols, lowest_sum) / width
 
 
