@@ -77,7 +77,7 @@ class BlockMaxIndex:
         for block, most in enumerate(self._block_max):
             products = queries.weights * most[queries.terms]
             limits[:, block] = np.bincount(query, products, len(queries))
-        return _rank(limits, np.arange(len(self._block_max)) * self._block_size)
+        return _rank(np.minimum(limits, 1), np.arange(len(self._block_max)) * self._block_size)
 
     def _read(self, queries: SparseRows, block: np.ndarray) -> np.ndarray:
         """Per query, the ranks of all vectors in one block."""
