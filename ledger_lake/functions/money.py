@@ -1,4 +1,12 @@
-"""Exact arithmetic on amounts and balances."""
+"""Exact arithmetic on amounts and balances.
+
+Spark's own operators round full-width decimals: ``+``, ``-`` and ``*`` give up decimal places to
+make room for a carry, and negation and ``abs`` keep 34 digits. These functions narrow their
+operands instead. An amount too large for that is counted in units of its last decimal place.
+"""
+
+import operator
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +16,7 @@ from ledger_lake.functions.text import as_column
 MONEY = "decimal(38,22)"
 
 _WITH_ROOM_FOR_CARRY = "decimal(37,22)"
+_ALL_DIGITS = f"S{'0' * 16}.{'0' * 22}"
 
 
 def or_zero(column: Column | str) -> Column:
@@ -16,26 +25,32 @@ def or_zero(column: Column | str) -> Column:
 
 
 def add(left: Column | str, right: Column | str) -> Column:
-    """The sum of two amounts.
-
-    Spark's ``+`` gives up the last decimal place of full-width operands to make room for a carry.
-    Narrowing them first keeps all 22 places for any amount below 10^15.
-    """
-    left, right = as_column(left), as_column(right)
-    exact = left.try_cast(_WITH_ROOM_FOR_CARRY) + right.try_cast(_WITH_ROOM_FOR_CARRY)
-    return F.coalesce(exact, (left + right).cast(MONEY))
+    """The sum of two amounts."""
+    return _combine(operator.add, as_column(left), as_column(right))
 
 
 def subtract(left: Column | str, right: Column | str) -> Column:
-    """The difference of two amounts, as exact as :func:`add`."""
-    return add(left, -as_column(right))
+    """The difference of two amounts."""
+    return _combine(operator.sub, as_column(left), as_column(right))
+
+
+def negate(amount: Column | str) -> Column:
+    """The amount with the opposite sign."""
+    return subtract(F.lit(0).cast(MONEY), amount)
+
+
+def magnitude(column: Column | str) -> Column:
+    """The amount without its sign."""
+    amount = as_column(column)
+    return F.when(amount < 0, negate(amount)).otherwise(amount)
 
 
 def times(amount: Column, factor: int) -> Column:
-    """An amount times a whole number, narrowed as in :func:`add`. Null if it overflows."""
+    """An amount times a whole number. Null if it overflows."""
     digits = len(str(abs(factor)))
     exact = amount.try_cast(f"decimal({37 - digits},22)") * F.lit(factor).cast(f"decimal({digits})")
-    return F.coalesce(exact, F.try_multiply(amount, F.lit(factor)).try_cast(MONEY))
+    in_units = F.try_multiply(_to_units(amount), F.lit(factor))
+    return F.coalesce(exact, _from_units(in_units).try_cast(MONEY))
 
 
 def ratio(part: Column | str, whole: Column | str) -> Column:
@@ -57,4 +72,17 @@ def money_in(column: Column | str) -> Column:
 def money_out(column: Column | str) -> Column:
     """Aggregate: the sum of the negative amounts, as a positive figure."""
     amount = as_column(column)
-    return -total(F.when(amount < 0, amount))
+    return negate(total(F.when(amount < 0, amount)))
+
+
+def _combine(operation: Callable[[Column, Column], Column], left: Column, right: Column) -> Column:
+    exact = operation(left.try_cast(_WITH_ROOM_FOR_CARRY), right.try_cast(_WITH_ROOM_FOR_CARRY))
+    return F.coalesce(exact, _from_units(operation(_to_units(left), _to_units(right))).cast(MONEY))
+
+
+def _to_units(amount: Column) -> Column:
+    return F.replace(F.to_char(amount, F.lit(_ALL_DIGITS)), F.lit(".")).cast("decimal(38,0)")
+
+
+def _from_units(units: Column) -> Column:
+    return F.concat(units.cast("string"), F.lit("E-22"))

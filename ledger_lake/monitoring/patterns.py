@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledger_lake.functions.money import money_in, money_out, subtract, times
+from ledger_lake.functions.money import magnitude, money_in, money_out, subtract, times
 from ledger_lake.operators.frames import union_all
 from ledger_lake.operators.medians import ROWS_PER_TASK, AddMedian, split_by_group_size
 
@@ -51,7 +51,7 @@ def unusual_amounts(
     def flag(rows: DataFrame, add_median: AddMedian) -> DataFrame:
         rows = add_median(rows, group, "amount", "median_amount")
         rows = rows.where(F.col("group_size") >= smallest_group)
-        rows = rows.withColumn("deviation", F.abs(subtract("amount", "median_amount")))
+        rows = rows.withColumn("deviation", magnitude(subtract("amount", "median_amount")))
         rows = add_median(rows, group, "deviation", "median_deviation")
         usual = F.col("median_deviation")
         return rows.where((usual > 0) & (F.col("deviation") > times(usual, factor)))
@@ -113,7 +113,7 @@ def passing_funds(
     spells = daily.withColumns(
         {"money_in": F.sum("came").over(spell), "money_out": F.sum("went").over(spell)}
     )
-    received, kept = F.col("money_in"), F.abs(subtract("money_in", "money_out"))
+    received, kept = F.col("money_in"), magnitude(subtract("money_in", "money_out"))
     passed_on = times(kept, 100) <= times(received, tolerance_percent)
     return spells.where((F.col("came") > 0) & (received >= least) & passed_on).select(
         "account_id", "first_date", "money_in", "money_out"

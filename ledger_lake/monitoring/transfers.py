@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledger_lake.functions.money import magnitude
 from ledger_lake.functions.text import first_that_applies
 from ledger_lake.operators.dedup import greatest_per_key
 from ledger_lake.operators.graphs import connected_components, earliest_arrivals, page_rank
@@ -32,7 +33,7 @@ def transfer_edges(transactions: DataFrame) -> DataFrame:
         .select(
             F.col("account_id").alias("source"),
             F.col("partner").alias("target"),
-            F.abs("amount").alias("weight"),
+            magnitude("amount").alias("weight"),
             F.col("transaction_date").alias("time"),
         )
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_lake.functions.dates import parse_day, utc_day
-from ledger_lake.functions.money import ratio, total
+from ledger_lake.functions.money import magnitude, ratio, total
 from ledger_lake.operators.dedup import sorted_groups
 from ledger_lake.operators.frames import overall
 from ledger_lake.operators.lookup import lookup
@@ -83,7 +83,7 @@ def arrival_lags(staged: DataFrame) -> DataFrame:
         .groupBy(F.datediff("arrived", parse_day("newest.transaction_date")).alias("lag_days"))
         .agg(
             F.count("*").alias("transactions"),
-            total(F.abs("newest.amount")).alias("gross_amount"),
+            total(magnitude("newest.amount")).alias("gross_amount"),
         )
         .where(F.col("lag_days").isNotNull())
     )

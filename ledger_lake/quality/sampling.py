@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledger_lake.functions.money import subtract
+from ledger_lake.functions.money import magnitude, subtract
 from ledger_lake.operators.running import running_totals
 
 
@@ -24,7 +24,7 @@ def monetary_unit_sample(
         return F.call_function("div", reach, F.lit(interval))
 
     sized = transactions.select(
-        "transaction_id", "account_id", "amount", F.abs("amount").alias("size")
+        "transaction_id", "account_id", "amount", magnitude("amount").alias("size")
     )
     reached = F.col("running_size")
     hits = points_up_to(reached) - points_up_to(subtract(reached, "size"))

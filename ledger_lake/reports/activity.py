@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_lake.functions.dates import month_start
-from ledger_lake.functions.money import money_in, money_out, or_zero, ratio, total
+from ledger_lake.functions.money import money_in, money_out, negate, or_zero, ratio, total
 from ledger_lake.operators.dedup import top_per_group
 from ledger_lake.operators.frames import labels, union_all
 from ledger_lake.operators.lookup import lookup
@@ -102,7 +102,7 @@ def top_spenders(star: Star, places: int = 10) -> DataFrame:
     spending = (
         star.fact_transactions.where(F.col("amount") < 0)
         .groupBy("dim_customer_id", month_start("transaction_date").alias("month_start"))
-        .agg((-F.sum("amount")).alias("spent"))
+        .agg(negate(F.sum("amount")).alias("spent"))
         .join(located.select("dim_customer_id", "customer_id", "state"), "dim_customer_id")
     )
     league = ["state", "month_start"]

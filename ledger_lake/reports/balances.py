@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_lake.functions.dates import month_start, month_starts
-from ledger_lake.functions.money import add, money_in, ratio, subtract
+from ledger_lake.functions.money import add, money_in, negate, ratio, subtract
 from ledger_lake.operators.frames import union_all
 from ledger_lake.operators.lookup import lookup
 from ledger_lake.operators.running import percentile_position, running_totals
@@ -134,7 +134,7 @@ def _balance_stretches(
     undone = transactions.where(F.col("transaction_date") > first_day).select(
         "account_id",
         F.least("transaction_date", day_after).alias("day"),
-        (-F.col("amount")).alias("step"),
+        negate("amount").alias("step"),
     )
     month_openings = accounts.withColumn(
         "month", F.explode(month_starts(counted_from, F.lit(last_day)))
