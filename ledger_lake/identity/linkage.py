@@ -11,6 +11,7 @@ from ledger_lake.functions.pii import SecretKey
 from ledger_lake.functions.text import trim_to_null
 from ledger_lake.identity import weights
 from ledger_lake.identity.rules import comparable, known_birth_date, persons
+from ledger_lake.operators.dedup import top_per_group
 from ledger_lake.operators.lookup import lookup
 from ledger_lake.operators.protect import protect
 from ledger_lake.operators.similarity import MAX_EDITS, near_pairs
@@ -33,21 +34,30 @@ def link_customers(staged: DataFrame, key: SecretKey, threshold: float = 0.9) ->
     record has the newest known value of each field.
     """
     columns = [*cleanse.customer_columns(), "ingestion_timestamp"]
-    record = F.struct("customer_id", F.xxhash64(_traits()).alias("version"))
     versions = (
         cleanse.identified(staged, CUSTOMERS)
         .select(*columns)
-        .select(record.alias("record"), _traits().alias("traits"))
+        .select("customer_id", _traits().alias("traits"))
+        .withColumn("profile", F.unhex(F.md5(F.to_json("traits"))))
     )
     with Scratch(staged.sparkSession) as scratch:
         customers = scratch.keep(cleanse.newest_deliveries(staged, CUSTOMERS).select(*columns))
-        records, count = scratch.keep_and_measure(versions.distinct(), F.count("*"))
-        pairs = scratch.keep(_compared(_candidates(records, scratch), records))
-        scored = pairs.withColumn("probability", _learn_probability(pairs, records, count))
+        records = scratch.keep(versions.distinct())
+        # Records that agree in every compared trait share a profile, which is compared only once.
+        holders = records.groupBy("profile", "traits").agg(
+            F.min("customer_id").alias("first_holder"), (F.count("*") > 1).alias("is_shared")
+        )
+        profiles, count = scratch.keep_and_measure(holders, F.count("*"))
+        pairs = scratch.keep(_compared(_candidates(profiles, scratch), profiles))
+        scored = pairs.withColumn("probability", _learn_probability(pairs, profiles, count))
+
+        matched = scratch.keep(_best_matches(records, scored))
+        is_match = F.col("probability") >= threshold
+        across = scored.where(is_match).select("source.first_holder", "target.first_holder")
+        within = matched.where(is_match).select("customer_id", "first_holder")
+        members = persons(customers, across.union(within).toDF("source", "target"))
 
-        best = scored.select(F.explode(F.array("source", "target")).alias("customer_id"), "*")
-        best = best.groupBy("customer_id").agg(F.max("probability").alias("match_probability"))
-        members = persons(customers, scored.where(F.col("probability") >= threshold))
+        best = matched.groupBy("customer_id").agg(F.max("probability").alias("match_probability"))
         golden = protect(_golden_records(members), cleanse.CUSTOMER_POLICY, key)
         linked = members.select("customer_id", "person_id", "cluster_size")
         return materialize(lookup(linked.join(best, "customer_id", "left"), golden, "person_id"))
@@ -74,12 +84,11 @@ def _birth_keys(born: Column) -> list[Column]:
     ]
 
 
-def _candidates(records: DataFrame, scratch: Scratch) -> DataFrame:
-    """The pairs of different customers' records worth comparing, as ``source`` and ``target``.
+def _candidates(profiles: DataFrame, scratch: Scratch) -> DataFrame:
+    """All pairs of profiles worth comparing, as ``source`` and ``target``, each with itself too.
 
-    Each search names traits that two records must share, and a name of theirs that must be within
-    two edits. Records that are identical in such a respect are each paired with the first of them,
-    not with one another.
+    Each search names traits that two profiles must share, and a name of theirs that must be within
+    two edits. The pairs of a crowd of namesakes are spread over tasks, and none is left out.
     """
     first, last, born, street = (F.col("traits")[at] for at in ("first", "last", "born", "street"))
     full_name = F.concat(first, F.lit(" "), last)
@@ -95,30 +104,46 @@ def _candidates(records: DataFrame, scratch: Scratch) -> DataFrame:
         known = reduce(and_, (trait.isNotNull() for trait in shared))
         block = F.when(known, F.xxhash64(F.lit(number), *shared))
         keys.append(F.struct(block.alias("block"), name.alias("name")))
-    entries = records.select("record", F.inline(F.array(*keys))).dropna()
-    firsts = scratch.keep(entries.groupBy("block", "name").agg(F.min("record").alias("first")))
-
-    identical = lookup(entries, firsts, ["block", "name"], "inner").select("first", "record")
-    near = (
-        near_pairs(firsts, "block", "name")
-        .join(firsts, ["block", "name"])
-        .join(firsts.toDF("block", "other_name", "record"), ["block", "other_name"])
-    )
-    ends = identical.columns
+    entries = scratch.keep(profiles.select("profile", F.inline(F.array(*keys))).dropna())
+    namesakes = entries.groupBy("block", "name").count().where(F.col("count") > 1)
+    spellings = near_pairs(entries, "block", "name").drop("distance")
+    spellings = scratch.keep(spellings.union(namesakes.select("block", "name", "name")))
+
+    one_side = scratch.keep(lookup(entries, spellings, ["block", "name"], "inner"))
+    others = entries.toDF("other", "block", "other_name")
+    ends = ("profile", "other")
+    different = lookup(one_side, others, ["block", "other_name"], "inner").where("profile != other")
+    shared = profiles.where("is_shared").join(entries, "profile", "left_semi")
     return (
-        identical.union(near.select(*ends))
-        .select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
-        .where(F.col("source.customer_id") < F.col("target.customer_id"))
+        different.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
         .distinct()
+        .union(shared.select("profile", "profile"))
     )
 
 
-def _compared(pairs: DataFrame, records: DataFrame) -> DataFrame:
-    ends = ("source", "target")
+def _compared(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each pair's ``pattern`` of agreement. Its ends become structs of profile and holders."""
+    ends, holders = ("source", "target"), F.struct("profile", "first_holder", "is_shared")
     for end in ends:
-        pairs = lookup(pairs, records.toDF(end, f"{end}_traits"), end)
+        described = profiles.select("profile", "traits", holders)
+        pairs = lookup(pairs, described.toDF(end, f"{end}_traits", f"{end}_holders"), end)
     pattern = _agreement(F.col("source_traits"), F.col("target_traits"))
-    return pairs.select(*(F.col(end).customer_id.alias(end) for end in ends), pattern)
+    return pairs.select(*(F.col(f"{end}_holders").alias(end) for end in ends), pattern)
+
+
+def _best_matches(records: DataFrame, scored: DataFrame) -> DataFrame:
+    """Records with the ``probability`` of their best matches among other customers' records.
+
+    A profile's best partner may be held only by the very customer who asks. Its second best, among
+    those with another sole holder or none, then is not.
+    """
+    both_ways = scored.union(scored.select("target", "source", "pattern", "probability"))
+    sole_holder = F.when(~F.col("target.is_shared"), F.col("target.first_holder"))
+    offers = both_ways.groupBy("source.profile", "source.first_holder", sole_holder.alias("sole"))
+    offers = offers.agg(F.max("probability").alias("probability"))
+    leading = top_per_group(offers, ["profile"], [F.desc("probability"), "sole"], 2, "place")
+    is_another = ~F.col("sole").eqNullSafe(F.col("customer_id"))
+    return lookup(records.drop("traits"), leading, "profile", "inner", is_another)
 
 
 def _agreement(one: Column, other: Column) -> Column:
@@ -142,11 +167,11 @@ def _agreement(one: Column, other: Column) -> Column:
     ).alias("pattern")
 
 
-def _learn_probability(pairs: DataFrame, records: DataFrame, count: int) -> Column:
+def _learn_probability(pairs: DataFrame, profiles: DataFrame, count: int) -> Column:
     """An expression that gives the match probability of a pair's ``pattern``."""
-    draw = F.xxhash64("record")
+    draw = F.xxhash64("profile")
     hand = Window.partitionBy(F.pmod(draw, F.lit(count // _HAND_SIZE + 1))).orderBy(draw)
-    strangers = records.withColumn("other", F.lag("traits").over(hand)).select(
+    strangers = profiles.withColumn("other", F.lag("traits").over(hand)).select(
         _agreement(F.col("traits"), F.col("other"))
     )
     learned = weights.match_probabilities(_tally(pairs), _tally(strangers), count * (count - 1) / 2)
@@ -157,7 +182,8 @@ def _learn_probability(pairs: DataFrame, records: DataFrame, count: int) -> Colu
 
 
 def _tally(pairs: DataFrame) -> dict[weights.Pattern, int]:
-    return {tuple(pattern): count for pattern, count in pairs.groupBy("pattern").count().collect()}
+    counts = sorted(pairs.groupBy("pattern").count().collect())
+    return {tuple(pattern): count for pattern, count in counts}
 
 
 def _golden_records(members: DataFrame) -> DataFrame:

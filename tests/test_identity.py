@@ -4,6 +4,7 @@ import random
 import string
 from datetime import date, timedelta
 
+from ledger_lake.identity import queries
 from ledger_lake.identity.linkage import link_customers
 from ledger_lake.identity.rules import identity_clusters, similar_customers
 from tests.bank import bag, exactly, march, row
@@ -77,3 +78,31 @@ def test_linkage_finds_planted_duplicates_and_leaves_households_apart(bank, key)
     assert all(one.person_id == f"a{customer[1:]}" for customer, one in linked.items())
     assert linked["a1"].match_probability > 0.9 and linked["a1"].city == "Newby"
     assert people[1]["first_name"] not in str(linked["a1"])
+
+
+def test_every_pair_of_namesakes_is_scored_whatever_their_ids(bank, key):
+    addresses = ["7 Far Road", "12 Mill Lane", "12 Mill Ln"]
+    strangers = [
+        row(text, date_of_birth=date(1940 + n, 1, 1), first_name=text, last_name=text, address=text)
+        for n, text in enumerate(letter * 6 for letter in string.ascii_lowercase)
+    ]
+
+    def by_address(ids: str) -> list[tuple]:
+        namesakes = (row(one, address=where, zip=where) for one, where in zip(ids, addresses))
+        staged = bank.customers(*namesakes, *strangers)
+        linked = {one.customer_id: one for one in link_customers(staged, key).collect()}
+        return [(linked[one].match_probability, linked[one].cluster_size) for one in ids]
+
+    elsewhere, lane, abbreviated = by_address("123")
+    assert lane == abbreviated and lane >= elsewhere
+    assert by_address("312") == [elsewhere, lane, abbreviated]
+
+
+def test_linkage_of_an_extract_joins_whom_the_exact_rules_join(spark, data_root):
+    extract = str(data_root / "sf0.01")
+    linked = queries.customer_record_linkage(spark, extract)
+    person = dict(bag(linked, "customer_id", "person_id").keys())
+    certain = bag(queries.customer_identity_clusters(spark, extract), "customer_id", "person_id")
+    assert linked.count() == len(person) == len(certain)
+    assert all(person[customer] == person[other] for customer, other in certain)
+    assert len(set(person.values())) > 0.85 * len(person)
