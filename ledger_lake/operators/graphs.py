@@ -88,13 +88,15 @@ def earliest_arrivals(edges: DataFrame, starts: DataFrame) -> DataFrame:
 
     A start has a ``node`` and a ``time``. An edge can be taken only at its own ``time``, so paths
     never go back in time. Each iteration follows the edges of the nodes that have just improved,
-    and the search ends when none does. A search that drags on also takes shortcuts, one path into
-    each node, which double in length every time. A chain of n edges then takes about log n steps.
+    and the search ends when none does. A search that drags on sheds the edges that can no longer
+    matter, and takes shortcuts among the rest: one path into each node, which doubles in length
+    every time. A chain of n edges then takes about log n steps, unless earlier edges lead into it
+    from other long chains that are never reached.
     """
     with Scratch(edges.sparkSession) as scratch:
         ends = [F.col("time").alias(end) for end in ("leaves", "arrives")]
-        hops = scratch.keep(edges.select("source", "target", *ends).distinct())
-        shortcuts = top_per_group(hops, ["target"], ["arrives", "source"], 1, "place")
+        hops = edges.select("source", "target", *ends, F.lit(1.0).alias("length"))
+        shortcuts = hops = scratch.keep(hops.where(F.col("source") != F.col("target")).distinct())
         first = starts.groupBy("node").agg(
             F.min("time").alias("time"), F.lit(True).alias("improved")
         )
@@ -103,7 +105,10 @@ def earliest_arrivals(edges: DataFrame, starts: DataFrame) -> DataFrame:
         while improved:
             offers = [_offers(hops, reached.where("improved"))]
             if iterations >= _ITERATIONS_BEFORE_SHORTCUTS:
-                shortcuts = scratch.keep(_doubled(shortcuts))
+                useful = scratch.keep(_useful(hops.union(shortcuts.where("length > 1")), reached))
+                hops, order = useful.where("length = 1"), ["arrives", F.desc("length"), "source"]
+                best_paths = top_per_group(useful, ["target"], order, 1, "place").drop("place")
+                shortcuts = scratch.keep(_doubled(best_paths))
                 offers.append(_offers(shortcuts, reached))
             known, offered = F.min("time"), F.min("offer")
             best = (
@@ -126,14 +131,22 @@ def _offers(paths: DataFrame, reached: DataFrame) -> DataFrame:
     return taken.select(F.col("target").alias("node"), F.col("arrives").alias("offer"))
 
 
+def _useful(paths: DataFrame, reached: DataFrame) -> DataFrame:
+    """The paths that would improve their target, and whose source might be reached in time."""
+    chances = reached.select("node", "time").union(paths.select("target", "arrives"))
+    sources = chances.groupBy(F.col("node").alias("source")).agg(F.min("time").alias("time"))
+    targets = reached.select(F.col("node").alias("target"), "time")
+    paths = lookup(paths, targets, "target", "left_anti", F.col("time") <= F.col("arrives"))
+    return lookup(paths, sources, "source", "left_semi", F.col("time") <= F.col("leaves"))
+
+
 def _doubled(paths: DataFrame) -> DataFrame:
     """Extend each path backwards by the one into its source, if that arrives in time."""
-    feeders = paths.select(
-        F.col("target").alias("source"), F.struct("source", "leaves", "arrives").alias("feeder")
-    )
+    feeders = paths.select(F.col("target").alias("source"), F.struct("*").alias("feeder"))
     connects = F.col("feeder.arrives") <= F.col("leaves")
-    start = {name: F.coalesce(f"feeder.{name}", name) for name in ("source", "leaves")}
-    return lookup(paths, feeders, "source", condition=connects).withColumns(start).drop("feeder")
+    longer = {name: F.coalesce(f"feeder.{name}", name) for name in ("source", "leaves")}
+    longer["length"] = F.col("length") + F.zeroifnull("feeder.length")
+    return lookup(paths, feeders, "source", condition=connects).withColumns(longer).drop("feeder")
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
