@@ -12,7 +12,7 @@ from datetime import UTC, date, datetime, timedelta
 
 from ledger_lake.errors import LakeError
 from ledger_lake.functions.pii import SecretKey
-from ledger_lake.maintenance import compaction, rekey
+from ledger_lake.maintenance import backfill, compaction
 from ledger_lake.marts import MARTS, Warehouse, write_marts
 from ledger_lake.plans import daily, ingest, load, marks, publish, quarantine, transform
 from ledger_lake.plans.cleanse import ALLOWED_ACCOUNT_TYPES
@@ -26,6 +26,7 @@ from ledger_lake.sources.catalog import ACCOUNTS, CUSTOMERS, TRANSACTIONS
 from ledger_lake.sources.lake import Lake
 from ledger_lake.sources.replay import staged_stream
 from ledger_lake.sources.scratch import temporary_results
+from ledger_lake.sources.tables import DEFAULT_BUCKETS
 from ledger_lake.streaming import alerts, totals, waiting
 
 SECRET_VARIABLE = "LEDGER_LAKE_SECRET"
@@ -39,7 +40,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    lake = Lake(build_session(f"ledger-lake {options.command}"), options.lake.rstrip("/"))
+    spark = build_session(f"ledger-lake {options.command}")
+    lake = Lake(spark, options.lake.rstrip("/"), buckets=options.buckets)
     try:
         with temporary_results(lake.spark):
             options.job(lake, options)
@@ -48,7 +50,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _daily(lake: Lake, options: Namespace) -> None:
-    """Ingest, cleanse and load, retrying a stage that fails."""
+    """Ingest, cleanse and publish, retrying a stage that fails."""
     run = daily.run_daily_incremental if options.incremental else daily.run_daily
     run(
         lake,
@@ -88,7 +90,7 @@ def _cleanse(lake: Lake, options: Namespace) -> None:
 
 
 def _load(lake: Lake, options: Namespace) -> None:
-    """Rebuild the star schema from the cleansed tables, and check its keys."""
+    """Rebuild the star schema in place from the cleansed tables, and check its keys."""
     load.load_star(lake, options.run_time).show(truncate=False)
 
 
@@ -123,7 +125,7 @@ def _inspect(lake: Lake, options: Namespace) -> None:
 
 def _backfill(lake: Lake, options: Namespace) -> None:
     """Rebuild the fact for a range of days, after a change of the admitted account types."""
-    rekey.backfill_fact(
+    backfill.backfill_fact(
         lake,
         lake.staged(ACCOUNTS),
         lake.table(catalog.INT_TRANSACTIONS).read(),
@@ -172,6 +174,12 @@ def _parser() -> ArgumentParser:
         default=datetime.now(UTC),
         help="the ISO time that the run counts as, in UTC unless it names a zone (default: now)",
     )
+    common.add_argument(
+        "--buckets",
+        type=int,
+        default=DEFAULT_BUCKETS,
+        help="the folders of a customer or account table that is built anew (default: %(default)s)",
+    )
     landing.add_argument("--landing", required=True, help="the folder in which CSV files arrive")
     types.add_argument(
         "--account-types",

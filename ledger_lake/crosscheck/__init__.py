@@ -16,7 +16,7 @@ _STAND_IN = re.compile(r"^-- reading (\w+) for (\w+)$", re.MULTILINE)
 @cache
 def definitions() -> dict[str, str]:
     """The text of every SQL file, by the name of the relation that it defines."""
-    paths = sorted(Path(__file__).parent.glob("*/sql/*.sql"))
+    paths = sorted(Path(__file__).parents[1].glob("*/sql/*.sql"))
     return {path.stem: path.read_text(encoding="utf-8") for path in paths}
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_lake.functions.pii import SecretKey
+from ledger_lake.operators.lookup import fits_broadcast
 from ledger_lake.plans import cleanse
 from ledger_lake.plans.load import stored_account_links
 from ledger_lake.plans.star import (
@@ -141,6 +142,11 @@ class Extract:
         """The cleansed transactions, computed once for a job that reads them several times."""
         return materialize(self.transactions)
 
+    @cached_property
+    def joinable_transactions(self) -> DataFrame:
+        """The cleansed transactions for a lookup of accounts, which reads them twice to salt."""
+        return self.transactions if fits_broadcast(self.links) else self.stored_transactions
+
     @cached_property
     def links(self) -> DataFrame:
         """The account and customer that each account's transactions link to."""
@@ -154,5 +160,5 @@ class Extract:
         Its types come straight from staging, unused ones too, which saves de-duplicating twice.
         """
         types = self.staged(TRANSACTIONS).select(cleanse.type_column())
-        star = Star.derive(self.customers, self.accounts, self.transactions, RUN_TIME)
+        star = Star.derive(self.customers, self.accounts, self.joinable_transactions, RUN_TIME)
         return replace(star, dim_transaction_type=type_dimension(types))

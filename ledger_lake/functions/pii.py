@@ -1,7 +1,6 @@
-"""Keyed hashing, sealing and masking of personal data."""
+"""Keyed hashing and masking of personal data."""
 
 import hashlib
-import hmac
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
@@ -32,8 +31,6 @@ class SecretKey:
         parts = {
             "inner_pad": [bytes(byte ^ _INNER_PAD for byte in block)],
             "outer_pad": [bytes(byte ^ _OUTER_PAD for byte in block)],
-            # The secret is the message here, so no published name hash can equal this key.
-            "cipher_key": [hmac.digest(b"ledger-lake sealing", material, "sha256")],
         }
         self._parts = spark.createDataFrame(pa.table(parts))
 
@@ -45,14 +42,6 @@ class SecretKey:
         inner = F.sha2(F.concat(self._part("inner_pad"), text.cast("binary")), 256)
         return F.sha2(F.concat(self._part("outer_pad"), F.unhex(inner)), 256)
 
-    def seal(self, text: Column) -> Column:
-        """Encrypt text with AES-GCM, for values that a later run must compare but not expose."""
-        return F.aes_encrypt(text.cast("binary"), self._part("cipher_key"))
-
-    def unseal(self, sealed: Column) -> Column:
-        """Recover the text that :meth:`seal` encrypted. Fails under any other key."""
-        return F.aes_decrypt(sealed, self._part("cipher_key")).cast("string")
-
     def _part(self, name: str) -> Column:
         return self._parts.select(name).scalar()
 

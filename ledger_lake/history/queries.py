@@ -33,7 +33,7 @@ def account_month_end_snapshots(spark: SparkSession, data_dir: str) -> DataFrame
 def fact_owner_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with the owner and type that its account had on record at the time."""
     extract = Extract(spark, data_dir)
-    return owners_as_of(extract.transactions, extract.staged(ACCOUNTS))
+    return owners_as_of(extract.joinable_transactions, extract.staged(ACCOUNTS))
 
 
 def monthly_restatements(spark: SparkSession, data_dir: str) -> DataFrame:

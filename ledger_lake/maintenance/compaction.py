@@ -7,29 +7,30 @@ from ledger_lake.errors import CheckFailed
 from ledger_lake.operators.frames import shuffle_width
 from ledger_lake.operators.lookup import lookup
 from ledger_lake.sources.scratch import Scratch
-from ledger_lake.sources.tables import Table
+from ledger_lake.sources.tables import Table, partition_name
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
-# Merged files take less room than their parts, which can call for fewer files still.
-_MOST_PASSES = 4
-
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
     """Rewrite each partition that has more files than its size calls for, and return these.
 
+    Merged files take less room than their parts, which can call for fewer files still. So this goes
+    on until no partition shrinks. Nested partitions are named by their values, joined with slashes.
     Fails if the rewritten partitions do not hold exactly the rows that they held before.
     """
     if target_bytes <= 0:
         raise ValueError("the target file size must be positive")
     table = table.as_stored()
     rewritten: set[str] = set()
-    for _ in range(_MOST_PASSES):
-        partitions = _compact_once(table, target_bytes)
-        if not partitions:
-            break
-        rewritten.update(partitions)
-    return sorted(rewritten)
+    files_before = None
+    while True:
+        with Scratch(table.spark) as scratch:
+            sized, n_files = scratch.keep_and_measure(partition_files(table), F.sum("files"))
+            if n_files == files_before or not (merged := _merge_files(table, sized, target_bytes)):
+                return sorted(rewritten)
+        rewritten.update(merged)
+        files_before = n_files
 
 
 def partition_files(table: Table) -> DataFrame:
@@ -39,23 +40,22 @@ def partition_files(table: Table) -> DataFrame:
     )
 
 
-def _compact_once(table: Table, target_bytes: int) -> list[str]:
-    (folder,) = table.spec.partition_by
-    sized = partition_files(table).withColumn("_files", F.ceil(F.col("bytes") / target_bytes))
-    with Scratch(table.spark) as scratch:
-        fragmented = sized.dropna().where(F.col("files") > F.col("_files"))
-        fragmented, size = scratch.keep_and_measure(fragmented, F.sum("bytes"))
-        if size is None:
-            return []
-        partitions = table.partitions_of(fragmented)
-        chosen = table.in_partitions(partitions)
-        rows = table.read().where(chosen)
-        before = _fingerprint(rows)
+def _merge_files(table: Table, sized: DataFrame, target_bytes: int) -> list[str]:
+    folder = F.concat_ws("/", *map(partition_name, table.spec.partition_by))
+    needed = F.ceil(F.col("bytes") / target_bytes).alias("_files")
+    fragmented = sized.where(F.col("files") > needed)
+    partitions, size = fragmented.agg(F.collect_list(folder), F.sum("bytes")).first()
+    if not partitions:
+        return []
+    chosen = folder.isin(partitions)
+    rows = table.read().where(chosen)
+    before = _fingerprint(rows)
 
-        tasks = max(shuffle_width(rows), 4 * size // target_bytes)
-        file_no = F.pmod(F.xxhash64(table.spec.key), "_files")
-        arranged = lookup(rows, fragmented.select(folder, "_files"), folder, "inner")
-        table.replace_partitions(arranged.repartition(tasks, folder, file_no), (), rebalance=False)
+    tasks = max(shuffle_width(rows), 4 * size // target_bytes)
+    file_no = F.pmod(F.xxhash64(table.spec.key), "_files")
+    plan = fragmented.select(folder.alias("_folder"), needed)
+    arranged = lookup(rows.withColumn("_folder", folder), plan, "_folder", "inner")
+    table.replace_partitions(arranged.repartition(tasks, "_folder", file_no), (), rebalance=False)
 
     if _fingerprint(table.read().where(chosen)) != before:
         raise CheckFailed(f"compaction has changed the rows of {table.path}")

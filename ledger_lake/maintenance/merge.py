@@ -4,7 +4,7 @@ Each stored row remembers which delivery it came from, so a merge never reads ea
 and the table ends up as a full rebuild would leave it, however batches are cut or ordered.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import datetime
 from functools import partial
 
@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_lake.functions.pii import SecretKey
-from ledger_lake.operators.protect import protect
-from ledger_lake.operators.upsert import VERSION, upsert_partitions, upsert_whole
+from ledger_lake.maintenance import repair
+from ledger_lake.operators import upsert
+from ledger_lake.operators.upsert import VERSION
 from ledger_lake.plans import cleanse, star
 from ledger_lake.sources import catalog
 from ledger_lake.sources.catalog import ACCOUNTS, CUSTOMERS, LINEAGE, TRANSACTIONS, Feed
@@ -21,6 +22,9 @@ from ledger_lake.sources.lake import Lake
 from ledger_lake.sources.scratch import Scratch
 from ledger_lake.sources.tables import Table
 
+# A table, and how to make its rows from cleansed ones.
+_Target = tuple[Table, Callable[[DataFrame], DataFrame]]
+
 
 def _version_type(feed: Feed) -> str:
     parts = (LINEAGE | feed.fields).items()
@@ -30,26 +34,44 @@ def _version_type(feed: Feed) -> str:
 ACCOUNT_VERSION = _version_type(ACCOUNTS)
 TRANSACTION_VERSION = _version_type(TRANSACTIONS)
 
-VERSIONED_CUSTOMERS = catalog.INT_CUSTOMERS.with_columns(**LINEAGE, sealed_fields="binary")
 VERSIONED_ACCOUNTS = catalog.INT_ACCOUNTS.with_columns(version=ACCOUNT_VERSION)
 VERSIONED_FACT = catalog.FACT_TRANSACTIONS.with_columns(version=TRANSACTION_VERSION)
 
+# A customer's version holds the raw names and address, which order deliveries of the same load.
+# It therefore stays in staging, under the same restricted access, and never enters int_customers.
+CUSTOMER_VERSIONS = catalog.TableSpec(
+    catalog.STAGING,
+    "customer_versions",
+    {"customer_id": "string", VERSION: _version_type(CUSTOMERS)},
+    bucket_by="customer_id",
+)
+
 
 def start_customers(lake: Lake, staged: DataFrame, run_time: datetime, key: SecretKey) -> None:
-    """Overwrite ``int_customers`` with rows that later batches can be merged into."""
-    lake.table(VERSIONED_CUSTOMERS).overwrite(_versioned_customers(staged, run_time, key))
+    """Overwrite ``int_customers``, and the versions that later batches are compared with."""
+    cleansed = cleanse.cleanse_customers(staged, run_time, key)
+    lake.write_all(
+        [
+            partial(lake.table(catalog.INT_CUSTOMERS).overwrite, cleansed),
+            partial(lake.table(CUSTOMER_VERSIONS).overwrite, customer_versions(staged)),
+        ]
+    )
 
 
 def merge_customers(lake: Lake, batch: DataFrame, run_time: datetime, key: SecretKey) -> int:
-    """Merge staged customer rows, and return how many customers got a newer row.
-
-    Two deliveries from the same load are ordered by their raw names and addresses, which the table
-    must not hold in clear. It holds them encrypted under the key, for this comparison alone.
-    """
-    raw = F.from_json(key.unseal(F.col("sealed_fields")), catalog.ddl(CUSTOMERS.fields))
-    version = F.struct(*LINEAGE, raw.alias("raw"))
-    updates = _versioned_customers(batch, run_time, key)
-    return upsert_whole(lake.table(VERSIONED_CUSTOMERS), updates, CUSTOMERS.key, version)
+    """Merge staged rows, also into the dimension if there is one. Returns how many were newer."""
+    versions, updates = lake.table(CUSTOMER_VERSIONS), customer_versions(batch)
+    with Scratch(lake.spark) as scratch:
+        # Only ids and protected rows are put in scratch space.
+        cleansed = scratch.keep(cleanse.cleanse_customers(batch, run_time, key))
+        newer = upsert.newer_than_stored(versions, updates, cleansed.select(CUSTOMERS.key))
+        return _put_everywhere(
+            lake,
+            cleansed.join(newer, CUSTOMERS.key, "left_semi"),
+            (lake.table(catalog.INT_CUSTOMERS), lambda rows: rows),
+            (lake.table(catalog.DIM_CUSTOMERS), star.customer_dimension),
+            last=(versions, lambda rows: updates.join(rows, CUSTOMERS.key, "left_semi")),
+        )
 
 
 def start_accounts(
@@ -68,9 +90,16 @@ def merge_accounts(
     run_time: datetime,
     allowed_types: Collection[str] = cleanse.ALLOWED_ACCOUNT_TYPES,
 ) -> int:
-    """Merge the valid rows of a batch, and return how many accounts got a newer row."""
-    updates = versioned_accounts(batch, run_time, allowed_types)
-    return upsert_whole(lake.table(VERSIONED_ACCOUNTS), updates, ACCOUNTS.key, F.col(VERSION))
+    """Merge valid rows, also into the dimension if there is one. Returns how many were newer."""
+    table = lake.table(VERSIONED_ACCOUNTS)
+    with Scratch(lake.spark) as scratch:
+        updates = scratch.keep(versioned_accounts(batch, run_time, allowed_types))
+        return _put_everywhere(
+            lake,
+            upsert.newer_than_stored(table, updates, updates.select(ACCOUNTS.key)),
+            (lake.table(catalog.DIM_ACCOUNTS), star.account_dimension),
+            last=(table, lambda rows: rows),
+        )
 
 
 def start_fact(lake: Lake, staged: DataFrame, links: DataFrame, run_time: datetime) -> None:
@@ -87,18 +116,51 @@ def start_fact(lake: Lake, staged: DataFrame, links: DataFrame, run_time: dateti
         )
 
 
-def merge_fact(lake: Lake, batch: DataFrame, links: DataFrame, run_time: datetime) -> list[str]:
+def merge_fact(
+    lake: Lake,
+    batch: DataFrame,
+    links: DataFrame,
+    run_time: datetime,
+    relinkable: DataFrame | None = None,
+) -> list[str]:
     """Merge staged transactions into the fact, and return the dates that were rewritten.
 
     New dates and types go to their dimensions first, so that no stored key ever dangles.
+    ``relinkable`` are cleansed transactions whose null keys the same write should fill if it can.
     """
+    table, key = lake.table(VERSIONED_FACT), TRANSACTIONS.key
+    days_of = F.collect_set(table.partition())
     with Scratch(lake.spark) as scratch:
-        transactions = scratch.keep(versioned_transactions(batch, run_time))
-        dimensions = _own_dimensions(lake, transactions)
-        lake.write_all(partial(_add_missing, table, rows) for table, rows in dimensions)
-        updates = star.transaction_fact(transactions, links, run_time, carry=[VERSION])
-        ids = transactions.select(TRANSACTIONS.key)
-        return upsert_partitions(lake.table(VERSIONED_FACT), updates, ids)
+        stored, transactions = lake.write_all(
+            [table.read, partial(scratch.keep, versioned_transactions(batch, run_time))]
+        )
+
+        def find_changes() -> tuple[DataFrame, list[str]]:
+            updates = star.transaction_fact(transactions, links, run_time, carry=[VERSION])
+            rivals = upsert.stored_rows(table, stored, transactions.select(key))
+            rivals = rivals.select(key, VERSION, *table.spec.partition_by)
+            return scratch.keep_and_measure(upsert.changes_against(updates, rivals, key), days_of)
+
+        def find_repairs() -> tuple[Callable | None, list[str]]:
+            if relinkable is None:
+                return None, []
+            found = repair.find_repairs(stored, relinkable, links)
+            found, days = scratch.keep_and_measure(found, days_of)
+            return partial(repair.with_repairs, repairs=found, run_time=run_time), days
+
+        additions = (partial(_add_missing, *each) for each in _own_dimensions(lake, transactions))
+        (changes, changed), (amend, repaired), *_ = lake.write_all(
+            [find_changes, find_repairs, *additions]
+        )
+        days = sorted({*changed, *repaired})
+        upsert.replace_rows(table, stored, changes, key, days, amend if repaired else None)
+    return days
+
+
+def customer_versions(staged: DataFrame) -> DataFrame:
+    """Each ``customer_id`` with the ``version`` of its newest delivery, which is in clear."""
+    newest = cleanse.newest_deliveries(staged, CUSTOMERS)
+    return newest.select(F.col("record_id").alias(CUSTOMERS.key), version_of(staged, CUSTOMERS))
 
 
 def versioned_accounts(
@@ -126,14 +188,23 @@ def version_of(staged: DataFrame, feed: Feed) -> Column:
     return F.struct(*cleanse.delivery_order(staged, feed)).alias(VERSION)
 
 
-def _versioned_customers(staged: DataFrame, run_time: datetime, key: SecretKey) -> DataFrame:
-    clear = cleanse.newest_deliveries(staged, CUSTOMERS).select(
-        *cleanse.customer_columns(),
-        cleanse.processed_at(run_time),
-        *LINEAGE,
-        key.seal(F.to_json(F.struct(*CUSTOMERS.fields))).alias("sealed_fields"),
-    )
-    return protect(clear, cleanse.CUSTOMER_POLICY, key)
+def _put_everywhere(lake: Lake, newer: DataFrame, *targets: _Target, last: _Target) -> int:
+    """Put rows into those of some bucketed tables that exist, and then into the last one.
+
+    The last holds the versions. Until it is written, a retry finds the same rows newer.
+    """
+    targets = [*(target for target in targets if target[0].exists()), last]
+    places = F.array(*(F.collect_set(table.partition()) for table, _ in targets))
+    with Scratch(lake.spark) as scratch:
+        newer, (count, buckets) = scratch.keep_and_measure(newer, F.struct(F.count("*"), places))
+        if count:
+            *first, final = (
+                partial(upsert.put_in_buckets, table, shape(newer), touched)
+                for (table, shape), touched in zip(targets, buckets)
+            )
+            lake.write_all(first)
+            final()
+    return count
 
 
 def _own_dimensions(lake: Lake, transactions: DataFrame) -> list[tuple[Table, DataFrame]]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_lake.extract import LAST_QUARTER, RUN_TIME, Extract
-from ledger_lake.maintenance import merge, rekey
+from ledger_lake.maintenance import backfill, merge, repair
 from ledger_lake.operators.frames import union_all
 from ledger_lake.operators.upsert import VERSION, classify_changes
 from ledger_lake.plans import cleanse
@@ -76,14 +76,14 @@ def fact_late_dimension_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     now, then = Extract(spark, data_dir), Extract(spark, data_dir, before=LAST_QUARTER)
     write_fact(now.lake, now.stored_transactions, then.links, RUN_TIME)
     now.write_dimensions()
-    return rekey.repair_missing_keys(now.lake, now.stored_transactions, RUN_TIME)
+    return repair.repair_missing_keys(now.lake, now.stored_transactions, RUN_TIME)
 
 
 def fact_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after credit accounts have been admitted for the first quarter of 2025 only."""
     extract = Extract(spark, data_dir)
     write_fact(extract.lake, extract.stored_transactions, extract.write_dimensions(), RUN_TIME)
-    rekey.backfill_fact(
+    backfill.backfill_fact(
         extract.lake,
         extract.staged(ACCOUNTS),
         extract.stored_transactions,

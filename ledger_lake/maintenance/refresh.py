@@ -5,16 +5,18 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledger_lake.functions.pii import SecretKey
 from ledger_lake.maintenance import merge
-from ledger_lake.maintenance.rekey import repair_missing_keys
-from ledger_lake.plans.cleanse import ALLOWED_ACCOUNT_TYPES, without_description
-from ledger_lake.plans.load import stored_account_links
+from ledger_lake.operators.lookup import having_keys
+from ledger_lake.plans.cleanse import ALLOWED_ACCOUNT_TYPES, day_or_default, without_description
+from ledger_lake.plans.load import check_days, stored_account_links
 from ledger_lake.plans.star import account_dimension, customer_dimension
 from ledger_lake.sources import catalog
 from ledger_lake.sources.lake import Lake
 from ledger_lake.sources.replay import staged_stream
+from ledger_lake.sources.scratch import Scratch
 from ledger_lake.streaming.runner import drain, side, side_by_side
 from ledger_lake.streaming.upserts import merge_transactions
 
@@ -27,37 +29,60 @@ def merge_new_loads(
 ) -> None:
     """Merge the rows staged since the last call into all eight cleansed and star tables.
 
-    The first call builds the tables from all of staging. After that, no staged row is read twice.
-    Unlike a rebuild, this leaves a stored fact row with its customer when the account changes
-    hands, and a defaulted date stays the day of the run that first saw it.
+    The first call builds the tables from all of staging. After that, no staged row is read twice,
+    each table is written at most once, and only in the buckets and days that change. The keys of
+    those days are checked. Unlike a rebuild, this changes the current star in place, leaves a fact
+    row with its customer when the account changes hands, and keeps a defaulted date as first set.
     """
 
-    def customers(staged: DataFrame, batch_id: int) -> None:
-        apply = merge.merge_customers if batch_id else merge.start_customers
-        apply(lake, staged, run_time, key)
-        cleansed = lake.table(catalog.INT_CUSTOMERS).read()
-        lake.table(catalog.DIM_CUSTOMERS).overwrite(customer_dimension(cleansed))
+    def start(customers: DataFrame, accounts: DataFrame, transactions: DataFrame) -> None:
+        def write_customers() -> None:
+            merge.start_customers(lake, customers, run_time, key)
+            cleansed = lake.table(catalog.INT_CUSTOMERS).read()
+            lake.table(catalog.DIM_CUSTOMERS).overwrite(customer_dimension(cleansed))
 
-    def accounts(staged: DataFrame, batch_id: int) -> None:
-        apply = merge.merge_accounts if batch_id else merge.start_accounts
-        apply(lake, staged, run_time, allowed_types)
-        cleansed = lake.table(catalog.INT_ACCOUNTS).read()
-        lake.table(catalog.DIM_ACCOUNTS).overwrite(account_dimension(cleansed))
+        def write_accounts() -> None:
+            merge.start_accounts(lake, accounts, run_time, allowed_types)
+            cleansed = lake.table(catalog.INT_ACCOUNTS).read()
+            lake.table(catalog.DIM_ACCOUNTS).overwrite(account_dimension(cleansed))
+
+        lake.write_all([write_customers, write_accounts])
+        merge.start_fact(lake, transactions, stored_account_links(lake), run_time)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        transactions = side(batch, "transactions")
-        lake.write_all(
+        customers, accounts, transactions = (side(batch, feed.name) for feed in catalog.FEEDS)
+        merge_cleansed = partial(merge_transactions, lake, run_time, transactions, batch_id)
+        if batch_id == 0:
+            lake.write_all([merge_cleansed, partial(start, customers, accounts, transactions)])
+            return
+        day = day_or_default("transaction_date", run_time)
+        dates = transactions.select(day.alias("transaction_date"))
+        named_days, *_ = lake.write_all(
             [
-                partial(customers, side(batch, "customers"), batch_id),
-                partial(accounts, side(batch, "accounts"), batch_id),
-                partial(merge_transactions, lake, run_time, transactions, batch_id),
+                partial(lake.table(catalog.FACT_TRANSACTIONS).partitions_of, dates),
+                partial(merge.merge_customers, lake, customers, run_time, key),
+                partial(merge.merge_accounts, lake, accounts, run_time, allowed_types),
+                merge_cleansed,
             ]
         )
-        if batch_id == 0:
-            merge.start_fact(lake, transactions, stored_account_links(lake), run_time)
-        else:
-            merge.merge_fact(lake, transactions, stored_account_links(lake), run_time)
-            repair_missing_keys(lake, lake.table(catalog.INT_TRANSACTIONS).read(), run_time)
+        with Scratch(lake.spark) as scratch:
+            affected, cleansed = lake.write_all(
+                [
+                    partial(scratch.keep, _affected_accounts(lake, customers, accounts)),
+                    lake.table(catalog.INT_TRANSACTIONS).read,
+                ]
+            )
+            links, relinkable = stored_account_links(lake), having_keys(cleansed, affected)
+            rewritten = merge.merge_fact(lake, transactions, links, run_time, relinkable)
+        check_days(lake, {*named_days, *rewritten})
 
     streams = {feed.name: without_description(staged_stream(lake, feed)) for feed in catalog.FEEDS}
     drain(side_by_side(**streams), lake, "merge_new_loads", merge_batch)
+
+
+def _affected_accounts(lake: Lake, customers: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The accounts that staged rows name, or whose owner they do. Only these can gain a link."""
+    owners = customers.select(F.trim("customer_id").alias("customer_id"))
+    owned = lake.table(catalog.DIM_ACCOUNTS).read().join(owners.distinct(), "customer_id")
+    named = accounts.select(F.trim("account_id"))
+    return owned.select("account_id").union(named).distinct()

@@ -1,7 +1,6 @@
-"""Giving stored fact rows other dimension keys: after late records, or after a change of rule."""
+"""Filling the null keys of stored fact rows once their account or customer has arrived."""
 
-from collections.abc import Collection
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from ledger_lake.functions.text import first_that_applies
 from ledger_lake.operators.lookup import fits_broadcast, lookup
 from ledger_lake.plans import cleanse, star
 from ledger_lake.plans.load import stored_account_links
-from ledger_lake.sources.catalog import DIM_ACCOUNTS, FACT_TRANSACTIONS
+from ledger_lake.sources.catalog import FACT_TRANSACTIONS
 from ledger_lake.sources.lake import Lake
 from ledger_lake.sources.scratch import materialize
 
@@ -23,41 +22,25 @@ def repair_missing_keys(lake: Lake, transactions: DataFrame, run_time: datetime)
     """
     table = lake.table(FACT_TRANSACTIONS).as_stored()
     stored = table.read()
-    repairs = materialize(_find_repairs(stored, transactions, stored_account_links(lake)))
+    repairs = materialize(find_repairs(stored, transactions, stored_account_links(lake)))
     if days := table.partitions_of(repairs):
-        fix = F.struct("dim_account_id", "dim_customer_id", cleanse.processed_at(run_time))
-        fixes = repairs.select("transaction_id", fix.alias("fix"))
-        few = fits_broadcast(fixes)
-        rows = stored.where(table.in_partitions(days))
-        rows = rows.join(F.broadcast(fixes) if few else fixes, "transaction_id", "left")
-        filled = {name: F.coalesce(f"fix.{name}", name) for name in rows.select("fix.*").columns}
-        table.replace_partitions(rows.withColumns(filled), days, rebalance=not few)
+        rows = with_repairs(stored.where(table.in_partitions(days)), repairs, run_time)
+        # After a broadcast join, the rows still lie together as in their files.
+        table.replace_partitions(rows, days, rebalance=not fits_broadcast(repairs))
     return repairs
 
 
-def backfill_fact(
-    lake: Lake,
-    staged_accounts: DataFrame,
-    transactions: DataFrame,
-    allowed_types: Collection[str],
-    first_day: date,
-    last_day: date,
-    run_time: datetime,
-) -> None:
-    """Rebuild the account dimension for other account types, and the fact for a range of days.
-
-    Both ends of the range are included. The partitions of other days are not touched.
-    """
-    accounts = cleanse.cleanse_accounts(staged_accounts, run_time, allowed_types)
-    lake.table(DIM_ACCOUNTS).overwrite(star.account_dimension(accounts))
-
-    fact = lake.table(FACT_TRANSACTIONS)
-    in_range = F.col("transaction_date").between(first_day, last_day)
-    rows = star.fact_by_day(transactions.where(in_range), stored_account_links(lake), run_time)
-    fact.replace_partitions(rows, fact.partitions_of(fact.read().where(in_range)), rebalance=False)
+def with_repairs(fact: DataFrame, repairs: DataFrame, run_time: datetime) -> DataFrame:
+    """Fact rows with the keys that the stored result of :func:`find_repairs` has for them."""
+    fix = F.struct("dim_account_id", "dim_customer_id", cleanse.processed_at(run_time))
+    fixes = repairs.select("transaction_id", fix.alias("fix"))
+    fixes = F.broadcast(fixes) if fits_broadcast(fixes) else fixes
+    filled = {name: F.coalesce(f"fix.{name}", name) for name in fixes.select("fix.*").columns}
+    return fact.join(fixes, "transaction_id", "left").withColumns(filled).drop("fix")
 
 
-def _find_repairs(fact: DataFrame, transactions: DataFrame, links: DataFrame) -> DataFrame:
+def find_repairs(fact: DataFrame, transactions: DataFrame, links: DataFrame) -> DataFrame:
+    """The new keys of those of the transactions whose fact row lacks one that the links have."""
     unlinked = (
         fact.where(F.isnull("dim_customer_id"))
         .select("transaction_id", "transaction_date", F.isnull("dim_account_id").alias("lacked"))

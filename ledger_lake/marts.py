@@ -215,6 +215,8 @@ def write_marts(warehouse: Warehouse, names: Iterable[str]) -> None:
     """Overwrite the named tables of :data:`MARTS`."""
 
     def write(name: str, mart: Mart) -> None:
-        warehouse.lake.save(catalog.MARTS, name, mart.build(warehouse), mart.partition_by)
+        about_customers = catalog.CUSTOMER_MARTS.get(name)
+        layout = mart.partition_by, about_customers.bucket_by if about_customers else None
+        warehouse.lake.save(catalog.MARTS, name, mart.build(warehouse), *layout)
 
     warehouse.lake.write_all([partial(write, name, MARTS[name]) for name in dict.fromkeys(names)])

@@ -17,6 +17,9 @@ _SLICES_PER_PARTITION = 4
 _MOST_SLICES = 1 << 14
 _BUCKETS_PER_SLICE = 16
 
+# A sieve has at most this many words of 64 bits, and so tells some ten million keys apart.
+_SIEVE_WORDS = 1 << 21
+
 
 def lookup(
     rows: DataFrame,
@@ -53,6 +56,22 @@ def lookup(
     return joined.drop("_salt", *renamed.values())
 
 
+def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The few rows of a large table that have one of the stored keys, without shuffling the rest.
+
+    Keys too many to broadcast are first summed up in a sieve of bounded size, a Bloom filter with
+    three bits per key in one word, which stops nearly all other rows where they are read.
+    """
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    hashed = f"xxhash64({', '.join(f'`{name}`' for name in keys.columns)})"
+    word = F.expr(f"pmod({hashed}, {_SIEVE_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int({hashed} >> {at} & 63))" for at in (32, 40, 48)))
+    sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(sieve), passes, "left_semi").join(keys, keys.columns, "left_semi")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the inputs of a table, taken together, are within the session's broadcast limit.
 

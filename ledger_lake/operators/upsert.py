@@ -5,66 +5,81 @@ therefore come in any order, and one that comes again changes nothing. A stored
 version, as a full rebuild writes it, gives way to any update.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_lake.functions.text import first_that_applies
 from ledger_lake.operators.frames import union_all
-from ledger_lake.sources.scratch import Scratch
+from ledger_lake.operators.lookup import having_keys
 from ledger_lake.sources.tables import Table
 
 VERSION = "version"
 
 
-def upsert_whole(table: Table, updates: DataFrame, key: str, version: Column) -> int:
-    """Merge one update per key into an unpartitioned table. Returns how many took effect."""
-    stored = table.read()
-    matched = updates.join(stored.select(key, version.alias("_stored")), key, "left")
-    newer = matched.where(F.col("_stored").isNull() | (version > F.col("_stored")))
-    with Scratch(table.spark) as scratch:
-        newer, count = scratch.keep_and_measure(newer.select(*stored.columns), F.count("*"))
-        if count:
-            table.rewrite(stored.join(newer, key, "left_anti").unionByName(newer))
-    return count
+def newer_than_stored(table: Table, updates: DataFrame, keys: DataFrame) -> DataFrame:
+    """The updates, one per key, that beat their stored row or have none.
+
+    ``keys`` is a stored copy of their key column.
+    """
+    (key,) = keys.columns
+    stored = having_keys(table.read_or_empty().select(key, F.col(VERSION).alias("_stored")), keys)
+    is_newer = F.col("_stored").isNull() | (F.col(VERSION) > F.col("_stored"))
+    return updates.join(stored, key, "left").where(is_newer).drop("_stored")
 
 
-def upsert_partitions(table: Table, updates: DataFrame, keys: DataFrame) -> list[str]:
-    """Merge one update per key into a partitioned table. Returns the partitions it rewrote.
+def put_in_buckets(table: Table, rows: DataFrame, buckets: Collection[str]) -> None:
+    """Insert or replace rows by the key that a table is bucketed by, given their buckets."""
+    key = table.spec.bucket_by
+    kept = table.read_or_empty(buckets).join(rows.select(key), key, "left_anti")
+    table.replace_partitions(kept.unionByName(rows.select(*kept.columns)), buckets)
+
+
+def stored_rows(table: Table, stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a partitioned table, as read in ``stored``, that have one of the stored keys.
+
+    The key column alone shows which partitions hold them, and only there is anything else read.
+    """
+    located = having_keys(stored.select(*keys.columns, *table.spec.partition_by), keys)
+    return having_keys(stored.where(table.in_partitions(table.partitions_of(located))), keys)
+
+
+def changes_against(updates: DataFrame, rivals: DataFrame, key: str) -> DataFrame:
+    """The updates that beat the stored rivals of their key, and the rivals that are ``_outgoing``.
 
     An update may move its row to another partition. If a stopped run left such a row in both, the
-    stale copy is removed now. ``keys`` is the key column of the updates. If it is stored and small,
-    the table is searched without a shuffle.
+    stale copy is outgoing too.
     """
-    (key,) = keys.columns
-    stored = table.read()
-    rivals = stored.select(key, VERSION, *table.spec.partition_by).join(keys, key, "left_semi")
     contenders = union_all(
-        [updates.withColumn("_stored", F.lit(False)), rivals.withColumn("_stored", F.lit(True))]
+        [updates.withColumn("_outgoing", F.lit(False)), rivals.withColumn("_outgoing", F.lit(True))]
     )
-    newest_first = Window.partitionBy(key).orderBy(F.desc_nulls_last(VERSION), F.desc("_stored"))
+    newest_first = Window.partitionBy(key).orderBy(F.desc_nulls_last(VERSION), F.desc("_outgoing"))
     judged = contenders.withColumn("_wins", F.row_number().over(newest_first) == 1)
-    with Scratch(table.spark) as scratch:
-        changes = scratch.keep(judged.where(F.col("_wins") != F.col("_stored")))
-        return replace_rows(table, stored, changes.where("_stored"), changes.where("_wins"), key)
+    return judged.where(F.col("_wins") != F.col("_outgoing")).drop("_wins")
 
 
 def replace_rows(
-    table: Table, stored: DataFrame, outgoing: DataFrame, incoming: DataFrame, key: str
-) -> list[str]:
-    """Swap rows of a partitioned table, and return the partitions that this rewrote.
-
-    ``stored`` is the table as read. ``outgoing`` names rows by key and partition, ``incoming``
-    holds whole rows. Other partitions are neither scanned nor written.
+    table: Table,
+    stored: DataFrame,
+    changes: DataFrame,
+    key: str,
+    partitions: Collection[str],
+    amend: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
+    """Rewrite some partitions of a table, as read in ``stored``. Others are not even scanned.
+
+    ``changes`` holds whole new rows, and the key and partition of those that are ``_outgoing``.
+    ``amend`` may alter the rows that stay, in the same write.
     """
-    folders = table.spec.partition_by
-    touched = table.partitions_of(outgoing.select(*folders).union(incoming.select(*folders)))
-    if touched:
-        kept = stored.where(table.in_partitions(touched))
-        kept = kept.join(outgoing.select(key, *folders), [key, *folders], "left_anti")
-        table.replace_partitions(kept.unionByName(incoming.select(*kept.columns)), touched)
-    return touched
+    if not partitions:
+        return
+    address = [key, *table.spec.partition_by]
+    outgoing, incoming = changes.where("_outgoing"), changes.where(~F.col("_outgoing"))
+    kept = stored.where(table.in_partitions(partitions))
+    kept = kept.join(outgoing.select(*address), address, "left_anti")
+    kept = amend(kept) if amend else kept
+    table.replace_partitions(kept.unionByName(incoming.select(*kept.columns)), partitions)
 
 
 def classify_changes(

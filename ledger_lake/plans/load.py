@@ -1,6 +1,7 @@
 """Stage three: write the star schema from the cleansed tables, and prove that it joins."""
 
 import logging
+from collections.abc import Collection
 from datetime import datetime
 from functools import partial, reduce
 from operator import and_
@@ -31,7 +32,7 @@ log = logging.getLogger(__name__)
 
 
 def load_star(lake: Lake, run_time: datetime) -> DataFrame:
-    """Overwrite the star from the cleansed tables, check it and return its :func:`link_report`."""
+    """Overwrite the star where it lies, check it and return its :func:`link_report`."""
     write_star(lake, *(lake.table(spec).read() for spec in CLEANSED_TABLES), run_time)
     return check_star(lake)
 
@@ -73,7 +74,17 @@ def write_fact(lake: Lake, transactions: DataFrame, links: DataFrame, run_time:
 
 def check_star(lake: Lake) -> DataFrame:
     """Store and return the written star's :func:`link_report`. Fails on any faulty key."""
-    report = lake.save(CONTROL, "star_links", link_report(star.Star.read(lake)))
+    return _require_sound(lake.save(CONTROL, "star_links", link_report(star.Star.read(lake))))
+
+
+def check_days(lake: Lake, days: Collection[str]) -> None:
+    """Fail if a key repeats in a dimension, or repeats or dangles in some days of the fact."""
+    dimensions = {spec.name: lake.table(spec).read() for spec in DIMENSIONS}
+    fact = lake.table(FACT_TRANSACTIONS).read(days)
+    _require_sound(link_report(star.Star(**dimensions, fact_transactions=fact)))
+
+
+def _require_sound(report: DataFrame) -> DataFrame:
     faults = ["repeated_keys", "dangling_keys"]
     if broken := report.where(F.greatest(*faults) > 0).select("table_name", *faults).collect():
         raise CheckFailed(f"the star has faulty keys: {[row.asDict() for row in broken]}")

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_lake.operators.frames import labels, union_all
-from ledger_lake.plans.ingest import MARK_PREFIX, refuse_loads, stage_rows
+from ledger_lake.plans.ingest import MARK_PREFIX, refuse_loads, stage_lines
 from ledger_lake.sources.catalog import CONTROL, FEEDS, LOAD, Feed, TableSpec
 from ledger_lake.sources.lake import Lake
-from ledger_lake.sources.landing import list_files, read_feed
+from ledger_lake.sources.landing import list_files, read_lines
 from ledger_lake.streaming.runner import BATCH_PREFIX
 
 INGEST_MARKS = TableSpec(
@@ -61,21 +61,25 @@ def _ingest_after(
     refuse_loads(lake, feed, BATCH_PREFIX)
     table_name = feed.staging.name
     floor = mark or ""
-    # A run that stops before storing its mark is retried from the same one, into the same load.
-    load = f"{MARK_PREFIX}{feed.name}-{hashlib.sha256(floor.encode()).hexdigest()[:24]}"
+    # A run that stops before storing its mark is retried from the same one, and finds its loads.
+    run = f"{MARK_PREFIX}{feed.name}-{hashlib.sha256(floor.encode()).hexdigest()[:24]}"
+    staging = lake.log(feed.staging)
+    loads = [load for load in staging.loads() if load.startswith(run)]
 
     listed = list_files(lake.spark, landing_dir, [feed])
     listed = listed.withColumn("taken", F.col("file_name") > floor)
     newest = listed.where("taken").agg(F.max("file_name")).first()[0]
     if newest is not None:
+        done = staging.read(loads).agg(F.max("source_file")).first()[0] if loads else None
         # Spark applies a filter on the file name to the listing, so other files are not opened.
-        taken = (F.col("source_file") > floor) & (F.col("source_file") <= newest)
-        rows = read_feed(lake.spark.read, landing_dir, feed).where(taken)
-        stage_rows(lake, feed, load, rows.withColumn("ingestion_timestamp", F.lit(run_time)))
+        due = (F.col("source_file") > (done or floor)) & (F.col("source_file") <= newest)
+        lines = read_lines(lake.spark.read, landing_dir, [feed]).where(due)
+        loads.append(f"{run}-{len(loads)}")
+        stage_lines(lake, feed, loads[-1], lines, run_time)
         advanced = labels(lake.spark, "table_name", [table_name])
-        lake.log(INGEST_MARKS).write_load(load, advanced.withColumn("last_file", F.lit(newest)))
+        lake.log(INGEST_MARKS).write_load(run, advanced.withColumn("last_file", F.lit(newest)))
 
-    staged = lake.log(feed.staging).read_load(load)
+    staged = staging.read(loads)
     appended = staged.groupBy(F.col("source_file").alias("file_name")).count()
     return listed.join(appended, "file_name", "left").select(
         F.lit(table_name).alias("table_name"),

@@ -5,7 +5,6 @@ what was lost and why, and ask the sender for a correction.
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +15,12 @@ from ledger_lake.privacy.receipts import without_erased
 from ledger_lake.sources.catalog import CUSTOMERS, FEEDS, LOAD, QUARANTINE, Feed, TableSpec
 from ledger_lake.sources.lake import Lake
 from ledger_lake.sources.landing import (
-    each_file_once,
+    cells_of,
     feed_name,
     file_stream,
-    numbered,
     parse_cell,
     read_lines,
-    text_schema,
+    split_files,
 )
 from ledger_lake.sources.scratch import Scratch
 from ledger_lake.streaming.runner import batch_load, drain
@@ -43,45 +41,36 @@ def quarantine_faulty_lines(lake: Lake, landing_dir: str, feeds: Sequence[Feed]
     ``field_count``: more or fewer fields than the file's own header. ``bad_number`` and
     ``bad_date``: a cell that is not empty, but cannot be read as its declared type.
     """
-    table, read = lake.log(FAULTY_LINES), partial(read_lines, feeds=feeds)
+    table = lake.log(FAULTY_LINES)
 
-    def examine(batch: DataFrame, batch_id: int) -> None:
-        lines = numbered(each_file_once(batch, landing_dir, read))
-        lines = lines.withColumn("fields", _field_count(F.col("line")))
-        with Scratch(lake.spark) as scratch:
-            body = lookup(lines, scratch.keep(_headers(lines)), "path", "inner")
+    def examine(lines: DataFrame, batch_id: int) -> None:
+        with split_files(lines) as csv, Scratch(lake.spark) as scratch:
+            expected = csv.headers.select("path", _field_count().alias("expected_fields"))
             faults = (
-                body.where(F.col("position") != F.col("header.position"))
+                lookup(csv.body, scratch.keep(expected), "path", "inner")
                 .withColumn("feed", feed_name(F.col("source_file"), feeds))
                 .withColumn("reason", _first_fault(feeds))
                 .where(F.col("reason").isNotNull())
             )
-            table.write_load(batch_load(batch_id), without_erased(lake, faults, customer_of_line()))
+            table.add_load(batch_load(batch_id), without_erased(lake, faults, customer_of_line()))
 
-    drain(read(file_stream(lake.spark), landing_dir), lake, "quarantine", examine, [table])
+    lines = read_lines(file_stream(lake.spark), landing_dir, feeds)
+    drain(lines, lake, "quarantine", examine, [table])
 
 
 def customer_of_line() -> Column:
     """The raw id on a quarantined line of the customer feed; null for the other feeds."""
-    cells = F.from_csv("line", text_schema(CUSTOMERS))
-    return F.when(F.col("feed") == CUSTOMERS.name, cells[CUSTOMERS.key])
+    return F.when(F.col("feed") == CUSTOMERS.name, cells_of(CUSTOMERS)[CUSTOMERS.key])
 
 
-def _field_count(line: Column) -> Column:
-    return F.size(F.split(F.regexp_replace(line, _QUOTED_FIELD, ""), ","))
-
-
-def _headers(lines: DataFrame) -> DataFrame:
-    header = F.struct(
-        F.min("position").alias("position"), F.min_by("fields", "position").alias("fields")
-    )
-    return lines.where("in_first_block").groupBy("path").agg(header.alias("header"))
+def _field_count() -> Column:
+    return F.size(F.split(F.regexp_replace("line", _QUOTED_FIELD, ""), ","))
 
 
 def _first_fault(feeds: Sequence[Feed]) -> Column:
-    rules = [("field_count", F.col("fields") != F.col("header.fields"))]
+    rules = [("field_count", _field_count() != F.col("expected_fields"))]
     for feed in feeds:
-        cells = F.from_csv("line", text_schema(feed))
+        cells = cells_of(feed)
         for name, kind in feed.fields.items():
             if kind != "string":
                 unreadable = cells[name].isNotNull() & parse_cell(cells[name], kind).isNull()

@@ -120,8 +120,9 @@ class Star:
 
     @classmethod
     def read(cls, lake: Lake) -> Self:
-        """The star as a lake stores it."""
-        return cls(**{spec.name: lake.table(spec).read() for spec in STAR_TABLES})
+        """The star as a lake stores it, all from one release even while the next is published."""
+        home = lake.star_home()
+        return cls(**{spec.name: home.table(spec).read() for spec in STAR_TABLES})
 
     @classmethod
     def derive(

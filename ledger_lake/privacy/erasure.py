@@ -1,6 +1,6 @@
 """Erasing customers on request. Their accounts and transactions stay, but lead to nobody."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,12 +9,19 @@ from pyspark.sql import functions as F
 
 from ledger_lake.errors import CheckFailed
 from ledger_lake.functions.text import surrogate_key, trim_to_null
+from ledger_lake.maintenance.merge import CUSTOMER_VERSIONS
 from ledger_lake.operators.frames import union_all
 from ledger_lake.operators.lookup import fits_broadcast, lookup
-from ledger_lake.plans.publish import releases
+from ledger_lake.plans.publish import release_folders
 from ledger_lake.plans.quarantine import FAULTY_LINES, customer_of_line
 from ledger_lake.privacy.receipts import RECEIPTS
-from ledger_lake.sources.catalog import CUSTOMERS, DIM_CUSTOMERS, FACT_TRANSACTIONS, INT_CUSTOMERS
+from ledger_lake.sources.catalog import (
+    CUSTOMER_MARTS,
+    CUSTOMERS,
+    DIM_CUSTOMERS,
+    FACT_TRANSACTIONS,
+    INT_CUSTOMERS,
+)
 from ledger_lake.sources.lake import Lake
 from ledger_lake.sources.scratch import Scratch, materialize
 from ledger_lake.sources.tables import Table
@@ -29,36 +36,44 @@ _COUNTED = {
 
 @dataclass(frozen=True)
 class _Holding:
-    """A table that holds customers, and the surrogate key of the one that a row is about."""
+    """A table that holds customers, and the surrogate keys of those that a row is about."""
 
     table: Table
-    subject: Column
-
-    def read(self) -> DataFrame:
-        return self.table.read().withColumn("subject", self.subject)
-
-    def erase(self, subjects: DataFrame, partitions: Sequence[str]) -> None:
-        """Rewrite the given partitions without the subjects, or the table if it has none."""
-        if self.table.spec.partition_by:
-            rows = self._without(self.read().where(self.table.in_partitions(partitions)), subjects)
-            # After a broadcast join, the rows still lie together as in their files.
-            self.table.replace_partitions(rows, partitions, rebalance=not fits_broadcast(subjects))
-        else:
-            self.table.rewrite(self._without(self.read(), subjects))
-
-    def _without(self, rows: DataFrame, subjects: DataFrame) -> DataFrame:
-        if self.table.spec.name != FACT_TRANSACTIONS.name:
-            return lookup(rows, subjects, "subject", "left_anti")
-        marked = lookup(rows, subjects.withColumn("erased", F.lit(True)), "subject")
-        return marked.withColumn("dim_customer_id", F.when(F.isnull("erased"), F.col("subject")))
+    subjects: Sequence[Column]
+
+    def mentions(self) -> DataFrame:
+        """Each ``subject`` of each row, with the row's ``partition`` and the table's ``path``."""
+        subject = F.explode(F.array(*self.subjects)).alias("subject")
+        place = self.table.partition().alias("partition"), F.lit(self.table.path).alias("path")
+        return self.table.read().select(subject, *place)
+
+    def erase(self, erased: DataFrame, partitions: Sequence[str]) -> None:
+        """Rewrite the given partitions without the erased subjects."""
+        rows = self.table.read(partitions)
+        for subject in self.subjects:
+            rows = self._without(rows.withColumn("subject", subject), erased)
+        # After a broadcast join, the rows still lie together as in their files.
+        self.table.replace_partitions(rows, partitions, rebalance=not fits_broadcast(erased))
+
+    def _without(self, rows: DataFrame, erased: DataFrame) -> DataFrame:
+        if self.table.spec.name == FACT_TRANSACTIONS.name:
+            marked = lookup(rows, erased.withColumn("erased", F.lit(True)), "subject")
+            staying = F.when(F.isnull("erased"), F.col("subject"))
+            return marked.withColumn("dim_customer_id", staying)
+        if "person_id" in rows.columns:
+            # What is known of a person is merged from all their ids, so all their rows go.
+            persons = lookup(rows, erased, "subject", "left_semi").select("person_id").distinct()
+            return lookup(rows, persons, "person_id", "left_anti")
+        return lookup(rows, erased, "subject", "left_anti")
 
 
 def erase_customers(lake: Lake, requests: DataFrame) -> DataFrame:
     """Erase the requested customers, and return one receipt for each.
 
-    This covers staging, the quarantine, the cleansed layer, the star and its published releases.
-    ``requests`` has ``customer_id`` and ``requested_at``. A receipt is stored before anything is
-    deleted and never replaced, so a retry or a repeated request returns the original counts.
+    This covers staging, the quarantine, the cleansed layer, all releases of the star, and the marts
+    about customers. ``requests`` has ``customer_id`` and ``requested_at``. A failed write leaves
+    its table as it was. A receipt is stored before anything is deleted and never replaced, so a
+    retry or a repeated request returns the original counts.
     """
     holdings = _holdings(lake)
     requested = materialize(_first_requests(requests))
@@ -77,15 +92,26 @@ def erase_customers(lake: Lake, requests: DataFrame) -> DataFrame:
 def _holdings(lake: Lake) -> dict[str, _Holding]:
     """Customer staging and those of the other tables with customers that exist, by path."""
     by_id, by_key = surrogate_key(F.trim("customer_id")), F.col("dim_customer_id")
-    stars = [lake, *(release.lake for release in releases(lake))]
+    stars = (
+        Table(lake.spark, place.path(spec.layer, spec.name), spec, lake.on_write)
+        for place in (lake, *release_folders(lake))
+        for spec in (DIM_CUSTOMERS, FACT_TRANSACTIONS)
+    )
     others = [
-        (lake.table(FAULTY_LINES), surrogate_key(F.trim(customer_of_line()))),
-        (lake.table(INT_CUSTOMERS), by_id),
-        *((star.table(DIM_CUSTOMERS), by_key) for star in stars),
-        *((star.table(FACT_TRANSACTIONS), by_key) for star in stars),
+        (lake.table(FAULTY_LINES), [surrogate_key(F.trim(customer_of_line()))]),
+        (lake.table(CUSTOMER_VERSIONS), [by_id]),
+        (lake.table(INT_CUSTOMERS), [by_id]),
+        *((table, [by_key]) for table in stars),
+        *((lake.table(spec), _customers_in(spec.columns)) for spec in CUSTOMER_MARTS.values()),
     ]
-    written = [(lake.table(CUSTOMERS.staging), by_id), *(one for one in others if one[0].exists())]
-    return {table.path: _Holding(table.as_stored(), subject) for table, subject in written}
+    written = [(lake.table(CUSTOMERS.staging), [by_id])]
+    written += [(table, subjects) for table, subjects in others if table.exists()]
+    tables = lake.write_all(table.as_stored for table, _ in written)
+    return {table.path: _Holding(table, each[1]) for table, each in zip(tables, written)}
+
+
+def _customers_in(columns: Iterable[str]) -> list[Column]:
+    return [surrogate_key(F.trim(name)) for name in columns if name.endswith("customer_id")]
 
 
 def _first_requests(requests: DataFrame) -> DataFrame:
@@ -99,12 +125,7 @@ def _first_requests(requests: DataFrame) -> DataFrame:
 
 def _traces(holdings: dict[str, _Holding], subjects: DataFrame) -> DataFrame:
     """The ``count`` of each subject's rows per table ``path`` and ``partition``."""
-    rows = union_all(
-        holding.read().select(
-            "subject", holding.table.partition().alias("partition"), F.lit(path).alias("path")
-        )
-        for path, holding in holdings.items()
-    )
+    rows = union_all(holding.mentions() for holding in holdings.values())
     return lookup(rows, subjects, "subject", "left_semi").groupBy(*rows.columns).count()
 
 
@@ -118,5 +139,5 @@ def _issue_receipts(lake: Lake, requested: DataFrame, traces: DataFrame) -> Data
     receipts = lake.log(RECEIPTS)
     new = requested.join(receipts.read(), "customer_id", "left_anti")
     counted = new.join(counts, "subject", "left").fillna(0, list(_COUNTED))
-    receipts.write_load(f"erasure-{len(receipts.loads()):06d}", counted)
+    receipts.add_load(f"erasure-{len(receipts.loads()):06d}", counted)
     return receipts.read().drop(*RECEIPTS.partition_by).join(requested, "customer_id", "left_semi")

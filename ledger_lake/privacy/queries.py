@@ -29,7 +29,7 @@ def pii_protect_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A shareable copy of every staged customer row, with names hashed and addresses masked."""
     extract = Extract(spark, data_dir)
     protected = protect(extract.staged(CUSTOMERS), CUSTOMER_POLICY, extract.key)
-    return extract.lake.save(MARTS, "protected_customer_history", protected)
+    return extract.lake.save(MARTS, "pii_protect_history", protected, bucket_by="customer_id")
 
 
 def pii_key_rotation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from ledger_lake.functions.text import first_that_applies
 from ledger_lake.sources.catalog import FEEDS, Feed
-from ledger_lake.sources.landing import feed_name, numbered, read_lines
+from ledger_lake.sources.landing import feed_name, read_lines, split_files
+from ledger_lake.sources.scratch import materialize
 
 
 def header_drift(spark: SparkSession, landing_dir: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
@@ -20,15 +21,13 @@ def header_drift(spark: SparkSession, landing_dir: str, feeds: Sequence[Feed] =
     The ``drift`` is ``missing``, ``moved`` (a declared field stands in another place), ``added`` or
     ``renamed``. Case, quotes and outer spaces make no difference.
     """
-    lines = numbered(read_lines(spark.read, landing_dir, feeds))
-    top_line = F.min(F.when(F.col("in_first_block"), F.struct("position", "line")))["line"]
-    files = (
-        lines.groupBy("path", "source_file")
-        .agg(top_line.alias("header"), (F.count("*") - 1).alias("row_count"))
-        .groupBy("source_file", "header")
-        .agg(F.sum("row_count").alias("row_count"))
-        .withColumn("feed", feed_name(F.col("source_file"), feeds))
-    )
+    with split_files(read_lines(spark.read, landing_dir, feeds)) as csv:
+        files = materialize(
+            csv.headers.join(csv.body.groupBy("path").count(), "path", "left")
+            .groupBy("source_file", F.col("line").alias("header"))
+            .agg(F.sum(F.zeroifnull("count")).alias("row_count"))
+            .withColumn("feed", feed_name(F.col("source_file"), feeds))
+        )
 
     fields = F.coalesce(*(F.when(F.col("feed") == one.name, F.lit([*one.fields])) for one in feeds))
     names = F.transform(F.split(F.lower("header"), ","), lambda name: F.btrim(name, F.lit(' "')))

@@ -44,7 +44,7 @@ def fact_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each fact row without a customer has none."""
     extract = Extract(spark, data_dir)
     return losses.orphaned_transactions(
-        extract.transactions, extract.staged(ACCOUNTS), extract.accounts, extract.customers
+        extract.joinable_transactions, extract.staged(ACCOUNTS), extract.accounts, extract.customers
     )
 
 
@@ -52,7 +52,7 @@ def cleansed_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results of the eight consistency checks on the cleansed layer."""
     extract = Extract(spark, data_dir)
     return consistency.check_cleansed(
-        extract.customers, extract.accounts, extract.transactions, RUN_DATE
+        extract.customers, extract.accounts, extract.joinable_transactions, RUN_DATE
     )
 
 

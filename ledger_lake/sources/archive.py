@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledger_lake.operators.frames import shuffle_width, union_all
 from ledger_lake.operators.lookup import lookup
 from ledger_lake.sources import files
+from ledger_lake.sources.catalog import FEEDS
 from ledger_lake.sources.scratch import new_folder
 
 # A file of up to this many lines is always restored whole.
@@ -35,6 +36,7 @@ class LandingArchive:
     ``file_name``, ``line_id`` and ``line``. One task writes one file, so a file with more than a
     task's share of all lines is restored as several pieces, in sibling folders, each with the
     file's name and header. Only the list of files is collected, as any reader of the folder does.
+    Files that belong to no feed are not restored, since their names need not be valid paths.
     """
 
     def __init__(
@@ -74,8 +76,10 @@ class LandingArchive:
 
 
 def _plan_files(landing_files: DataFrame, lines: DataFrame, short_file_lines: int) -> list[_File]:
+    of_a_feed = f"(?s)^({'|'.join(feed.name for feed in FEEDS)}).*[.]csv\\z"
     listed = (
-        landing_files.join(lines.groupBy("file_name").count(), "file_name", "left")
+        landing_files.where(F.col("file_name").rlike(of_a_feed))
+        .join(lines.groupBy("file_name").count(), "file_name", "left")
         .select("file_name", "header_line", F.unix_micros("arrived_at"), F.zeroifnull("count"))
         .collect()
     )

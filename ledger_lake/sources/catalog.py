@@ -12,6 +12,7 @@ MARTS = "marts"
 MODELS = "models"
 QUARANTINE = "quarantine"
 CONTROL = "control"
+RELEASES = "releases"
 
 LOAD = "load"
 LINEAGE = {"ingestion_timestamp": "timestamp", "source_file": "string"}
@@ -25,12 +26,17 @@ def ddl(columns: dict[str, str]) -> str:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's address in the lake, its columns with their types, and its folder layout."""
+    """A table's address in the lake, its columns with their types, and its folder layout.
+
+    A table that has no natural partitions may name a column to ``bucket_by``. Its hash then deals
+    the rows into folders, so that this table too can be changed one part at a time.
+    """
 
     layer: str
     name: str
     columns: dict[str, str]
     partition_by: tuple[str, ...] = ()
+    bucket_by: str | None = None
 
     @property
     def key(self) -> str:
@@ -132,6 +138,7 @@ INT_CUSTOMERS = TableSpec(
         "zip_code": "string",
         **_PROCESSED,
     },
+    bucket_by="customer_id",
 )
 INT_ACCOUNTS = TableSpec(
     CLEANSED,
@@ -144,6 +151,7 @@ INT_ACCOUNTS = TableSpec(
         "balance": MONEY,
         **_PROCESSED,
     },
+    bucket_by="account_id",
 )
 INT_TRANSACTIONS = TableSpec(
     CLEANSED,
@@ -166,9 +174,13 @@ DIM_CUSTOMERS = TableSpec(
         "dim_customer_id": "string",
         **{name: kind for name, kind in INT_CUSTOMERS.columns.items() if name != "address"},
     },
+    bucket_by="customer_id",
 )
 DIM_ACCOUNTS = TableSpec(
-    CURATED, "dim_accounts", {"dim_account_id": "string", **INT_ACCOUNTS.columns}
+    CURATED,
+    "dim_accounts",
+    {"dim_account_id": "string", **INT_ACCOUNTS.columns},
+    bucket_by="account_id",
 )
 DIM_DATE = TableSpec(
     CURATED,
@@ -201,3 +213,25 @@ CLEANSED_TABLES = (INT_CUSTOMERS, INT_ACCOUNTS, INT_TRANSACTIONS)
 DIMENSIONS = (DIM_CUSTOMERS, DIM_ACCOUNTS, DIM_DATE, DIM_TRANSACTION_TYPE)
 STAR_TABLES = (*DIMENSIONS, FACT_TRANSACTIONS)
 CORE_TABLES = (*(feed.staging for feed in FEEDS), *CLEANSED_TABLES, *STAR_TABLES)
+
+
+def _about_customers(name: str, *ids: str) -> tuple[str, TableSpec]:
+    columns = dict.fromkeys((*ids, "customer_id"), "string")
+    return name, TableSpec(MARTS, name, columns, bucket_by=next(iter(columns)))
+
+
+# The marts whose rows are about customers and so go when one is erased, with their id columns.
+CUSTOMER_MARTS = dict(
+    [
+        _about_customers("attrition_scores"),
+        _about_customers("customer_history"),
+        _about_customers("customer_identity_clusters", "person_id"),
+        _about_customers("customer_overview"),
+        _about_customers("customer_record_linkage", "person_id"),
+        _about_customers("customer_segments"),
+        _about_customers("next_product_scores"),
+        _about_customers("pii_protect_history"),
+        _about_customers("similar_customer_pairs", "other_customer_id"),
+        _about_customers("top_customers_by_state"),
+    ]
+)

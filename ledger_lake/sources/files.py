@@ -44,6 +44,13 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a path that nothing has yet. On HDFS and local disks, this is one step."""
+    system, location = resolve(spark, source)
+    if exists(spark, target) or not system.rename(location, _path_type(spark)(target)):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def name_part_files(spark: SparkSession, output: str, targets: Mapping[str, str]) -> None:
     """Move the one file in each named subfolder of an output to a path in an existing folder."""
     system, parent = resolve(spark, output)

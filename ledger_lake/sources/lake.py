@@ -1,28 +1,45 @@
 """The lake: tables addressed by layer and name under one root folder."""
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledger_lake.session import run_together
 from ledger_lake.sources import files
-from ledger_lake.sources.catalog import CONTROL, CORE_TABLES, LOAD, Feed, TableSpec
-from ledger_lake.sources.tables import LoadLog, Table
+from ledger_lake.sources.catalog import (
+    CONTROL,
+    CORE_TABLES,
+    LOAD,
+    RELEASES,
+    STAR_TABLES,
+    Feed,
+    TableSpec,
+)
+from ledger_lake.sources.tables import DEFAULT_BUCKETS, LoadLog, Table
+
+# The folder of the empty files "<number>-<folder>", one for each publication of a star.
+PUBLICATIONS = "_published"
+
+_STAR = {(spec.layer, spec.name) for spec in STAR_TABLES}
 
 
 @dataclass(frozen=True)
 class Lake:
-    """Tables at ``<root>/<layer>/<name>``.
+    """Tables at ``<root>/<layer>/<name>``. A published star lies in its release's folder instead.
 
     ``on_write`` is called after each table write, for instance to refresh a catalog.
     ``parallel`` lets a job write its independent tables at the same time.
+    ``buckets`` is the number of folders for a table that is dealt by the hash of a key. Each is
+    rewritten as a whole when one of its rows changes, so aim for a few hundred megabytes each.
     """
 
     spark: SparkSession
     root: str
     on_write: Callable[[TableSpec], None] | None = None
     parallel: bool = True
+    buckets: int = DEFAULT_BUCKETS
 
     def path(self, layer: str, name: str) -> str:
         """The folder of a table."""
@@ -32,11 +49,25 @@ class Lake:
         """The folder in which a streaming job records how far it has come."""
         return self.path(CONTROL, f"progress/{job}")
 
+    def publications(self) -> list[tuple[int, Self]]:
+        """The number of each publication so far, and the lake that it put its star in."""
+        markers = files.children(self.spark, self.path(RELEASES, PUBLICATIONS))
+        return [
+            (int(number), replace(self, root=self.path(RELEASES, folder)))
+            for number, folder in (marker.split("-") for marker in markers)
+        ]
+
+    def star_home(self) -> Self:
+        """Where the star is at this moment: in the latest release, or here if there is none."""
+        return next((home for _, home in reversed(self.publications())), self)
+
     def table(self, spec: TableSpec) -> Table:
         """The table that a spec describes."""
         if LOAD in spec.partition_by:
             return self.log(spec)
-        return Table(self.spark, self.path(spec.layer, spec.name), spec, self.on_write)
+        home = self.star_home() if (spec.layer, spec.name) in _STAR else self
+        path = home.path(spec.layer, spec.name)
+        return Table(self.spark, path, spec, self.on_write, self.buckets)
 
     def log(self, spec: TableSpec) -> LoadLog:
         """A table that grows load by load."""
@@ -47,10 +78,15 @@ class Lake:
         return self.log(feed.staging).read().select(*feed.staged_columns)
 
     def save(
-        self, layer: str, name: str, rows: DataFrame, partition_by: tuple[str, ...] = ()
+        self,
+        layer: str,
+        name: str,
+        rows: DataFrame,
+        partition_by: tuple[str, ...] = (),
+        bucket_by: str | None = None,
     ) -> DataFrame:
         """Overwrite a table that takes its schema from the rows, and return it as stored."""
-        table = self.table(TableSpec(layer, name, dict(rows.dtypes), partition_by))
+        table = self.table(TableSpec(layer, name, dict(rows.dtypes), partition_by, bucket_by))
         table.overwrite(rows)
         return table.read()
 

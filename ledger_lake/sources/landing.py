@@ -1,6 +1,8 @@
 """Readers for the CSV files in a landing folder. The folder's path may contain wildcards."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -10,18 +12,41 @@ from ledger_lake.functions.dates import parse_day
 from ledger_lake.functions.text import first_that_applies
 from ledger_lake.sources import files
 from ledger_lake.sources.catalog import Feed, ddl
+from ledger_lake.sources.scratch import Scratch
 
 Reader = DataFrameReader | DataStreamReader
 
 
+@dataclass(frozen=True)
+class CsvFiles:
+    """Some files, split into ``headers`` and ``body``. Both have a ``path`` and a ``line``.
+
+    The header is a file's first line, whatever that holds. The body is every other line that has
+    anything but spaces.
+    """
+
+    headers: DataFrame
+    body: DataFrame
+
+    def rows(self, feed: Feed) -> DataFrame:
+        """One typed row per line of the body, with its ``source_file``.
+
+        Missing, empty and unreadable cells are null, and surplus cells are ignored.
+        """
+        parsed = self.body.select(cells_of(feed).alias("cells"), "source_file")
+        cells = F.col("cells")
+        fields = [parse_cell(cells[name], kind).alias(name) for name, kind in feed.fields.items()]
+        return parsed.select(*fields, "source_file")
+
+
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader for which no file is too late. By default, Spark skips those over a week old."""
     return spark.readStream.option("maxFileAge", "36500d")
 
 
-def text_schema(feed: Feed) -> str:
-    """The feed's fields, all as text."""
-    return ddl(dict.fromkeys(feed.fields, "string"))
+def cells_of(feed: Feed) -> Column:
+    """The fields of a ``line`` of the feed, as a struct of texts."""
+    return F.from_csv("line", ddl(dict.fromkeys(feed.fields, "string")))
 
 
 def parse_cell(text: Column, kind: str) -> Column:
@@ -32,49 +57,36 @@ def parse_cell(text: Column, kind: str) -> Column:
     return parse_day(text) if kind == "date" else text.try_cast(kind)
 
 
-def read_feed(reader: Reader, location: str | list[str], feed: Feed) -> DataFrame:
-    """One typed row per non-blank line after a header, with its ``source_file`` and ``path``.
-
-    Missing, empty and unreadable cells are null, and surplus cells are ignored.
-    """
-    cells = reader.schema(text_schema(feed)).csv(
-        location, header=True, pathGlobFilter=feed.file_pattern
-    )
-    fields = [parse_cell(F.col(name), kind).alias(name) for name, kind in feed.fields.items()]
-    return cells.select(*fields, *_origin())
-
-
 def read_lines(reader: Reader, location: str | list[str], feeds: Iterable[Feed]) -> DataFrame:
     """The raw lines of the feeds' files, headers included, with ``source_file`` and ``path``."""
-    return reader.text(location, pathGlobFilter=_any_of(feeds)).select(
-        F.col("value").alias("line"),
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
-        *_origin(),
-    )
+    return _lines_of(reader.text(location, pathGlobFilter=_any_of(feeds)))
 
 
-def numbered(lines: DataFrame) -> DataFrame:
-    """The non-blank raw lines, with a ``position`` that rises within each block of a file.
+@contextmanager
+def split_files(lines: DataFrame) -> Iterator[CsvFiles]:
+    """Tell the headers from the rest in raw lines, which may be a batch of a stream.
 
-    A task reads its blocks from top to bottom, so a rerun gives the same numbers.
+    A task reads its blocks from top to bottom, so a line has the same position in every scan. A
+    first scan, which parses nothing, finds the position at which each file begins.
     """
-    return lines.withColumn("position", F.monotonically_increasing_id()).where(F.trim("line") != "")
-
-
-def each_file_once(
-    batch: DataFrame, landing_dir: str, read: Callable[[Reader, list[str]], DataFrame]
-) -> DataFrame:
-    """A batch of a stream that ``read`` made, with no file in it twice.
-
-    If any path in a batch contains a wildcard character, the file source of Spark 4.1 reads all
-    the others once more. While the folder holds such a path, batches are read anew by file.
-    """
-    spark = batch.sparkSession
-    listing = spark.read.format("binaryFile").load(landing_dir).select(*_origin())
-    if listing.where(F.col("path").rlike(files.WILDCARD)).isEmpty():
-        return batch
-    paths = [files.literal(file.path) for file in batch.select("path").distinct().collect()]
-    return read(spark.read, paths) if paths else batch
+    spark = lines.sparkSession
+
+    def with_tops(raw: DataFrame) -> tuple[DataFrame, DataFrame, bool]:
+        numbered = raw.withColumn("position", F.monotonically_increasing_id())
+        tops = numbered.where("in_first_block").groupBy("path").agg(F.min("position").alias("top"))
+        has_wildcard = F.bool_or(F.col("path").rlike(files.WILDCARD))
+        return numbered, *scratch.keep_and_measure(tops, has_wildcard)
+
+    with Scratch(spark) as scratch:
+        numbered, tops, has_wildcard = with_tops(lines)
+        if has_wildcard:
+            # The file stream of Spark 4.1 then reads all other files of the batch once more.
+            paths = [files.literal(file.path) for file in tops.select("path").collect()]
+            numbered, tops, _ = with_tops(_lines_of(spark.read.text(paths)))
+        # One number per file is less than the list of files that the scan itself holds.
+        tops = F.broadcast(tops.select(F.col("top").alias("position")))
+        headers, rest = (numbered.join(tops, "position", how) for how in ("left_semi", "left_anti"))
+        yield CsvFiles(headers, rest.where(F.trim("line") != ""))
 
 
 def list_files(spark: SparkSession, landing_dir: str, feeds: Iterable[Feed]) -> DataFrame:
@@ -92,8 +104,13 @@ def _any_of(feeds: Iterable[Feed]) -> str:
     return "{" + ",".join(feed.file_pattern for feed in feeds) + "}"
 
 
-def _origin() -> list[Column]:
-    return [_decoded("file_name").alias("source_file"), _decoded("file_path").alias("path")]
+def _lines_of(text: DataFrame) -> DataFrame:
+    return text.select(
+        F.col("value").alias("line"),
+        (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
+        _decoded("file_name").alias("source_file"),
+        _decoded("file_path").alias("path"),
+    )
 
 
 def _decoded(metadata: str) -> Column:

@@ -11,31 +11,51 @@ from pyspark.sql import functions as F
 from ledger_lake.errors import IncompleteTable
 from ledger_lake.sources import files
 from ledger_lake.sources.catalog import LOAD, TableSpec, ddl
-from ledger_lake.sources.scratch import Scratch
+
+DEFAULT_BUCKETS = 8
+
+# A bucket is called "3-of-8", so that the stored table itself says how it was dealt.
+_BUCKET, _OF = "bucket", "-of-"
+# Spark's name for the folder of the rows whose partition value is null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Readers and streams pass over a folder whose name begins with an underscore.
+_UNFINISHED = "_unfinished"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table that is written whole and may then be changed partition by partition."""
+    """A table that is written whole and may then be changed partition by partition.
+
+    Buckets count as partitions. An overwrite makes ``buckets`` of them, and any other write keeps
+    the number that the stored table has.
+    """
 
     spark: SparkSession
     path: str
     spec: TableSpec
     on_write: Callable[[TableSpec], None] | None = None
+    buckets: int = DEFAULT_BUCKETS
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of some partitions.
 
-    def read(self) -> DataFrame:
-        """All rows. Refuses a table whose overwrite never finished, lest a part pass for all."""
-        if not files.exists(self.spark, f"{self.path}/_SUCCESS"):
+        Refuses a table whose overwrite never finished, lest a part pass for all.
+        """
+        if not self.is_complete():
             raise IncompleteTable(f"{self.path} is missing or was not completely written")
-        return self._scan()
+        return self._scan(partitions)
 
     def exists(self) -> bool:
         """Whether anything has ever been written."""
         return files.exists(self.spark, self.path)
 
-    def read_or_empty(self) -> DataFrame:
-        """All rows, or none if nothing has ever been written."""
-        return self.read() if self.exists() else self._empty()
+    def is_complete(self) -> bool:
+        """Whether the last overwrite has finished."""
+        return files.exists(self.spark, f"{self.path}/_SUCCESS")
+
+    def read_or_empty(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """Like :meth:`read`, but no rows if nothing has ever been written."""
+        return self.read(partitions) if self.exists() else self._empty()
 
     def as_stored(self) -> Self:
         """The table with all further columns that its files hold, lest a rewrite drop them."""
@@ -46,35 +66,23 @@ class Table:
             if failure.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
             return self
-        further = {name: kind for name, kind in stored if name not in self.spec.columns}
+        further = {name: kind for name, kind in stored if name not in self._layout().columns}
         return replace(self, spec=self.spec.with_columns(**further))
 
-    def overwrite(self, rows: DataFrame, rebalance: bool = True) -> int:
-        """Replace the table, rows and schema, and return how many rows were written.
-
-        Without ``rebalance``, rows go to files as the caller has spread them over tasks.
-        """
-        return self._write(rows, F.count("*"), rebalance=rebalance)
-
-    def append(self, rows: DataFrame) -> int:
-        """Add rows in new files and return how many they were."""
-        return self._write(rows, F.count("*"), mode="append")
-
-    def rewrite(self, rows: DataFrame) -> int:
-        """Overwrite the table with rows that are computed from the table itself."""
-        with Scratch(self.spark) as scratch:
-            return self.overwrite(scratch.keep(rows))
-
     def partition(self) -> Column:
-        """A row's top-level partition as text; null if the table has no partitions."""
-        return F.coalesce(*self.spec.partition_by[:1], F.lit(None)).cast("string")
+        """The name of a row's top-level partition; null if the table has no partitions."""
+        if self.spec.bucket_by:
+            return self._bucket(self._stored_buckets())
+        if self.spec.partition_by:
+            return partition_name(self.spec.partition_by[0])
+        return F.lit(None).cast("string")
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The top-level partitions that rows belong to: one short text per folder."""
         return sorted(row[0] for row in rows.select(self.partition()).distinct().collect())
 
     def in_partitions(self, partitions: Collection[str]) -> Column:
-        """A filter that prunes a scan to the given top-level partitions."""
+        """Whether a row is in the given partitions. Prunes a scan, unless these are buckets."""
         return self.partition().isin(list(partitions))
 
     def data_files(self) -> DataFrame:
@@ -87,31 +95,60 @@ class Table:
         }
         return listing.withColumns(folders).select("path", "length", *folders)
 
+    def overwrite(self, rows: DataFrame, rebalance: bool = True) -> int:
+        """Replace the table, rows and schema, and return how many rows were written.
+
+        The old rows go first, so this is only for rows that can be computed again from elsewhere.
+        Without ``rebalance``, rows go to files as the caller has spread them over tasks.
+        """
+        return self._write(rows, F.count("*"), rebalance=rebalance)
+
+    def append(self, rows: DataFrame) -> int:
+        """Add rows in new files and return how many they were."""
+        return self._write(rows, F.count("*"), mode="append")
+
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[str], rebalance: bool = True
     ) -> None:
         """Make rows the whole content of the given partitions, and of any other they fall in.
 
-        Rows may come from the table itself, since Spark swaps folders only once every task has
-        succeeded. A listed partition that receives no row ceases to exist.
+        Spark swaps folders only once every task has succeeded. Rows may therefore come from the
+        table itself, and a failed write leaves it as it was. A listed partition that receives no
+        row ceases to exist.
         """
         written_to = F.collect_set(self.partition())
         filled = self._write(rows, written_to, dynamic=True, rebalance=rebalance)
-        column = self.spec.partition_by[0]
+        column = self._layout().partition_by[0]
         for emptied in sorted(set(partitions) - set(filled)):
             self.spark.sql(
                 f"INSERT OVERWRITE {{table}} PARTITION (`{column}` = {{emptied}}) "
                 f"SELECT * EXCEPT (`{column}`) FROM {{nothing}}",
                 table=self._relation(),
-                emptied=emptied,
-                nothing=self._empty(),
+                emptied=None if emptied == _NULL_PARTITION else emptied,
+                nothing=replace(self, spec=self._layout())._empty(),
             )
 
+    def _layout(self) -> TableSpec:
+        """The table as it lies in its folders, where the bucket is a partition column."""
+        if not self.spec.bucket_by:
+            return self.spec
+        return replace(self.spec.with_columns(**{_BUCKET: "string"}), partition_by=(_BUCKET,))
+
+    def _bucket(self, count: int) -> Column:
+        return F.concat_ws(_OF, F.pmod(F.xxhash64(self.spec.bucket_by), F.lit(count)), F.lit(count))
+
+    def _stored_buckets(self) -> int:
+        names = (name for name in files.children(self.spark, self.path) if _OF in name)
+        return next((int(name.partition(_OF)[2]) for name in names), self.buckets)
+
     def _relation(self) -> DataFrame:
-        return self.spark.read.schema(ddl(self.spec.columns)).parquet(files.literal(self.path))
+        return self.spark.read.schema(ddl(self._layout().columns)).parquet(files.literal(self.path))
 
-    def _scan(self) -> DataFrame:
-        return self._relation().select(*self.spec.columns)
+    def _scan(self, partitions: Collection[str] | None) -> DataFrame:
+        rows = self._relation()
+        if partitions is not None:
+            rows = rows.where(partition_name(self._layout().partition_by[0]).isin(list(partitions)))
+        return rows.select(*self.spec.columns)
 
     def _empty(self) -> DataFrame:
         columns = self.spec.columns.items()
@@ -125,17 +162,14 @@ class Table:
         mode: str = "overwrite",
         dynamic: bool = False,
         rebalance: bool = True,
-        load: str | None = None,
     ):
         """Write the declared columns and return the value of an aggregate over what was written."""
-        path = f"{self.path}/{LOAD}={load}" if load else self.path
-        in_path = {LOAD} if load else set()
-        declared = {name: kind for name, kind in self.spec.columns.items() if name not in in_path}
-        folders = [name for name in self.spec.partition_by if name not in in_path]
-
-        rows = rows.select(*declared)
-        if dict(rows.dtypes) != declared:
-            raise TypeError(f"{self.spec.name} takes {declared}, not {dict(rows.dtypes)}")
+        rows, folders = rows.select(*self.spec.columns), self._layout().partition_by
+        if dict(rows.dtypes) != self.spec.columns:
+            raise TypeError(f"{self.spec.name} takes {self.spec.columns}, not {dict(rows.dtypes)}")
+        if self.spec.bucket_by:
+            count = self._stored_buckets() if dynamic or mode == "append" else self.buckets
+            rows = rows.withColumn(_BUCKET, self._bucket(count))
         if folders and rebalance:
             # Gathers each folder's rows into few files, yet splits an oversized one among tasks.
             rows = rows.hint("rebalance", *folders)
@@ -144,27 +178,29 @@ class Table:
         writer = rows.observe(written, measure.alias("value")).write.mode(mode)
         writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*folders).parquet(path)
+        writer.partitionBy(*folders).parquet(self.path)
+        self._announce()
+        return written.get["value"]
+
+    def _announce(self) -> None:
         if self.on_write:
             self.on_write(self.spec)
-        return written.get["value"]
 
 
 class LoadLog(Table):
     """A table that grows by one named folder per load.
 
-    Writing a load again replaces it. A job that derives the name from its stored progress can
+    A name stands for one load only. A job that derives the name from its stored progress can
     therefore be retried at any point without doubling a row.
     """
 
-    def read(self) -> DataFrame:
-        """The rows of all loads; none before the first."""
-        return self._scan() if self.exists() else self._empty()
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of all loads, or of some; none before the first."""
+        return self._scan(partitions) if self.exists() else self._empty()
 
     def read_load(self, load: str) -> DataFrame:
         """The rows of one load, if there is such a load, without listing the others."""
-        folder = f"{self.path}/{LOAD}={load}"
-        return replace(self, path=folder).read().drop(LOAD)
+        return replace(self, path=self._folder(load)).read().drop(LOAD)
 
     def loads(self) -> list[str]:
         """The names of the loads, in ascending order."""
@@ -173,5 +209,34 @@ class LoadLog(Table):
         return [name.removeprefix(prefix) for name in folders if name.startswith(prefix)]
 
     def write_load(self, load: str, rows: DataFrame) -> int:
-        """Store rows as the named load and return how many they were."""
-        return self._write(rows, F.count("*"), load=load)
+        """Store rows as the named load, replacing any such, and return how many they were."""
+        count = self._one_load(self._folder(load)).overwrite(rows)
+        self._announce()
+        return count
+
+    def add_load(self, load: str, rows: DataFrame) -> int:
+        """Store rows as the named load unless it is there, and return how many rows this added.
+
+        The load appears whole or not at all and is never written again, so a stream that follows
+        the table's files sees each row exactly once.
+        """
+        if files.exists(self.spark, self._folder(load)):
+            return 0
+        unfinished = self._one_load(f"{self.path}/{_UNFINISHED}/{load}")
+        count = unfinished.overwrite(rows)
+        files.move(self.spark, unfinished.path, self._folder(load))
+        self._announce()
+        return count
+
+    def _folder(self, load: str) -> str:
+        return f"{self.path}/{LOAD}={load}"
+
+    def _one_load(self, path: str) -> Table:
+        columns = {name: kind for name, kind in self.spec.columns.items() if name != LOAD}
+        spec = replace(self.spec, columns=columns, partition_by=self.spec.partition_by[1:])
+        return Table(self.spark, path, spec)
+
+
+def partition_name(column: str) -> Column:
+    """The value of a partition column as the text that its folder is named by."""
+    return F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION))

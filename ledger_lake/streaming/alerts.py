@@ -9,11 +9,11 @@ from ledger_lake.functions.dates import parse_day
 from ledger_lake.functions.text import trim_to_null
 from ledger_lake.operators.dedup import top_per_group
 from ledger_lake.operators.frames import union_all
-from ledger_lake.sources.catalog import CONTROL, MARTS, TableSpec
+from ledger_lake.sources.catalog import MARTS, TableSpec
 from ledger_lake.sources.lake import Lake
 from ledger_lake.sources.scratch import Scratch
 from ledger_lake.streaming.runner import drain
-from ledger_lake.streaming.state import BatchLog
+from ledger_lake.streaming.state import BatchLog, IndexedLog
 
 # Each defect, with the expression that is null in a row that has it.
 _DEFECTS = {
@@ -61,10 +61,10 @@ class DebitBursts:
     def __init__(self, lake: Lake, threshold: int = 4):
         self._lake = lake
         self._threshold = threshold
-        self._first_debits = BatchLog(
+        self._first_debits = IndexedLog(
             lake,
-            CONTROL,
             "first_debits",
+            F.col("transaction_date"),
             **_ACCOUNT_DAY,
             transaction_id="string",
             seen_at="timestamp",

@@ -50,7 +50,7 @@ def stream_account_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     extract = Extract(spark, data_dir)
     for streams in _replay(extract, ACCOUNTS, TRANSACTIONS):
         totals.keep_account_positions(extract.lake, *streams, RUN_TIME)
-    return extract.lake.table(totals.POSITIONS).read_or_empty().drop("shard")
+    return extract.lake.table(totals.POSITIONS).read_or_empty().drop("next_due")
 
 
 def stream_account_wait(spark: SparkSession, data_dir: str) -> DataFrame:

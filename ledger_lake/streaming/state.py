@@ -1,26 +1,31 @@
 """Streaming state kept as tables with one folder per batch.
 
 These jobs must count a row however late it comes, so their state can never expire. As tables, it
-takes no executor memory, can be queried, and is rolled back by ignoring the batch being replayed.
+takes no executor memory and can be queried, and a replayed batch finds its own rows already there.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_lake.functions.money import MONEY
 from ledger_lake.maintenance.merge import TRANSACTION_VERSION, versioned_transactions
 from ledger_lake.operators.frames import union_all
+from ledger_lake.operators.lookup import having_keys
 from ledger_lake.operators.upsert import VERSION
 from ledger_lake.sources.catalog import CONTROL, LOAD, TableSpec
 from ledger_lake.sources.lake import Lake
 from ledger_lake.sources.scratch import Scratch
 from ledger_lake.streaming.runner import batch_load
 
+# The most zones that a batch can have, which bounds both its index and the broadcast of a search.
+_ZONES = 1 << 18
+
 
 class BatchLog:
-    """A table to which each batch adds rows, and in which a replayed batch replaces its own."""
+    """A table to which each batch adds rows, and which a replayed batch leaves as it is."""
 
     def __init__(self, lake: Lake, layer: str, name: str, **columns: str):
         self.table = lake.log(TableSpec(layer, name, columns | {LOAD: "string"}, (LOAD,)))
@@ -29,25 +34,54 @@ class BatchLog:
         """The rows of all batches so far."""
         return self.table.read().drop(LOAD)
 
-    def before(self, batch_id: int) -> DataFrame:
-        """The rows as they were when a batch first began."""
-        return self.table.read().where(F.col(LOAD) < batch_load(batch_id)).drop(LOAD)
+    def of_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch; none if there is no such batch."""
+        return self.table.read_load(batch_load(batch_id))
+
+    def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Store a batch's rows, unless an earlier attempt has, and return them as stored."""
+        self.table.add_load(batch_load(batch_id), rows)
+        return self.of_batch(batch_id)
+
+
+class IndexedLog(BatchLog):
+    """A log that is searched by key, and reads only those earlier batches that may hold a key.
+
+    ``zone`` sorts keys that tend to arrive together, such as serial ids or the rows of one date,
+    into one zone. An index lists the zones of each batch. What a search reads then depends on how
+    late its rows are, not on the length of history. Keys in no such order are found all the same.
+    """
+
+    def __init__(self, lake: Lake, name: str, zone: Column, **columns: str):
+        super().__init__(lake, CONTROL, name, **columns)
+        self._zone = F.pmod(F.xxhash64(zone), F.lit(_ZONES)).alias("zone")
+        self._index = BatchLog(lake, CONTROL, f"{name}_zones", zone="bigint")
 
     def recall(self, batch_id: int, keys: DataFrame) -> DataFrame:
-        """The rows from before a batch that have one of the keys.
+        """The rows from before a batch that have one of the stored keys."""
+        return having_keys(self.table.read(self.batches_holding(batch_id, keys)).drop(LOAD), keys)
 
-        The keys should be stored. Spark then knows their size and broadcasts them if they are few,
-        so that a small batch does not shuffle the whole log.
-        """
-        return self.before(batch_id).join(keys, keys.columns, "left_semi")
+    def batches_holding(self, batch_id: int, keys: DataFrame) -> Sequence[str]:
+        """The loads from before a batch that share a zone with the keys."""
+        if batch_id == 0:
+            return []
+        zones = F.broadcast(keys.select(self._zone).distinct())
+        earlier = self._index.table.read().where(F.col(LOAD) < batch_load(batch_id))
+        return self._index.table.partitions_of(earlier.join(zones, "zone", "left_semi"))
 
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Store a batch's rows and return them as stored."""
-        self.table.write_load(batch_load(batch_id), rows)
-        return self.table.read_load(batch_load(batch_id))
+        """Store and index a batch's rows, unless an earlier attempt has, and return them."""
+        stored = super().write(batch_id, rows)
+        self._index.write(batch_id, stored.select(self._zone).distinct().repartition(1))
+        return stored
+
+
+def serial_zone(column: str) -> Column:
+    """A zone for serial ids: those that differ only in their last three characters share one."""
+    return F.left(column, F.length(column) - 3)
 
 
-class TransactionChanges(BatchLog):
+class TransactionChanges(IndexedLog):
     """Turns deliveries into bookings and reversals, so that totals can be kept by addition.
 
     A row with ``sign`` 1 is a transaction's new version; one with -1 takes back the version that it
@@ -57,8 +91,8 @@ class TransactionChanges(BatchLog):
     def __init__(self, lake: Lake, job: str):
         super().__init__(
             lake,
-            CONTROL,
             f"{job}_changes",
+            serial_zone("transaction_id"),
             transaction_id="string",
             account_id="string",
             transaction_date="date",

@@ -3,15 +3,14 @@
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_lake.functions.dates import run_day, utc_day
-from ledger_lake.functions.money import MONEY, add, or_zero, total
+from ledger_lake.functions.money import MONEY, add, negate, total
 from ledger_lake.maintenance.merge import ACCOUNT_VERSION, versioned_accounts
-from ledger_lake.operators.dedup import greatest_per_key
-from ledger_lake.operators.lookup import lookup
-from ledger_lake.operators.upsert import VERSION, replace_rows
+from ledger_lake.operators.frames import union_all
+from ledger_lake.operators.upsert import VERSION
 from ledger_lake.plans.cleanse import without_description
 from ledger_lake.sources.catalog import CONTROL, MARTS, TableSpec
 from ledger_lake.sources.lake import Lake
@@ -33,19 +32,32 @@ POSITIONS = TableSpec(
         "reported_on": "date",
         "transactions_since": "bigint",
         "current_balance": MONEY,
-        "shard": "int",
+        "next_due": "date",
     },
-    partition_by=("shard",),
+    bucket_by="account_id",
 )
 
-# Part of the position table's layout: it must not change while the table exists.
-_SHARDS = 16
+# Per account, one row without a date for its newest report, and one per day since with the sums of
+# its transactions. A newer report makes the earlier days needless, so this does not grow with time.
+_OPEN_DAYS = TableSpec(
+    CONTROL,
+    f"{POSITIONS.name}_days",
+    {
+        "account_id": "string",
+        "transaction_date": "date",
+        "count": "bigint",
+        "net": MONEY,
+        VERSION: ACCOUNT_VERSION,
+        "last_batch": "bigint",
+    },
+    bucket_by="account_id",
+)
 
 
 def keep_daily_totals(lake: Lake, staged: DataFrame, run_time: datetime) -> None:
     """Update the totals per day after each batch. A day that loses all its transactions goes."""
     changes = TransactionChanges(lake, DAILY_TOTALS.name)
-    deltas = BatchLog(lake, CONTROL, f"{DAILY_TOTALS.name}_deltas", **DAILY_TOTALS.columns)
+    standings = BatchLog(lake, CONTROL, f"{DAILY_TOTALS.name}_standings", **DAILY_TOTALS.columns)
     day, *measures = DAILY_TOTALS.columns
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -53,11 +65,12 @@ def keep_daily_totals(lake: Lake, staged: DataFrame, run_time: datetime) -> None
         delta = by_day.agg(
             F.sum("sign").alias("transactions"),
             total(F.when(F.col("amount") > 0, _signed_amount())).alias("money_in"),
-            (-total(F.when(F.col("amount") < 0, _signed_amount()))).alias("money_out"),
+            negate(total(F.when(F.col("amount") < 0, _signed_amount()))).alias("money_out"),
         )
-        deltas.write(batch_id, delta)
-        totals = deltas.read().groupBy(day).agg(*(F.sum(name).alias(name) for name in measures))
-        lake.table(DAILY_TOTALS).overwrite(totals.where(F.col("transactions") > 0))
+        by_day = delta.unionByName(standings.of_batch(batch_id - 1)).groupBy(day)
+        totals = by_day.agg(*(F.sum(name).alias(name) for name in measures))
+        totals = standings.write(batch_id, totals.where(F.col("transactions") > 0))
+        lake.table(DAILY_TOTALS).overwrite(totals)
 
     drain(without_description(staged), lake, DAILY_TOTALS.name, update, [changes.table])
 
@@ -67,63 +80,76 @@ def keep_account_positions(
 ) -> None:
     """Keep each account's last reported balance plus its transactions since, up to the run's day.
 
-    A batch works out anew the accounts that either stream has touched. Transactions are recorded
-    even while their account is unknown, so it does not matter which stream is ahead.
+    A batch rewrites the buckets of the accounts that either stream names. Transactions are summed
+    even while their account is unknown, so it does not matter which stream is ahead. ``next_due``
+    is the first day of any that are dated ahead; a run on or after it counts them, batch or not.
     """
-    table = lake.table(POSITIONS)
+    table, open_days = lake.table(POSITIONS), lake.table(_OPEN_DAYS)
     changes = TransactionChanges(lake, POSITIONS.name)
-    reports = BatchLog(
-        lake,
-        CONTROL,
-        f"{POSITIONS.name}_reports",
-        account_id="string",
-        balance=MONEY,
-        version=ACCOUNT_VERSION,
-    )
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        accounts = versioned_accounts(side(batch, "account"), run_time)
-        reported, changed = lake.write_all(
-            [
-                partial(reports.write, batch_id, accounts),
-                partial(changes.record, batch_id, side(batch, "transaction"), run_time),
-            ]
-        )
-        touched = reported.select("account_id").union(changed.select("account_id")).distinct()
+        reports = versioned_accounts(side(batch, "account"), run_time).select("account_id", VERSION)
         with Scratch(lake.spark) as scratch:
-            known = reports.recall(batch_id, scratch.keep(touched)).unionByName(reported)
-            bases = scratch.keep(greatest_per_key(known, ["account_id"], [VERSION]))
-            positions = _positions(bases, changes.read(), run_time)
+            reports, changed = lake.write_all(
+                [
+                    partial(scratch.keep, reports),
+                    partial(changes.record, batch_id, side(batch, "transaction"), run_time),
+                ]
+            )
+            by_day = changed.dropna(subset="account_id").groupBy("account_id", "transaction_date")
+            sums = by_day.agg(F.sum("sign").alias("count"), F.sum(_signed_amount()).alias("net"))
+            news = union_all([reports, sums]).withColumn("last_batch", F.lit(None).cast("bigint"))
             if batch_id == 0:
-                table.overwrite(positions)
-            else:
-                positions = scratch.keep(positions)
-                replace_rows(table, table.read(), positions, positions, "account_id")
+                open_days.overwrite(_fold(news, batch_id))
+                table.overwrite(_positions(open_days.read(), run_time))
+            elif buckets := open_days.partitions_of(news):
+                folded = _fold(news.unionByName(open_days.read(buckets)), batch_id)
+                open_days.replace_partitions(folded, buckets)
+                work_out(buckets)
+
+    def work_out(buckets: list[str]) -> None:
+        table.replace_partitions(_positions(open_days.read(buckets), run_time), ())
 
     transactions = without_description(staged_transactions)
     both = side_by_side(account=staged_accounts, transaction=transactions)
-    drain(both, lake, POSITIONS.name, update, [changes.table, reports.table])
+    drain(both, lake, POSITIONS.name, update, [changes.table])
+    stale = table.read_or_empty().where(F.col("next_due") <= run_day(run_time))
+    if due := table.partitions_of(stale):
+        work_out(due)
+
+
+def _fold(rows: DataFrame, batch_id: int) -> DataFrame:
+    """Add a batch's rows, which have no ``last_batch``, to stored ones that lack them so far."""
+    account = Window.partitionBy("account_id")
+    was_folded = F.coalesce(F.max("last_batch").over(account) >= batch_id, F.lit(False))
+    reported_on = F.max(utc_day(f"{VERSION}.ingestion_timestamp")).over(account)
+    is_settled = (F.col("transaction_date") < reported_on) | (F.col("count") == 0)
+    return (
+        rows.withColumn("is_repeat", F.isnull("last_batch") & was_folded)
+        .where(~F.col("is_repeat"))
+        .groupBy("account_id", "transaction_date")
+        .agg(*(F.sum(name).alias(name) for name in ("count", "net")), F.max(VERSION).alias(VERSION))
+        .withColumn("is_open", ~F.coalesce(is_settled, F.lit(False)))
+        .where("is_open")
+        .withColumn("last_batch", F.lit(batch_id).cast("bigint"))
+    )
 
 
-def _positions(bases: DataFrame, changes: DataFrame, run_time: datetime) -> DataFrame:
-    bases = bases.select(
-        "account_id",
-        F.col("balance").alias("reported_balance"),
-        utc_day(f"{VERSION}.ingestion_timestamp").alias("reported_on"),
-    )
-    in_period = F.col("transaction_date").between(F.col("reported_on"), run_day(run_time))
-    since = (
-        lookup(changes, bases, "account_id", "left_semi", in_period)
-        .groupBy("account_id")
-        .agg(F.sum("sign").alias("count"), F.sum(_signed_amount()).alias("net"))
-    )
-    return bases.join(since, "account_id", "left").select(
-        *bases.columns,
-        F.zeroifnull("count").alias("transactions_since"),
-        add("reported_balance", or_zero("net")).alias("current_balance"),
-        F.pmod(F.xxhash64("account_id"), F.lit(_SHARDS)).cast("int").alias("shard"),
+def _positions(open_days: DataFrame, run_time: datetime) -> DataFrame:
+    is_due = F.col("transaction_date") <= run_day(run_time)
+    return (
+        open_days.groupBy("account_id")
+        .agg(
+            F.max(f"{VERSION}.balance").alias("reported_balance"),
+            F.max(utc_day(f"{VERSION}.ingestion_timestamp")).alias("reported_on"),
+            F.zeroifnull(F.sum(F.when(is_due, F.col("count")))).alias("transactions_since"),
+            total(F.when(is_due, F.col("net"))).alias("net"),
+            F.min(F.when(~is_due, F.col("transaction_date"))).alias("next_due"),
+        )
+        .dropna(subset="reported_on")
+        .withColumn("current_balance", add("reported_balance", "net"))
     )
 
 
 def _signed_amount() -> Column:
-    return F.when(F.col("sign") > 0, F.col("amount")).otherwise(-F.col("amount"))
+    return F.when(F.col("sign") > 0, F.col("amount")).otherwise(negate("amount"))

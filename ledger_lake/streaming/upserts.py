@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from ledger_lake.maintenance import merge
 from ledger_lake.operators.dedup import sorted_groups
-from ledger_lake.operators.upsert import VERSION, replace_rows
+from ledger_lake.operators.frames import union_all
+from ledger_lake.operators.upsert import VERSION, replace_rows, stored_rows
 from ledger_lake.plans import cleanse
 from ledger_lake.plans.load import stored_account_links
 from ledger_lake.sources.catalog import INT_TRANSACTIONS, TRANSACTIONS
 from ledger_lake.sources.lake import Lake
-from ledger_lake.sources.landing import file_stream, read_feed
+from ledger_lake.sources.landing import file_stream, read_lines, split_files
 from ledger_lake.sources.scratch import Scratch
 from ledger_lake.streaming.runner import drain
 
@@ -29,13 +30,15 @@ def land_files_in_fact(lake: Lake, landing_dir: str, run_time: datetime) -> None
     decides rather than the time of loading, so the order in which files land does not matter.
     """
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+    def merge_batch(lines: DataFrame, batch_id: int) -> None:
         apply = merge.merge_fact if batch_id else merge.start_fact
-        apply(lake, batch, stored_account_links(lake), run_time)
+        with split_files(lines) as csv:
+            rows = cleanse.without_description(csv.rows(TRANSACTIONS))
+            untimed = rows.withColumn("ingestion_timestamp", F.lit(None).cast("timestamp"))
+            apply(lake, untimed, stored_account_links(lake), run_time)
 
-    rows = read_feed(file_stream(lake.spark), landing_dir, TRANSACTIONS)
-    untimed = rows.withColumn("ingestion_timestamp", F.lit(None).cast("timestamp"))
-    drain(cleanse.without_description(untimed), lake, "files_to_fact", merge_batch)
+    lines = read_lines(file_stream(lake.spark), landing_dir, [TRANSACTIONS])
+    drain(lines, lake, "files_to_fact", merge_batch)
 
 
 def keep_transactions_current(lake: Lake, staged: DataFrame, run_time: datetime) -> None:
@@ -69,11 +72,17 @@ def merge_transactions(lake: Lake, run_time: datetime, batch: DataFrame, batch_i
     if batch_id == 0:
         table.overwrite(cleansed(arrivals))
         return
-    stored = table.read()
     with Scratch(lake.spark) as scratch:
-        updates = scratch.keep(cleansed(_add_to_stored(scratch.keep(arrivals), stored, batch_id)))
-        outgoing = updates.select("transaction_id", F.explode("was_on").alias("transaction_date"))
-        replace_rows(table, stored, outgoing, updates, "transaction_id")
+        stored, arrivals = lake.write_all([table.read, partial(scratch.keep, arrivals)])
+        ids = arrivals.select(F.col("record_id").alias(TRANSACTIONS.key))
+        updates = cleansed(_add_to_stored(arrivals, stored_rows(table, stored, ids), batch_id))
+        days = F.array_append(F.coalesce("was_on", F.array()), F.col("transaction_date"))
+        touched = F.flatten(F.collect_set(days.cast("array<string>")))
+        updates, days = scratch.keep_and_measure(updates, F.array_distinct(touched))
+        former = F.explode("was_on").alias("transaction_date")
+        outgoing = updates.select(TRANSACTIONS.key, former, F.lit(True).alias("_outgoing"))
+        changes = union_all([updates.withColumn("_outgoing", F.lit(False)), outgoing])
+        replace_rows(table, stored, changes, TRANSACTIONS.key, days)
 
 
 def _add_to_stored(arrivals: DataFrame, stored: DataFrame, batch_id: int) -> DataFrame:
@@ -81,7 +90,6 @@ def _add_to_stored(arrivals: DataFrame, stored: DataFrame, batch_id: int) -> Dat
     # A run that stopped while it moved a row may have left it under two dates.
     known = (
         stored.withColumnRenamed("transaction_id", "record_id")
-        .join(arrivals, "record_id", "left_semi")
         .groupBy("record_id")
         .agg(
             F.max(F.struct("last_batch", "deliveries", VERSION)).alias("known"),

@@ -1,6 +1,7 @@
 """Holds transactions that arrive before their account, until it comes or their time is up."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from ledger_lake.sources.catalog import CONTROL, MARTS
 from ledger_lake.sources.lake import Lake
 from ledger_lake.sources.scratch import Scratch
 from ledger_lake.streaming.runner import batch_load, drain, side, side_by_side
-from ledger_lake.streaming.state import BatchLog
+from ledger_lake.streaming.state import BatchLog, IndexedLog, serial_zone
 
 LONGEST_WAIT = timedelta(days=7)
 
@@ -39,11 +40,19 @@ class WaitingRoom:
         self._lake = lake
         wait_micros = longest_wait // timedelta(microseconds=1)
         self._deadline = F.timestamp_micros(F.unix_micros("first_seen") + wait_micros)
-        self._arrivals = BatchLog(
-            lake, CONTROL, "account_arrivals", account_id="string", arrived_at="timestamp"
+        self._arrivals = IndexedLog(
+            lake,
+            "account_arrivals",
+            serial_zone("account_id"),
+            account_id="string",
+            arrived_at="timestamp",
+        )
+        # Every pair that has ever had to wait.
+        self._held = IndexedLog(
+            lake, "held_pairs", serial_zone("transaction_id"), **dict.fromkeys(_PAIR, "string")
         )
         # Per batch, who was in the room. Those without an outcome are carried into the next.
-        self._held = BatchLog(lake, CONTROL, "held_transactions", **_WAIT)
+        self._room = BatchLog(lake, CONTROL, "held_transactions", **_WAIT)
         self._outcomes = BatchLog(lake, MARTS, "wait_outcomes", **_WAIT)
 
     def run(self, staged_accounts: DataFrame, staged_transactions: DataFrame) -> None:
@@ -60,7 +69,7 @@ class WaitingRoom:
 
     def close(self) -> None:
         """Expire whatever is still waiting, because the streams have ended."""
-        if batches := self._held.table.loads():
+        if batches := self._room.table.loads():
             expired = self._left_waiting(batches[-1]).withColumn("outcome", F.lit("expired"))
             self._outcomes.table.write_load(batches[-1] + _CLOSING, expired)
 
@@ -69,41 +78,43 @@ class WaitingRoom:
         return self._outcomes.read()
 
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
-        accounts = side(batch, "account")
-        arrivals = (
-            accounts.dropna()
-            .groupBy("account_id")
-            .agg(F.min("arrived_at").alias("arrived_at"))
-            .join(self._arrivals.before(batch_id), "account_id", "left_anti")
-        )
-        self._arrivals.write(batch_id, arrivals)
-
-        in_time = F.col("arrived_at") <= F.col("ingestion_timestamp")
-        early = (
-            lookup(side(batch, "pair"), self._arrivals.read(), "account_id", "left_anti", in_time)
-            .groupBy(*_PAIR)
-            .agg(F.min("ingestion_timestamp").alias("first_seen"))
-        )
-        overdue = overall(accounts, F.max("arrived_at")) > self._deadline
+        accounts, pairs = side(batch, "account"), side(batch, "pair")
         previous = batch_load(batch_id - 1)
         with Scratch(self._lake.spark) as scratch:
-            early = scratch.keep(early)
+            named = accounts.select("account_id").union(pairs.select("account_id")).distinct()
+            known = self._arrivals.recall(batch_id, scratch.keep(named))
+            firsts = accounts.dropna().groupBy("account_id").agg(F.min("arrived_at"))
+            new = firsts.toDF(*known.columns).join(known, "account_id", "left_anti")
+            arrivals = known.unionByName(self._arrivals.write(batch_id, new))
+
+            in_time = F.col("arrived_at") <= F.col("ingestion_timestamp")
+            early = scratch.keep(
+                lookup(pairs, arrivals, "account_id", "left_anti", in_time)
+                .groupBy(*_PAIR)
+                .agg(F.min("ingestion_timestamp").alias("first_seen"))
+            )
             repeats = self._held.recall(batch_id, early.select(*_PAIR))
-            waiting = early.join(repeats, _PAIR, "left_anti")
+            waiting = newcomers = early.join(repeats, _PAIR, "left_anti")
             if previous + _CLOSING not in self._outcomes.table.loads():
-                waiting = union_all([waiting, self._left_waiting(previous)])
-            judged = self._held.write(batch_id, self._judge(waiting, overdue))
+                waiting = union_all([newcomers, self._left_waiting(previous)])
+            overdue = overall(accounts, F.max("arrived_at")) > self._deadline
+            judged, _ = self._lake.write_all(
+                [
+                    partial(self._room.write, batch_id, self._judge(waiting, arrivals, overdue)),
+                    partial(self._held.write, batch_id, newcomers),
+                ]
+            )
         self._outcomes.write(batch_id, judged.dropna(subset="outcome"))
 
     def _left_waiting(self, load: str) -> DataFrame:
-        return self._held.table.read_load(load).where(F.isnull("outcome"))
+        return self._room.table.read_load(load).where(F.isnull("outcome"))
 
-    def _judge(self, waiting: DataFrame, overdue: Column) -> DataFrame:
+    def _judge(self, waiting: DataFrame, arrivals: DataFrame, overdue: Column) -> DataFrame:
         arrived_at = F.col("arrived_at")
         released = arrived_at <= self._deadline
         outcome = F.when(released, "released").when(~released | overdue, "expired")
         return (
-            lookup(waiting, self._arrivals.read(), "account_id")
+            lookup(waiting, arrivals, "account_id")
             .where(arrived_at.isNull() | (arrived_at > F.col("first_seen")))
             .withColumns({"outcome": outcome, "released_at": F.when(released, arrived_at)})
         )

@@ -7,6 +7,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -61,6 +62,12 @@ def arrow_table(columns: str, records: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(exact, schema)
 
 
+def staged_table(feed: Feed, rows: Iterable[dict]) -> pa.Table:
+    """Rows made by :func:`row` as a feed's staging table."""
+    records = (_ORDINARY | values | {feed.key: values["record_id"]} for values in rows)
+    return arrow_table(ddl(feed.staged_columns), records)
+
+
 class Bank:
     """Makes DataFrames from rows that a test spells out."""
 
@@ -84,8 +91,7 @@ class Bank:
         return cleanse.transaction_details(self.transactions(*rows), NOW)
 
     def _staged(self, feed: Feed, rows: Iterable[dict]) -> DataFrame:
-        records = (_ORDINARY | values | {feed.key: values["record_id"]} for values in rows)
-        return self._frame(ddl(feed.staged_columns), records)
+        return self._spark.createDataFrame(staged_table(feed, rows))
 
     def _frame(self, columns: str, records: Iterable[dict]) -> DataFrame:
         return self._spark.createDataFrame(arrow_table(columns, records))
@@ -101,7 +107,8 @@ class Landing:
     def put(self, name: str, *lines: str, header: str | None = None) -> Path:
         fields = next((feed.fields for feed in FEEDS if feed.name in name.lower()), ())
         file = Path(self.path, name)
-        file.write_text("\n".join([header or ",".join(fields), *lines]) + "\n", encoding="utf-8")
+        header = ",".join(fields) if header is None else header
+        file.write_text("\n".join([header, *lines]) + "\n", encoding="utf-8")
         return file
 
 
@@ -123,3 +130,13 @@ def data_files(folder: str) -> dict[str, set[str]]:
     for path in Path(folder).rglob("*.parquet"):
         found.setdefault(str(path.parent.relative_to(folder)), set()).add(path.name)
     return found
+
+
+def tables_holding(root: str, *texts: str) -> set[str]:
+    """The tables under a folder in whose files any of the texts can be read."""
+    return {
+        "/".join(part for part in path.relative_to(root).parts[:-1] if "=" not in part)
+        for path in Path(root).rglob("*.parquet")
+        for content in [str(pq.ParquetFile(path).read().to_pylist())]
+        if any(text in content for text in texts)
+    }

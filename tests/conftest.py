@@ -1,14 +1,19 @@
 """One Spark session for all tests, and a new lake and landing folder for each."""
 
 import os
+from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ledger_lake.functions.pii import SecretKey
 from ledger_lake.session import build_session
+from ledger_lake.sources.catalog import FEEDS
 from ledger_lake.sources.lake import Lake
-from tests.bank import SECRET, Bank, Landing
+from ledger_lake.sources.tables import Table
+from tests.bank import SECRET, Bank, Landing, bag, staged_table
 
 
 @pytest.fixture(scope="session")
@@ -34,7 +39,9 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the extracts sf0.001, sf0.01 and sf0.1."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(folder)
 
 
 @pytest.fixture(scope="session")
@@ -57,6 +64,19 @@ def landing(tmp_path) -> Landing:
     return Landing(tmp_path / "landing")
 
 
+@pytest.fixture
+def answer(spark, tmp_path):
+    """Runs a query on an extract of the staged rows given by feed, and returns its :func:`bag`."""
+
+    def run(query, *columns: str, **staged) -> Counter:
+        for feed in FEEDS:
+            rows = staged_table(feed, staged.get(feed.name, ()))
+            pq.write_table(rows, tmp_path / f"{feed.staging.name}.parquet")
+        return bag(query(spark, str(tmp_path)), *columns)
+
+    return run
+
+
 @pytest.fixture
 def setting(spark):
     """Changes session settings for the length of one test."""
@@ -75,3 +95,26 @@ def setting(spark):
 def no_broadcast(setting):
     """Makes every table count as too large to broadcast, as it would be on a cluster."""
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture(params=["small tables", "large tables"])
+def either_size(request):
+    """Runs a test once as it is, and once with every table too large to broadcast."""
+    if request.param == "large tables":
+        request.getfixturevalue("no_broadcast")
+
+
+@pytest.fixture
+def break_write(monkeypatch):
+    """Makes the next write of each named table fail in its tasks, after the write has begun."""
+    pending, write = set(), Table._write
+
+    def failing(table, rows, *arguments, **options):
+        if table.spec.name in pending:
+            pending.remove(table.spec.name)
+            rows = rows.where(F.assert_true(F.rand() < 0, "made-up outage").isNull())
+        return write(table, rows, *arguments, **options)
+
+    monkeypatch.setattr(Table, "_write", failing)
+    yield lambda *names: pending.update(names)
+    assert not pending

@@ -1,6 +1,5 @@
 """The commands, from CSV files to reports. The people and keys are made up for the tests."""
 
-from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -14,7 +13,8 @@ from ledger_lake.plans.load import check_star
 from ledger_lake.plans.star import Star
 from ledger_lake.privacy.erasure import erase_customers
 from ledger_lake.sources.catalog import INT_CUSTOMERS
-from tests.bank import NOW, SECRET, bag, exactly
+from ledger_lake.sources.tables import Table
+from tests.bank import NOW, SECRET, bag, exactly, tables_holding
 
 
 @pytest.fixture
@@ -100,20 +100,28 @@ def test_merging_goes_on_after_an_erasure_and_after_a_rebuild(bank, lake, first_
     assert bag(lake.open("cleansed", "int_transactions"), "amount") == exactly(-1, 5)
 
 
-def test_every_mart_can_be_written_from_a_live_lake(bank, lake, first_day, run):
+def test_every_mart_can_be_written_and_then_forgets_an_erased_customer(bank, lake, first_day, run):
+    first_day.put("customers_2.csv", "2,Ada,Quil,1980-05-17,12 Mill Lane,Newby,VT,99999")
     run("daily", "--landing", first_day.path, "--retries", "0")
     reviews = bank.frame(TABLES["fraud_reviews"], [(1, "T1", True, NOW)])
     lake.save("staging", "fraud_reviews", reviews)
     run("report", *MARTS)
     run("watch")
 
-    overview = lake.open("marts", "customer_overview")
+    overview = lake.open("marts", "customer_overview").where("customer_id = '1'")
     assert bag(overview, "age", "current_balance", "money_out") == exactly((45, 100, 5))
     assert bag(lake.open("marts", "transfer_reconciliation"), "status") == exactly("matched")
     assert bag(lake.open("marts", "fraud_funds_tracing"), "account_id") == exactly("001", "002")
     assert lake.open("marts", "monthly_account_balances").count() == 13
     assert lake.open("marts", "live_daily_totals").count() == 2
 
+    erase_customers(lake, bank.frame(TABLES["erasure_requests"], [(1, "1", NOW)]))
+    assert not tables_holding(lake.root, "Eastby", "'02555'")
+    assert tables_holding(lake.root, "Newby") > {"marts/customer_history"}
+    # Accounts stay, and with them the bare id of their owner.
+    named = tables_holding(lake.root, "customer_id': '1'", "person_id': '1'")
+    assert named - tables_holding(lake.root, "'account_id'") == {"control/erasure_receipts"}
+
 
 def test_commands_fail_plainly_without_a_key_or_their_input(run, monkeypatch):
     with pytest.raises(SystemExit, match="int_customers is missing"):
@@ -123,15 +131,16 @@ def test_commands_fail_plainly_without_a_key_or_their_input(run, monkeypatch):
         run("cleanse")
 
 
-def test_a_stage_that_fails_twice_ends_the_daily_job(lake, landing, key):
+def test_a_stage_that_fails_twice_ends_the_daily_job(lake, landing, key, monkeypatch):
     landing.put("accounts_1.csv", "001")
     attempts = []
 
-    def fail(spec):
-        attempts.append(spec.name)
+    def fail(table, *_arguments, **_options):
+        attempts.append(table.spec.name)
         raise OSError("made-up outage")
 
+    monkeypatch.setattr(Table, "_write", fail)
     with pytest.raises(Exception, match="made-up outage"):
-        run_daily(replace(lake, on_write=fail), landing.path, NOW, key, retry_delay=timedelta(0))
+        run_daily(lake, landing.path, NOW, key, retry_delay=timedelta(0))
     assert attempts == ["stg_accounts"] * 2
     assert not lake.table(INT_CUSTOMERS).exists()

@@ -2,7 +2,7 @@
 
 import hmac
 from datetime import UTC, date, datetime
-from decimal import Decimal
+from decimal import Decimal, localcontext
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,12 +39,6 @@ def test_hash_is_hmac_sha256(spark, bank, secret):
     assert evaluate(bank, SecretKey(spark, secret).hash, [*names, None]) == expected | {None: None}
 
 
-def test_sealed_text_is_unreadable_but_comes_back(bank, key):
-    sealed = evaluate(bank, key.seal, ["12 Mill Lane"])["12 Mill Lane"]
-    assert b"Mill" not in sealed
-    assert evaluate(bank, key.unseal, [sealed], "binary") == {sealed: "12 Mill Lane"}
-
-
 def test_no_plan_shows_the_key(bank, key, capsys):
     protected = protect(bank.customers(row("1")), {"first_name": "hash"}, key)
     protected.collect()
@@ -113,3 +107,19 @@ def test_money_keeps_all_its_decimal_places(bank):
         Decimal("123450.000000000000000000001"),
     )
     assert bag(rows) == exactly(expected)
+
+
+def test_money_is_exact_up_to_the_largest_amounts(bank):
+    amounts = ["-1234567890123.1234567890123456789012", f"-4{'9' * 15}.{'9' * 22}", "-1E-22"]
+    rows = bank.frame(f"a {money.MONEY}, b {money.MONEY}", [(each, "3E-22") for each in amounts])
+    results = rows.groupBy("a", "b").agg(
+        money.add("a", "b").alias("sum"),
+        money.subtract("b", "a").alias("difference"),
+        money.times(F.col("a"), 2).alias("product"),
+        money.magnitude("a").alias("size"),
+        money.money_out("a").alias("out"),
+    )
+    with localcontext(prec=50):
+        b = Decimal("3E-22")
+        expected = [(a, b, a + b, b - a, 2 * a, -a, -a) for a in map(Decimal, amounts)]
+    assert bag(results) == exactly(*expected)

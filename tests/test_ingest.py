@@ -16,7 +16,7 @@ from ledger_lake.plans.quarantine import FAULTY_LINES, quarantine_faulty_lines
 from ledger_lake.quality.headers import header_drift
 from ledger_lake.sources.archive import LandingArchive
 from ledger_lake.sources.catalog import ACCOUNTS, CUSTOMERS, STAGING, TRANSACTIONS
-from ledger_lake.sources.landing import read_feed
+from ledger_lake.sources.landing import read_lines, split_files
 from tests.bank import NOW, bag, data_files, exactly, march
 
 
@@ -40,6 +40,33 @@ def test_fields_bind_by_position_and_stay_raw(lake, landing):
     assert bag(staged, "ingestion_timestamp", "source_file") == {(NOW, "customers_1.csv"): 3}
 
 
+def test_only_the_first_line_is_a_header_and_only_spaces_are_blank(lake, landing, setting):
+    setting("spark.sql.files.maxPartitionBytes", "8")
+    landing.put("accounts_1.csv", "1", "\t", " ", "2,x,y,z", "3", header="")
+    landing.put("notes 10:30.txt", "no feed's")
+    ingest_feed(lake, landing.path, ACCOUNTS, NOW)
+    quarantine_faulty_lines(lake, landing.path)
+    assert bag(lake.staged(ACCOUNTS), "account_id") == exactly("1", "\t", "2", "3")
+    assert bag(lake.log(FAULTY_LINES).read(), "line") == exactly("2,x,y,z")
+    assert bag(header_drift(lake.spark, landing.path), "row_count") == {4: 5}
+
+
+def test_a_load_appears_whole_and_is_never_written_again(lake, landing, break_write):
+    landing.put("accounts_1.csv", "1")
+    staging = lake.log(ACCOUNTS.staging)
+    break_write(staging.spec.name)
+    with pytest.raises(StreamingQueryException, match="made-up outage"):
+        ingest_feed(lake, landing.path, ACCOUNTS, NOW)
+    assert staging.loads() == []
+
+    with drills.surviving_the_stop():
+        ingest_feed(drills.stopping_once(lake, [STAGING]), landing.path, ACCOUNTS, NOW)
+    first_attempt = data_files(staging.path)
+    ingest_feed(lake, landing.path, ACCOUNTS, NOW)
+    assert data_files(staging.path) == first_attempt
+    assert bag(lake.staged(ACCOUNTS), "account_id") == exactly("1")
+
+
 def test_every_file_is_staged_once_however_late(lake, landing):
     landing.put("accounts_2.csv", "2", "2")
     for stranger in ("Accounts_3.csv", "accounts_3.csv.tmp", "old_accounts_3.csv"):
@@ -140,6 +167,15 @@ def test_marks_pass_over_earlier_names_and_move_only_after_the_append(bank, lake
     assert bag(lake.staged(ACCOUNTS), "account_id") == exactly("3")
 
 
+def test_a_file_that_arrives_before_the_retry_of_a_marked_run_is_staged_too(lake, landing):
+    landing.put("accounts_1.csv", "1")
+    with pytest.raises(drills.DrillStop):
+        marks.ingest_after_marks(drills.stopping_once(lake, [STAGING]), landing.path, NOW)
+    landing.put("accounts_2.csv", "2")
+    marks.ingest_after_marks(lake, landing.path, NOW, (ACCOUNTS,))
+    assert bag(lake.staged(ACCOUNTS), "account_id") == exactly("1", "2")
+
+
 def test_a_feed_is_not_ingested_both_with_and_without_marks(lake, landing):
     landing.put("accounts_1.csv", "1")
     landing.put("customers_1.csv", "1")
@@ -154,9 +190,10 @@ def test_a_feed_is_not_ingested_both_with_and_without_marks(lake, landing):
 def test_a_filter_on_the_file_name_leaves_other_files_unopened(spark, landing):
     earlier = landing.put("accounts_1.csv", "1")
     landing.put("accounts_2.csv", "2")
-    rows = read_feed(spark.read, landing.path, ACCOUNTS)
+    lines = read_lines(spark.read, landing.path, [ACCOUNTS])
     earlier.unlink()
-    assert bag(rows.where(F.col("source_file") > earlier.name), "account_id") == exactly("2")
+    with split_files(lines.where(F.col("source_file") > earlier.name)) as csv:
+        assert bag(csv.rows(ACCOUNTS), "account_id") == exactly("2")
 
 
 def test_headers_are_compared_with_the_declared_fields(spark, landing):
@@ -183,19 +220,20 @@ def test_faulty_lines_are_kept_once_with_their_first_fault(lake, landing):
     )
 
 
-def test_a_long_archived_file_is_restored_in_pieces_and_staged_whole(bank, lake):
+@pytest.mark.parametrize(("header", "pieces"), [("header", 4), ("", 4), ("", 1)])
+def test_an_archived_file_is_staged_whole_in_any_number_of_pieces(bank, lake, header, pieces):
     name = "accounts_1.csv"
-    listed = [(name, NOW, "header")]
+    listed = [(name, NOW, header), ("notes 10:30.txt", NOW, "no feed's")]
     lines = [(number, name, str(number)) for number in range(100)]
     archive = LandingArchive(
         bank.frame("file_name string, arrived_at timestamp, header_line string", listed),
         bank.frame("line_id bigint, file_name string, line string", lines),
-        short_file_lines=30,
+        short_file_lines=120 // pieces,
     )
     ingest_feed(lake, archive.deliver(arrived_before=NOW), ACCOUNTS, NOW)
     assert lake.staged(ACCOUNTS).isEmpty()
 
     ingest_feed(lake, archive.deliver(), ACCOUNTS, NOW)
-    assert len(lake.spark.read.text(archive.landing_dir).inputFiles()) == 4
+    assert len(lake.spark.read.text(archive.landing_dir).inputFiles()) == pieces
     staged = bag(lake.staged(ACCOUNTS), "source_file", "account_id")
     assert staged == exactly(*(line[1:] for line in lines))

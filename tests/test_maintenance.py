@@ -1,16 +1,28 @@
 """Merges, repairs, backfills and compaction of stored tables."""
 
-from datetime import date
+from dataclasses import replace
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 
-from ledger_lake.maintenance import merge, rekey
+from ledger_lake.functions.pii import SecretKey
+from ledger_lake.maintenance import backfill, merge, repair
 from ledger_lake.maintenance.compaction import compact
+from ledger_lake.maintenance.refresh import merge_new_loads
 from ledger_lake.plans import cleanse, load, star
+from ledger_lake.plans.daily import run_daily, run_daily_incremental
+from ledger_lake.plans.ingest import stage_rows
+from ledger_lake.privacy.rotation import rotate_key
 from ledger_lake.sources import catalog
-from ledger_lake.sources.catalog import FACT_TRANSACTIONS, TableSpec
-from tests.bank import NOW, bag, data_files, exactly, march, row
+from ledger_lake.sources.catalog import (
+    ACCOUNTS,
+    CUSTOMERS,
+    FACT_TRANSACTIONS,
+    TRANSACTIONS,
+    TableSpec,
+)
+from tests.bank import NOW, bag, data_files, exactly, march, row, tables_holding
 
 
 @pytest.fixture
@@ -41,8 +53,29 @@ def test_customer_merges_in_any_order_equal_a_rebuild(bank, lake, key):
     assert applied == [1, 0, 0]
     assert merge.merge_customers(lake, bank.customers(*rows), NOW, key) == 0
     assert bag(table.read()) == bag(cleanse.cleanse_customers(bank.customers(*rows), NOW, key))
-    stored = str(table.as_stored().read().collect())
-    assert "Cleo" not in stored and "Mill" not in stored
+    assert table.as_stored().spec.columns == catalog.INT_CUSTOMERS.columns
+    assert tables_holding(lake.root, "Cleo", "Mill") == {"staging/customer_versions"}
+
+
+@pytest.mark.parametrize("broken", ["int_customers", "customer_versions", "int_accounts"])
+def test_a_merge_that_fails_midway_loses_nothing_and_can_be_retried(
+    bank, lake, key, break_write, broken
+):
+    start, batch = [row("1"), row("2")], [row("2", march(3), city="Newby", balance=7), row("3")]
+    if broken == "int_accounts":
+        spec, rebuild = catalog.INT_ACCOUNTS, cleanse.cleanse_accounts
+        staged, begin, apply, more = bank.accounts, merge.start_accounts, merge.merge_accounts, ()
+    else:
+        spec, rebuild, more = catalog.INT_CUSTOMERS, cleanse.cleanse_customers, (key,)
+        staged, begin, apply = bank.customers, merge.start_customers, merge.merge_customers
+    begin(lake, staged(*start), NOW, *more)
+    break_write(broken)
+    with pytest.raises(Exception, match="made-up outage"):
+        apply(lake, staged(*batch), NOW, *more)
+    assert bag(lake.table(spec).read(), spec.key) >= exactly("1", "2")
+
+    apply(lake, staged(*batch), NOW, *more)
+    assert bag(lake.table(spec).read()) == bag(rebuild(staged(*start, *batch), NOW, *more))
 
 
 def test_invalid_and_replayed_account_rows_change_nothing(bank, lake):
@@ -56,6 +89,7 @@ def test_invalid_and_replayed_account_rows_change_nothing(bank, lake):
     assert bag(table.read(), "account_id", "balance") == exactly(("1", 100), ("2", 7), ("3", 100))
 
 
+@pytest.mark.usefixtures("either_size")
 def test_a_corrected_date_moves_its_row_and_touches_no_other_day(bank, lake, write_parties):
     links, fact = write_parties(), lake.table(FACT_TRANSACTIONS)
     start = bank.transactions(row("T1"), row("T2", transaction_date="2025-03-02"))
@@ -75,6 +109,7 @@ def test_a_corrected_date_moves_its_row_and_touches_no_other_day(bank, lake, wri
     load.check_star(lake)
 
 
+@pytest.mark.usefixtures("either_size")
 def test_a_repair_fills_null_keys_once_and_keeps_the_rest_of_the_row(bank, lake, write_parties):
     staged = bank.transactions(*(row(f"T{n}", account_id=f"00{n}") for n in range(1, 6)))
     transactions = cleanse.cleanse_transactions(staged, NOW)
@@ -85,11 +120,11 @@ def test_a_repair_fills_null_keys_once_and_keeps_the_rest_of_the_row(bank, lake,
 
     resold = [row(account, customer_id="2") for account in ("001", "002", "003")]
     write_parties([*resold, row("004", customer_id="unknown")], [row("1"), row("2")])
-    repairs = rekey.repair_missing_keys(lake, transactions, NOW)
+    repairs = repair.repair_missing_keys(lake, transactions, NOW)
     assert bag(repairs, "transaction_id", "repaired") == exactly(
         ("T2", "customer"), ("T3", "both"), ("T4", "account")
     )
-    assert rekey.repair_missing_keys(lake, transactions, NOW).isEmpty()
+    assert repair.repair_missing_keys(lake, transactions, NOW).isEmpty()
     assert bag(fact.read(), "transaction_id", "version.source_file") == before
     assert bag(fact.read(), "transaction_id", "dim_customer_id") > settled
     assert fact.read().dropna(subset="dim_customer_id").count() == 3
@@ -104,12 +139,85 @@ def test_a_backfill_replaces_only_its_range_of_days(bank, lake, write_parties):
 
     period = date(2025, 3, 1), date(2025, 3, 2)
     for _ in range(2):
-        rekey.backfill_fact(lake, bank.accounts(credit), transactions, ["credit"], *period, NOW)
+        backfill.backfill_fact(lake, bank.accounts(credit), transactions, ["credit"], *period, NOW)
         linked = fact.read().selectExpr("transaction_id", "dim_account_id IS NOT NULL")
         assert bag(linked) == exactly(("T1", True), ("T2", True), ("T3", False))
     assert data_files(fact.path)["transaction_date=2025-03-03"] == bystander
 
 
+def test_upkeep_jobs_follow_each_other_without_a_row_going_back_in_time(spark, bank, lake, key):
+    old = (
+        bank.customers(row("1")),
+        bank.accounts(row("001", account_type="credit"), row("002")),
+        bank.transactions(row("T1", amount=1)),
+    )
+    new = (
+        bank.customers(row("1", march(3), city="Newby")),
+        bank.accounts(row("002", march(3), balance=7)),
+        bank.transactions(row("T1", march(3), amount=2)),
+    )
+    for name, batch in {"old": old, "new": new}.items():
+        for feed, rows in zip(catalog.FEEDS, batch):
+            stage_rows(lake, feed, name, rows)
+        merge_new_loads(lake, NOW, key)
+
+    wider, day = ("savings", "credit"), date(2025, 3, 1)
+    transactions = lake.table(catalog.INT_TRANSACTIONS).read()
+    backfill.backfill_fact(lake, lake.staged(ACCOUNTS), transactions, wider, day, day, NOW)
+    successor = SecretKey(spark, "made-up successor")
+    rotate_key(lake, lake.staged(CUSTOMERS), key, successor, NOW)
+
+    assert merge.merge_customers(lake, old[0], NOW, successor) == 0
+    assert merge.merge_accounts(lake, old[1], NOW, wider) == 0
+    assert merge.merge_fact(lake, old[2], load.stored_account_links(lake), NOW) == []
+
+    untouched = data_files(lake.table(catalog.DIM_CUSTOMERS).path)
+    stage_rows(lake, ACCOUNTS, "newest", bank.accounts(row("003", march(4))))
+    merge_new_loads(lake, NOW, successor, wider)
+    assert data_files(lake.table(catalog.DIM_CUSTOMERS).path) == untouched
+    tables = star.Star.read(lake)
+    linked = tables.fact_transactions.join(tables.dim_customers, "dim_customer_id")
+    assert bag(linked, "amount", "city") == exactly((2, "Newby"))
+    load.check_star(lake)
+
+
+def test_the_incremental_job_survives_a_failed_write_of_any_table(lake, landing, key, break_write):
+    landing.put("customers_1.csv", "1,Ada")
+    landing.put("accounts_1.csv", "001,1,loan,2020-01-01,5")
+    landing.put("transactions_1.csv", "T1,001,2025-03-01,Fee,1", "T2,002,2025-03-02,Fee,1")
+    run_daily_incremental(lake, landing.path, march(3), key, retries=0)
+
+    landing.put("customers_2.csv", "2,Bea")
+    landing.put("accounts_2.csv", "001,1,loan,2020-01-01,6", "002,2,loan,2020-01-01,5")
+    landing.put("transactions_2.csv", "T1,001,2025-03-04,Fee,2")
+    break_write("int_customers", "dim_accounts", "int_accounts", "int_transactions")
+    break_write("dim_customers", "fact_transactions")
+    written = []
+    watched = replace(lake, on_write=lambda spec: written.append(spec.name))
+    run_daily_incremental(watched, landing.path, NOW, key, retries=3, retry_delay=timedelta(0))
+    assert written.count("fact_transactions") == 1
+
+    def contents() -> list:
+        specs = (*catalog.CLEANSED_TABLES, *catalog.DIMENSIONS[:2], FACT_TRANSACTIONS)
+        return [bag(lake.table(spec).read().drop("processed_timestamp")) for spec in specs]
+
+    merged = contents()
+    run_daily(lake, landing.path, NOW, key, retries=0)
+    assert merged == contents()
+
+
+def test_compaction_covers_nested_and_null_partitions(bank, lake):
+    staging = lake.log(TRANSACTIONS.staging)
+    rows = bank.transactions(row("T1"), row("T2", transaction_date="garbled")).selectExpr(
+        "*", "'first' AS load", "try_cast(transaction_date AS date) AS transaction_day"
+    )
+    for _ in range(2):
+        staging.append(rows)
+    assert compact(staging) == ["first/2025-03-01", "first/__HIVE_DEFAULT_PARTITION__"]
+    assert list(map(len, data_files(staging.path).values())) == [1, 1]
+    assert bag(staging.read(), "transaction_id") == {"T1": 2, "T2": 2}
+
+
 def test_compaction_merges_small_files_and_leaves_compact_days_alone(bank, lake):
     declared = TableSpec("marts", "appended", {"id": "int", "day": "int"}, ("day",))
     table = lake.table(declared.with_columns(note="string"))

@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ledger_lake.operators import graphs
 from ledger_lake.operators.dedup import greatest_per_key
 from ledger_lake.operators.frames import union_all
 from ledger_lake.operators.graphs import connected_components, earliest_arrivals, page_rank
-from ledger_lake.operators.lookup import fits_broadcast, lookup
+from ledger_lake.operators.lookup import fits_broadcast, having_keys, lookup
 from ledger_lake.operators.medians import split_by_group_size
 from ledger_lake.operators.running import running_totals
 from ledger_lake.operators.similarity import near_pairs
@@ -165,3 +166,22 @@ def test_a_long_chain_is_followed_to_its_break_in_few_iterations(spark, bank):
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert bag(reached) == exactly(*((node + 1, node // 10) for node in range(100, 700)))
     assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("long chain")) < 150
+
+
+def test_earlier_edges_from_nodes_that_are_never_reached_do_not_slow_a_chain(bank, monkeypatch):
+    chain = [(node, node + 1, 10 + node) for node in range(40)]
+    decoys = [(-1 - node, node + 1, 0) for node in range(40)]
+    rounds, useful = [], graphs._useful
+    monkeypatch.setattr(graphs, "_useful", lambda *given: rounds.append(1) or useful(*given))
+    reached = earliest_arrivals(
+        bank.frame("source int, target int, time int", chain + decoys),
+        bank.frame("node int, time int", [(0, 9)]),
+    )
+    assert bag(reached) == exactly(*((node, 9 + node) for node in range(41)))
+    assert len(rounds) <= 7
+
+
+def test_a_sieve_lets_every_wanted_row_through(spark, no_broadcast):
+    rows = spark.range(-5000, 5000).selectExpr("string(id) AS name", "id % 7 AS part", "id")
+    keys = rows.where("id % 100 = 0").drop("id")
+    assert bag(having_keys(rows, keys), "id") == exactly(*range(-5000, 5000, 100))

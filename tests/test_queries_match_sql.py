@@ -14,7 +14,7 @@ from tests.comparison import assert_same_rows, run_sql
 
 QUERIES = {
     name: query
-    for path in sorted(Path(ledger_lake.__file__).parent.glob("*/queries.py"))
+    for path in sorted(Path(ledger_lake.__file__).parent.glob("*/sql"))
     for module in [importlib.import_module(f"ledger_lake.{path.parent.name}.queries")]
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__ and name in definitions()

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from ledger_lake.errors import CheckFailed, IncompleteTable
 from ledger_lake.extract import Extract
 from ledger_lake.plans import cleanse, load, publish, queries
+from ledger_lake.plans.daily import run_daily
 from ledger_lake.plans.star import Star, account_links
-from ledger_lake.sources.catalog import DIM_ACCOUNTS, DIM_DATE, FACT_TRANSACTIONS
+from ledger_lake.sources.catalog import DIM_ACCOUNTS, DIM_DATE, FACT_TRANSACTIONS, STAR_TABLES
+from ledger_lake.sources.scratch import materialize
 from tests.bank import NOW, bag, exactly, row
 from tests.comparison import exact_rows
 
@@ -37,7 +39,7 @@ def cleansed(bank, key):
     )
 
 
-def test_each_transaction_gives_one_fact_row_with_the_keys_that_it_finds(lake, cleansed):
+def test_each_transaction_gives_one_fact_row_with_the_keys_it_finds(lake, cleansed, either_size):
     load.write_star(lake, *cleansed, NOW)
     star = Star.read(lake)
     keys = ("fact_transaction_id", "dim_account_id", "dim_customer_id", "dim_transaction_type_id")
@@ -75,7 +77,7 @@ def test_a_join_that_multiplies_rows_fails_the_load(lake, cleansed):
 def test_a_faulty_draft_is_not_published(lake, cleansed, spec, damage):
     draft = publish.new_draft(lake)
     load.write_star(draft, *cleansed, NOW)
-    draft.table(spec).rewrite(damage(draft.table(spec).read()))
+    draft.table(spec).overwrite(materialize(damage(draft.table(spec).read())))
     with pytest.raises(CheckFailed, match=spec.name):
         publish.publish(lake, draft)
     with pytest.raises(IncompleteTable):
@@ -103,6 +105,24 @@ def test_readers_see_one_whole_release_while_the_next_is_written(lake, cleansed)
     assert current_sizes() == (0, 1)
 
 
+def test_the_daily_job_never_shows_readers_a_gap_and_reuses_old_folders(lake, landing, key):
+    def sizes() -> tuple[int, int]:
+        star = Star.read(lake)
+        return star.dim_date.count(), star.fact_transactions.count()
+
+    landing.put("transactions_1.csv", "T1,001,2025-03-01,Fee,1")
+    run_daily(lake, landing.path, NOW, key, retries=0)
+    landing.put("transactions_2.csv", "T2,001,2025-03-02,Fee,1")
+    seen = []
+    watched = replace(lake, on_write=lambda spec: spec in STAR_TABLES and seen.append(sizes()))
+    run_daily(watched, landing.path, NOW, key, retries=0)
+    assert seen == [(1, 1)] * 5 and sizes() == (2, 2)
+
+    oldest = publish.releases(lake)[0].lake.root
+    assert publish.publish_star(lake, NOW).lake.root != oldest
+    assert publish.new_draft(lake).root == oldest
+
+
 def test_publishing_an_extract_switches_from_the_old_star_to_the_new(spark, data_root):
     extract = data_root / "sf0.001"
     [(old, new)] = exact_rows(

@@ -1,7 +1,7 @@
 """The streaming jobs, fed load by load from a staging table and made to replay their batches."""
 
 import itertools
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -11,6 +11,8 @@ from ledger_lake.sources import catalog
 from ledger_lake.sources.catalog import ACCOUNTS, TRANSACTIONS
 from ledger_lake.sources.replay import staged_stream
 from ledger_lake.streaming import alerts, totals, upserts
+from ledger_lake.streaming.runner import batch_load
+from ledger_lake.streaming.state import IndexedLog, serial_zone
 from ledger_lake.streaming.waiting import WaitingRoom
 from tests.bank import NOW, bag, exactly, march, row
 
@@ -107,12 +109,31 @@ def test_a_position_counts_early_transactions_and_restarts_at_a_new_report(lake,
     job()
     feeds.stage_accounts(row("001", march(1, 23)))
     job()
-    assert bag(table.read().drop("shard")) == exactly(("001", 100, FIRST, 2, 90))
+    assert bag(table.read().drop("next_due")) == exactly(("001", 100, FIRST, 2, 90))
 
     feeds.stage_accounts(row("001", march(2), balance=50), row("001", march(3), balance=None))
     feeds.stage_transactions(row("T2", march(4), transaction_date=str(SECOND), amount=-20))
     run_and_replay(lake, job)
-    assert bag(table.read().drop("shard")) == exactly(("001", 50, SECOND, 1, 30))
+    assert bag(table.read().drop("next_due")) == exactly(("001", 50, SECOND, 1, 30))
+
+
+def test_a_transaction_dated_ahead_counts_once_its_day_has_come(lake, feeds):
+    feeds.stage_accounts(row("001"))
+    feeds.stage_transactions(row("T1", transaction_date="2025-11-10", amount=-40))
+    for days_later, balance in ((0, 100), (3, 60)):
+        run_time = NOW + timedelta(days=days_later)
+        totals.keep_account_positions(lake, feeds.accounts, feeds.transactions, run_time)
+        assert bag(lake.table(totals.POSITIONS).read(), "current_balance") == exactly(balance)
+
+
+def test_a_search_of_the_state_reads_only_the_batches_that_may_hold_its_keys(bank, lake):
+    log = IndexedLog(lake, "seen", serial_zone("id"), id="string")
+    for batch in range(6):
+        log.write(batch, bank.frame("id string", [(f"T{batch}{n:03}",) for n in range(50)]))
+    keys = bank.frame("id string", [("T1007",), ("T4999",), ("T6000",)])
+    assert log.batches_holding(6, keys) == [batch_load(1), batch_load(4)]
+    assert bag(log.recall(6, keys)) == exactly("T1007")
+    assert log.recall(1, keys).isEmpty()
 
 
 def test_a_wait_ends_once_even_if_the_account_stream_lags(lake, feeds):

@@ -1,11 +1,13 @@
 """Stored tables and scratch space."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pytest
 
 from ledger_lake.errors import IncompleteTable
+from ledger_lake.operators.upsert import put_in_buckets
 from ledger_lake.quality.profile import inspect_table
 from ledger_lake.sources import files
 from ledger_lake.sources.catalog import INT_TRANSACTIONS, TableSpec
@@ -49,6 +51,19 @@ def test_replacing_partitions_drops_emptied_ones_and_leaves_the_others(bank, lak
     assert data_files(table.path)[f"day={THIRD}"] == before[f"day={THIRD}"]
 
 
+def test_a_bucketed_table_keeps_the_number_of_buckets_that_it_was_written_with(bank, lake):
+    spec = TableSpec("marts", "dealt", {"id": "int", "day": "date"}, bucket_by="id")
+    rows = bank.frame(COLUMNS, [(number, FIRST) for number in range(30)])
+    replace(lake, buckets=3).table(spec).overwrite(rows)
+    table, changed = lake.table(spec), bank.frame(COLUMNS, [(7, SECOND)])
+    before = data_files(table.path)
+
+    put_in_buckets(table, changed, table.partitions_of(changed))
+    after = data_files(table.path)
+    assert len(after) == 3 and sum(after[folder] != before[folder] for folder in before) == 1
+    assert bag(table.read()) == bag(rows.where("id != 7").union(changed))
+
+
 def test_any_table_can_be_inspected(bank, lake):
     long_text = "x" * 500
     rows = bank.frame("id int, note string", [(None, long_text)] * 3 + [(1, long_text)] * 9)
