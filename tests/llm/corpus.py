@@ -32,7 +32,8 @@ def edited(text: str, seed: int, n_edits: int) -> str:
     """The text with some words replaced, added or removed."""
     chance, words = random.Random(seed), text.split(" ")
     for number in range(n_edits):
-        place, (removes, adds) = chance.randrange(len(words)), chance.choice([(1, 1), (0, 1), (1, 0)])
+        place = chance.randrange(len(words))
+        removes, adds = chance.choice([(1, 1), (0, 1), (1, 0)])
         words[place : place + removes] = [f"new{seed}x{number}"] * adds
     return " ".join(words)
 

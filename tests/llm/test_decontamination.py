@@ -53,8 +53,9 @@ def test_edited_items_are_found_with_their_exact_distance(index, share, least_re
 
 
 def test_clean_texts_and_halves_of_items_are_left_alone(index):
-    halves = [half for _, item in ITEMS for half in (item[: len(item) // 2], item[len(item) // 2 :])]
-    texts = [prose(n, 500) for n in range(200)] + halves
+    texts = [prose(n, 500) for n in range(200)]
+    for _, item in ITEMS:
+        texts += [item[: len(item) // 2], item[len(item) // 2 :]]
     assert not any(index.find(pa.array(texts)).to_pylist())
 
 
@@ -71,7 +72,7 @@ def test_odd_rows_and_items_in_one_index_or_several(spark, index_bytes):
     docs, items = documents(spark, [*leaky, *odd_rows()]), benchmark(spark, items)
     found = find_leaks(docs, items, index_bytes=index_bytes).collect()
     assert len(found) == docs.count()
-    leaks = Counter((row.doc_id, *(leak.item_id for leak in row.leaks)) for row in found if row.leaks)
+    leaks = Counter((row.doc_id, *(leak[0] for leak in row.leaks)) for row in found if row.leaks)
     assert leaks == {(1, 1): 1, (2, 1, 2): 1, (None, 2): 2, (9004, None): 1, (9005, None): 1}
 
 

@@ -83,7 +83,7 @@ def test_damage_to_files_is_located_to_the_record(spark, tmp_path, no_broadcast)
 def test_odd_rows_and_empty_tables_have_defined_results(spark, tmp_path):
     one, size = record(1), len(record(1))
     trusted = trees(spark, tmp_path / "a", [("twice", one), ("empty", b""), ("two", one)])
-    odd = [("twice", one), ("twice", one), ("empty", None), (None, one), ("two", one), ("two", b"?")]
+    odd = [("twice", one)] * 2 + [("empty", None), (None, one), ("two", one), ("two", b"?")]
     assert sorted(map(tuple, audit(trusted, trees(spark, tmp_path / "b", odd)).collect())) == [
         ("empty", 0, 0, None, "intact"),
         ("twice", 0, size, None, "intact"),

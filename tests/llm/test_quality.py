@@ -45,7 +45,7 @@ def test_statistics_are_finite_and_do_not_depend_on_neighbours():
 
 
 def test_examples_are_bounded_and_leave_out_doubtful_labels(spark):
-    docs = documents(spark, [(n, f"text {n}") for n in range(6)] + [(1, "z"), (6, None), (None, "")])
+    docs = documents(spark, [(n, f"t{n}") for n in range(6)] + [(1, "z"), (6, None), (None, "")])
     marks = [(1, 1), (1, 1), (2, 0), (2, 1), (3, None), (4, 7), (None, 1), (6, 0), (99, 1)]
     examples = labelled_examples(docs, labels(spark, marks), most=10)
     assert sorted(map(tuple, examples.collect())) == [(1, 1, "z"), (6, 0, "")]

@@ -16,8 +16,9 @@ from ledger_lake.llm.secrets import CHARACTER_CLASSES, find_secrets, peak_entrop
 from tests.llm.corpus import documents, odd_rows
 
 RANDOM_KEY = "q7Zx2LmP9vRt4KsW8yBn3JdH6fGc"
+ASSIGNMENT = r"(?ai)(password|passwd|secret|token|api_?key)['\"]? *[:=] *['\"]?([\w+/.=-]+)"
 PLAIN_SHAPES = {
-    "assign": (r"(?ai)(password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?([\w+/.=-]+)", 2, 12),
+    "assign": (ASSIGNMENT, 2, 12),
     "access": ("AKIA[A-Z0-9]+", 0, 18),
     "hex": ("[0-9a-f]+", 0, 16),
 }
