@@ -22,13 +22,18 @@ from ledger_lake.llm.block_max import BlockMaxIndex, SparseRows
 from ledger_lake.llm.boosting import sigmoid
 from ledger_lake.llm.examples import labelled_examples
 from ledger_lake.llm.texts import per_text
-from ledger_lake.llm.words import plain_words
+from ledger_lake.llm.words import RunHasher, plain_words
 from ledger_lake.llm.workspace import Workspace
+from ledger_lake.operators.dedup import top_per_group
 
 _FOLDS = 5
 _OTHER_WORDS = 0
 # Added to every distance, so that an identical example has a large vote and not an infinite one.
 _LEAST_DISTANCE = 0.01
+# A term is at least this many times likelier in a toxic example than in another. With many examples
+# even a slight leaning is significant, and common words would crowd the vectors.
+_LEAST_LIFT = 8
+_FAMILY_SHINGLE = 5
 
 _VERDICT = "score double, evidence array<struct<doc_id bigint, label int, cosine double>>"
 
@@ -45,11 +50,12 @@ class Jury:
         self._index = BlockMaxIndex(vectors.take(self._order), len(idf))
 
     def vote(self, counts: SparseRows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per text, the toxic share of the vote, the nearest examples and their cosines."""
+        """Per text, the log odds of the vote, the nearest examples and their cosines."""
         places, cosines = self._index.search(tf_idf(counts, self._idf), self._size)
         nearest, say = self._order[places], 1 / (1 - cosines + _LEAST_DISTANCE)
-        shares = say / say.sum(axis=1, keepdims=True)
-        return (shares * self._labels[nearest]).sum(axis=1), nearest, cosines
+        # Each side starts with the vote of one example that has nothing in common with the text.
+        harmless, toxic = (1 + (say * (self._labels[nearest] == side)).sum(1) for side in (0, 1))
+        return np.log(toxic / harmless), nearest, cosines
 
 
 @dataclass(frozen=True)
@@ -65,13 +71,13 @@ class ToxicityModel:
 
     def judge(self, texts: pa.Array) -> pa.StructArray:
         """The score of each text, and the examples that voted on it."""
-        share, nearest, cosines = self.jury.vote(count_terms(texts, self.vocabulary))
+        vote, nearest, cosines = self.jury.vote(count_terms(texts, self.vocabulary))
         voters = nearest.ravel()
         evidence = to_struct(
             doc_id=self.doc_ids[voters], label=self.labels[voters], cosine=cosines.ravel()
         )
         return to_struct(
-            score=sigmoid(self.intercept + self.slope * share),
+            score=sigmoid(self.intercept + self.slope * vote),
             evidence=to_lists(np.arange(len(texts) + 1) * nearest.shape[1], evidence),
         )
 
@@ -86,13 +92,14 @@ def train_toxicity_model(
     """Learn from ``labels``, which has a ``doc_id`` and a ``label`` that is 1 for toxic documents.
 
     The model holds at most ``max_terms`` weights for each of at most ``max_examples`` documents, as
-    chosen by :func:`labelled_examples`. Document frequencies come from all of ``docs``. Without
-    examples every text scores 0.5, and with examples of one class only, close to that class.
+    chosen by :func:`labelled_examples`. Copies among them count once. Document frequencies come
+    from all of ``docs``. Without examples every text scores 0.5, and with examples of one class
+    only, close to that class.
     """
     with Workspace(docs.sparkSession) as workspace:
         fold = F.pmod(F.hash("doc_id"), F.lit(_FOLDS))
-        drawn = labelled_examples(docs, labels, max_examples).withColumn("fold", fold)
-        examples = workspace.keep(drawn)
+        drawn = _without_copies(labelled_examples(docs, labels, max_examples))
+        examples = workspace.keep(drawn.withColumn("fold", fold))
         vocabulary, chosen_without = _telling_words(examples, max_terms)
         counted = examples.select("doc_id", "label", "fold", _term_counts(vocabulary).alias("row"))
         sample = counted.select("doc_id", "label", "fold", "row.*").toArrow().sort_by("doc_id")
@@ -161,6 +168,25 @@ def _inverse_document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np
     return 1 + np.log((1 + frequency[_OTHER_WORDS]) / (1 + frequency))
 
 
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """One of the examples that share their label and their least shingle, as near copies do.
+
+    Otherwise every word of a toxic text that was often copied would seem to go with the label.
+    """
+
+    def least_shingles(texts: pa.Array) -> pa.Array:
+        words = plain_words(texts)
+        text, starts = owners(words.bounds), np.arange(len(words.starts))
+        ends = np.minimum(starts + _FAMILY_SHINGLE, words.bounds[text + 1])
+        whole = (ends - starts == _FAMILY_SHINGLE) | (starts == words.bounds[text])
+        least = np.full(len(texts), np.iinfo(np.uint64).max, dtype=np.uint64)
+        np.minimum.at(least, text[whole], RunHasher(words.hashes()).of(starts, ends)[whole])
+        return pa.array(least.view(np.int64))
+
+    related = examples.withColumn("family", per_text(least_shingles, "bigint", "text"))
+    return top_per_group(related, ["family", "label"], ["doc_id"], 1, "place")
+
+
 def _telling_words(examples: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
     """The words that go with toxic examples, and per word and fold whether the others show it."""
 
@@ -210,8 +236,9 @@ def _significance(holders: Column, total: Row) -> Column:
         + likelihood(n_toxic - holders["toxic"], n_examples - holders["all"])
         - likelihood(n_toxic, n_examples)
     )
-    raises_rate = holders["toxic"] * n_examples > n_toxic * holders["all"]
-    return F.when(raises_rate, gain - F.log(n_examples)).otherwise(0.0)
+    harmless_holders = holders["all"] - holders["toxic"]
+    lifts = holders["toxic"] * (n_examples - n_toxic) >= _LEAST_LIFT * harmless_holders * n_toxic
+    return F.when(lifts & (gain > 0), gain - F.log(n_examples)).otherwise(0.0)
 
 
 def _calibrate(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
