@@ -153,7 +153,7 @@ def peak_entropy(run: Column, characters: CharacterClass) -> Column:
     def slide(symbols: Column, window: Column, position: Column) -> Column:
         enters, leaves = symbols[position], F.coalesce(F.get(symbols, position - width), F.lit(-1))
         rising, falling = window["counts"][enters], F.get(window["counts"], leaves)
-        lost = F.zeroifnull(terms[falling] - terms[falling - 1])
+        lost = F.zeroifnull(F.get(terms, falling) - F.get(terms, falling - 1))
         change = F.when(enters == leaves, 0.0).otherwise(terms[rising + 1] - terms[rising] - lost)
         counts = F.transform(
             window["counts"],
