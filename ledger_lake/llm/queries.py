@@ -80,7 +80,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without its repeated passages: what went, and a digest of what is left."""
     cut = remove_repeats(read_table(spark, data_dir, "documents"), single_spaces=True)
     digest = F.sha2("text", 256).alias("kept_sha256")
-    return cut.select("doc_id", "n_words", "n_removed", digest, "removed")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
