@@ -12,7 +12,7 @@ from datetime import UTC, date, datetime, timedelta
 
 from ledger_lake.errors import LakeError
 from ledger_lake.functions.pii import SecretKey
-from ledger_lake.maintenance import backfill, compaction
+from ledger_lake.maintenance import backfill, compaction, recall, retention
 from ledger_lake.marts import MARTS, Warehouse, write_marts
 from ledger_lake.plans import daily, ingest, load, marks, publish, quarantine, transform
 from ledger_lake.plans.cleanse import ALLOWED_ACCOUNT_TYPES
@@ -136,6 +136,17 @@ def _backfill(lake: Lake, options: Namespace) -> None:
     )
 
 
+def _recall(lake: Lake, options: Namespace) -> None:
+    """Withdraw faulty files from every layer, falling back on each record's other deliveries."""
+    recall.recall_files(lake, options.files, options.run_time, _key(lake), options.account_types)
+
+
+def _purge(lake: Lake, options: Namespace) -> None:
+    """Delete the old staged rows that no rebuild needs."""
+    files = retention.purge_staging(lake, options.cut_off, options.account_types)
+    files.groupBy("table_name").sum().show(truncate=False)
+
+
 def _compact(lake: Lake, options: Namespace) -> None:
     """Merge the small files of the fact."""
     rewritten = compaction.compact(lake.table(catalog.FACT_TRANSACTIONS), options.file_bytes)
@@ -225,6 +236,12 @@ def _parser() -> ArgumentParser:
     add("first_day", type=date.fromisoformat, help="as yyyy-mm-dd")
     add("last_day", type=date.fromisoformat, help="as yyyy-mm-dd, included")
 
+    add = command("recall", _recall, types).add_argument
+    add("files", nargs="+", metavar="FILE", help="the bare name of a staged file")
+
+    add = command("purge", _purge, types).add_argument
+    add("cut_off", type=_moment, help="the ISO time before which a staged row counts as old")
+
     add = command("compact", _compact).add_argument
     add("--file-bytes", type=int, default=compaction.TARGET_FILE_BYTES, help="the size to aim for")
 

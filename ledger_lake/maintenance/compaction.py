@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_lake.errors import CheckFailed
-from ledger_lake.operators.frames import shuffle_width
+from ledger_lake.operators.frames import fingerprint, shuffle_width
 from ledger_lake.operators.lookup import lookup
 from ledger_lake.sources.scratch import Scratch
-from ledger_lake.sources.tables import Table, partition_name
+from ledger_lake.sources.tables import Table
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
@@ -16,8 +16,8 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
     """Rewrite each partition that has more files than its size calls for, and return these.
 
     Merged files take less room than their parts, which can call for fewer files still. So this goes
-    on until no partition shrinks. Nested partitions are named by their values, joined with slashes.
-    Fails if the rewritten partitions do not hold exactly the rows that they held before.
+    on until no partition shrinks. Fails if the rewritten partitions do not hold exactly the rows
+    that they held before.
     """
     if target_bytes <= 0:
         raise ValueError("the target file size must be positive")
@@ -41,7 +41,7 @@ def partition_files(table: Table) -> DataFrame:
 
 
 def _merge_files(table: Table, sized: DataFrame, target_bytes: int) -> list[str]:
-    folder = F.concat_ws("/", *map(partition_name, table.spec.partition_by))
+    folder = table.partition()
     needed = F.ceil(F.col("bytes") / target_bytes).alias("_files")
     fragmented = sized.where(F.col("files") > needed)
     partitions, size = fragmented.agg(F.collect_list(folder), F.sum("bytes")).first()
@@ -49,7 +49,7 @@ def _merge_files(table: Table, sized: DataFrame, target_bytes: int) -> list[str]
         return []
     chosen = folder.isin(partitions)
     rows = table.read().where(chosen)
-    before = _fingerprint(rows)
+    before = fingerprint(rows)
 
     tasks = max(shuffle_width(rows), 4 * size // target_bytes)
     file_no = F.pmod(F.xxhash64(table.spec.key), "_files")
@@ -57,11 +57,6 @@ def _merge_files(table: Table, sized: DataFrame, target_bytes: int) -> list[str]
     arranged = lookup(rows.withColumn("_folder", folder), plan, "_folder", "inner")
     table.replace_partitions(arranged.repartition(tasks, "_folder", file_no), (), rebalance=False)
 
-    if _fingerprint(table.read().where(chosen)) != before:
+    if fingerprint(table.read().where(chosen)) != before:
         raise CheckFailed(f"compaction has changed the rows of {table.path}")
     return partitions
-
-
-def _fingerprint(rows: DataFrame) -> tuple:
-    """The row count and the sum of the rows' hashes, neither of which depends on their order."""
-    return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first())

@@ -107,7 +107,7 @@ def start_fact(lake: Lake, staged: DataFrame, links: DataFrame, run_time: dateti
     with Scratch(lake.spark) as scratch:
         transactions = scratch.keep(versioned_transactions(staged, run_time))
         fact = star.fact_by_day(transactions, links, run_time, carry=[VERSION])
-        dimensions = _own_dimensions(lake, transactions)
+        dimensions = own_dimensions(lake, transactions)
         lake.write_all(
             [
                 *(partial(table.overwrite, rows) for table, rows in dimensions),
@@ -148,7 +148,7 @@ def merge_fact(
             found, days = scratch.keep_and_measure(found, days_of)
             return partial(repair.with_repairs, repairs=found, run_time=run_time), days
 
-        additions = (partial(_add_missing, *each) for each in _own_dimensions(lake, transactions))
+        additions = (partial(_add_missing, *each) for each in own_dimensions(lake, transactions))
         (changes, changed), (amend, repaired), *_ = lake.write_all(
             [find_changes, find_repairs, *additions]
         )
@@ -207,7 +207,8 @@ def _put_everywhere(lake: Lake, newer: DataFrame, *targets: _Target, last: _Targ
     return count
 
 
-def _own_dimensions(lake: Lake, transactions: DataFrame) -> list[tuple[Table, DataFrame]]:
+def own_dimensions(lake: Lake, transactions: DataFrame) -> list[tuple[Table, DataFrame]]:
+    """The two dimensions that are made from transactions, each with the members of these."""
     return [
         (lake.table(catalog.DIM_DATE), star.date_dimension(transactions)),
         (lake.table(catalog.DIM_TRANSACTION_TYPE), star.type_dimension(transactions)),

@@ -1,24 +1,29 @@
-"""The merge, repair and backfill jobs, each run on an extract.
+"""The merge, repair, backfill, recall and purge jobs, each run on an extract.
 
 The merges start from the tables as they stood before the last quarter, and take that quarter's
 deliveries in two batches.
 """
 
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_lake.extract import LAST_QUARTER, RUN_TIME, Extract
-from ledger_lake.maintenance import backfill, merge, repair
+from ledger_lake.maintenance import backfill, merge, recall, repair, retention
 from ledger_lake.operators.frames import union_all
 from ledger_lake.operators.upsert import VERSION, classify_changes
 from ledger_lake.plans import cleanse
-from ledger_lake.plans.load import write_fact
+from ledger_lake.plans.ingest import import_history
+from ledger_lake.plans.load import write_fact, write_star
+from ledger_lake.plans.transform import rebuild_cleansed_layer
 from ledger_lake.sources.catalog import (
     ACCOUNTS,
+    CLEANSED_TABLES,
     CUSTOMERS,
     FACT_TRANSACTIONS,
+    FEEDS,
     INT_ACCOUNTS,
     INT_CUSTOMERS,
     TRANSACTIONS,
@@ -28,6 +33,8 @@ from ledger_lake.sources.scratch import materialize
 MID_QUARTER = datetime(2025, 8, 16, tzinfo=UTC)
 BACKFILL_DAYS = (date(2025, 1, 1), date(2025, 3, 31))
 BACKFILL_TYPES = (*cleanse.ALLOWED_ACCOUNT_TYPES, "credit")
+# The names of the files for 10 to 16 March 2025, a week in which the feeds were faulty.
+RECALLED_FILES = "_2025031[0-6]_"
 
 
 def int_customers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +103,42 @@ def fact_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def file_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact rows that the recall of a faulty week's files leaves ``removed`` or ``restated``."""
+    extract = Extract(spark, data_dir)
+    lake = extract.lake
+
+    def build_tables() -> None:
+        rebuild_cleansed_layer(lake, RUN_TIME, extract.key, staged=extract.staged)
+        write_star(lake, *(lake.table(spec).read() for spec in CLEANSED_TABLES), RUN_TIME)
+
+    def fact_values(name: str) -> DataFrame:
+        fact = extract.written(FACT_TRANSACTIONS).drop("fact_transaction_id", "dim_date_id")
+        return fact.select("transaction_id", F.struct(*fact.columns[1:]).alias(name))
+
+    lake.write_all([build_tables, partial(_copy_staging, extract)])
+    start = materialize(fact_values("before"))
+    files = union_all(extract.staged(feed).select("source_file") for feed in FEEDS)
+    faulty = files.where(F.col("source_file").rlike(RECALLED_FILES)).distinct().collect()
+    recall.recall_files(lake, [file.source_file for file in faulty], RUN_TIME, extract.key)
+
+    outcome = F.when(F.isnull("after"), "removed").otherwise("restated").alias("outcome")
+    compared = start.join(fact_values("after"), "transaction_id", "left")
+    return compared.where("NOT before <=> after").select("transaction_id", outcome, "after.*")
+
+
+def staging_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per staged file, what is left when rows from before the last quarter are purged."""
+    extract = Extract(spark, data_dir)
+    _copy_staging(extract)
+    return retention.purge_staging(extract.lake, LAST_QUARTER)
+
+
+def _copy_staging(extract: Extract) -> None:
+    lake = extract.lake
+    lake.write_all(partial(import_history, lake, feed, extract.staged(feed)) for feed in FEEDS)
+
+
 def _last_quarter_batches(staged: DataFrame) -> list[DataFrame]:
     ingested = F.col("ingestion_timestamp")
     return [

@@ -68,7 +68,7 @@ def merge_new_loads(
         with Scratch(lake.spark) as scratch:
             affected, cleansed = lake.write_all(
                 [
-                    partial(scratch.keep, _affected_accounts(lake, customers, accounts)),
+                    partial(scratch.keep, affected_accounts(lake, customers, accounts)),
                     lake.table(catalog.INT_TRANSACTIONS).read,
                 ]
             )
@@ -80,7 +80,7 @@ def merge_new_loads(
     drain(side_by_side(**streams), lake, "merge_new_loads", merge_batch)
 
 
-def _affected_accounts(lake: Lake, customers: DataFrame, accounts: DataFrame) -> DataFrame:
+def affected_accounts(lake: Lake, customers: DataFrame, accounts: DataFrame) -> DataFrame:
     """The accounts that staged rows name, or whose owner they do. Only these can gain a link."""
     owners = customers.select(F.trim("customer_id").alias("customer_id"))
     owned = lake.table(catalog.DIM_ACCOUNTS).read().join(owners.distinct(), "customer_id")

@@ -25,3 +25,8 @@ def labels(spark: SparkSession, name: str, values: Iterable[str]) -> DataFrame:
 def shuffle_width(rows: DataFrame) -> int:
     """The number of partitions that the session shuffles into."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fingerprint(rows: DataFrame) -> tuple:
+    """The row count and the sum of the rows' hashes, neither of which depends on their order."""
+    return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first())

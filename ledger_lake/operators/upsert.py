@@ -29,10 +29,12 @@ def newer_than_stored(table: Table, updates: DataFrame, keys: DataFrame) -> Data
     return updates.join(stored, key, "left").where(is_newer).drop("_stored")
 
 
-def put_in_buckets(table: Table, rows: DataFrame, buckets: Collection[str]) -> None:
-    """Insert or replace rows by the key that a table is bucketed by, given their buckets."""
-    key = table.spec.bucket_by
-    kept = table.read_or_empty(buckets).join(rows.select(key), key, "left_anti")
+def put_in_buckets(
+    table: Table, rows: DataFrame, buckets: Collection[str], replacing: DataFrame | None = None
+) -> None:
+    """Put rows in the given buckets, in place of those with the same keys or the keys named."""
+    key, replacing = table.spec.bucket_by, rows if replacing is None else replacing
+    kept = table.read_or_empty(buckets).join(replacing.select(key), key, "left_anti")
     table.replace_partitions(kept.unionByName(rows.select(*kept.columns)), buckets)
 
 

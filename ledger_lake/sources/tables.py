@@ -37,7 +37,7 @@ class Table:
     buckets: int = DEFAULT_BUCKETS
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those of some partitions.
+        """All rows, or those of some top-level partitions.
 
         Refuses a table whose overwrite never finished, lest a part pass for all.
         """
@@ -70,15 +70,13 @@ class Table:
         return replace(self, spec=self.spec.with_columns(**further))
 
     def partition(self) -> Column:
-        """The name of a row's top-level partition; null if the table has no partitions."""
+        """The name of a row's partition: the values of its folders, joined with slashes."""
         if self.spec.bucket_by:
             return self._bucket(self._stored_buckets())
-        if self.spec.partition_by:
-            return partition_name(self.spec.partition_by[0])
-        return F.lit(None).cast("string")
+        return _partition_name(*self.spec.partition_by)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The top-level partitions that rows belong to: one short text per folder."""
+        """The partitions that rows belong to: one short text per folder."""
         return sorted(row[0] for row in rows.select(self.partition()).distinct().collect())
 
     def in_partitions(self, partitions: Collection[str]) -> Column:
@@ -118,15 +116,24 @@ class Table:
         """
         written_to = F.collect_set(self.partition())
         filled = self._write(rows, written_to, dynamic=True, rebalance=rebalance)
-        column = self._layout().partition_by[0]
         for emptied in sorted(set(partitions) - set(filled)):
-            self.spark.sql(
-                f"INSERT OVERWRITE {{table}} PARTITION (`{column}` = {{emptied}}) "
-                f"SELECT * EXCEPT (`{column}`) FROM {{nothing}}",
-                table=self._relation(),
-                emptied=None if emptied == _NULL_PARTITION else emptied,
-                nothing=replace(self, spec=self._layout())._empty(),
-            )
+            self._empty_partition(emptied)
+
+    def _empty_partition(self, partition: str) -> None:
+        """Overwrite one partition with no rows, which leaves no folder for it."""
+        columns = [f"`{name}`" for name in self._layout().partition_by]
+        values = {f"at{n}": text for n, text in enumerate(partition.split("/", len(columns) - 1))}
+        address = ", ".join(
+            f"{column} = NULL" if text == _NULL_PARTITION else f"{column} = {{{level}}}"
+            for column, (level, text) in zip(columns, values.items())
+        )
+        self.spark.sql(
+            f"INSERT OVERWRITE {{table}} PARTITION ({address}) "
+            f"SELECT * EXCEPT ({', '.join(columns)}) FROM {{nothing}}",
+            table=self._relation(),
+            nothing=replace(self, spec=self._layout())._empty(),
+            **values,
+        )
 
     def _layout(self) -> TableSpec:
         """The table as it lies in its folders, where the bucket is a partition column."""
@@ -147,7 +154,7 @@ class Table:
     def _scan(self, partitions: Collection[str] | None) -> DataFrame:
         rows = self._relation()
         if partitions is not None:
-            rows = rows.where(partition_name(self._layout().partition_by[0]).isin(list(partitions)))
+            rows = rows.where(_partition_name(self._layout().partition_by[0]).isin([*partitions]))
         return rows.select(*self.spec.columns)
 
     def _empty(self) -> DataFrame:
@@ -237,6 +244,6 @@ class LoadLog(Table):
         return Table(self.spark, path, spec)
 
 
-def partition_name(column: str) -> Column:
-    """The value of a partition column as the text that its folder is named by."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION))
+def _partition_name(*columns: str) -> Column:
+    texts = (F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)) for name in columns)
+    return F.concat_ws("/", *texts)
