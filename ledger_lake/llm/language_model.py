@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledger_lake.llm.arrays import count_distinct, owners, runs
-from ledger_lake.llm.tally import BLOCK_BYTES, KEYS_PER_RANGE, Block, TokenisedCorpus
+from ledger_lake.llm.tally import Block, Sizes, TokenisedCorpus
 from ledger_lake.llm.words import mix
 from ledger_lake.llm.workspace import Workspace
 from ledger_lake.sources.scratch import materialize
@@ -40,11 +40,7 @@ class _Training:
 
 
 def score_texts(
-    docs: DataFrame,
-    is_training: Column,
-    order: int = 3,
-    block_bytes: int = BLOCK_BYTES,
-    keys_per_range: int = KEYS_PER_RANGE,
+    docs: DataFrame, is_training: Column, order: int = 3, sizes: Sizes = Sizes()
 ) -> DataFrame:
     """Learn from the rows where ``is_training`` is true, and score all rows.
 
@@ -62,7 +58,7 @@ def score_texts(
     docs = docs.observe(seen, F.count_if("trains").alias("n_docs"))
 
     with Workspace(docs.sparkSession) as workspace:
-        corpus = TokenisedCorpus(docs, workspace, block_bytes, keys_per_range)
+        corpus = TokenisedCorpus(docs, workspace, sizes)
         tallies = [corpus.tally(partial(_count_grams, size)) for size in range(1, order + 1)]
         training = _Training(seen.get["n_docs"], tallies[0].grand_total, tallies[0].n_keys)
 

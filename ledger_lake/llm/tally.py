@@ -5,11 +5,15 @@ once into blocks of whole documents. Each block sums its own n-grams and sends e
 fingerprints, as one row, to the task that totals that range. The totals return in the order in
 which they were asked for, so neither positions nor keys travel back. That costs about nine bytes
 per distinct n-gram of a block, and even the commonest n-gram is sent only once per block.
+
+A large corpus has so many ranges that such rows would be nearly empty. Its blocks then ask relays,
+each of which merges the requests of many blocks for a wide range and asks on in narrower ones. Each
+level of relays serves a corpus some thousand times larger.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -24,9 +28,17 @@ from ledger_lake.llm.words import split_words
 from ledger_lake.llm.workspace import Workspace
 from ledger_lake.operators.frames import shuffle_width, union_all
 
-# Both bound the memory of a task. Larger values make fewer and fuller rows in the shuffle.
-BLOCK_BYTES = 4 << 20
-KEYS_PER_RANGE = 1 << 20
+_REQUEST = "asker bigint, key_range bigint, keys binary, counts binary"
+_ANSWER = "asker bigint, key_range bigint, totals binary"
+
+
+@dataclass(frozen=True)
+class Sizes:
+    """How the work is cut up. The first two bound a task's memory; none shows in a result."""
+
+    block_bytes: int = 4 << 20
+    keys_per_task: int = 1 << 20
+    ranges_per_asker: int = 4096
 
 
 @dataclass(frozen=True)
@@ -54,16 +66,11 @@ class Tally:
 class TokenisedCorpus:
     """The blocks of a corpus, stored in a workspace."""
 
-    def __init__(
-        self,
-        docs: DataFrame,
-        workspace: Workspace,
-        block_bytes: int = BLOCK_BYTES,
-        keys_per_range: int = KEYS_PER_RANGE,
-    ):
+    def __init__(self, docs: DataFrame, workspace: Workspace, sizes: Sizes = Sizes()):
         def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from (_store(batch[rows]) for rows in slices(batch["text"], block_bytes))
+                for rows in slices(batch["text"], sizes.block_bytes):
+                    yield _store(batch[rows])
 
         docs = docs.select(F.struct(*docs.drop("text").columns).alias("doc"), whole_text())
         stored = (
@@ -74,39 +81,21 @@ class TokenisedCorpus:
         self._blocks, size = workspace.keep_and_measure(
             blocks.withColumn("block", F.monotonically_increasing_id()), F.sum("size")
         )
-        self._workspace = workspace
-        self._n_ranges = max(math.ceil((size or 0) / keys_per_range), shuffle_width(docs))
+        self._workspace, self._fan_out = workspace, sizes.ranges_per_asker
+        self._n_ranges = max(math.ceil((size or 0) / sizes.keys_per_task), shuffle_width(docs))
 
     def tally(self, count: Callable[[Block], tuple[np.ndarray, np.ndarray]]) -> Tally:
         """Total the counts of all blocks. ``count`` gives ascending 64-bit keys and their counts.
 
         A count of zero asks for a key's total without adding to it.
         """
-        n_ranges = self._n_ranges
+        n_ranges = min(self._fan_out, self._n_ranges)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in (row for batch in batches for row in batch.to_struct_array()):
-                keys, counts = count(_load(row))
-                key_range = ((keys >> 32) * np.uint64(n_ranges) >> 32).view(np.int64)
-                bounds = runs(key_range)
-                yield pa.record_batch(
-                    {
-                        "block": pa.repeat(row["block"], len(bounds) - 1),
-                        "key_range": key_range[bounds[:-1]],
-                        "keys": _packed(bounds, keys),
-                        "counts": _packed(bounds, counts),
-                    }
-                )
-
-        asked = self._blocks.mapInArrow(
-            ask, "block bigint, key_range bigint, keys binary, counts binary"
-        )
-        answers = asked.groupBy("key_range").applyInArrow(
-            _total_range, "block bigint, key_range bigint, totals binary, n_keys bigint, sum bigint"
-        )
-        sums = F.array(*(F.zeroifnull(F.sum(name)) for name in ("n_keys", "sum")))
-        totals, (n_keys, grand_total) = self._workspace.keep_and_measure(answers, sums)
-        return Tally(totals.drop("n_keys", "sum"), n_keys, grand_total)
+                yield _requests(row["block"], *count(_load(row)), n_ranges)
+
+        return self._answer(self._blocks.mapInArrow(ask, _REQUEST), n_ranges)
 
     def with_totals(
         self,
@@ -118,19 +107,43 @@ class TokenisedCorpus:
         n_tallies = len(tallies)
 
         def on_block(stored: pa.Table, answers: pa.Table) -> pa.Table:
-            totals = [[np.empty(0, dtype=np.int64)] for _ in range(n_tallies)]
-            answers = answers.sort_by("key_range")
-            for number, packed in zip(answers["tally"].to_pylist(), answers["totals"]):
-                totals[number].append(unpack(packed).astype(np.int64))
+            of_each = (answers.filter(pc.field("tally") == number) for number in range(n_tallies))
             block = _load(stored.to_struct_array()[0])
-            return pa.table(compute(block, [np.concatenate(parts) for parts in totals]))
+            return pa.table(compute(block, list(map(_in_key_order, of_each))))
 
         answers = union_all(
             tally.totals.withColumn("tally", F.lit(number)) for number, tally in enumerate(tallies)
         )
-        together = self._blocks.groupBy("block").cogroup(answers.groupBy("block"))
+        together = self._blocks.groupBy("block").cogroup(answers.groupBy("asker"))
         return together.applyInArrow(on_block, schema)
 
+    def _answer(self, asked: DataFrame, n_ranges: int) -> Tally:
+        """Answer requests for that many ranges: directly if one fits a task, or else by relays."""
+        if n_ranges == self._n_ranges:
+            returns = f"{_ANSWER}, n_keys bigint, sum bigint"
+            answers = asked.groupBy("key_range").applyInArrow(_total_range, returns)
+            sums = F.array(*(F.zeroifnull(F.sum(name)) for name in ("n_keys", "sum")))
+            totals, (n_keys, grand_total) = self._workspace.keep_and_measure(answers, sums)
+            return Tally(totals.drop("n_keys", "sum"), n_keys, grand_total)
+
+        def ask_on(requests: pa.Table) -> pa.Table:
+            keys, counts, _ = _merge(requests)
+            return pa.table(_requests(requests["relay"][0], keys, counts, narrower))
+
+        def hand_back(requests: pa.Table, answers: pa.Table) -> pa.Table:
+            _, _, key_numbers = _merge(requests)
+            return _answers(requests, _in_key_order(answers)[key_numbers])
+
+        narrower = min(n_ranges * self._fan_out, self._n_ranges)
+        per_range = F.lit(math.ceil(self._n_ranges / n_ranges))
+        relay = F.col("key_range") * per_range + F.pmod(F.xxhash64("asker"), per_range)
+        with Workspace(asked.sparkSession) as relaying:
+            relays = relaying.keep(asked.withColumn("relay", relay)).groupBy("relay")
+            relayed = self._answer(relays.applyInArrow(ask_on, _REQUEST), narrower)
+            both = relays.cogroup(relayed.totals.groupBy("asker"))
+            totals = self._workspace.keep(both.applyInArrow(hand_back, _ANSWER))
+        return replace(relayed, totals=totals)
+
 
 def _store(batch: pa.RecordBatch) -> pa.RecordBatch:
     words = split_words(pc.ascii_lower(batch["text"]))
@@ -158,19 +171,46 @@ def _packed(bounds: np.ndarray, numbers: np.ndarray) -> pa.Array:
     return pa.array([pack(numbers[start:end]) for start, end in pairwise(bounds)], pa.binary())
 
 
-def _total_range(asked: pa.Table) -> pa.Table:
-    """Answer all blocks that ask for one range. The first answer carries the range's statistics."""
-    keys = [unpack(packed) for packed in asked["keys"]]
-    counts = np.concatenate([unpack(packed) for packed in asked["counts"]])
-    _, key_numbers = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.bincount(key_numbers, counts).astype(np.int64)
-    is_first = np.arange(len(asked)) == 0
-    return pa.table(
+def _requests(
+    asker: pa.Scalar, keys: np.ndarray, counts: np.ndarray, n_ranges: int
+) -> pa.RecordBatch:
+    """A row for each range that holds any of the ascending keys."""
+    key_range = ((keys >> 32) * np.uint64(n_ranges) >> 32).view(np.int64)
+    bounds = runs(key_range)
+    return pa.record_batch(
         {
-            "block": asked["block"],
-            "key_range": asked["key_range"],
-            "totals": _packed(bounds_of(list(map(len, keys))), totals[key_numbers]),
-            "n_keys": is_first * np.count_nonzero(totals),
-            "sum": is_first * totals.sum(),
+            "asker": pa.repeat(asker, len(bounds) - 1),
+            "key_range": key_range[bounds[:-1]],
+            "keys": _packed(bounds, keys),
+            "counts": _packed(bounds, counts),
         }
     )
+
+
+def _merge(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys of some requests, their summed counts, and the number of each key asked."""
+    keys, counts = (np.concatenate([*map(unpack, requests[name])]) for name in ("keys", "counts"))
+    distinct, key_numbers = np.unique(keys.astype(np.uint64, copy=False), return_inverse=True)
+    return distinct, np.bincount(key_numbers, counts).astype(np.int64), key_numbers
+
+
+def _answers(requests: pa.Table, totals: np.ndarray) -> pa.Table:
+    bounds = bounds_of([len(unpack(keys)) for keys in requests["keys"]])
+    return requests.select(["asker", "key_range"]).append_column("totals", _packed(bounds, totals))
+
+
+def _total_range(requests: pa.Table) -> pa.Table:
+    """Answer all who ask for one range. The first answer carries the range's statistics."""
+    _, totals, key_numbers = _merge(requests)
+    is_first = np.arange(len(requests)) == 0
+    return (
+        _answers(requests, totals[key_numbers])
+        .append_column("n_keys", pa.array(is_first * np.count_nonzero(totals)))
+        .append_column("sum", pa.array(is_first * totals.sum()))
+    )
+
+
+def _in_key_order(answers: pa.Table) -> np.ndarray:
+    """The totals that one asker got."""
+    parts = map(unpack, answers.sort_by("key_range")["totals"])
+    return np.concatenate([np.empty(0, dtype=np.uint64), *parts]).view(np.int64)

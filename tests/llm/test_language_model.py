@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledger_lake.llm.language_model import score_texts
+from ledger_lake.llm.tally import Sizes
 from tests.llm.corpus import documents, odd_rows, prose, words_of
 
 END = None
@@ -66,13 +67,13 @@ def phrases():
     return [(n, " ".join(prose(n * k % 97, 4) for k in range(1, 15))) for n in range(1, 150)]
 
 
-@pytest.mark.parametrize("order, sizes", [(3, (2000, 500)), (2, ())])
+@pytest.mark.parametrize("order, sizes", [(3, Sizes(2000, 500)), (2, Sizes(5000, 2000, 3))])
 def test_scores_equal_brute_force_however_the_corpus_is_cut(spark, order, sizes):
     def in_order(results):
         return sorted(results, key=lambda row: (str(row[0]), row[4]))
 
     rows = [*phrases(), *odd_rows()]
-    scores = score_texts(documents(spark, rows), is_training(), order, *sizes).collect()
+    scores = score_texts(documents(spark, rows), is_training(), order, sizes).collect()
     for got, wanted in zip(in_order(scores), in_order(brute_force(rows, order)), strict=True):
         assert got[:4] == wanted[:4]
         assert got.base_score == pytest.approx(wanted[4], rel=1e-12)
