@@ -5,6 +5,8 @@ is a folder with the tables ``documents``, ``labels`` and ``benchmark``. All sta
 return the columns that they were given, extra ones included, and no rows give no rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from ledger_lake.llm.jaccard import drop_near_duplicates
 from ledger_lake.llm.quality import quality_score
 from ledger_lake.llm.queries import GOOD_FROM, multilingual_vocabulary, quality_model, read_table
 from ledger_lake.llm.secrets import find_secrets, redact
-from ledger_lake.sources.scratch import Scratch, materialize
+from ledger_lake.session import build_session
+from ledger_lake.sources.scratch import Scratch, materialize, temporary_results
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -83,3 +86,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for stage in filters:
             docs = scratch.keep(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and write the tokens to a new Parquet table."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output", help="the folder to create")
+    options = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    with temporary_results(spark):
+        run(spark, options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
