@@ -4,10 +4,10 @@ Every window of k words is an edge, from its first k - 1 words to its last k - 1
 a walk. The passages to remove are the edges that are walked more than once.
 
 1. Walks are cut into stretches of edges with the same minimizer (Chikhi, Limasset and Medvedev,
-   2016). Equal edges have equal minimizers, so a stretch whose minimizer is unique is dropped, and
-   one whose minimizer only occurs in equal stretches stays whole. Only where the graph branches
-   are edges counted one by one.
-2. A join glues the repeated pieces together wherever the graph does not branch.
+   2016). Equal edges have equal minimizers, so a stretch whose minimizer is unique is dropped. One
+   that occurs again is repeated as a whole. Only where different stretches share a minimizer, and
+   so the graph branches, are edges counted one by one, in a single occurrence of each stretch.
+2. A join glues the repeated stretches, and the repeated edges, into paths without a branch.
 3. Edges are told apart by 64-bit fingerprints, which do collide in a large corpus. So the words at
    each path's source coordinates are read back, and a path counts only if they occur twice.
 """
@@ -22,7 +22,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledger_lake.llm.arrays import bounds_of, owners, ranges, runs, to_lists, to_struct
+from ledger_lake.llm.arrays import (
+    bounds_of,
+    count_distinct,
+    owners,
+    ranges,
+    runs,
+    to_lists,
+    to_struct,
+)
 from ledger_lake.llm.texts import per_slice, row_key, whole_text
 from ledger_lake.llm.words import RunHasher, Words, split_words
 from ledger_lake.llm.workspace import Workspace
@@ -45,43 +53,59 @@ def remove_repeats(docs: DataFrame, window: int = 35, single_spaces: bool = Fals
     docs = docs.select(
         F.col("doc_id").cast("bigint"), row_key().alias("key"), whole_text().alias("text")
     )
-    texts = docs.drop("doc_id")
     with Workspace(docs.sparkSession) as workspace:
-        paths = workspace.keep(_compact(_repeated_pieces(texts, window, workspace)))
-        verified = materialize(_verify(texts, paths, window))
+        paths = materialize(_compact(_repeated_pieces(docs.drop("doc_id"), window, workspace)))
 
     returns = (
         "doc_id bigint, n_words bigint, n_removed bigint, "
         "removed array<struct<start bigint, end bigint>>, text string"
     )
-    marked = docs.join(verified.hint("shuffle_hash"), "key", "left").drop("key")
+    marked = _verify(docs.join(paths.hint("shuffle_hash"), "key", "left"), window)
     return marked.mapInArrow(per_slice(partial(_cut, window, single_spaces)), returns)
 
 
 def _repeated_pieces(texts: DataFrame, window: int, workspace: Workspace) -> DataFrame:
     """Where repeated edges lie: from the one at word ``start`` up to the one at ``end``.
 
-    Each piece has its ``multiplicity``, and says if walks come to it from different edges.
+    A piece is a ``whole`` stretch or one edge. It has its ``multiplicity``, and ``merges`` if its
+    occurrences do not all follow the same piece.
     """
-
-    def repeated(rows: DataFrame, by: str, varying: str, flag: str) -> DataFrame:
-        differs = (F.min(varying) != F.max(varying)).alias(flag)
-        counts = rows.groupBy(by).agg(F.count("*").alias("multiplicity"), differs)
-        counts = steps.keep(counts.where(F.col("multiplicity") > 1))
-        return workspace.keep(lookup(rows, counts, by, "inner").drop(by, varying))
-
-    with Workspace(texts.sparkSession) as steps:
-        returns = f"{_PLACE}, minimizer bigint, spelling bigint"
-        stretches = steps.keep(texts.mapInArrow(per_slice(partial(_stretches, window)), returns))
-        stretches = repeated(stretches, "minimizer", "spelling", "branches")
-
-    with Workspace(texts.sparkSession) as steps:
-        branching = stretches.where("branches").groupBy("key").agg(_spans())
-        to_edges = per_slice(partial(_edges, window))
-        edges = texts.join(branching.hint("shuffle_hash"), "key")
-        edges = steps.keep(edges.mapInArrow(to_edges, f"{_PLACE}, edge bigint, entry bigint"))
-        edges = repeated(edges, "edge", "entry", "merges")
-    return stretches.where(~F.col("branches")).withColumnRenamed("branches", "merges").union(edges)
+    multiplicity = F.count("*").alias("multiplicity")
+    is_repeated = F.col("multiplicity") > 1
+
+    def varies(column: str, name: str) -> Column:
+        return (F.min(column) != F.max(column)).alias(name)
+
+    def occurrences(rows: DataFrame, counts: DataFrame, by: list[str], whole: bool) -> DataFrame:
+        repeated = counts.where(is_repeated).select(*by, "multiplicity", "merges")
+        found = lookup(rows.select("key", "start", "end", *by), repeated, by, "inner")
+        return found.drop(*by).withColumn("whole", F.lit(whole))
+
+    with Workspace(texts.sparkSession) as sifting:
+        returns = f"{_PLACE}, minimizer bigint, spelling bigint, entry bigint"
+        stretches = sifting.keep(texts.mapInArrow(per_slice(partial(_stretches, window)), returns))
+        shared = stretches.groupBy("minimizer").agg(multiplicity, varies("spelling", "branches"))
+        shared = sifting.keep(shared.where(is_repeated).drop("multiplicity"))
+        stretches = workspace.keep(lookup(stretches, shared, "minimizer", "inner"))
+
+    identity = ["minimizer", "spelling"]
+    variants = workspace.keep(
+        stretches.groupBy(*identity, "branches").agg(
+            multiplicity,
+            varies("entry", "merges"),
+            F.min(F.struct("key", "start", "end")).alias("place"),
+        )
+    )
+    branching = variants.where("branches").select("place.*").groupBy("key").agg(_spans())
+    edges = workspace.keep(
+        texts.join(branching.hint("shuffle_hash"), "key").mapInArrow(
+            per_slice(partial(_edges, window)), f"{_PLACE}, edge bigint, entry bigint"
+        )
+    )
+    counts = edges.groupBy("edge").agg(multiplicity, varies("entry", "merges")).where(is_repeated)
+    return occurrences(stretches, variants, identity, whole=True).union(
+        occurrences(edges, workspace.keep(counts), ["edge"], whole=False)
+    )
 
 
 def _compact(pieces: DataFrame) -> DataFrame:
@@ -91,27 +115,26 @@ def _compact(pieces: DataFrame) -> DataFrame:
     there. Every walk then takes the whole path, so its two ends are the pieces that find no match.
     """
 
-    def at(side: str) -> Column:
-        return F.col(side).alias("node")
-
     def unmatched(side: str, other: str) -> Column:
-        return F.sort_array(F.collect_list(F.when(F.col(other).isNull(), F.col(side)))).alias(side)
+        found = F.collect_list(F.when(F.col(other).isNull(), F.struct("whole", side)))
+        return F.sort_array(found)[side].alias(side)
 
-    pieces = pieces.distinct()
-    arriving = pieces.select("key", at("end"), "multiplicity", F.lit(False).alias("merges"), "end")
-    leaving = pieces.select("key", at("start"), "multiplicity", "merges", "start")
+    pieces = pieces.select("key.*", *pieces.drop("key").columns).distinct()
+    arriving = pieces.withColumns({"node": F.col("end"), "merges": F.lit(False)}).drop("start")
+    leaving = pieces.withColumn("node", F.col("start")).drop("end")
+    junction = ["text_hash", "id", "node", "whole", "multiplicity", "merges"]
     return (
-        arriving.join(leaving, ["key", "node", "multiplicity", "merges"], "full")
+        arriving.join(leaving, junction, "full")
         .where(F.col("start").isNull() | F.col("end").isNull())
-        .groupBy("key")
+        .groupBy(F.struct("id", "text_hash").alias("key"))
         .agg(unmatched("start", "end"), unmatched("end", "start"))
         .select("key", F.arrays_zip("start", "end").alias("spans"))
     )
 
 
-def _verify(texts: DataFrame, paths: DataFrame, window: int) -> DataFrame:
-    """Leave out each path whose words, as its source has them, no other path has."""
-    spelled = texts.join(paths.hint("shuffle_hash"), "key").mapInArrow(
+def _verify(marked: DataFrame, window: int) -> DataFrame:
+    """Drop those ``spans`` of texts whose words, as the text has them, stand in no other place."""
+    spelled = marked.where(F.col("spans").isNotNull()).mapInArrow(
         per_slice(partial(_digests, window)), f"{_PLACE}, digest binary"
     )
     place = (F.min(name).alias(name) for name in ("id", "text_hash", "start", "end"))
@@ -123,8 +146,9 @@ def _verify(texts: DataFrame, paths: DataFrame, window: int) -> DataFrame:
         .groupBy(F.struct("id", "text_hash").alias("key"))
         .agg(_spans("refuted"))
     )
-    confirmed = F.coalesce(F.array_except("spans", "refuted"), "spans").alias("spans")
-    return paths.join(refuted, "key", "left").select("key", confirmed)
+    confirmed = F.coalesce(F.array_except("spans", "refuted"), "spans")
+    checked = marked.join(refuted.hint("shuffle_hash"), "key", "left")
+    return checked.withColumn("spans", confirmed).drop("refuted")
 
 
 def _spans(name: str = "spans") -> Column:
@@ -134,8 +158,7 @@ def _spans(name: str = "spans") -> Column:
 def _stretches(window: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     """The stretches of edges that share a minimizer: the least of a window's shorter runs."""
     words = split_words(batch["text"])
-    hashes = words.hashes()
-    hasher, run_words = RunHasher(hashes), window // 3 + 1
+    hasher, run_words = RunHasher(words.hashes()), window // 3 + 1
     candidates = hasher.of_all(run_words)
 
     least = candidates >> 32 << 32 | np.arange(len(candidates), dtype=np.uint64)
@@ -148,7 +171,7 @@ def _stretches(window: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     bounds = runs(chosen)
     starts = edges[bounds[:-1]]
     ends = starts + np.diff(bounds)
-    spelling = hasher.of(starts, ends + window - 1) ^ _entries(words, hashes)[starts]
+    spelling = hasher.of(starts, ends + window - 1)
     return _places(
         batch,
         words,
@@ -156,33 +179,31 @@ def _stretches(window: int, batch: pa.RecordBatch) -> pa.RecordBatch:
         ends,
         minimizer=candidates[chosen[bounds[:-1]]].view(np.int64),
         spelling=spelling.view(np.int64),
+        entry=_preceding(spelling, np.searchsorted(starts, words.bounds)),
     )
 
 
 def _edges(window: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The single edges of the batch's spans. Spans that touch make one walk."""
     words = split_words(batch["text"])
-    hashes, (starts, ends) = words.hashes(), _locate(batch, words)
-    edges = ranges(starts, ends - starts)
-    return _places(
-        batch,
-        words,
-        edges,
-        edges + 1,
-        edge=RunHasher(hashes).of(edges, edges + window).view(np.int64),
-        entry=_entries(words, hashes)[edges].view(np.int64),
-    )
+    edges = _covered(words, *_locate(batch, words))
+    fingerprints = RunHasher(words.hashes()).of(edges, edges + window).view(np.int64)
+    entry = _preceding(fingerprints, _unbroken(words, edges))
+    return _places(batch, words, edges, edges + 1, edge=fingerprints, entry=entry)
 
 
-def _entries(words: Words, hashes: np.ndarray) -> np.ndarray:
-    """The word before each word, which says by which edge a walk came. 0 where a walk begins."""
-    before = np.append(np.uint64(0), hashes)
-    before[words.bounds] = 0
-    return before
+def _preceding(fingerprints: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The fingerprint before each one, which says where a walk came from. 0 where a walk begins."""
+    before = np.append(0, fingerprints.view(np.int64))
+    before[bounds] = 0
+    return before[:-1]
 
 
 def _digests(window: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     words = split_words(batch["text"])
+    # A path of stretches and one of edges can coincide, and must not vouch for each other.
     starts, ends = _locate(batch, words)
+    starts, ends = np.divmod(count_distinct(starts << 32 | ends)[0], 1 << 32)
     covered = _covered(words, starts, ends + window - 1)
     spelled = pc.binary_join(to_lists([0, len(covered)], words.strings(covered)), " ")
     text = memoryview(spelled[0].as_buffer())
@@ -198,7 +219,7 @@ def _cut(window: int, single_spaces: bool, batch: pa.RecordBatch) -> pa.RecordBa
     covered, doc = _covered(words, starts, ends + window - 1), owners(words.bounds)
     kept = np.delete(np.arange(len(doc)), covered)
 
-    gaps = runs(covered - np.arange(len(covered)) + doc[covered])
+    gaps = _unbroken(words, covered)
     firsts = covered[gaps[:-1]]
     begins = firsts - words.bounds[doc[firsts]]
     removed = to_struct(start=begins, end=begins + np.diff(gaps))
@@ -245,3 +266,9 @@ def _covered(words: Words, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     size = len(words.starts) + 1
     depth = np.cumsum(np.bincount(starts, minlength=size) - np.bincount(ends, minlength=size))
     return np.flatnonzero(depth > 0)
+
+
+def _unbroken(words: Words, numbers: np.ndarray) -> np.ndarray:
+    """The bounds of the runs of consecutive words of one text, among ascending word numbers."""
+    doc = np.searchsorted(words.bounds, numbers, side="right")
+    return runs(numbers - np.arange(len(numbers)) + doc)

@@ -54,23 +54,23 @@ def test_kept_words_keep_their_white_space(spark):
 
 
 def test_paths_are_compacted_up_to_where_the_graph_branches(spark):
-    shared = [f"w{n}" for n in range(200)]
-    rows = [(1, " ".join(["x", *shared])), (2, " ".join(shared)), (3, " ".join(shared[50:100]))]
+    first, second = ([f"{letter}{n}" for n in range(1000)] for letter in "ab")
+    rows = list(enumerate(map(" ".join, [first, first, second, second, second[300:700]])))
     texts = documents(spark, rows).select(row_key().alias("key"), "text")
     with Workspace(spark) as workspace:
         paths = substrings._compact(substrings._repeated_pieces(texts, 35, workspace)).collect()
-    assert {row.key.id: list(map(tuple, row.spans)) for row in paths} == {
-        1: [(1, 51), (51, 67), (67, 167)],
-        2: [(0, 50), (50, 66), (66, 166)],
-        3: [(0, 16)],
-    }
+    spans = {row.key.id: list(map(tuple, row.spans)) for row in paths}
+    assert spans[0] == spans[1] == [(0, 966)]
+    long_paths = {doc: sum(end - start > 200 for start, end in spans[doc]) for doc in (2, 3, 4)}
+    assert long_paths == {2: 3, 3: 3, 4: 1}
+    assert max(map(len, spans.values())) <= 5
 
 
 def test_a_path_that_only_fingerprints_repeat_is_refuted(spark):
     rows = [(1, "a b c"), (2, "a\nb  c"), (3, "a b d")]
     texts = documents(spark, rows).select(row_key().alias("key"), "text")
     whole = F.array(F.struct(F.lit(0), F.lit(1))).cast("array<struct<start bigint, end bigint>>")
-    verified = substrings._verify(texts, texts.select("key", whole.alias("spans")), 3).collect()
+    verified = substrings._verify(texts.withColumn("spans", whole), 3).collect()
     assert {row.key.id: len(row.spans) for row in verified} == {1: 1, 2: 1, 3: 0}
 
 
