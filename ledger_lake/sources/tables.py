@@ -69,10 +69,15 @@ class Table:
         further = {name: kind for name, kind in stored if name not in self._layout().columns}
         return replace(self, spec=self.spec.with_columns(**further))
 
+    def stored_buckets(self) -> int:
+        """The number of buckets that the stored rows were dealt into, or that new ones will be."""
+        names = (name for name in files.children(self.spark, self.path) if _OF in name)
+        return next((int(name.partition(_OF)[2]) for name in names), self.buckets)
+
     def partition(self) -> Column:
         """The name of a row's partition: the values of its folders, joined with slashes."""
         if self.spec.bucket_by:
-            return self._bucket(self._stored_buckets())
+            return self._bucket(self.stored_buckets())
         return _partition_name(*self.spec.partition_by)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
@@ -144,10 +149,6 @@ class Table:
     def _bucket(self, count: int) -> Column:
         return F.concat_ws(_OF, F.pmod(F.xxhash64(self.spec.bucket_by), F.lit(count)), F.lit(count))
 
-    def _stored_buckets(self) -> int:
-        names = (name for name in files.children(self.spark, self.path) if _OF in name)
-        return next((int(name.partition(_OF)[2]) for name in names), self.buckets)
-
     def _relation(self) -> DataFrame:
         return self.spark.read.schema(ddl(self._layout().columns)).parquet(files.literal(self.path))
 
@@ -175,7 +176,7 @@ class Table:
         if dict(rows.dtypes) != self.spec.columns:
             raise TypeError(f"{self.spec.name} takes {self.spec.columns}, not {dict(rows.dtypes)}")
         if self.spec.bucket_by:
-            count = self._stored_buckets() if dynamic or mode == "append" else self.buckets
+            count = self.stored_buckets() if dynamic or mode == "append" else self.buckets
             rows = rows.withColumn(_BUCKET, self._bucket(count))
         if folders and rebalance:
             # Gathers each folder's rows into few files, yet splits an oversized one among tasks.

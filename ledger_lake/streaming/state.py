@@ -48,33 +48,40 @@ class IndexedLog(BatchLog):
     """A log that is searched by key, and reads only those earlier batches that may hold a key.
 
     ``zone`` sorts keys that tend to arrive together, such as serial ids or the rows of one date,
-    into one zone. An index lists the zones of each batch. What a search reads then depends on how
-    late its rows are, not on the length of history. Keys in no such order are found all the same.
+    into one zone. An index has the zones of each batch, and in each the range of the first column.
+    What a search reads then depends on how late its rows are, not on the length of history. Keys in
+    no such order are found all the same.
     """
 
     def __init__(self, lake: Lake, name: str, zone: Column, **columns: str):
         super().__init__(lake, CONTROL, name, **columns)
         self._zone = F.pmod(F.xxhash64(zone), F.lit(_ZONES)).alias("zone")
-        self._index = BatchLog(lake, CONTROL, f"{name}_zones", zone="bigint")
+        limits = dict.fromkeys(("least", "greatest"), columns[self.table.spec.key])
+        self._index = BatchLog(lake, CONTROL, f"{name}_zones", zone="bigint", **limits)
 
     def recall(self, batch_id: int, keys: DataFrame) -> DataFrame:
         """The rows from before a batch that have one of the stored keys."""
         return having_keys(self.table.read(self.batches_holding(batch_id, keys)).drop(LOAD), keys)
 
     def batches_holding(self, batch_id: int, keys: DataFrame) -> Sequence[str]:
-        """The loads from before a batch that share a zone with the keys."""
+        """The loads from before a batch whose range in some zone meets that of the keys."""
         if batch_id == 0:
             return []
-        zones = F.broadcast(keys.select(self._zone).distinct())
+        sought = F.broadcast(self._ranges(keys).toDF("sought", "from", "to"))
+        overlaps = F.expr("zone = sought AND least <= `to` AND `from` <= greatest")
         earlier = self._index.table.read().where(F.col(LOAD) < batch_load(batch_id))
-        return self._index.table.partitions_of(earlier.join(zones, "zone", "left_semi"))
+        return self._index.table.partitions_of(earlier.join(sought, overlaps, "left_semi"))
 
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store and index a batch's rows, unless an earlier attempt has, and return them."""
         stored = super().write(batch_id, rows)
-        self._index.write(batch_id, stored.select(self._zone).distinct().repartition(1))
+        self._index.write(batch_id, self._ranges(stored).repartition(1))
         return stored
 
+    def _ranges(self, rows: DataFrame) -> DataFrame:
+        key = self.table.spec.key
+        return rows.groupBy(self._zone).agg(F.min(key).alias("least"), F.max(key).alias("greatest"))
+
 
 def serial_zone(column: str) -> Column:
     """A zone for serial ids: those that differ only in their last three characters share one."""

@@ -1,5 +1,6 @@
 """Live figures: daily totals and account positions, in which a correction replaces its original."""
 
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -84,7 +85,8 @@ def keep_account_positions(
     even while their account is unknown, so it does not matter which stream is ahead. ``next_due``
     is the first day of any that are dated ahead; a run on or after it counts them, batch or not.
     """
-    table, open_days = lake.table(POSITIONS), lake.table(_OPEN_DAYS)
+    open_days = lake.table(_OPEN_DAYS)
+    table = replace(lake.table(POSITIONS), buckets=open_days.stored_buckets())
     changes = TransactionChanges(lake, POSITIONS.name)
 
     def update(batch: DataFrame, batch_id: int) -> None:

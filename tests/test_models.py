@@ -164,3 +164,11 @@ def test_customers_are_offered_what_others_like_them_opened_next(bank, key):
     offers = bag(recommend_products(star, TODAY), "customer_id", "account_type", "already_held")
     assert offers.total() == 121
     assert offers > exactly(*((str(n), paths[n % 2][1], False) for n in range(100, 120)))
+
+
+def test_every_customer_of_an_extract_gets_one_offer_of_an_admitted_type(spark, extract):
+    offers = queries.next_product_scores(spark, extract).collect()
+    customers = exact_rows("SELECT customer_id FROM int_customers", extract)
+    assert sorted((offer.customer_id,) for offer in offers) == sorted(customers)
+    assert {offer.account_type for offer in offers} <= set(cleanse.ALLOWED_ACCOUNT_TYPES)
+    assert all(1 / len(cleanse.ALLOWED_ACCOUNT_TYPES) < offer.score <= 1 for offer in offers)

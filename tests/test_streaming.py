@@ -130,9 +130,9 @@ def test_a_search_of_the_state_reads_only_the_batches_that_may_hold_its_keys(ban
     log = IndexedLog(lake, "seen", serial_zone("id"), id="string")
     for batch in range(6):
         log.write(batch, bank.frame("id string", [(f"T{batch}{n:03}",) for n in range(50)]))
-    keys = bank.frame("id string", [("T1007",), ("T4999",), ("T6000",)])
+    keys = bank.frame("id string", [("T1007",), ("T3999",), ("T4049",), ("T6000",)])
     assert log.batches_holding(6, keys) == [batch_load(1), batch_load(4)]
-    assert bag(log.recall(6, keys)) == exactly("T1007")
+    assert bag(log.recall(6, keys)) == exactly("T1007", "T4049")
     assert log.recall(1, keys).isEmpty()
 
 
