@@ -116,45 +116,53 @@ def start_fact(lake: Lake, staged: DataFrame, links: DataFrame, run_time: dateti
         )
 
 
-def merge_fact(
-    lake: Lake,
-    batch: DataFrame,
-    links: DataFrame,
-    run_time: datetime,
-    relinkable: DataFrame | None = None,
-) -> list[str]:
-    """Merge staged transactions into the fact, and return the dates that were rewritten.
+def merge_fact(lake: Lake, batch: DataFrame, links: DataFrame, run_time: datetime) -> list[str]:
+    """Merge staged transactions into the fact, and return the dates that were rewritten."""
+    with Scratch(lake.spark) as scratch:
+        return FactMerge(lake, batch, run_time, scratch).write(links)
+
 
-    New dates and types go to their dimensions first, so that no stored key ever dangles.
-    ``relinkable`` are cleansed transactions whose null keys the same write should fill if it can.
+class FactMerge:
+    """What a batch changes in the fact. Working that out needs no accounts; only the write does.
+
+    New dates and types go to their dimensions at once, so that no stored key ever dangles.
     """
-    table, key = lake.table(VERSIONED_FACT), TRANSACTIONS.key
-    days_of = F.collect_set(table.partition())
-    with Scratch(lake.spark) as scratch:
-        stored, transactions = lake.write_all(
-            [table.read, partial(scratch.keep, versioned_transactions(batch, run_time))]
+
+    def __init__(self, lake: Lake, batch: DataFrame, run_time: datetime, scratch: Scratch):
+        self._table = table = lake.table(VERSIONED_FACT)
+        self._run_time, self._scratch = run_time, scratch
+        self._stored, (transactions, self.named_days) = lake.write_all(
+            [table.read, partial(self._with_days, versioned_transactions(batch, run_time))]
         )
 
         def find_changes() -> tuple[DataFrame, list[str]]:
-            updates = star.transaction_fact(transactions, links, run_time, carry=[VERSION])
-            rivals = upsert.stored_rows(table, stored, transactions.select(key))
+            key = TRANSACTIONS.key
+            rivals = upsert.stored_rows(table, self._stored, transactions.select(key))
             rivals = rivals.select(key, VERSION, *table.spec.partition_by)
-            return scratch.keep_and_measure(upsert.changes_against(updates, rivals, key), days_of)
-
-        def find_repairs() -> tuple[Callable | None, list[str]]:
-            if relinkable is None:
-                return None, []
-            found = repair.find_repairs(stored, relinkable, links)
-            found, days = scratch.keep_and_measure(found, days_of)
-            return partial(repair.with_repairs, repairs=found, run_time=run_time), days
+            return self._with_days(upsert.changes_against(transactions, rivals, key))
 
         additions = (partial(_add_missing, *each) for each in own_dimensions(lake, transactions))
-        (changes, changed), (amend, repaired), *_ = lake.write_all(
-            [find_changes, find_repairs, *additions]
-        )
-        days = sorted({*changed, *repaired})
-        upsert.replace_rows(table, stored, changes, key, days, amend if repaired else None)
-    return days
+        (self._changes, self._changed_days), *_ = lake.write_all([find_changes, *additions])
+
+    def write(self, links: DataFrame, relinkable: DataFrame | None = None) -> list[str]:
+        """Rewrite the dates that change, and return them.
+
+        ``relinkable`` are cleansed transactions whose null keys the same write fills if it can.
+        """
+        days, amend = set(self._changed_days), None
+        if relinkable is not None:
+            found, repaired = self._with_days(repair.find_repairs(self._stored, relinkable, links))
+            if repaired:
+                days.update(repaired)
+                amend = partial(repair.with_repairs, repairs=found, run_time=self._run_time)
+        outgoing, incoming = (self._changes.where(side) for side in ("outgoing", "NOT outgoing"))
+        incoming = star.transaction_fact(incoming, links, self._run_time, carry=[VERSION])
+        outgoing = outgoing.select(TRANSACTIONS.key, *self._table.spec.partition_by)
+        upsert.replace_rows(self._table, self._stored, outgoing, incoming, days, amend)
+        return sorted(days)
+
+    def _with_days(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        return self._scratch.keep_and_measure(rows, F.collect_set(self._table.partition()))
 
 
 def customer_versions(staged: DataFrame) -> DataFrame:

@@ -116,7 +116,8 @@ def _replace_transactions(table: Table, ids: DataFrame, rows: DataFrame, scratch
     stored = table.read()
     former = having_keys(stored.select(_KEY, *table.spec.partition_by), ids)
     changes = union_all(
-        [rows.withColumn("_outgoing", F.lit(False)), former.withColumn("_outgoing", F.lit(True))]
+        [rows.withColumn("outgoing", F.lit(False)), former.withColumn("outgoing", F.lit(True))]
     )
     changes, days = scratch.keep_and_measure(changes, F.collect_set(table.partition()))
-    replace_rows(table, stored, changes, _KEY, days)
+    outgoing = changes.where("outgoing").select(*former.columns)
+    replace_rows(table, stored, outgoing, changes.where("NOT outgoing"), days)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledger_lake.functions.pii import SecretKey
 from ledger_lake.maintenance import merge
 from ledger_lake.operators.lookup import having_keys
-from ledger_lake.plans.cleanse import ALLOWED_ACCOUNT_TYPES, day_or_default, without_description
+from ledger_lake.plans.cleanse import ALLOWED_ACCOUNT_TYPES, without_description
 from ledger_lake.plans.load import check_days, stored_account_links
 from ledger_lake.plans.star import account_dimension, customer_dimension
 from ledger_lake.sources import catalog
@@ -18,7 +18,7 @@ from ledger_lake.sources.lake import Lake
 from ledger_lake.sources.replay import staged_stream
 from ledger_lake.sources.scratch import Scratch
 from ledger_lake.streaming.runner import drain, side, side_by_side
-from ledger_lake.streaming.upserts import merge_transactions
+from ledger_lake.streaming.upserts import prepare_transactions
 
 
 def merge_new_loads(
@@ -50,31 +50,36 @@ def merge_new_loads(
         merge.start_fact(lake, transactions, stored_account_links(lake), run_time)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        customers, accounts, transactions = (side(batch, feed.name) for feed in catalog.FEEDS)
-        merge_cleansed = partial(merge_transactions, lake, run_time, transactions, batch_id)
-        if batch_id == 0:
-            lake.write_all([merge_cleansed, partial(start, customers, accounts, transactions)])
-            return
-        day = day_or_default("transaction_date", run_time)
-        dates = transactions.select(day.alias("transaction_date"))
-        named_days, *_ = lake.write_all(
-            [
-                partial(lake.table(catalog.FACT_TRANSACTIONS).partitions_of, dates),
-                partial(merge.merge_customers, lake, customers, run_time, key),
-                partial(merge.merge_accounts, lake, accounts, run_time, allowed_types),
-                merge_cleansed,
-            ]
-        )
+        feeds = customers, accounts, transactions = [side(batch, name) for name in streams]
+
+        def merge_accounts() -> DataFrame:
+            """Merge the accounts, and return the stored transactions that may gain a link."""
+            affected = scratch.keep(affected_accounts(lake, customers, accounts))
+            merging = partial(merge.merge_accounts, lake, accounts, run_time, allowed_types)
+            return lake.write_all([partial(transactions_of, affected), merging])[0]
+
+        def transactions_of(affected: DataFrame) -> DataFrame:
+            cleansed = lake.table(catalog.INT_TRANSACTIONS).read()
+            return scratch.keep(having_keys(cleansed["transaction_id", "account_id"], affected))
+
+        def write_fact() -> None:
+            rewritten = fact.write(stored_account_links(lake), relinkable)
+            check_days(lake, {*fact.named_days, *rewritten})
+
         with Scratch(lake.spark) as scratch:
-            affected, cleansed = lake.write_all(
+            prepare = partial(prepare_transactions, lake, run_time, transactions, batch_id, scratch)
+            if batch_id == 0:
+                lake.write_all([prepare(), partial(start, *feeds)])
+                return
+            write_cleansed, fact, relinkable, *_ = lake.write_all(
                 [
-                    partial(scratch.keep, affected_accounts(lake, customers, accounts)),
-                    lake.table(catalog.INT_TRANSACTIONS).read,
+                    prepare,
+                    partial(merge.FactMerge, lake, transactions, run_time, scratch),
+                    merge_accounts,
+                    partial(merge.merge_customers, lake, customers, run_time, key),
                 ]
             )
-            links, relinkable = stored_account_links(lake), having_keys(cleansed, affected)
-            rewritten = merge.merge_fact(lake, transactions, links, run_time, relinkable)
-        check_days(lake, {*named_days, *rewritten})
+            lake.write_all([write_cleansed, write_fact])
 
     streams = {feed.name: without_description(staged_stream(lake, feed)) for feed in catalog.FEEDS}
     drain(side_by_side(**streams), lake, "merge_new_loads", merge_batch)

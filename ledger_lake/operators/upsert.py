@@ -48,38 +48,36 @@ def stored_rows(table: Table, stored: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def changes_against(updates: DataFrame, rivals: DataFrame, key: str) -> DataFrame:
-    """The updates that beat the stored rivals of their key, and the rivals that are ``_outgoing``.
+    """The updates that beat the stored rivals of their key, and the rivals that are ``outgoing``.
 
     An update may move its row to another partition. If a stopped run left such a row in both, the
     stale copy is outgoing too.
     """
     contenders = union_all(
-        [updates.withColumn("_outgoing", F.lit(False)), rivals.withColumn("_outgoing", F.lit(True))]
+        [updates.withColumn("outgoing", F.lit(False)), rivals.withColumn("outgoing", F.lit(True))]
     )
-    newest_first = Window.partitionBy(key).orderBy(F.desc_nulls_last(VERSION), F.desc("_outgoing"))
+    newest_first = Window.partitionBy(key).orderBy(F.desc_nulls_last(VERSION), F.desc("outgoing"))
     judged = contenders.withColumn("_wins", F.row_number().over(newest_first) == 1)
-    return judged.where(F.col("_wins") != F.col("_outgoing")).drop("_wins")
+    return judged.where(F.col("_wins") != F.col("outgoing")).drop("_wins")
 
 
 def replace_rows(
     table: Table,
     stored: DataFrame,
-    changes: DataFrame,
-    key: str,
+    outgoing: DataFrame,
+    incoming: DataFrame,
     partitions: Collection[str],
     amend: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Rewrite some partitions of a table, as read in ``stored``. Others are not even scanned.
 
-    ``changes`` holds whole new rows, and the key and partition of those that are ``_outgoing``.
+    ``outgoing`` names rows by key and partition, and ``incoming`` holds whole rows.
     ``amend`` may alter the rows that stay, in the same write.
     """
     if not partitions:
         return
-    address = [key, *table.spec.partition_by]
-    outgoing, incoming = changes.where("_outgoing"), changes.where(~F.col("_outgoing"))
     kept = stored.where(table.in_partitions(partitions))
-    kept = kept.join(outgoing.select(*address), address, "left_anti")
+    kept = kept.join(outgoing, outgoing.columns, "left_anti")
     kept = amend(kept) if amend else kept
     table.replace_partitions(kept.unionByName(incoming.select(*kept.columns)), partitions)
 

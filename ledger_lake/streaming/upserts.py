@@ -1,5 +1,6 @@
 """Streams that keep the cleansed transactions and the fact current."""
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -8,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ledger_lake.maintenance import merge
 from ledger_lake.operators.dedup import sorted_groups
-from ledger_lake.operators.frames import union_all
 from ledger_lake.operators.upsert import VERSION, replace_rows, stored_rows
 from ledger_lake.plans import cleanse
 from ledger_lake.plans.load import stored_account_links
@@ -43,12 +43,19 @@ def land_files_in_fact(lake: Lake, landing_dir: str, run_time: datetime) -> None
 
 def keep_transactions_current(lake: Lake, staged: DataFrame, run_time: datetime) -> None:
     """Merge a stream of staged rows into ``int_transactions``, counting each id's deliveries."""
-    handle = partial(merge_transactions, lake, run_time)
-    drain(cleanse.without_description(staged), lake, "live_transactions", handle)
 
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        with Scratch(lake.spark) as scratch:
+            write = prepare_transactions(lake, run_time, batch, batch_id, scratch)
+            write()
 
-def merge_transactions(lake: Lake, run_time: datetime, batch: DataFrame, batch_id: int) -> None:
-    """Merge one numbered batch of staged rows, without descriptions, into ``int_transactions``.
+    drain(cleanse.without_description(staged), lake, "live_transactions", merge_batch)
+
+
+def prepare_transactions(
+    lake: Lake, run_time: datetime, batch: DataFrame, batch_id: int, scratch: Scratch
+) -> Callable[[], object]:
+    """Work out how a numbered batch changes ``int_transactions``, and return the write to do it.
 
     One stream owns the table: its first batch starts it anew. A row remembers the last batch that
     counted towards its ``deliveries``, so a replayed batch is not counted again.
@@ -70,19 +77,15 @@ def merge_transactions(lake: Lake, run_time: datetime, batch: DataFrame, batch_i
         F.max(VERSION).alias(VERSION), F.count("*").alias("deliveries")
     )
     if batch_id == 0:
-        table.overwrite(cleansed(arrivals))
-        return
-    with Scratch(lake.spark) as scratch:
-        stored, arrivals = lake.write_all([table.read, partial(scratch.keep, arrivals)])
-        ids = arrivals.select(F.col("record_id").alias(TRANSACTIONS.key))
-        updates = cleansed(_add_to_stored(arrivals, stored_rows(table, stored, ids), batch_id))
-        days = F.array_append(F.coalesce("was_on", F.array()), F.col("transaction_date"))
-        touched = F.flatten(F.collect_set(days.cast("array<string>")))
-        updates, days = scratch.keep_and_measure(updates, F.array_distinct(touched))
-        former = F.explode("was_on").alias("transaction_date")
-        outgoing = updates.select(TRANSACTIONS.key, former, F.lit(True).alias("_outgoing"))
-        changes = union_all([updates.withColumn("_outgoing", F.lit(False)), outgoing])
-        replace_rows(table, stored, changes, TRANSACTIONS.key, days)
+        return partial(table.overwrite, cleansed(arrivals))
+    stored, arrivals = lake.write_all([table.read, partial(scratch.keep, arrivals)])
+    ids = arrivals.select(F.col("record_id").alias(TRANSACTIONS.key))
+    updates = cleansed(_add_to_stored(arrivals, stored_rows(table, stored, ids), batch_id))
+    old_and_new = F.array_append(F.coalesce("was_on", F.array()), F.col("transaction_date"))
+    touched = F.array_distinct(F.flatten(F.collect_set(old_and_new.cast("array<string>"))))
+    updates, days = scratch.keep_and_measure(updates, touched)
+    outgoing = updates.select(TRANSACTIONS.key, F.explode("was_on").alias("transaction_date"))
+    return partial(replace_rows, table, stored, outgoing, updates, days)
 
 
 def _add_to_stored(arrivals: DataFrame, stored: DataFrame, batch_id: int) -> DataFrame:
