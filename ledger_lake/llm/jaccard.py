@@ -14,7 +14,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_lake.llm.arrays import bounds_of, count_distinct, from_lists, ranges, to_lists
@@ -59,10 +59,15 @@ def near_duplicate_groups(
             .withColumn("inner_links", F.when(alike, copies - 1).otherwise(0))
         )
 
-        cells, neighbours = _cells(classes, workspace)
-        members = classes.drop("n_probes", "first", "inner_links").join(cells, "class_id")
-        share = F.greatest(F.lit(1 / sets_per_tree), F.col("n_shingles") / _SHINGLES_PER_TREE)
-        links = link_classes(workspace, members, share, partial(_compare, least), neighbours)
+        members = _with_cliques(_in_cells(classes, workspace), least, sets_per_tree, workspace)
+        links = link_classes(
+            workspace,
+            members.drop("probes"),
+            F.greatest(F.lit(1 / sets_per_tree), F.col("n_shingles") / _SHINGLES_PER_TREE),
+            partial(_compare, least),
+            _neighbours(members),
+            is_clique=F.col("cell.is_clique"),
+        )
 
         return materialize(
             group_rows(workspace, sets, classes, links).select(
@@ -151,15 +156,15 @@ def _describe_sets(
     )
 
 
-def _cells(classes: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
-    """The ``cell`` of each class that shares a probe, and the pairs of cells that share one.
+def _in_cells(classes: DataFrame, workspace: Workspace) -> DataFrame:
+    """The classes that share some ``probes`` with others, each with one of them as its ``cell``.
 
     A class takes the probe that most classes have, so the holders of any probe lie in few cells.
     """
     probe = F.explode(F.slice("shared", 1, F.col("n_probes").cast("int"))).alias("probe")
     probes = classes.select("class_id", probe)
     common = workspace.keep(probes.groupBy("probe").count().where(F.col("count") > 1))
-    placed = workspace.keep(
+    placed = (
         lookup(probes, common, "probe", "inner")
         .groupBy("class_id")
         .agg(
@@ -167,9 +172,46 @@ def _cells(classes: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFra
             F.collect_list("probe").alias("probes"),
         )
     )
-    held = placed.select("cell", F.explode("probes").alias("probe")).distinct()
+    described = classes.select("class_id", "copies", "n_shingles", "shared")
+    return workspace.keep(described.join(placed, "class_id"))
+
+
+def _with_cliques(
+    members: DataFrame, least: Fraction, crowd: int, workspace: Workspace
+) -> DataFrame:
+    """Split from each crowded cell, as a cell of their own, the classes that are sure to link.
+
+    The core of a cell is the shingles that most of its classes have. Two classes share all of it
+    but what either lacks. So a great group of close copies needs no comparisons within itself.
+    """
+
+    def split(rows: DataFrame, is_clique: Column) -> DataFrame:
+        return rows.withColumn("cell", F.struct("cell", is_clique.alias("is_clique")))
+
+    crowded = members.groupBy("cell").agg(F.count("*").alias("size")).where(F.col("size") > crowd)
+    crowded, n_crowded = workspace.keep_and_measure(crowded, F.count("*"))
+    if not n_crowded:
+        return split(members, F.lit(False))
+    cores = workspace.keep(
+        lookup(members, crowded, "cell", "inner")
+        .select("cell", "size", F.explode("shared").alias("shingle"))
+        .groupBy("cell", "size", "shingle")
+        .count()
+        .where(2 * F.col("count") > F.col("size"))
+        .groupBy("cell")
+        .agg(F.collect_list("shingle").alias("core"))
+    )
+    overlap = 2 * F.array_size(F.array_intersect("shared", "core")).cast("bigint")
+    overlap -= F.array_size("core")
+    is_close = reaches(overlap, 2 * F.col("n_shingles") - overlap, least).eqNullSafe(True)
+    return workspace.keep(split(lookup(members, cores, "cell"), is_close).drop("core"))
+
+
+def _neighbours(members: DataFrame) -> DataFrame:
+    """The pairs of a ``cell`` and an ``other_cell`` that share a probe."""
+    held = members.select("cell", F.explode("probes").alias("probe")).distinct()
     meetings = held.join(held.withColumnRenamed("cell", "other_cell"), "probe").drop("probe")
-    return placed.drop("probes"), meetings.where(F.col("cell") < F.col("other_cell")).distinct()
+    return meetings.where(F.col("cell") < F.col("other_cell")).distinct()
 
 
 def _compare(least: Fraction, left: pa.StructArray, right: pa.StructArray) -> np.ndarray:

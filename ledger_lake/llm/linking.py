@@ -34,13 +34,16 @@ def link_classes(
     tile_share: Column,
     compare: Comparison,
     neighbours: DataFrame | None = None,
+    is_clique: Column | None = None,
 ) -> DataFrame:
     """Compare the classes within each cell, and those of each ``cell`` and ``other_cell`` given.
 
     ``members`` has a ``cell``, a binary ``class_id``, the class's number of ``copies``, and what
     else ``compare`` reads. ``tile_share`` is how much of a tile a member fills. The result has rows
     of a ``class_id``, some of its ``links`` to other classes' rows, and a ``leader`` it reaches.
+    ``is_clique`` says of a ``cell`` that all its classes link, so that they need no comparison.
     """
+    is_open = F.lit(True) if is_clique is None else ~is_clique
     parts = members.groupBy("cell").agg(F.ceil(F.sum(tile_share)).alias("parts"))
     crowded = workspace.keep(parts.where(F.col("parts") > 1))
     part = F.zeroifnull(F.pmod(F.xxhash64("class_id"), "parts")).alias("part")
@@ -51,13 +54,16 @@ def link_classes(
         .agg(F.collect_list(member).alias("members"))
     )
 
-    cell_pairs = crowded.select("cell", F.col("cell").alias("other_cell"))
+    cell_pairs = crowded.where(is_open).select("cell", F.col("cell").alias("other_cell"))
     pairs = _tile_pairs(cell_pairs if neighbours is None else cell_pairs.union(neighbours), crowded)
     others = tiles.toDF("other_cell", "other_part", "others")
     pairs = pairs.join(tiles, ["cell", "part"]).join(others, ["other_cell", "other_part"])
-    work = pairs.unionByName(tiles, allowMissingColumns=True).select("members", "others")
+    work = pairs.unionByName(tiles.where(is_open), allowMissingColumns=True)
     returns = "class_id binary, links bigint, leader binary"
-    return workspace.keep(work.mapInArrow(partial(_compare_tiles, compare), returns))
+    links = work.select("members", "others").mapInArrow(partial(_compare_tiles, compare), returns)
+    if is_clique is not None:
+        links = links.union(_link_all(members.where(is_clique), workspace))
+    return workspace.keep(links)
 
 
 def group_rows(
@@ -90,6 +96,13 @@ def group_rows(
     return lookup(rows, grouped, "class_id", spread_by=["seniority"]).withColumns(alone)
 
 
+def _link_all(members: DataFrame, workspace: Workspace) -> DataFrame:
+    """The links of classes that link with every other of their cell."""
+    cells = members.groupBy("cell").agg(F.sum("copies").alias("all"), F.min("class_id").alias("by"))
+    linked = lookup(members.select("class_id", "cell", "copies"), workspace.keep(cells), "cell")
+    return linked.select("class_id", F.col("all") - F.col("copies"), "by")
+
+
 def _tile_pairs(cell_pairs: DataFrame, crowded: DataFrame) -> DataFrame:
     """Each pair of different tiles that a pair of cells has, once."""
     part = F.explode(F.sequence(F.lit(0), F.zeroifnull(F.col("parts") - 1)))

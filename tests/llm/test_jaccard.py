@@ -7,7 +7,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from ledger_lake.llm import signature_tree
+from ledger_lake.llm import linking, signature_tree
 from ledger_lake.llm.arrays import bounds_of
 from ledger_lake.llm.jaccard import drop_near_duplicates, near_duplicate_groups
 from ledger_lake.llm.signature_tree import Sets, similar_sets
@@ -85,6 +85,20 @@ def test_small_trees_and_other_settings_lose_no_link(spark, no_broadcast):
     assert found == brute_force(rows, 2, Fraction(1, 2))
 
 
+def test_a_crowd_of_close_copies_is_linked_without_pairing_its_tiles(spark, monkeypatch):
+    paired, tile_pairs = [], linking._tile_pairs
+
+    def counting(*given):
+        paired.append(tile_pairs(*given).count())
+        return tile_pairs(*given)
+
+    monkeypatch.setattr(linking, "_tile_pairs", counting)
+    rows = [(n, edited(prose(60, 300), n, 2)) for n in range(3000)]
+    groups = joined(documents(spark, rows), sets_per_tree=20)
+    assert {group[2:] for group in groups} == {(2999, 0)}
+    assert paired[0] < 1000 < (3000 // 20) ** 2 / 2
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     # 1 and 2 share 3 of 4 shingles. So do 1 and 3, while 2 and 3 share only 3 of 5.
     rows = [(1, "a b c d e f g"), (2, "a b c d e f g h"), (3, "A B C D E F G i"), (4, "a b c d e")]
