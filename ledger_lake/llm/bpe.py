@@ -50,14 +50,24 @@ class Vocabulary:
         lines = map(bytes.split, filter(None, Path(path).read_bytes().splitlines()))
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
+    def tokens(self) -> pa.Array:
+        """The bytes of each id, and a last null that stands for all unknown ones."""
+        by_rank = {rank: token for token, rank in self.ranks.items()}
+        return pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 2)], pa.binary())
+
 
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_768, overlap_chars: int = 256
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    chunk_chars: int = 32_768,
+    overlap_chars: int = 256,
+    round_trip: bool = False,
 ) -> DataFrame:
     """The ``doc_id`` and ``token_ids`` of every row, repeated ones included. No token is special.
 
     A null or empty text has no tokens. A text of one chunk has no seam, and is encoded where it is
-    read. The chunk size and overlap never show in the result.
+    read. The chunk size and overlap never show in the result. ``round_trip`` adds what
+    :func:`decode` makes of the ids as ``decoded``, without sending them to Python a second time.
     """
     if chunk_chars < 1 or overlap_chars < 0:
         raise ValueError("chunks need a positive size and an overlap of at least zero")
@@ -65,19 +75,25 @@ def encode(
     docs = docs.select("doc_id", "text")
     may_have_seams = F.zeroifnull(F.octet_length("text")) > chunk_chars
     returns = f"doc_id {dict(docs.dtypes)['doc_id']}, token_ids array<int>"
+    returns += ", decoded binary" if round_trip else ""
+    tokens = vocabulary.tokens() if round_trip else None
+
+    def with_ids(rows: pa.RecordBatch, ids: pa.ListArray) -> pa.RecordBatch:
+        rows = rows.append_column("token_ids", ids)
+        return rows.append_column("decoded", _concatenate(tokens, ids)) if round_trip else rows
 
     def encode_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, pattern = _PieceEncoder(vocabulary), regex.compile(vocabulary.pattern)
         for batch in batches:
             for rows in slices(batch["text"]):
                 ids = encoder.encode(map(pattern.findall, batch["text"][rows].to_pylist()))
-                yield pa.record_batch({"doc_id": batch["doc_id"][rows], "token_ids": ids})
+                yield with_ids(batch[rows].drop_columns("text"), ids)
 
     def encode_stitched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, pattern = _PieceEncoder(vocabulary), vocabulary.pattern
         for batch in batches:
             ids = encoder.encode(_stitch(chunks.values, pattern) for chunks in batch["chunks"])
-            yield batch.select(["copies", "doc_id"]).append_column("token_ids", ids)
+            yield with_ids(batch.select(["copies", "doc_id"]), ids)
 
     short = docs.where(~may_have_seams).select("doc_id", text)
     long = docs.where(may_have_seams).select("doc_id", text)
@@ -94,18 +110,19 @@ def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     The result is null for a null array, and for one with an id that is null or unknown.
     """
-    by_rank = {rank: token for token, rank in vocabulary.ranks.items()}
-    unknown = max(by_rank) + 1
-    tokens = pa.array([by_rank.get(rank) for rank in range(unknown + 1)], pa.binary())
-
-    def concatenate(lists: pa.Array) -> pa.Array:
-        bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
-        ids = lists.flatten().fill_null(unknown).to_numpy()
-        pieces = tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-        joined = pc.binary_join(to_lists(bounds, pieces), b"")
-        return pc.if_else(lists.is_valid(), joined, None)
-
-    return F.arrow_udf(concatenate, "binary")(token_ids)
+    tokens = vocabulary.tokens()
+
+    def on_batch(lists: pa.Array) -> pa.Array:
+        return _concatenate(tokens, lists)
+
+    return F.arrow_udf(on_batch, "binary")(token_ids)
+
+
+def _concatenate(tokens: pa.Array, lists: pa.ListArray) -> pa.Array:
+    bounds, unknown = bounds_of(lists.value_lengths().fill_null(0).to_numpy()), len(tokens) - 1
+    ids = lists.flatten().fill_null(unknown).to_numpy()
+    pieces = tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+    return pc.if_else(lists.is_valid(), pc.binary_join(to_lists(bounds, pieces), b""), None)
 
 
 class _PieceEncoder(dict):

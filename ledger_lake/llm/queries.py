@@ -94,13 +94,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of BPE tokens, and digests of their ids and of those decoded."""
-    vocabulary = multilingual_vocabulary()
-    ids = F.col("token_ids")
-    return bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).select(
+    docs, ids = read_table(spark, data_dir, "documents"), F.col("token_ids")
+    return bpe.encode(docs, multilingual_vocabulary(), round_trip=True).select(
         "doc_id",
         F.size(ids).cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", ids.cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -36,6 +36,7 @@ def seams() -> list[str]:
         (SPLIT_PATTERN, (5, 0), []),
         (DIGITS_IN_THREES, (10, 25), []),
     ],
+    ids=["default chunks", "tiny chunks", "no overlap", "scans out of step"],
 )
 def test_ids_equal_those_of_whole_texts_and_decode_back(spark, vocabulary, pattern, chunking, more):
     rows, vocabulary = [*enumerate(seams()), *more], replace(vocabulary, pattern=pattern)
