@@ -24,7 +24,7 @@ from ledger_lake.session import build_session
 from ledger_lake.sources import catalog
 from ledger_lake.sources.catalog import ACCOUNTS, CUSTOMERS, TRANSACTIONS
 from ledger_lake.sources.lake import Lake
-from ledger_lake.sources.replay import staged_stream
+from ledger_lake.sources.replay import following
 from ledger_lake.sources.scratch import temporary_results
 from ledger_lake.sources.tables import DEFAULT_BUCKETS
 from ledger_lake.streaming import alerts, totals, waiting
@@ -108,12 +108,12 @@ def _report(lake: Lake, options: Namespace) -> None:
 
 def _watch(lake: Lake, options: Namespace) -> None:
     """Bring the live totals, positions and alerts up to date with staging."""
-    accounts, transactions = staged_stream(lake, ACCOUNTS), staged_stream(lake, TRANSACTIONS)
-    totals.keep_daily_totals(lake, transactions, options.run_time)
-    totals.keep_account_positions(lake, accounts, transactions, options.run_time)
-    waiting.WaitingRoom(lake).run(accounts, transactions)
-    alerts.watch_feed_health(lake, transactions)
-    alerts.DebitBursts(lake).run(transactions)
+    with following(lake, "watch", ACCOUNTS, TRANSACTIONS) as (accounts, transactions):
+        totals.keep_daily_totals(lake, transactions, options.run_time)
+        totals.keep_account_positions(lake, accounts, transactions, options.run_time)
+        waiting.WaitingRoom(lake).run(accounts, transactions)
+        alerts.watch_feed_health(lake, transactions)
+        alerts.DebitBursts(lake).run(transactions)
 
 
 def _inspect(lake: Lake, options: Namespace) -> None:

@@ -15,7 +15,7 @@ from ledger_lake.plans.load import check_days, stored_account_links
 from ledger_lake.plans.star import account_dimension, customer_dimension
 from ledger_lake.sources import catalog
 from ledger_lake.sources.lake import Lake
-from ledger_lake.sources.replay import staged_stream
+from ledger_lake.sources.replay import following
 from ledger_lake.sources.scratch import Scratch
 from ledger_lake.streaming.runner import drain, side, side_by_side
 from ledger_lake.streaming.upserts import prepare_transactions
@@ -50,7 +50,7 @@ def merge_new_loads(
         merge.start_fact(lake, transactions, stored_account_links(lake), run_time)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        feeds = customers, accounts, transactions = [side(batch, name) for name in streams]
+        feeds = customers, accounts, transactions = [side(batch, name) for name in names]
 
         def merge_accounts() -> DataFrame:
             """Merge the accounts, and return the stored transactions that may gain a link."""
@@ -81,8 +81,10 @@ def merge_new_loads(
             )
             lake.write_all([write_cleansed, write_fact])
 
-    streams = {feed.name: without_description(staged_stream(lake, feed)) for feed in catalog.FEEDS}
-    drain(side_by_side(**streams), lake, "merge_new_loads", merge_batch)
+    names = [feed.name for feed in catalog.FEEDS]
+    with following(lake, "merge_new_loads", *catalog.FEEDS) as streams:
+        together = side_by_side(**dict(zip(names, map(without_description, streams))))
+        drain(together, lake, "merge_new_loads", merge_batch)
 
 
 def affected_accounts(lake: Lake, customers: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Staged rows as streams: live from a folder, or replayed from history."""
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledger_lake.operators.frames import union_all
 from ledger_lake.sources import files
-from ledger_lake.sources.catalog import Feed, ddl
+from ledger_lake.sources.catalog import CONTROL, LOAD, Feed, ddl
 from ledger_lake.sources.lake import Lake
 from ledger_lake.sources.landing import file_stream
 from ledger_lake.sources.scratch import new_folder
@@ -19,6 +20,26 @@ def staged_stream(lake: Lake, feed: Feed) -> DataFrame:
     return _parquet_stream(lake.spark, lake.log(feed.staging).path, feed.staged_columns)
 
 
+@contextmanager
+def following(lake: Lake, job: str, *feeds: Feed) -> Iterator[list[DataFrame]]:
+    """The streams of some feeds, without the loads that earlier runs of a job have finished.
+
+    A purge, recall or erasure rewrites the files of old loads, which a plain stream would take for
+    new ones. The job must drain the streams within the context.
+    """
+    spark, streams, taken_now = lake.spark, [], []
+    load = F.regexp_extract("_metadata.file_path", f".*/{LOAD}=([^/]+)/", 1)
+    for feed in feeds:
+        markers = lake.path(CONTROL, f"finished_loads/{job}/{feed.name}")
+        files.make_folder(spark, markers)
+        finished = set(files.children(spark, markers))
+        taken_now += [f"{markers}/{name}" for name in {*lake.log(feed.staging).loads()} - finished]
+        streams.append(staged_stream(lake, feed).where(~load.isin(finished)))
+    yield streams
+    for marker in taken_now:
+        files.create_marker(spark, marker)
+
+
 def replay(tables: Sequence[DataFrame], stretches: int = 2) -> Iterator[list[DataFrame]]:
     """Play staged tables back as streams, in equal stretches of ingestion time.
 
