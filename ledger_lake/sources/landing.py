@@ -16,6 +16,8 @@ from ledger_lake.sources.scratch import Scratch
 
 Reader = DataFrameReader | DataStreamReader
 
+_LEAST_SCAN_TASKS = "spark.sql.files.minPartitionNum"
+
 
 @dataclass(frozen=True)
 class CsvFiles:
@@ -70,6 +72,9 @@ def split_files(lines: DataFrame) -> Iterator[CsvFiles]:
     first scan, which parses nothing, finds the position at which each file begins.
     """
     spark = lines.sparkSession
+    if spark.conf.get(_LEAST_SCAN_TASKS, None) is None:
+        # By default, how files are dealt to tasks changes as executors come and go.
+        spark.conf.set(_LEAST_SCAN_TASKS, spark.sparkContext.defaultParallelism)
 
     def with_tops(raw: DataFrame) -> tuple[DataFrame, DataFrame, bool]:
         numbered = raw.withColumn("position", F.monotonically_increasing_id())
