@@ -60,12 +60,11 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null or empty text has no tokens.
     """
-    vocabulary = multilingual_vocabulary()
-    return bpe.encode(docs, vocabulary).withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("bigint"),
-            "n_bytes": F.length(bpe.decode("token_ids", vocabulary)).cast("bigint"),
-        }
+    return bpe.encode(docs, multilingual_vocabulary(), round_trip=True).select(
+        "doc_id",
+        "token_ids",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.length("decoded").cast("bigint").alias("n_bytes"),
     )
 
 
