@@ -16,12 +16,12 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_lake.llm.arrays import bounds_of, pack, to_lists, unpack
+from ledger_lake.llm.pretokens import Splitter
 from ledger_lake.llm.texts import per_text, slices, whole_text
 
 # The split pattern of the GPT-2 family of tokenizers.
@@ -77,28 +77,29 @@ def encode(
     returns = f"doc_id {dict(docs.dtypes)['doc_id']}, token_ids array<int>"
     returns += ", decoded binary" if round_trip else ""
     tokens = vocabulary.tokens() if round_trip else None
+    splitter = Splitter(vocabulary.pattern)
 
     def with_ids(rows: pa.RecordBatch, ids: pa.ListArray) -> pa.RecordBatch:
         rows = rows.append_column("token_ids", ids)
         return rows.append_column("decoded", _concatenate(tokens, ids)) if round_trip else rows
 
     def encode_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, pattern = _PieceEncoder(vocabulary), regex.compile(vocabulary.pattern)
+        encoder = _PieceEncoder(vocabulary)
         for batch in batches:
             for rows in slices(batch["text"]):
-                ids = encoder.encode(map(pattern.findall, batch["text"][rows].to_pylist()))
+                ids = encoder.encode(map(splitter.split, batch["text"][rows].to_pylist()))
                 yield with_ids(batch[rows].drop_columns("text"), ids)
 
     def encode_stitched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, pattern = _PieceEncoder(vocabulary), vocabulary.pattern
+        encoder = _PieceEncoder(vocabulary)
         for batch in batches:
-            ids = encoder.encode(_stitch(chunks.values, pattern) for chunks in batch["chunks"])
+            ids = encoder.encode(_stitch(chunks.values, splitter) for chunks in batch["chunks"])
             yield with_ids(batch.select(["copies", "doc_id"]), ids)
 
     short = docs.where(~may_have_seams).select("doc_id", text)
     long = docs.where(may_have_seams).select("doc_id", text)
     stitched = (
-        _pretokenised_chunks(long, vocabulary.pattern, chunk_chars, overlap_chars)
+        _pretokenised_chunks(long, splitter, chunk_chars, overlap_chars)
         .mapInArrow(encode_stitched, f"copies bigint, {returns}")
         .withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
     )
@@ -149,7 +150,7 @@ class _PieceEncoder(dict):
         return to_lists(bounds_of([len(each) // ids.itemsize for each in packed]), ids)
 
 
-def _pretokenised_chunks(docs: DataFrame, pattern: str, size: int, overlap: int) -> DataFrame:
+def _pretokenised_chunks(docs: DataFrame, splitter: Splitter, size: int, overlap: int) -> DataFrame:
     """Per distinct row, its ``copies`` and its ``chunks`` in order.
 
     A chunk has its own text, without the overlap, and the ``lengths`` of its pre-tokens, with it.
@@ -163,7 +164,7 @@ def _pretokenised_chunks(docs: DataFrame, pattern: str, size: int, overlap: int)
         return pa.array(chunks, pa.list_(pa.string()))
 
     def measure(chunks: pa.Array) -> pa.Array:
-        found = map(regex.compile(pattern).findall, chunks.to_pylist())
+        found = map(splitter.split, chunks.to_pylist())
         return pa.array([pack(np.fromiter(map(len, pieces), np.int64)) for pieces in found])
 
     row = ["doc_id", "digest"]
@@ -183,18 +184,18 @@ def _pretokenised_chunks(docs: DataFrame, pattern: str, size: int, overlap: int)
     )
 
 
-def _stitch(chunks: pa.StructArray, pattern: str) -> list[str]:
+def _stitch(chunks: pa.StructArray, splitter: Splitter) -> list[str]:
     """The pre-tokens of a whole text, from those of its overlapping chunks.
 
     Where an overlap holds no shared boundary, because a pre-token is longer than it, the true scan
     goes on from its last boundary until it meets one of the next chunk's or leaves that behind.
     """
     parts = chunks.field("text").to_pylist()
-    text, match = "".join(parts), regex.compile(pattern).match
-    cuts = [0]
+    text = "".join(parts)
+    cuts, next_cut = [0], splitter.next_cut(text)
 
     def scan_on() -> None:
-        cuts.append(match(text, cuts[-1]).end())
+        cuts.append(next_cut(cuts[-1]))
 
     for start, lengths in zip(bounds_of(list(map(len, parts))), chunks.field("lengths")):
         proposed = start + bounds_of(unpack(lengths)[:-_UNSURE_PIECES])

@@ -8,6 +8,7 @@ import pytest
 import tiktoken
 
 from ledger_lake.llm.bpe import SPLIT_PATTERN, decode, encode
+from ledger_lake.llm.pretokens import Splitter, all_characters
 from ledger_lake.llm.queries import multilingual_vocabulary
 from tests.llm.corpus import documents, odd_rows
 
@@ -51,6 +52,26 @@ def test_ids_equal_those_of_whole_texts_and_decode_back(spark, vocabulary, patte
     )
 
 
+@pytest.mark.parametrize("chunking", [(), (7, 3)], ids=["whole", "stitched"])
+def test_recently_assigned_characters_are_split_as_tiktoken_does(spark, vocabulary, chunking):
+    recent = "\u088f\ua7ce\U00011de0\U000323b0"
+    rows = [(n, f"a{each}'s 1{each}'ll {each}. b{each}" * 3) for n, each in enumerate(recent)]
+    whole = tiktoken.Encoding(
+        "whole", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}
+    )
+    encoded = encode(documents(spark, rows), vocabulary, *chunking)
+    assert dict(encoded.collect()) == {n: whole.encode_ordinary(text) for n, text in rows}
+
+
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_character_is_in_the_class_that_tiktoken_puts_it_in(vocabulary, kind):
+    only = tiktoken.Encoding(
+        "class", pat_str=kind, mergeable_ranks=vocabulary.ranks, special_tokens={}
+    )
+    members = only.decode(only.encode_ordinary(all_characters()))
+    assert not set(Splitter(kind).split(all_characters())) ^ set(members)
+
+
 def test_decoding_gives_raw_bytes_or_null(spark, vocabulary):
     half_a_letter = vocabulary.ranks[b"\xc3"]
     lists = [[half_a_letter], [], None, [half_a_letter, None], [-1], [10**6]]
