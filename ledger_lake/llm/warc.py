@@ -36,23 +36,37 @@ def split_records(content: bytes) -> Iterator[tuple[int, int, str | None]]:
     A stretch that is no sound record, up to the next one that is, counts as a record without a URI.
     So does an archive without any bytes.
     """
-    is_plain = content.startswith(_PLAIN_START) or content.endswith(_BLANK_LINE)
-    marker, read = (_PLAIN_START, _read_plain) if is_plain else (_GZIP_START, _read_compressed)
-    covered = search_from = 0
-    while (start := content.find(marker, search_from)) >= 0:
-        if not (record := read(content, start)):
-            search_from = start + 1
-            continue
-        end, header = record
+    covered = 0
+    for start, end, header in _sound_records(content, _is_plain(content)):
         if start > covered:
             yield covered, start, None
         uri = _TARGET_URI.search(header)
         yield start, end, uri[1].decode(errors="replace") if uri else None
-        covered = search_from = end
+        covered = end
     if covered < len(content) or not content:
         yield covered, len(content), None
 
 
+def _is_plain(content: bytes) -> bool:
+    """Whether an archive is uncompressed: by its start, or else its end, or else its records."""
+    if content.startswith((_PLAIN_START, _GZIP_START)):
+        return content.startswith(_PLAIN_START)
+    if content.endswith(_BLANK_LINE):
+        return True
+    members = _sound_records(content, is_plain=False)
+    return not any(header.startswith(_PLAIN_START) for _, _, header in members)
+
+
+def _sound_records(content: bytes, is_plain: bool) -> Iterator[tuple[int, int, bytes]]:
+    """The start, end and header of each record that can be read."""
+    marker, read = (_PLAIN_START, _read_plain) if is_plain else (_GZIP_START, _read_compressed)
+    search_from = 0
+    while (start := content.find(marker, search_from)) >= 0:
+        if record := read(content, start):
+            yield start, *record
+        search_from = record[0] if record else start + 1
+
+
 def _read_plain(content: bytes, start: int) -> tuple[int, bytes] | None:
     """The end and the header of the uncompressed record at an offset, if it is sound."""
     header_end = content.find(_BLANK_LINE, start, start + _LONGEST_HEADER)

@@ -42,6 +42,18 @@ def test_records_are_found_by_their_length_and_after_damage(store):
     assert list(split_records(content[:-5]))[-1] == (bounds[3][0], len(content) - 5, None)
 
 
+@pytest.mark.parametrize("store", [bytes, gzip.compress])
+def test_an_archive_damaged_at_both_ends_keeps_the_records_between(store):
+    stored = [store(each) for each in (record(0), record(1, gzip.compress(b"page")), record(2))]
+    first, second, end = accumulate(map(len, stored))
+    content = flipped(b"".join(stored), 0)[:-1]
+    assert list(split_records(content)) == [
+        (0, first, None),
+        (first, second, uri(1)),
+        (second, end - 1, None),
+    ]
+
+
 def test_damage_to_files_is_located_to_the_record(spark, tmp_path, no_broadcast):
     records = [record(n) for n in range(300)]
     size, large, small = len(records[0]), b"".join(records), b"".join(records[:3])
