@@ -60,6 +60,14 @@ TABLES = {
         "review_id bigint, transaction_id string, is_fraud boolean, reviewed_at timestamp"
     ),
     "erasure_requests": "request_id bigint, customer_id string, requested_at timestamp",
+    "branch_customers": ddl({"form_id": "bigint"} | CUSTOMERS.staged_columns),
+    "match_reviews": (
+        "review_id bigint, customer_id string, other_customer_id string, same_person boolean, "
+        "reviewed_at timestamp"
+    ),
+    "account_openings": (
+        "opening_id bigint, customer_id string, account_type string, opened_on date"
+    ),
 }
 
 

@@ -34,7 +34,7 @@ from ledger_lake.plans.star import Star
 from ledger_lake.privacy.risk import anonymity_groups
 from ledger_lake.quality import consistency, deliveries, duplicates, losses, sampling
 from ledger_lake.reports import activity, balances, products
-from ledger_lake.sources import catalog
+from ledger_lake.sources import catalog, files
 from ledger_lake.sources.catalog import ACCOUNTS, CUSTOMERS, FEEDS, TRANSACTIONS
 from ledger_lake.sources.lake import Lake
 
@@ -87,6 +87,13 @@ class Warehouse:
         """The manual fraud reviews, which are delivered to staging as Parquet."""
         return self.lake.open(catalog.STAGING, "fraud_reviews")
 
+    @cached_property
+    def advised(self) -> DataFrame | None:
+        """The accounts opened through advisers, if they are delivered to staging as Parquet."""
+        table = catalog.STAGING, "account_openings"
+        is_delivered = files.exists(self.lake.spark, self.lake.path(*table))
+        return self.lake.open(*table) if is_delivered else None
+
     @cached_property
     def star(self) -> Star:
         """The star schema."""
@@ -207,7 +214,7 @@ MARTS = {
     "customer_segments": Mart(lambda w: segment_customers(w.star)),
     "attrition_scores": Mart(lambda w: score_attrition(w.star, w.today)),
     "daily_volume_forecast": Mart(lambda w: forecast_volumes(w.transactions, *w.past_year)),
-    "next_product_scores": Mart(lambda w: recommend_products(w.star, w.today)),
+    "next_product_scores": Mart(lambda w: recommend_products(w.star, w.today, advised=w.advised)),
 }
 
 

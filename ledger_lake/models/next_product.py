@@ -18,21 +18,29 @@ _RECENT_DAYS = 92
 
 
 def recommend_products(
-    star: Star, as_of: date, account_types: Sequence[str] = ALLOWED_ACCOUNT_TYPES
+    star: Star,
+    as_of: date,
+    account_types: Sequence[str] = ALLOWED_ACCOUNT_TYPES,
+    advised: DataFrame | None = None,
 ) -> DataFrame:
     """Per customer: the likeliest ``account_type``, its ``score`` and whether it is held already.
 
     Each past opening is an example of what a customer chose, given their holdings, age and recent
     activity before that month. The score is the probability of the type, should the customer open
     an account at all. Nothing from the month of ``as_of`` or later is used.
+
+    ``advised`` has the ``customer_id``, ``account_type`` and ``opened_on`` of the accounts opened
+    through an adviser, which the star lacks. If given, these alone are the examples, and they add
+    to the holdings. An opening that was entered twice counts once.
     """
     this_month = F.lit(as_of.replace(day=1))
-    situations = materialize(_situations(star, this_month, account_types))
+    accounts = _openings(star, advised)
+    situations = materialize(_situations(star, accounts, this_month, account_types))
     features = [
         *(f"holds_{kind}" for kind in account_types),
         *("last_opened", "age", "recent_transactions", "recent_money_in"),
     ]
-    openings = situations.select(*features, F.posexplode("opened").alias("label", "weight"))
+    openings = situations.select(*features, F.posexplode("chosen").alias("label", "weight"))
     model = fit_classifier(openings.where(F.col("weight") > 0), features, len(account_types))
 
     score = F.array_max("probabilities")
@@ -46,25 +54,39 @@ def recommend_products(
     )
 
 
-def _situations(star: Star, this_month: Column, account_types: Sequence[str]) -> DataFrame:
-    """Customers as they stood before each month in which they opened accounts, and before this."""
+def _openings(star: Star, advised: DataFrame | None) -> DataFrame:
+    """Who opened which type of account in which month, and whether that ``is_example``."""
     accounts = star.dim_accounts.select(
+        "customer_id", "opening_date", "account_type", F.lit(advised is None).alias("is_example")
+    )
+    if advised is not None:
+        terms = F.trim("customer_id"), "opened_on", F.lower(F.trim("account_type")), F.lit(True)
+        accounts = accounts.union(advised.select(*terms).distinct())
+    return accounts.select(
         surrogate_key("customer_id").alias("dim_customer_id"),
         month_start("opening_date").alias("month"),
         "account_type",
+        "is_example",
     )
+
+
+def _situations(
+    star: Star, accounts: DataFrame, this_month: Column, account_types: Sequence[str]
+) -> DataFrame:
+    """Customers as they stood before each month in which they opened accounts, and before this."""
     activity = star.fact_transactions.where(F.col("dim_customer_id").isNotNull()).select(
         "dim_customer_id",
         month_start("transaction_date").alias("month"),
         F.greatest(F.col("amount").cast("double"), F.lit(0.0)).alias("money_in"),
     )
     now = star.dim_customers.select("dim_customer_id", this_month.alias("month"))
-    opened = (F.count_if(F.col("account_type") == kind) for kind in account_types)
+    of_type = [F.col("account_type") == kind for kind in account_types]
     months = (
         union_all([union_all([accounts, activity]).where(F.col("month") < this_month), now])
         .groupBy("dim_customer_id", "month")
         .agg(
-            F.array(*opened).alias("opened"),
+            F.array(*map(F.count_if, of_type)).alias("opened"),
+            F.array(*(F.count_if(each & F.col("is_example")) for each in of_type)).alias("chosen"),
             F.count("money_in").alias("transactions"),
             F.sum("money_in").alias("money_in"),
         )
@@ -88,6 +110,7 @@ def _situations(star: Star, this_month: Column, account_types: Sequence[str]) ->
             "dim_customer_id",
             "month",
             "opened",
+            "chosen",
             *(
                 logged_sum(F.col("opened")[index], earlier).alias(f"holds_{kind}")
                 for index, kind in enumerate(account_types)

@@ -45,5 +45,6 @@ def daily_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_product_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The account type that each customer is most likely to open next."""
-    return recommend_products(Extract(spark, data_dir).star, RUN_DATE)
+    """The account type that each customer is most likely to open next through an adviser."""
+    extract = Extract(spark, data_dir)
+    return recommend_products(extract.star, RUN_DATE, advised=extract.table("account_openings"))

@@ -172,3 +172,14 @@ def test_every_customer_of_an_extract_gets_one_offer_of_an_admitted_type(spark,
     assert sorted((offer.customer_id,) for offer in offers) == sorted(customers)
     assert {offer.account_type for offer in offers} <= set(cleanse.ALLOWED_ACCOUNT_TYPES)
     assert all(1 / len(cleanse.ALLOWED_ACCOUNT_TYPES) < offer.score <= 1 for offer in offers)
+
+
+def test_offers_foresee_later_advised_openings_better_than_the_commonest_type(spark, extract):
+    tables = Extract(spark, extract)
+    advised = tables.table("account_openings")
+    later = advised.where(F.col("opened_on") >= CUTOFF).select(
+        "customer_id", F.lower("account_type").alias("opened")
+    )
+    offers = recommend_products(tables.star, CUTOFF, advised=advised).join(later, "customer_id")
+    hits = offers.where("opened = account_type").count()
+    assert hits > 1.5 * max(bag(offers, "opened").values())
