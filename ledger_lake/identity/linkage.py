@@ -1,6 +1,8 @@
 """Probabilistic record linkage, for records that differ in several fields at once."""
 
 import json
+import re
+import unicodedata
 from functools import reduce
 from operator import and_
 
@@ -24,6 +26,13 @@ _PLACE = ("address", "city", "state", "zip_code")
 # Random pairs are formed between neighbours in hashed hands of about this many records.
 _HAND_SIZE = 100
 
+# The small Latin letters with an accent or a stroke, and the bare letters that get typed for them.
+_BARE_LETTERS = {
+    letter: described[1].lower()
+    for letter in map(chr, range(0xE0, 0x180))
+    if (described := re.match(r"LATIN SMALL LETTER (\w) WITH", unicodedata.name(letter)))
+}
+
 
 def link_customers(staged: DataFrame, key: SecretKey, threshold: float = 0.9) -> DataFrame:
     """Each customer id with its person, and that person's protected golden record.
@@ -64,11 +73,15 @@ def link_customers(staged: DataFrame, key: SecretKey, threshold: float = 0.9) ->
 
 
 def _traits() -> Column:
+    def bare(column: str) -> Column:
+        accented, plain = "".join(_BARE_LETTERS), "".join(_BARE_LETTERS.values())
+        return F.translate(comparable(column), accented, plain)
+
     return F.struct(
-        comparable("first_name").alias("first"),
-        comparable("last_name").alias("last"),
+        bare("first_name").alias("first"),
+        bare("last_name").alias("last"),
         known_birth_date().alias("born"),
-        comparable("address").alias("street"),
+        bare("address").alias("street"),
         trim_to_null(F.substring("zip_code", 1, 5)).alias("area"),
     )
 
@@ -92,10 +105,15 @@ def _candidates(profiles: DataFrame, scratch: Scratch) -> DataFrame:
     """
     first, last, born, street = (F.col("traits")[at] for at in ("first", "last", "born", "street"))
     full_name = F.concat(first, F.lit(" "), last)
+    in_either_order = F.least(full_name, F.concat(last, F.lit(" "), first))
+    area = F.col("traits.area")
     searches = [
         ([born], full_name),
+        ([born], in_either_order),
         ([street], full_name),
         ([born, street], first),
+        *(([near_birth, area], first) for near_birth in _birth_keys(born)),
+        ([born, street], first),
         *(([near_birth, first], last) for near_birth in _birth_keys(born)),
         *(([near_birth, last], first) for near_birth in _birth_keys(born)),
     ]
@@ -146,7 +164,13 @@ def _best_matches(records: DataFrame, scored: DataFrame) -> DataFrame:
     return lookup(records.drop("traits"), leading, "profile", "inner", is_another)
 
 
-def _agreement(one: Column, other: Column) -> Column:
+def _agreement(one: Column, traits: Column) -> Column:
+    """How well each field agrees. Names that have changed places are compared crosswise."""
+    other = {field: traits[field] for field in ("born", "street", "area")}
+    is_swapped = (one["first"] == traits["last"]) | (one["last"] == traits["first"])
+    for name, opposite in (("first", "last"), ("last", "first")):
+        other[name] = F.when(is_swapped, traits[opposite]).otherwise(traits[name])
+
     def level(field: str, near: Column) -> Column:
         return (
             F.when(one[field].isNull() | other[field].isNull(), weights.MISSING)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledger_lake.extract import Extract
 from ledger_lake.identity.linkage import link_customers
+from ledger_lake.identity.reviews import accuracy
 from ledger_lake.identity.rules import identity_clusters, similar_customers
 from ledger_lake.sources.catalog import CUSTOMERS
 
@@ -22,3 +23,16 @@ def customer_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer id with its most probable person, and that person's golden record."""
     extract = Extract(spark, data_dir)
     return link_customers(extract.staged(CUSTOMERS), extract.key)
+
+
+def branch_customer_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same linkage across two sources: the customer feed and the forms typed in at branches."""
+    extract = Extract(spark, data_dir)
+    forms = extract.table("branch_customers").drop("form_id")
+    return link_customers(extract.staged(CUSTOMERS).unionByName(forms), extract.key)
+
+
+def linkage_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The precision and recall of that linkage on the manual reviews, which it has not seen."""
+    reviews = Extract(spark, data_dir).table("match_reviews")
+    return accuracy(branch_customer_linkage(spark, data_dir), reviews)

@@ -4,8 +4,10 @@ import random
 import string
 from datetime import date, timedelta
 
+from ledger_lake.extract import TABLES
 from ledger_lake.identity import queries
 from ledger_lake.identity.linkage import link_customers
+from ledger_lake.identity.reviews import accuracy
 from ledger_lake.identity.rules import identity_clusters, similar_customers
 from tests.bank import bag, exactly, march, row
 
@@ -106,3 +108,33 @@ def test_linkage_of_an_extract_joins_whom_the_exact_rules_join(spark, data_root)
     assert linked.count() == len(person) == len(certain)
     assert all(person[customer] == person[other] for customer, other in certain)
     assert len(set(person.values())) > 0.85 * len(person)
+
+
+def test_linkage_sees_through_lost_accents_and_swapped_names(bank, key):
+    strangers = [
+        row(text, date_of_birth=date(1940 + n, 1, 1), first_name=text, last_name=text, address=text)
+        for n, text in enumerate(letter * 6 for letter in string.ascii_lowercase)
+    ]
+    staged = bank.customers(
+        row("1", first_name="Zøéñá", last_name="Brümøñt"),
+        row("2", first_name="Zoena", last_name="Brumont"),
+        row("3", first_name="Brumont", last_name="Zoena"),
+        *strangers,
+    )
+    linked = link_customers(staged, key).where("cluster_size > 1")
+    assert bag(linked, "customer_id", "person_id") == exactly(*((one, "1") for one in "123"))
+
+
+def test_a_linkage_is_held_against_the_latest_decided_review_of_each_pair(bank):
+    linked = bank.frame("customer_id string, person_id string", list(zip("12345", "11145")))
+    reviews = [
+        ("1", "2", False, march(1)),
+        ("2", "1", True, march(2)),
+        ("1", "2", None, march(3)),
+        ("1", "3", False, march(1)),
+        *(("4", other, True, march(1)) for other in ("1", "2", "3", "4", "unknown")),
+        ("4", "5", False, march(1)),
+    ]
+    reviews = bank.frame(TABLES["match_reviews"], [(n, *each) for n, each in enumerate(reviews)])
+    assert bag(accuracy(linked, reviews)) == exactly((6, 1, 1, 3, 0.5, 0.25))
+    assert bag(accuracy(linked, reviews.limit(0))) == exactly((0, 0, 0, 0, None, None))
