@@ -28,6 +28,7 @@ from ledger_lake.sources.replay import following
 from ledger_lake.sources.scratch import temporary_results
 from ledger_lake.sources.tables import DEFAULT_BUCKETS
 from ledger_lake.streaming import alerts, totals, waiting
+from ledger_lake.streaming.runner import DEFAULT_BATCH_BYTES
 
 SECRET_VARIABLE = "LEDGER_LAKE_SECRET"
 NEW_SECRET_VARIABLE = "LEDGER_LAKE_NEW_SECRET"
@@ -108,9 +109,12 @@ def _report(lake: Lake, options: Namespace) -> None:
 
 def _watch(lake: Lake, options: Namespace) -> None:
     """Bring the live totals, positions and alerts up to date with staging."""
-    with following(lake, "watch", ACCOUNTS, TRANSACTIONS) as (accounts, transactions):
+    bounded = following(lake, "totals", ACCOUNTS, TRANSACTIONS, batch_bytes=options.batch_bytes)
+    with bounded as (accounts, transactions):
         totals.keep_daily_totals(lake, transactions, options.run_time)
         totals.keep_account_positions(lake, accounts, transactions, options.run_time)
+    # Waits and bursts depend on the order of loads, so their backlog is not cut.
+    with following(lake, "watch", ACCOUNTS, TRANSACTIONS) as (accounts, transactions):
         waiting.WaitingRoom(lake).run(accounts, transactions)
         alerts.watch_feed_health(lake, transactions)
         alerts.DebitBursts(lake).run(transactions)
@@ -226,7 +230,8 @@ def _parser() -> ArgumentParser:
     add = command("report", _report).add_argument
     add("names", nargs="+", choices=MARTS, metavar="NAME", help="any of: %(choices)s")
 
-    command("watch", _watch)
+    add = command("watch", _watch).add_argument
+    add("--batch-bytes", type=int, default=DEFAULT_BATCH_BYTES, help="of totals and positions")
 
     add = command("inspect", _inspect).add_argument
     add("layer", help="such as staging, cleansed, curated or marts")

@@ -41,9 +41,14 @@ class CsvFiles:
         return parsed.select(*fields, "source_file")
 
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader for which no file is too late. By default, Spark skips those over a week old."""
-    return spark.readStream.option("maxFileAge", "36500d")
+def file_stream(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
+    """A reader for which no file is too late. By default, Spark skips those over a week old.
+
+    With ``batch_bytes``, a backlog is worked off in batches of whole files of about that size, so
+    a failure costs only one of them. Without it, all that has arrived is one batch.
+    """
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader if batch_bytes is None else reader.option("maxBytesPerTrigger", batch_bytes)
 
 
 def cells_of(feed: Feed) -> Column:

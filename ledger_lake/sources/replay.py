@@ -15,13 +15,19 @@ from ledger_lake.sources.landing import file_stream
 from ledger_lake.sources.scratch import new_folder
 
 
-def staged_stream(lake: Lake, feed: Feed) -> DataFrame:
-    """A feed's staging table as a stream, in which each new load appears."""
-    return _parquet_stream(lake.spark, lake.log(feed.staging).path, feed.staged_columns)
+def staged_stream(lake: Lake, feed: Feed, batch_bytes: int | None = None) -> DataFrame:
+    """A feed's staging table as a stream, in which each new load appears.
+
+    ``batch_bytes`` may cut a load in two, so it is only for jobs that take rows in any order.
+    """
+    folder = lake.log(feed.staging).path
+    return _parquet_stream(lake.spark, folder, feed.staged_columns, batch_bytes)
 
 
 @contextmanager
-def following(lake: Lake, job: str, *feeds: Feed) -> Iterator[list[DataFrame]]:
+def following(
+    lake: Lake, job: str, *feeds: Feed, batch_bytes: int | None = None
+) -> Iterator[list[DataFrame]]:
     """The streams of some feeds, without the loads that earlier runs of a job have finished.
 
     A purge, recall or erasure rewrites the files of old loads, which a plain stream would take for
@@ -34,7 +40,7 @@ def following(lake: Lake, job: str, *feeds: Feed) -> Iterator[list[DataFrame]]:
         files.make_folder(spark, markers)
         finished = set(files.children(spark, markers))
         taken_now += [f"{markers}/{name}" for name in {*lake.log(feed.staging).loads()} - finished]
-        streams.append(staged_stream(lake, feed).where(~load.isin(finished)))
+        streams.append(staged_stream(lake, feed, batch_bytes).where(~load.isin(finished)))
     yield streams
     for marker in taken_now:
         files.create_marker(spark, marker)
@@ -61,8 +67,11 @@ def replay(tables: Sequence[DataFrame], stretches: int = 2) -> Iterator[list[Dat
         yield streams
 
 
-def _parquet_stream(spark: SparkSession, folder: str, columns: dict[str, str]) -> DataFrame:
+def _parquet_stream(
+    spark: SparkSession, folder: str, columns: dict[str, str], batch_bytes: int | None = None
+) -> DataFrame:
     if files.literal(folder) != folder:
         raise ValueError(f"a stream would repeat the files under {folder}, a path with wildcards")
     files.make_folder(spark, folder)
-    return file_stream(spark).schema(ddl(columns)).parquet(folder, recursiveFileLookup=True)
+    reader = file_stream(spark, batch_bytes).schema(ddl(columns))
+    return reader.parquet(folder, recursiveFileLookup=True)

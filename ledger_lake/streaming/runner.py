@@ -17,6 +17,7 @@ from ledger_lake.sources.lake import Lake
 from ledger_lake.sources.tables import LoadLog
 
 BATCH_PREFIX = "batch-"
+DEFAULT_BATCH_BYTES = 256 << 30
 
 
 def batch_load(batch_id: int) -> str:

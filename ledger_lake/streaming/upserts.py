@@ -16,14 +16,16 @@ from ledger_lake.sources.catalog import INT_TRANSACTIONS, TRANSACTIONS
 from ledger_lake.sources.lake import Lake
 from ledger_lake.sources.landing import file_stream, read_lines, split_files
 from ledger_lake.sources.scratch import Scratch
-from ledger_lake.streaming.runner import drain
+from ledger_lake.streaming.runner import DEFAULT_BATCH_BYTES, drain
 
 LIVE_TRANSACTIONS = INT_TRANSACTIONS.with_columns(
     version=merge.TRANSACTION_VERSION, deliveries="bigint", last_batch="bigint"
 )
 
 
-def land_files_in_fact(lake: Lake, landing_dir: str, run_time: datetime) -> None:
+def land_files_in_fact(
+    lake: Lake, landing_dir: str, run_time: datetime, batch_bytes: int = DEFAULT_BATCH_BYTES
+) -> None:
     """Merge new transaction files straight into the fact, with keys from the stored dimensions.
 
     The job owns the fact: its first batch starts it anew. Among the rows of an id, the file name
@@ -37,7 +39,7 @@ def land_files_in_fact(lake: Lake, landing_dir: str, run_time: datetime) -> None
             untimed = rows.withColumn("ingestion_timestamp", F.lit(None).cast("timestamp"))
             apply(lake, untimed, stored_account_links(lake), run_time)
 
-    lines = read_lines(file_stream(lake.spark), landing_dir, [TRANSACTIONS])
+    lines = read_lines(file_stream(lake.spark, batch_bytes), landing_dir, [TRANSACTIONS])
     drain(lines, lake, "files_to_fact", merge_batch)
 
 

@@ -117,6 +117,21 @@ def test_a_position_counts_early_transactions_and_restarts_at_a_new_report(lake,
     assert bag(table.read().drop("next_due")) == exactly(("001", 50, SECOND, 1, 30))
 
 
+def test_a_backlog_is_worked_off_whole_in_batches_of_bounded_size(lake, feeds):
+    feeds.stage_accounts(row("001", march(1)))
+    feeds.stage_transactions(row("T1", march(3), transaction_date=str(SECOND), amount=7))
+    feeds.stage_transactions(row("T1"))
+    feeds.stage_transactions(row("T2"))
+    file_by_file = staged_stream(lake, TRANSACTIONS, batch_bytes=1)
+    totals.keep_daily_totals(lake, file_by_file, NOW)
+    totals.keep_account_positions(lake, feeds.accounts, file_by_file, NOW)
+
+    assert Path(lake.progress_path(totals.DAILY_TOTALS.name), "commits", "2").exists()
+    by_day = lake.table(totals.DAILY_TOTALS).read()
+    assert bag(by_day) == exactly((FIRST, 1, 0, 5), (SECOND, 1, 7, 0))
+    assert bag(lake.table(totals.POSITIONS).read(), "current_balance") == exactly(102)
+
+
 def test_a_transaction_dated_ahead_counts_once_its_day_has_come(lake, feeds):
     feeds.stage_accounts(row("001"))
     feeds.stage_transactions(row("T1", transaction_date="2025-11-10", amount=-40))
