@@ -149,7 +149,7 @@ class FactMerge:
 
         ``relinkable`` are cleansed transactions whose null keys the same write fills if it can.
         """
-        days, amend = set(self._changed_days), None
+        days, amend, found = set(self._changed_days), None, None
         if relinkable is not None:
             found, repaired = self._with_days(repair.find_repairs(self._stored, relinkable, links))
             if repaired:
@@ -158,7 +158,7 @@ class FactMerge:
         outgoing, incoming = (self._changes.where(side) for side in ("outgoing", "NOT outgoing"))
         incoming = star.transaction_fact(incoming, links, self._run_time, carry=[VERSION])
         outgoing = outgoing.select(TRANSACTIONS.key, *self._table.spec.partition_by)
-        upsert.replace_rows(self._table, self._stored, outgoing, incoming, days, amend)
+        upsert.replace_rows(self._table, self._stored, outgoing, incoming, days, amend, found)
         return sorted(days)
 
     def _with_days(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:

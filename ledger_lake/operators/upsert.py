@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledger_lake.functions.text import first_that_applies
 from ledger_lake.operators.frames import union_all
-from ledger_lake.operators.lookup import having_keys
+from ledger_lake.operators.lookup import fits_broadcast, having_keys, sift
 from ledger_lake.sources.tables import Table
 
 VERSION = "version"
@@ -68,18 +68,45 @@ def replace_rows(
     incoming: DataFrame,
     partitions: Collection[str],
     amend: Callable[[DataFrame], DataFrame] | None = None,
+    amended: DataFrame | None = None,
 ) -> None:
     """Rewrite some partitions of a table, as read in ``stored``. Others are not even scanned.
 
     ``outgoing`` names rows by key and partition, and ``incoming`` holds whole rows.
-    ``amend`` may alter the rows that stay, in the same write.
+    ``amend`` may alter, in the same write, the rows that stay and whose key is in ``amended``.
     """
     if not partitions:
         return
-    kept = stored.where(table.in_partitions(partitions))
-    kept = kept.join(outgoing, outgoing.columns, "left_anti")
-    kept = amend(kept) if amend else kept
-    table.replace_partitions(kept.unionByName(incoming.select(*kept.columns)), partitions)
+
+    def change(rows: DataFrame) -> DataFrame:
+        kept = rows.join(outgoing, outgoing.columns, "left_anti")
+        kept = amend(kept) if amend else kept
+        return kept.unionByName(incoming.select(*kept.columns))
+
+    keys = outgoing.drop(*table.spec.partition_by)
+    keys = keys.union(amended.select(*keys.columns)) if amend else keys
+    change_rows(table, stored.where(table.in_partitions(partitions)), keys, change, partitions)
+
+
+def change_rows(
+    table: Table,
+    rows: DataFrame,
+    keys: DataFrame,
+    change: Callable[[DataFrame], DataFrame],
+    partitions: Collection[str],
+) -> None:
+    """Replace the ``rows`` of some partitions by what ``change`` makes of them.
+
+    It must leave alone every row that has none of the keys. In a large table, such rows are copied
+    from file to file without a shuffle, and the others get a file of their own in each partition.
+    """
+    if fits_broadcast(rows):
+        table.replace_partitions(change(rows), partitions)
+        return
+    named, others = sift(rows, keys)
+    changed = change(named).select(*table.spec.columns).hint("rebalance", *table.spec.partition_by)
+    copied = others.select(*table.spec.columns)
+    table.replace_partitions(copied.union(changed), partitions, rebalance=False)
 
 
 def classify_changes(
