@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledger_lake.extract import LAST_QUARTER, RUN_TIME, Extract
 from ledger_lake.maintenance import backfill, merge, recall, repair, retention
 from ledger_lake.operators.frames import union_all
+from ledger_lake.operators.lookup import having_keys
 from ledger_lake.operators.upsert import VERSION, classify_changes
 from ledger_lake.plans import cleanse
 from ledger_lake.plans.ingest import import_history
@@ -67,7 +68,7 @@ def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     # Only the rows that a batch names can change, so only these are kept and compared.
     named = union_all(batches).select(F.trim("transaction_id").alias("transaction_id"))
     fact = now.written(FACT_TRANSACTIONS)
-    start = materialize(fact.join(named.distinct(), "transaction_id", "left_semi"))
+    start = materialize(having_keys(fact, named.distinct()))
     for batch in batches:
         merge.merge_fact(now.lake, batch, links, RUN_TIME)
 

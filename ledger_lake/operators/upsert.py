@@ -117,7 +117,12 @@ def classify_changes(
     A row is ``inserted``, ``moved`` (in a ``located_by`` column), ``updated`` or ``unchanged``.
     """
     values = [name for name in after.columns if name != key]
-    paired = after.join(before.select(key, F.struct(*values).alias("previous")), key, "left")
+    earlier = before.select(key, F.struct(*values).alias("previous"))
+    if fits_broadcast(before) or before.schema[key].dataType != after.schema[key].dataType:
+        paired = after.join(earlier, key, "left")
+    else:
+        known, new = sift(after, before.select(key))
+        paired = union_all([known.join(earlier, key, "left"), new])
     previous = F.col("previous")
     change = first_that_applies(
         [

@@ -8,13 +8,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ledger_lake.crosscheck import sql_for
 from ledger_lake.extract import TABLES, Extract
 from ledger_lake.maintenance import merge
 from ledger_lake.operators import lookup
+from ledger_lake.operators.upsert import classify_changes
 from ledger_lake.plans import cleanse, star
 from ledger_lake.sources.catalog import FACT_TRANSACTIONS, FEEDS, TRANSACTIONS
 from ledger_lake.sources.scratch import Scratch, materialize
 from tests.bank import NOW, arrow_table, bag, march, row, staged_table
+from tests.comparison import assert_same_rows, run_sql
 
 ROWS, PARTIES = 20_000, 500
 # The bytes of one hexadecimal key for every transaction. A fact row has four such keys.
@@ -107,3 +110,19 @@ def test_a_merge_shuffles_only_the_rows_that_it_moves_or_relinks(bank, extract,
 
     rebuilt = cleanse.cleanse_transactions(extract.staged(TRANSACTIONS).union(batch), NOW)
     assert bag(fact.read()) == bag(star.transaction_fact(rebuilt, links, NOW))
+
+
+def test_new_rows_are_classified_without_a_shuffle(spark, no_broadcast, measured):
+    after = spark.range(ROWS).withColumn("value", F.sha2(F.col("id").cast("string"), 256))
+    before = after.where("id < 2").withColumn("value", F.when(F.col("id") == 0, F.col("value")))
+    with measured() as figures:
+        changes = classify_changes(before, after, "id").toArrow()["change"].to_pylist()
+    assert Counter(changes) == {"unchanged": 1, "updated": 1, "inserted": ROWS - 2}
+    assert figures["shuffled"] < ONE_KEY_EACH / 10
+
+
+def test_transactions_that_were_delivered_once_are_cleansed_where_they_lie(extract, measured):
+    with measured() as figures:
+        rows = extract.transactions.drop("date_defaulted").toArrow()
+    assert_same_rows(rows, run_sql(sql_for("int_transactions"), extract.data_dir))
+    assert figures["shuffled"] < 20 * ROWS
