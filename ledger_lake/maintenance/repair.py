@@ -1,12 +1,14 @@
 """Filling the null keys of stored fact rows once their account or customer has arrived."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_lake.functions.text import first_that_applies
-from ledger_lake.operators.lookup import fits_broadcast, lookup
+from ledger_lake.operators.lookup import fits_broadcast, lookup, sift
+from ledger_lake.operators.upsert import change_rows
 from ledger_lake.plans import cleanse, star
 from ledger_lake.plans.load import stored_account_links
 from ledger_lake.sources.catalog import FACT_TRANSACTIONS
@@ -24,9 +26,13 @@ def repair_missing_keys(lake: Lake, transactions: DataFrame, run_time: datetime)
     stored = table.read()
     repairs = materialize(find_repairs(stored, transactions, stored_account_links(lake)))
     if days := table.partitions_of(repairs):
-        rows = with_repairs(stored.where(table.in_partitions(days)), repairs, run_time)
-        # After a broadcast join, the rows still lie together as in their files.
-        table.replace_partitions(rows, days, rebalance=not fits_broadcast(repairs))
+        rows = stored.where(table.in_partitions(days))
+        repair = partial(with_repairs, repairs=repairs, run_time=run_time)
+        if fits_broadcast(repairs):
+            # After a broadcast join, the rows still lie together as in their files.
+            table.replace_partitions(repair(rows), days, rebalance=False)
+        else:
+            change_rows(table, rows, repairs.select("transaction_id"), repair, days)
     return repairs
 
 
@@ -41,11 +47,13 @@ def with_repairs(fact: DataFrame, repairs: DataFrame, run_time: datetime) -> Dat
 
 def find_repairs(fact: DataFrame, transactions: DataFrame, links: DataFrame) -> DataFrame:
     """The new keys of those of the transactions whose fact row lacks one that the links have."""
-    unlinked = (
-        fact.where(F.isnull("dim_customer_id"))
-        .select("transaction_id", "transaction_date", F.isnull("dim_account_id").alias("lacked"))
-        .join(transactions.select("transaction_id", "account_id"), "transaction_id")
+    unlinked = fact.where(F.isnull("dim_customer_id")).select(
+        "transaction_id", "transaction_date", F.isnull("dim_account_id").alias("lacked")
     )
+    accounts = transactions.select("transaction_id", "account_id")
+    if not fits_broadcast(accounts):
+        accounts, _ = sift(accounts, unlinked.select("transaction_id"))
+    unlinked = unlinked.join(accounts, "transaction_id")
     found_account, found_customer = F.col("lacked"), F.col("linked_customer").isNotNull()
     repaired = first_that_applies(
         [

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from ledger_lake.crosscheck import sql_for
 from ledger_lake.extract import TABLES, Extract
-from ledger_lake.maintenance import merge
+from ledger_lake.maintenance import merge, repair
 from ledger_lake.operators import lookup
 from ledger_lake.operators.upsert import classify_changes
-from ledger_lake.plans import cleanse, star
+from ledger_lake.plans import cleanse, load, star
+from ledger_lake.sources import catalog
 from ledger_lake.sources.catalog import FACT_TRANSACTIONS, FEEDS, TRANSACTIONS
 from ledger_lake.sources.scratch import Scratch, materialize
 from tests.bank import NOW, arrow_table, bag, march, row, staged_table
@@ -126,3 +127,14 @@ def test_transactions_that_were_delivered_once_are_cleansed_where_they_lie(extra
         rows = extract.transactions.drop("date_defaulted").toArrow()
     assert_same_rows(rows, run_sql(sql_for("int_transactions"), extract.data_dir))
     assert figures["shuffled"] < 20 * ROWS
+
+
+def test_a_repair_shuffles_only_the_rows_that_lack_a_key(bank, extract, fact, measured):
+    late = cleanse.cleanse_accounts(bank.accounts(row(str(PARTIES))), NOW)
+    extract.lake.table(catalog.DIM_ACCOUNTS).append(star.account_dimension(late))
+    transactions = extract.stored_transactions
+    with measured() as figures:
+        repair.repair_missing_keys(extract.lake, transactions, NOW)
+    assert figures["shuffled"] < ONE_KEY_EACH / 2
+    links = load.stored_account_links(extract.lake)
+    assert bag(fact.read()) == bag(star.transaction_fact(transactions, links, NOW))
