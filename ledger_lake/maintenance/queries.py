@@ -113,19 +113,25 @@ def file_recall(spark: SparkSession, data_dir: str) -> DataFrame:
         rebuild_cleansed_layer(lake, RUN_TIME, extract.key, staged=extract.staged)
         write_star(lake, *(lake.table(spec).read() for spec in CLEANSED_TABLES), RUN_TIME)
 
-    def fact_values(name: str) -> DataFrame:
+    def fact_values() -> DataFrame:
         fact = extract.written(FACT_TRANSACTIONS).drop("fact_transaction_id", "dim_date_id")
-        return fact.select("transaction_id", F.struct(*fact.columns[1:]).alias(name))
+        return fact.select("transaction_id", F.struct(*fact.columns[1:]).alias("row"))
+
+    def fact_digests() -> DataFrame:
+        # Every row is compared, by 128 bits that stand for its far wider values.
+        digest = F.unhex(F.sha2(F.col("row").cast("string"), 256).substr(1, 32))
+        return fact_values().select("transaction_id", digest.alias("digest"))
 
     lake.write_all([build_tables, partial(_copy_staging, extract)])
-    start = materialize(fact_values("before"))
+    start = materialize(fact_digests())
     files = union_all(extract.staged(feed).select("source_file") for feed in FEEDS)
     faulty = files.where(F.col("source_file").rlike(RECALLED_FILES)).distinct().collect()
     recall.recall_files(lake, [file.source_file for file in faulty], RUN_TIME, extract.key)
 
-    outcome = F.when(F.isnull("after"), "removed").otherwise("restated").alias("outcome")
-    compared = start.join(fact_values("after"), "transaction_id", "left")
-    return compared.where("NOT before <=> after").select("transaction_id", outcome, "after.*")
+    changed = materialize(start.join(fact_digests(), start.columns, "left_anti").drop("digest"))
+    outcome = F.when(F.isnull("row"), "removed").otherwise("restated").alias("outcome")
+    after = changed.join(having_keys(fact_values(), changed), "transaction_id", "left")
+    return after.select("transaction_id", outcome, "row.*")
 
 
 def staging_retention(spark: SparkSession, data_dir: str) -> DataFrame:

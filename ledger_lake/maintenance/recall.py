@@ -83,13 +83,18 @@ def recall_files(
         _replace_transactions(lake.table(LIVE_TRANSACTIONS), ids, cleansed, scratch)
         return ids
 
+    def withdraw(log: Table, rows: DataFrame, held: list[str]) -> None:
+        # The rows that stay still lie together as in their files.
+        staying = rows.where(log.in_partitions(held) & ~is_recalled)
+        log.replace_partitions(staying, held, rebalance=False)
+
     with Scratch(lake.spark) as scratch:
         *_, ids = lake.write_all([redo_customers, redo_accounts, redo_transactions])
         accounts = affected_accounts(lake, recalled[CUSTOMERS.name], recalled[ACCOUNTS.name])
         _redo_fact(lake, ids, scratch.keep(accounts), run_time, scratch)
     check_star(lake)
     lake.write_all(
-        partial(log.replace_partitions, rows.where(log.in_partitions(held) & ~is_recalled), held)
+        partial(withdraw, log, rows, held)
         for log, rows, held in zip(logs, staged.values(), folders)
         if held
     )

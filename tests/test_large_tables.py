@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from ledger_lake.crosscheck import sql_for
 from ledger_lake.extract import TABLES, Extract
 from ledger_lake.maintenance import merge, repair
+from ledger_lake.maintenance.queries import file_recall
 from ledger_lake.operators import lookup
 from ledger_lake.operators.upsert import classify_changes
 from ledger_lake.plans import cleanse, load, star
 from ledger_lake.sources import catalog
 from ledger_lake.sources.catalog import FACT_TRANSACTIONS, FEEDS, TRANSACTIONS
 from ledger_lake.sources.scratch import Scratch, materialize
-from tests.bank import NOW, arrow_table, bag, march, row, staged_table
+from tests.bank import NOW, arrow_table, bag, exactly, march, row, staged_table
 from tests.comparison import assert_same_rows, run_sql
 
 ROWS, PARTIES = 20_000, 500
@@ -138,3 +139,11 @@ def test_a_repair_shuffles_only_the_rows_that_lack_a_key(bank, extract, fact, me
     assert figures["shuffled"] < ONE_KEY_EACH / 2
     links = load.stored_account_links(extract.lake)
     assert bag(fact.read()) == bag(star.transaction_fact(transactions, links, NOW))
+
+
+def test_a_recall_and_its_report_never_shuffle_the_whole_fact(extract, measured):
+    with measured() as figures:
+        changes = file_recall(extract.spark, extract.data_dir)
+        found = bag(changes, "transaction_id", "outcome", "amount")
+    assert found == exactly(*((f"T{n}", "restated", n % 997 - 400) for n in range(0, ROWS, 100)))
+    assert figures["shuffled"] < 4 * ONE_KEY_EACH
