@@ -15,10 +15,11 @@ from ledger_lake.maintenance.queries import file_recall
 from ledger_lake.operators import lookup
 from ledger_lake.operators.upsert import classify_changes
 from ledger_lake.plans import cleanse, load, star
+from ledger_lake.plans.ingest import import_history
 from ledger_lake.sources import catalog
 from ledger_lake.sources.catalog import FACT_TRANSACTIONS, FEEDS, TRANSACTIONS
 from ledger_lake.sources.scratch import Scratch, materialize
-from tests.bank import NOW, arrow_table, bag, exactly, march, row, staged_table
+from tests.bank import NOW, arrow_table, bag, data_files, exactly, march, row, staged_table
 from tests.comparison import assert_same_rows, run_sql
 
 ROWS, PARTIES = 20_000, 500
@@ -147,3 +148,20 @@ def test_a_recall_and_its_report_never_shuffle_the_whole_fact(extract, measured)
         found = bag(changes, "transaction_id", "outcome", "amount")
     assert found == exactly(*((f"T{n}", "restated", n % 997 - 400) for n in range(0, ROWS, 100)))
     assert figures["shuffled"] < 4 * ONE_KEY_EACH
+
+
+def test_history_that_lies_by_day_is_imported_without_a_shuffle(extract, measured):
+    staged = extract.staged(TRANSACTIONS)
+    with measured() as figures:
+        import_history(extract.lake, TRANSACTIONS, staged)
+    assert bag(extract.lake.staged(TRANSACTIONS)) == bag(staged)
+    assert figures["shuffled"] < 5 * ROWS
+
+
+def test_scattered_and_undated_history_is_still_gathered(bank, extract, lake):
+    undated = bank.transactions(row("T1", transaction_date=None), row(None, transaction_date="?"))
+    staged = extract.staged(TRANSACTIONS).union(undated).repartition(12, "transaction_id")
+    import_history(lake, TRANSACTIONS, staged)
+    assert bag(lake.staged(TRANSACTIONS)) == bag(staged)
+    folders = data_files(lake.log(TRANSACTIONS.staging).path)
+    assert list(map(len, folders.values())) == [1, 1, 1]
