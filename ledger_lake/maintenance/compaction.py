@@ -4,13 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_lake.errors import CheckFailed
-from ledger_lake.operators.frames import fingerprint, shuffle_width
+from ledger_lake.operators.frames import fingerprint, shuffle_width, union_all
 from ledger_lake.operators.lookup import lookup
+from ledger_lake.session import temporary_default
 from ledger_lake.sources.scratch import Scratch
 from ledger_lake.sources.tables import Table
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
+# Small partitions share a task up to this size. Each task has its own scan, so a write takes only
+# so many, which keeps its plan small.
+_BUNDLE_BYTES = 32 << 20
+_BUNDLES_PER_WRITE = 128
+
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
     """Rewrite each partition that has more files than its size calls for, and return these.
@@ -41,22 +47,47 @@ def partition_files(table: Table) -> DataFrame:
 
 
 def _merge_files(table: Table, sized: DataFrame, target_bytes: int) -> list[str]:
-    folder = table.partition()
-    needed = F.ceil(F.col("bytes") / target_bytes).alias("_files")
+    needed = F.ceil(F.col("bytes") / target_bytes)
     fragmented = sized.where(F.col("files") > needed)
-    partitions, size = fragmented.agg(F.collect_list(folder), F.sum("bytes")).first()
-    if not partitions:
+    plan = fragmented.select(table.partition().alias("_folder"), "bytes", needed.alias("_files"))
+    sizes = dict(sorted(plan.drop("_files").collect()))
+    if not sizes:
         return []
-    chosen = folder.isin(partitions)
-    rows = table.read().where(chosen)
-    before = fingerprint(rows)
+    chosen, stored = table.in_partitions(sizes), table.read()
+    before = fingerprint(stored.where(chosen))
 
-    tasks = max(shuffle_width(rows), 4 * size // target_bytes)
-    file_no = F.pmod(F.xxhash64(table.spec.key), "_files")
-    plan = fragmented.select(folder.alias("_folder"), needed)
-    arranged = lookup(rows.withColumn("_folder", folder), plan, "_folder", "inner")
-    table.replace_partitions(arranged.repartition(tasks, "_folder", file_no), (), rebalance=False)
+    if small := {name: size for name, size in sizes.items() if size <= target_bytes}:
+        _copy_into_one_file(table, stored, small)
+    if large := {name: size for name, size in sizes.items() if size > target_bytes}:
+        rows = stored.where(table.in_partitions(large)).withColumn("_folder", table.partition())
+        tasks = max(shuffle_width(rows), 4 * sum(large.values()) // target_bytes)
+        file_no = F.pmod(F.xxhash64(table.spec.key), "_files")
+        planned = lookup(rows, plan.drop("bytes"), "_folder", "inner")
+        dealt = planned.repartition(tasks, "_folder", file_no)
+        table.replace_partitions(dealt, (), rebalance=False)
 
     if fingerprint(table.read().where(chosen)) != before:
         raise CheckFailed(f"compaction has changed the rows of {table.path}")
-    return partitions
+    return list(sizes)
+
+
+def _copy_into_one_file(table: Table, stored: DataFrame, sizes: dict[str, int]) -> None:
+    """Let one task read all files of a partition and write them as one, which needs no shuffle."""
+    cores = table.spark.sparkContext.defaultParallelism
+    share = min(_BUNDLE_BYTES, sum(sizes.values()) / cores)
+    bundles: list[list[str]] = []
+    room = 0.0
+    for name, size in sizes.items():
+        if size > room or not bundles:
+            bundles.append([])
+            room = share
+        bundles[-1].append(name)
+        room -= size
+
+    per_write = max(_BUNDLES_PER_WRITE, cores)
+    # Spark would otherwise run a union of single tasks as one task.
+    with temporary_default(table.spark, "spark.sql.unionOutputPartitioning", "false"):
+        for start in range(0, len(bundles), per_write):
+            chosen = map(table.in_partitions, bundles[start : start + per_write])
+            copies = union_all(stored.where(bundle).coalesce(1) for bundle in chosen)
+            table.replace_partitions(copies, (), rebalance=False)

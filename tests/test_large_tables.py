@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledger_lake.crosscheck import sql_for
 from ledger_lake.extract import TABLES, Extract
 from ledger_lake.maintenance import merge, repair
+from ledger_lake.maintenance.compaction import compact
 from ledger_lake.maintenance.queries import file_recall
 from ledger_lake.operators import lookup
 from ledger_lake.operators.upsert import classify_changes
@@ -165,3 +166,17 @@ def test_scattered_and_undated_history_is_still_gathered(bank, extract, lake):
     assert bag(lake.staged(TRANSACTIONS)) == bag(staged)
     folders = data_files(lake.log(TRANSACTIONS.staging).path)
     assert list(map(len, folders.values())) == [1, 1, 1]
+
+
+def test_compaction_copies_small_days_side_by_side_and_deals_out_large_ones(spark, lake, measured):
+    table = lake.table(catalog.TableSpec("marts", "keys", {"id": "string", "day": "int"}, ("day",)))
+    rows = spark.range(ROWS, numPartitions=4).selectExpr(
+        "sha2(string(id), 256) AS id", "int(least(id % 20, 16)) AS day"
+    )
+    table.overwrite(rows, rebalance=False)
+    with measured() as figures:
+        assert len(compact(table, target_bytes=100_000)) == 17
+    assert bag(table.read()) == bag(rows)
+    assert figures["shuffled"] < ONE_KEY_EACH / 2
+    assert figures["most_rows"] < ROWS * 3 / 4
+    assert Counter(map(len, data_files(table.path).values())) == {1: 16, 2: 1}
