@@ -180,3 +180,25 @@ def test_compaction_copies_small_days_side_by_side_and_deals_out_large_ones(spar
     assert figures["shuffled"] < ONE_KEY_EACH / 2
     assert figures["most_rows"] < ROWS * 3 / 4
     assert Counter(map(len, data_files(table.path).values())) == {1: 16, 2: 1}
+
+
+def test_the_key_check_shuffles_hashes_at_half_their_length(spark, measured):
+    def keys(*names: str):
+        hashes = (F.sha2(F.concat(F.lit(name), "id"), 256).alias(name) for name in names)
+        return spark.range(ROWS, numPartitions=2).select("id", *hashes)
+
+    fact = keys("dim_account_id", "dim_customer_id").selectExpr(
+        "string(id) AS transaction_id",
+        "if(id = 0, upper(dim_account_id), dim_account_id) AS dim_account_id",
+        "dim_customer_id",
+        "string(NULL) AS dim_date_id",
+        "string(NULL) AS dim_transaction_type_id",
+        "decimal(1) AS amount",
+    )
+    parties = (keys(spec.key) for spec in catalog.DIMENSIONS[:2])
+    others = (keys(spec.key).limit(0) for spec in catalog.DIMENSIONS[2:])
+    with measured() as figures:
+        report = load.link_report(star.Star(*parties, *others, fact))
+        found = bag(report, "table_name", "used_rows", "dangling_keys")
+    assert found > exactly(("dim_accounts", ROWS - 1, 1), ("dim_customers", ROWS, 0))
+    assert figures["shuffled"] < 6 * ONE_KEY_EACH
