@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from contextlib import contextmanager
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,7 +16,8 @@ from ledger_lake.maintenance.compaction import compact
 from ledger_lake.maintenance.queries import file_recall
 from ledger_lake.operators import lookup
 from ledger_lake.operators.upsert import classify_changes
-from ledger_lake.plans import cleanse, load, star
+from ledger_lake.plans import cleanse, drills, load, star
+from ledger_lake.plans.daily import run_daily
 from ledger_lake.plans.ingest import import_history
 from ledger_lake.sources import catalog
 from ledger_lake.sources.catalog import FACT_TRANSACTIONS, FEEDS, TRANSACTIONS
@@ -202,3 +204,14 @@ def test_the_key_check_shuffles_hashes_at_half_their_length(spark, measured):
         found = bag(report, "table_name", "used_rows", "dangling_keys")
     assert found > exactly(("dim_accounts", ROWS - 1, 1), ("dim_customers", ROWS, 0))
     assert figures["shuffled"] < 6 * ONE_KEY_EACH
+
+
+def test_a_daily_run_that_is_stopped_and_retried_moves_few_bytes(extract, landing, measured):
+    lake = extract.lake
+    landing.put("transactions_1.csv", "new,1,2025-03-02,Fee,1")
+    failing = drills.stopping_once(lake, [catalog.STAGING, catalog.CLEANSED, catalog.CURATED])
+    with measured() as figures:
+        import_history(lake, TRANSACTIONS, extract.staged(TRANSACTIONS))
+        run_daily(failing, landing.path, NOW, extract.key, retry_delay=timedelta(0))
+    assert lake.table(FACT_TRANSACTIONS).read().count() == ROWS + 1
+    assert figures["shuffled"] + figures["written"] < 3 * ONE_KEY_EACH
