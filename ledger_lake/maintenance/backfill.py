@@ -6,7 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledger_lake.functions.text import trim_to_null
+from ledger_lake.functions.text import surrogate_key, trim_to_null
 from ledger_lake.maintenance.merge import VERSIONED_FACT, start_accounts
 from ledger_lake.operators.lookup import lookup
 from ledger_lake.operators.upsert import VERSION
@@ -41,8 +41,13 @@ def backfill_fact(
     # A merged row may be ahead of the cleansed ones, and its version knows its account.
     account_id = F.when(F.isnull(VERSION), F.col("account_id"))
     account_id = account_id.otherwise(trim_to_null(f"{VERSION}.account_id"))
-    rows = fact.read().where(in_range).join(accounts, "transaction_id", "left")
+    # The hashes make up most of a row, so they are computed anew after the last shuffle.
+    narrow = fact.read().drop(fact.spec.key, "dim_account_id", "dim_customer_id")
+    rows = narrow.where(in_range).join(accounts, "transaction_id", "left")
     with Scratch(lake.spark) as scratch:
         rows = scratch.keep(rows.withColumn("account_id", account_id))
-        linked = star.with_party_keys(lookup(rows, stored_account_links(lake), "account_id"))
-        fact.replace_partitions(linked.withColumn("processed_timestamp", F.lit(run_time)), ())
+        linked = star.by_day(lookup(rows, stored_account_links(lake), "account_id"))
+        keyed = star.with_party_keys(linked).withColumns(
+            {fact.spec.key: surrogate_key("transaction_id"), "processed_timestamp": F.lit(run_time)}
+        )
+        fact.replace_partitions(keyed, (), rebalance=False)

@@ -3,7 +3,7 @@
 import json
 from collections import Counter
 from contextlib import contextmanager
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledger_lake.crosscheck import sql_for
 from ledger_lake.extract import TABLES, Extract
-from ledger_lake.maintenance import merge, repair
+from ledger_lake.maintenance import backfill, merge, repair
 from ledger_lake.maintenance.compaction import compact
 from ledger_lake.maintenance.queries import file_recall
 from ledger_lake.operators import lookup
@@ -20,7 +20,7 @@ from ledger_lake.plans import cleanse, drills, load, star
 from ledger_lake.plans.daily import run_daily
 from ledger_lake.plans.ingest import import_history
 from ledger_lake.sources import catalog
-from ledger_lake.sources.catalog import FACT_TRANSACTIONS, FEEDS, TRANSACTIONS
+from ledger_lake.sources.catalog import ACCOUNTS, FACT_TRANSACTIONS, FEEDS, TRANSACTIONS
 from ledger_lake.sources.scratch import Scratch, materialize
 from tests.bank import NOW, arrow_table, bag, data_files, exactly, march, row, staged_table
 from tests.comparison import assert_same_rows, run_sql
@@ -215,3 +215,12 @@ def test_a_daily_run_that_is_stopped_and_retried_moves_few_bytes(extract, landin
         run_daily(failing, landing.path, NOW, extract.key, retry_delay=timedelta(0))
     assert lake.table(FACT_TRANSACTIONS).read().count() == ROWS + 1
     assert figures["shuffled"] + figures["written"] < 3 * ONE_KEY_EACH
+
+
+def test_a_backfill_shuffles_rows_without_their_hashes(extract, fact, measured):
+    before, transactions = bag(fact.read()), extract.stored_transactions
+    accounts, period = extract.staged(ACCOUNTS), (date(2025, 3, 1), date(2025, 3, 2))
+    with measured() as figures:
+        backfill.backfill_fact(extract.lake, accounts, transactions, ["savings"], *period, NOW)
+    assert bag(fact.read()) == before
+    assert figures["shuffled"] < 3.5 * ONE_KEY_EACH
