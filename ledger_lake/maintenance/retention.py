@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_lake.errors import CheckFailed
-from ledger_lake.operators.dedup import greatest_per_key
 from ledger_lake.operators.frames import fingerprint, union_all
 from ledger_lake.plans import cleanse
 from ledger_lake.sources.catalog import ACCOUNTS, FEEDS, LOAD, Feed
@@ -41,7 +40,7 @@ def _purge(lake: Lake, feed: Feed, is_usable: Column, cut_off: datetime) -> Data
         # Identical copies may lie in different loads, and every scan must choose the same one.
         order = [*cleanse.delivery_order(rows, feed), LOAD]
         records = cleanse.identified(rows.where(is_usable), feed)
-        return greatest_per_key(records, ["record_id"], order).drop("record_id")
+        return cleanse.last_deliveries(records, feed, ["record_id"], order).drop("record_id")
 
     def per_file(rows: DataFrame, *counts: Column) -> DataFrame:
         return rows.groupBy("source_file", table.partition().alias("partition")).agg(*counts)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledger_lake.crosscheck import sql_for
 from ledger_lake.extract import TABLES, Extract
-from ledger_lake.maintenance import backfill, merge, repair
+from ledger_lake.maintenance import backfill, merge, repair, retention
 from ledger_lake.maintenance.compaction import compact
 from ledger_lake.maintenance.queries import file_recall
 from ledger_lake.operators import lookup
@@ -224,3 +224,11 @@ def test_a_backfill_shuffles_rows_without_their_hashes(extract, fact, measured):
         backfill.backfill_fact(extract.lake, accounts, transactions, ["savings"], *period, NOW)
     assert bag(fact.read()) == before
     assert figures["shuffled"] < 3.5 * ONE_KEY_EACH
+
+
+def test_a_purge_ranks_only_the_records_with_several_deliveries(extract, measured):
+    import_history(extract.lake, TRANSACTIONS, extract.staged(TRANSACTIONS))
+    with measured() as figures:
+        report = retention.purge_staging(extract.lake, march(31))
+    assert bag(report, "rows_after", "purged_superseded") == exactly((ROWS - 200, 200), (200, 0))
+    assert figures["shuffled"] < 2 * ONE_KEY_EACH
