@@ -16,7 +16,7 @@ from ledger_lake.maintenance.compaction import compact
 from ledger_lake.maintenance.queries import file_recall
 from ledger_lake.operators import lookup
 from ledger_lake.operators.upsert import classify_changes
-from ledger_lake.plans import cleanse, drills, load, star
+from ledger_lake.plans import cleanse, drills, load, queries, star
 from ledger_lake.plans.daily import run_daily
 from ledger_lake.plans.ingest import import_history
 from ledger_lake.sources import catalog
@@ -232,3 +232,10 @@ def test_a_purge_ranks_only_the_records_with_several_deliveries(extract, measure
         report = retention.purge_staging(extract.lake, march(31))
     assert bag(report, "rows_after", "purged_superseded") == exactly((ROWS - 200, 200), (200, 0))
     assert figures["shuffled"] < 2 * ONE_KEY_EACH
+
+
+def test_a_stored_fact_row_is_smaller_than_one_of_its_keys(extract, measured):
+    with measured() as figures:
+        rows = queries.fact_transactions(extract.spark, extract.data_dir).toArrow()
+    assert_same_rows(rows, run_sql(sql_for("fact_transactions"), extract.data_dir))
+    assert figures["written"] < ONE_KEY_EACH
