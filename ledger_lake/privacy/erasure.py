@@ -12,6 +12,7 @@ from ledger_lake.functions.text import surrogate_key, trim_to_null
 from ledger_lake.maintenance.merge import CUSTOMER_VERSIONS
 from ledger_lake.operators.frames import union_all
 from ledger_lake.operators.lookup import fits_broadcast, lookup
+from ledger_lake.operators.upsert import change_rows
 from ledger_lake.plans.publish import release_folders
 from ledger_lake.plans.quarantine import FAULTY_LINES, customer_of_line
 from ledger_lake.privacy.receipts import RECEIPTS
@@ -50,6 +51,10 @@ class _Holding:
     def erase(self, erased: DataFrame, partitions: Sequence[str]) -> None:
         """Rewrite the given partitions without the erased subjects."""
         rows = self.table.read(partitions)
+        if self.table.spec.name == FACT_TRANSACTIONS.name and not fits_broadcast(erased):
+            rows = rows.withColumn("subject", *self.subjects)
+            change_rows(self.table, rows, erased, partial(self._without, erased=erased), partitions)
+            return
         for subject in self.subjects:
             rows = self._without(rows.withColumn("subject", subject), erased)
         # After a broadcast join, the rows still lie together as in their files.

@@ -43,7 +43,7 @@ def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out the extract's erasure requests on a working lake, and return the receipts."""
     extract = Extract(spark, data_dir)
     lake = extract.lake
-    fact = fact_by_day(extract.transactions, extract.links, RUN_TIME)
+    fact = fact_by_day(extract.joinable_transactions, extract.links, RUN_TIME)
     lake.write_all(
         [
             partial(import_history, lake, CUSTOMERS, extract.staged(CUSTOMERS)),

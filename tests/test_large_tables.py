@@ -19,6 +19,7 @@ from ledger_lake.operators.upsert import classify_changes
 from ledger_lake.plans import cleanse, drills, load, queries, star
 from ledger_lake.plans.daily import run_daily
 from ledger_lake.plans.ingest import import_history
+from ledger_lake.privacy.erasure import erase_customers
 from ledger_lake.sources import catalog
 from ledger_lake.sources.catalog import ACCOUNTS, FACT_TRANSACTIONS, FEEDS, TRANSACTIONS
 from ledger_lake.sources.scratch import Scratch, materialize
@@ -239,3 +240,14 @@ def test_a_stored_fact_row_is_smaller_than_one_of_its_keys(extract, measured):
         rows = queries.fact_transactions(extract.spark, extract.data_dir).toArrow()
     assert_same_rows(rows, run_sql(sql_for("fact_transactions"), extract.data_dir))
     assert figures["written"] < ONE_KEY_EACH
+
+
+def test_an_erasure_shuffles_only_the_facts_of_its_customers(bank, extract, fact, measured):
+    requests = bank.frame("customer_id string, requested_at timestamp", [("7", NOW)])
+    staying = F.nullif("dim_customer_id", F.sha2(F.lit("7"), 256))
+    expected = bag(fact.read().withColumn("dim_customer_id", staying))
+    with measured() as figures:
+        receipts = erase_customers(extract.lake, requests)
+    assert bag(receipts, "facts_unlinked") == exactly(40)
+    assert bag(fact.read()) == expected
+    assert figures["shuffled"] < ONE_KEY_EACH
