@@ -251,3 +251,10 @@ def test_an_erasure_shuffles_only_the_facts_of_its_customers(bank, extract, fact
     assert bag(receipts, "facts_unlinked") == exactly(40)
     assert bag(fact.read()) == expected
     assert figures["shuffled"] < ONE_KEY_EACH
+
+
+def test_cleansing_and_loading_a_star_move_few_bytes(extract, measured):
+    with measured() as figures:
+        rows = queries.create_star_schema(extract.spark, extract.data_dir).toArrow()
+    assert_same_rows(rows, run_sql(sql_for("create_star_schema"), extract.data_dir))
+    assert figures["shuffled"] + figures["written"] < 3.75 * ONE_KEY_EACH
