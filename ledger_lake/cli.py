@@ -20,9 +20,10 @@ from ledger_lake.privacy.erasure import erase_customers
 from ledger_lake.privacy.rotation import rotate_key
 from ledger_lake.quality.headers import header_drift
 from ledger_lake.quality.profile import inspect_table
-from ledger_lake.session import build_session
+from ledger_lake.session import build_session, size_tasks
 from ledger_lake.sources import catalog
 from ledger_lake.sources.catalog import ACCOUNTS, CUSTOMERS, TRANSACTIONS
+from ledger_lake.sources.files import size
 from ledger_lake.sources.lake import Lake
 from ledger_lake.sources.replay import following
 from ledger_lake.sources.scratch import temporary_results
@@ -43,6 +44,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session(f"ledger-lake {options.command}")
     lake = Lake(spark, options.lake.rstrip("/"), buckets=options.buckets)
+    size_tasks(spark, size(spark, f"{lake.root}/{catalog.STAGING}"))
     try:
         with temporary_results(lake.spark):
             options.job(lake, options)

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ledger_lake import session
 from ledger_lake.crosscheck import sql_for
 from ledger_lake.extract import TABLES, Extract
 from ledger_lake.maintenance import backfill, merge, repair, retention
@@ -20,6 +21,7 @@ from ledger_lake.plans import cleanse, drills, load, queries, star
 from ledger_lake.plans.daily import run_daily
 from ledger_lake.plans.ingest import import_history
 from ledger_lake.privacy.erasure import erase_customers
+from ledger_lake.reports.queries import monthly_account_balances
 from ledger_lake.sources import catalog
 from ledger_lake.sources.catalog import ACCOUNTS, FACT_TRANSACTIONS, FEEDS, TRANSACTIONS
 from ledger_lake.sources.scratch import Scratch, materialize
@@ -258,3 +260,30 @@ def test_cleansing_and_loading_a_star_move_few_bytes(extract, measured):
         rows = queries.create_star_schema(extract.spark, extract.data_dir).toArrow()
     assert_same_rows(rows, run_sql(sql_for("create_star_schema"), extract.data_dir))
     assert figures["shuffled"] + figures["written"] < 3.75 * ONE_KEY_EACH
+
+
+@pytest.fixture
+def small_tasks(spark, extract, monkeypatch):
+    """Makes the extract as large as several tasks should be."""
+    monkeypatch.setattr(session, "_TASK_BYTES", 32 << 10, raising=False)
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    yield
+    Extract(spark, f"{extract.data_dir}/nothing")
+
+
+def test_tasks_are_sized_anew_for_each_input_and_own_values_are_kept(spark, setting):
+    setting("spark.sql.files.maxPartitionBytes", "7m")
+    widths = []
+    for input_bytes in (1 << 30, 6 << 30, 0):
+        session.size_tasks(spark, input_bytes)
+        widths.append(spark.conf.get(session.FIRST_SHUFFLE_WIDTH, None))
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "7m"
+    assert widths == ["256", "1536", None]
+
+
+def test_monthly_balances_get_more_tasks_for_more_rows(extract, small_tasks, measured):
+    with measured() as figures:
+        rows = monthly_account_balances(extract.spark, extract.data_dir).toArrow()
+    assert_same_rows(rows, run_sql(sql_for("monthly_account_balances"), extract.data_dir))
+    assert figures["most_rows"] < ROWS / 3
