@@ -63,7 +63,7 @@ def replay(tables: Sequence[DataFrame], stretches: int = 2) -> Iterator[list[Dat
     for number, (start, end) in enumerate(pairwise(cuts)):
         due = ingested.between(F.timestamp_micros(F.lit(start)), F.timestamp_micros(F.lit(end - 1)))
         for table, folder in zip(tables, folders):
-            table.where(due).write.parquet(f"{folder}/{number}")
+            table.where(due).write.options(**files.PARQUET_OPTIONS).parquet(f"{folder}/{number}")
         yield streams
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_lake.maintenance import merge
-from ledger_lake.operators.dedup import sorted_groups
+from ledger_lake.operators.dedup import reduce_repeats, sorted_groups
 from ledger_lake.operators.upsert import VERSION, replace_rows, stored_rows
 from ledger_lake.plans import cleanse
 from ledger_lake.plans.load import stored_account_links
@@ -72,12 +72,14 @@ def prepare_transactions(
             *tallies.columns,
         )
 
+    def tallied(versions: DataFrame) -> DataFrame:
+        tallies = F.max(VERSION).alias(VERSION), F.count("*").alias("deliveries")
+        return sorted_groups(versions, ["record_id"]).agg(*tallies).drop("_hash")
+
     versions = cleanse.identified(batch, TRANSACTIONS).select(
         "record_id", merge.version_of(batch, TRANSACTIONS)
     )
-    arrivals = sorted_groups(versions, ["record_id"]).agg(
-        F.max(VERSION).alias(VERSION), F.count("*").alias("deliveries")
-    )
+    arrivals = reduce_repeats(versions, ["record_id"], tallied, deliveries=F.lit(1).cast("bigint"))
     if batch_id == 0:
         return partial(table.overwrite, cleansed(arrivals))
     stored, arrivals = lake.write_all([table.read, partial(scratch.keep, arrivals)])

@@ -25,6 +25,7 @@ from ledger_lake.reports.queries import monthly_account_balances
 from ledger_lake.sources import catalog
 from ledger_lake.sources.catalog import ACCOUNTS, FACT_TRANSACTIONS, FEEDS, TRANSACTIONS
 from ledger_lake.sources.scratch import Scratch, materialize
+from ledger_lake.streaming.queries import stream_int_transactions
 from tests.bank import NOW, arrow_table, bag, data_files, exactly, march, row, staged_table
 from tests.comparison import assert_same_rows, run_sql
 
@@ -287,3 +288,10 @@ def test_monthly_balances_get_more_tasks_for_more_rows(extract, small_tasks, mea
         rows = monthly_account_balances(extract.spark, extract.data_dir).toArrow()
     assert_same_rows(rows, run_sql(sql_for("monthly_account_balances"), extract.data_dir))
     assert figures["most_rows"] < ROWS / 3
+
+
+def test_a_stream_tallies_only_the_ids_that_repeat_in_a_batch(extract, measured):
+    with measured() as figures:
+        rows = stream_int_transactions(extract.spark, extract.data_dir).toArrow()
+    assert_same_rows(rows, run_sql(sql_for("stream_int_transactions"), extract.data_dir))
+    assert figures["shuffled"] < 1.25 * ONE_KEY_EACH
