@@ -21,7 +21,7 @@ from ledger_lake.plans import cleanse, drills, load, queries, star
 from ledger_lake.plans.daily import run_daily
 from ledger_lake.plans.ingest import import_history
 from ledger_lake.privacy.erasure import erase_customers
-from ledger_lake.reports.queries import monthly_account_balances
+from ledger_lake.reports.queries import monthly_account_balances, overdraft_episodes
 from ledger_lake.sources import catalog
 from ledger_lake.sources.catalog import ACCOUNTS, FACT_TRANSACTIONS, FEEDS, TRANSACTIONS
 from ledger_lake.sources.scratch import Scratch, materialize
@@ -295,3 +295,10 @@ def test_a_stream_tallies_only_the_ids_that_repeat_in_a_batch(extract, measured)
         rows = stream_int_transactions(extract.spark, extract.data_dir).toArrow()
     assert_same_rows(rows, run_sql(sql_for("stream_int_transactions"), extract.data_dir))
     assert figures["shuffled"] < 1.25 * ONE_KEY_EACH
+
+
+def test_overdrafts_get_more_tasks_for_more_rows(extract, small_tasks, measured):
+    with measured() as figures:
+        rows = overdraft_episodes(extract.spark, extract.data_dir).toArrow()
+    assert_same_rows(rows, run_sql(sql_for("overdraft_episodes"), extract.data_dir))
+    assert figures["most_rows"] < ROWS / 3
