@@ -15,6 +15,7 @@ from ledger_lake.extract import TABLES, Extract
 from ledger_lake.maintenance import backfill, merge, repair, retention
 from ledger_lake.maintenance.compaction import compact
 from ledger_lake.maintenance.queries import file_recall
+from ledger_lake.monitoring.queries import recurring_payments
 from ledger_lake.operators import lookup
 from ledger_lake.operators.upsert import classify_changes
 from ledger_lake.plans import cleanse, drills, load, queries, star
@@ -302,3 +303,9 @@ def test_overdrafts_get_more_tasks_for_more_rows(extract, small_tasks, measured)
         rows = overdraft_episodes(extract.spark, extract.data_dir).toArrow()
     assert_same_rows(rows, run_sql(sql_for("overdraft_episodes"), extract.data_dir))
     assert figures["most_rows"] < ROWS / 3
+
+
+def test_standing_payments_get_more_tasks_for_more_rows(extract, small_tasks, measured):
+    with measured() as figures:
+        assert not bag(recurring_payments(extract.spark, extract.data_dir))
+    assert 0 < figures["most_rows"] < ROWS / 3
