@@ -18,7 +18,7 @@ from ledger_lake.maintenance.queries import file_recall
 from ledger_lake.monitoring.queries import recurring_payments
 from ledger_lake.operators import lookup
 from ledger_lake.operators.upsert import classify_changes
-from ledger_lake.plans import cleanse, drills, load, queries, star
+from ledger_lake.plans import cleanse, drills, load, queries, star, transform
 from ledger_lake.plans.daily import run_daily
 from ledger_lake.plans.ingest import import_history
 from ledger_lake.privacy.erasure import erase_customers
@@ -309,3 +309,22 @@ def test_standing_payments_get_more_tasks_for_more_rows(extract, small_tasks, me
     with measured() as figures:
         assert not bag(recurring_payments(extract.spark, extract.data_dir))
     assert 0 < figures["most_rows"] < ROWS / 3
+
+
+def test_cleansed_transactions_that_lie_by_day_are_written_without_a_shuffle(extract, measured):
+    with measured() as figures:
+        rows = queries.int_transactions(extract.spark, extract.data_dir).toArrow()
+    assert_same_rows(rows, run_sql(sql_for("int_transactions"), extract.data_dir))
+    assert figures["shuffled"] < 22 * ROWS
+
+
+def test_scattered_and_undated_transactions_are_gathered_when_cleansed(bank, extract, lake):
+    undated = bank.transactions(
+        row("T1", march(20), transaction_date=None), row("new", transaction_date="?"), row(None)
+    )
+    staged = extract.staged(TRANSACTIONS).union(undated).repartition(12, "amount")
+    transform.rebuild_transactions(lake, staged, NOW)
+    table = lake.table(catalog.INT_TRANSACTIONS)
+    assert bag(table.read()) == bag(cleanse.cleanse_transactions(staged, NOW))
+    # Of the two undated rows, one stays where it is and one moves to meet its rival.
+    assert sorted(map(len, data_files(table.path).values())) == [1, 1, 2]
