@@ -328,3 +328,29 @@ def test_scattered_and_undated_transactions_are_gathered_when_cleansed(bank, ext
     assert bag(table.read()) == bag(cleanse.cleanse_transactions(staged, NOW))
     # Of the two undated rows, one stays where it is and one moves to meet its rival.
     assert sorted(map(len, data_files(table.path).values())) == [1, 1, 2]
+
+
+def test_one_shuffle_links_the_fact_and_gathers_its_days(extract, measured):
+    transactions, links = extract.stored_transactions, materialize(extract.links)
+    with measured() as figures:
+        load.write_fact(extract.lake, transactions, links, NOW)
+    written = extract.lake.table(FACT_TRANSACTIONS).read()
+    assert bag(written) == bag(star.transaction_fact(transactions, links, NOW))
+    assert figures["shuffled"] < 40 * ROWS
+
+
+@pytest.mark.parametrize(("rows_per_tile", "tasks_per_day"), [(500, 3), (20, 1)])
+def test_a_gathered_lookup_spreads_a_hot_key_but_makes_few_files(
+    spark, no_broadcast, monkeypatch, rows_per_tile, tasks_per_day
+):
+    monkeypatch.setattr(lookup, "_ROWS_PER_TILE", rows_per_tile)
+    rows = spark.range(6000).selectExpr(
+        "id", "if(id % 7 < 4, 7, nullif(id % 701, 5)) AS account", "nullif(id % 10, 0) AS day"
+    )
+    table = spark.range(600).selectExpr("nullif(id, 9) AS account", "-id AS owner")
+    joined = lookup.lookup_gathered(rows, table, "account", "day")
+    joined = materialize(joined.withColumn("task", F.spark_partition_id()))
+    columns = ("id", "account", "day", "owner")
+    assert bag(joined, *columns) == bag(rows.join(table, "account", "left"), *columns)
+    for part in (joined, joined.where("account = 7")):
+        assert set(Counter(day for day, _ in bag(part, "day", "task")).values()) == {tasks_per_day}
