@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledger_lake import session
 from ledger_lake.crosscheck import sql_for
+from ledger_lake.errors import CheckFailed
 from ledger_lake.extract import TABLES, Extract
 from ledger_lake.maintenance import backfill, merge, repair, retention
 from ledger_lake.maintenance.compaction import compact
@@ -354,3 +355,39 @@ def test_a_gathered_lookup_spreads_a_hot_key_but_makes_few_files(
     assert bag(joined, *columns) == bag(rows.join(table, "account", "left"), *columns)
     for part in (joined, joined.where("account = 7")):
         assert set(Counter(day for day, _ in bag(part, "day", "task")).values()) == {tasks_per_day}
+
+
+@pytest.fixture
+def wide_star(spark, lake, no_broadcast) -> star.Star:
+    """A written star in which each transaction has an account and a customer of its own."""
+    numbers = spark.range(ROWS, numPartitions=2)
+    values = {
+        "transaction_id": F.concat(F.lit("T"), "id"),
+        "dim_account_id": F.sha2(F.concat(F.lit("A"), "id"), 256),
+        "dim_customer_id": F.when(F.col("id") > 0, F.sha2(F.concat(F.lit("C"), "id"), 256)),
+        "dim_date_id": F.lit("20250301"),
+        "dim_transaction_type_id": F.sha2(F.lit("fee"), 256),
+        "amount": F.col("id"),
+    }
+    for spec in catalog.STAR_TABLES:
+        is_short = spec in (catalog.DIM_DATE, catalog.DIM_TRANSACTION_TYPE)
+        filled = {name: values.get(name, F.lit(None)).cast(to) for name, to in spec.columns.items()}
+        lake.table(spec).overwrite((numbers.limit(1) if is_short else numbers).withColumns(filled))
+    return star.Star.read(lake)
+
+
+def test_a_sound_star_is_checked_without_shuffling_its_keys(lake, wide_star, measured):
+    with measured() as figures:
+        report = load.check_star(lake)
+    assert bag(report) == bag(load.link_report(wide_star), *report.columns)
+    assert figures["shuffled"] < 2.25 * ONE_KEY_EACH
+
+
+def test_a_dangling_key_with_the_fingerprint_of_a_member_is_found(lake, wide_star, monkeypatch):
+    monkeypatch.setattr(load, "_fingerprint", F.lower)
+    stray = wide_star.fact_transactions.limit(1).withColumns(
+        {"transaction_id": F.lit("new"), "dim_account_id": F.upper("dim_account_id")}
+    )
+    lake.table(FACT_TRANSACTIONS).append(materialize(stray))
+    with pytest.raises(CheckFailed, match="'dim_accounts', 'repeated_keys': 0, 'dangling_keys': 1"):
+        load.check_star(lake)
