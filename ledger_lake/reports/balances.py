@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledger_lake.functions.dates import month_start, month_starts
 from ledger_lake.functions.money import add, money_in, negate, ratio, subtract
 from ledger_lake.operators.frames import union_all
-from ledger_lake.operators.lookup import lookup
+from ledger_lake.operators.lookup import lookup, sift
 from ledger_lake.operators.running import percentile_position, running_totals
 
 PERCENTILES = (10, 50, 90, 99)
@@ -67,13 +67,15 @@ def overdrafts(
     Runs are cut off at the ends of the period. ``is_open`` marks those that reach its last day.
     """
     deposit_accounts = accounts.where(F.col("account_type").isin(*DEPOSIT_TYPES))
-    stretches = _balance_stretches(transactions, deposit_accounts, first_day, last_day)
-    # Within one run, the calendar and the count of overdrawn days advance in step.
-    timeline = Window.partitionBy("account_id").orderBy("day")
+    concerned, _ = sift(transactions, deposit_accounts.select("account_id"))
+    stretches = _balance_stretches(concerned, deposit_accounts, first_day, last_day)
+    # Within one run, the calendar goes back as the count of overdrawn days goes up. The stretches
+    # are in this order already, so they are not sorted again.
+    backwards = Window.partitionBy("account_id").orderBy(F.desc("day"))
     end = F.date_add("day", F.col("days") - 1)
     return (
         stretches.where(F.col("balance") < 0)
-        .withColumn("run", F.unix_date(end) - F.sum("days").over(timeline))
+        .withColumn("run", F.unix_date("day") + F.sum("days").over(backwards))
         .groupBy("account_id", "run")
         .agg(
             F.min("day").alias("first_date"),

@@ -23,6 +23,7 @@ from ledger_lake.plans import cleanse, drills, load, queries, star, transform
 from ledger_lake.plans.daily import run_daily
 from ledger_lake.plans.ingest import import_history
 from ledger_lake.privacy.erasure import erase_customers
+from ledger_lake.reports.balances import overdrafts
 from ledger_lake.reports.queries import monthly_account_balances, overdraft_episodes
 from ledger_lake.sources import catalog
 from ledger_lake.sources.catalog import ACCOUNTS, FACT_TRANSACTIONS, FEEDS, TRANSACTIONS
@@ -391,3 +392,22 @@ def test_a_dangling_key_with_the_fingerprint_of_a_member_is_found(lake, wide_sta
     lake.table(FACT_TRANSACTIONS).append(materialize(stray))
     with pytest.raises(CheckFailed, match="'dim_accounts', 'repeated_keys': 0, 'dangling_keys': 1"):
         load.check_star(lake)
+
+
+def test_overdrafts_neither_group_nor_sort_the_rows_of_other_accounts(spark, measured):
+    accounts = spark.range(PARTIES).selectExpr(
+        "string(id) AS account_id",
+        "if(id = 0, 'checking', 'loan') AS account_type",
+        "date'2025-03-01' AS opening_date",
+        "cast(-1 AS decimal(38,22)) AS balance",
+    )
+    transactions = spark.range(ROWS).selectExpr(
+        f"string(id % {PARTIES}) AS account_id",
+        f"date_add(date'2025-03-01', int(id / {PARTIES})) AS transaction_date",
+        "cast(1 AS decimal(38,22)) AS amount",
+    )
+    period = date(2025, 3, 1), date(2025, 4, 30)
+    with measured() as figures:
+        episodes = bag(overdrafts(transactions, accounts, *period))
+    assert episodes == exactly(("0", *period, 61, -ROWS // PARTIES, True))
+    assert figures["shuffled"] < ROWS
