@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_lake.functions.money import magnitude, money_in, money_out, subtract, times
+from ledger_lake.operators.dedup import sift_repeats
 from ledger_lake.operators.frames import union_all
+from ledger_lake.operators.lookup import fits_broadcast
 from ledger_lake.operators.medians import ROWS_PER_TASK, AddMedian, split_by_group_size
 
 VELOCITY_DAYS = (1, 7, 30)
@@ -125,11 +127,14 @@ def standing_payments(
 ) -> DataFrame:
     """Debits with the same account, description and amount that mostly come a month apart."""
     series = ["account_id", "description", "amount"]
+    dated_debit = (F.col("amount") < 0) & ~F.col("date_defaulted")
+    debits = transactions.where(dated_debit).dropna(subset=series)
+    if not fits_broadcast(debits):
+        # Collecting days sorts whole rows, and most debits are in too short a series to need that.
+        debits, _ = sift_repeats(debits, series, fewest_days)
     # The calendar bounds the set of days, however many payments a series has.
     schedules = (
-        transactions.where((F.col("amount") < 0) & ~F.col("date_defaulted"))
-        .dropna(subset=series)
-        .groupBy(*series)
+        debits.groupBy(*series)
         .agg(F.sort_array(F.collect_set("transaction_date")).alias("days"))
         .where(F.size("days") >= fewest_days)
     )

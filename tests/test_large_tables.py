@@ -16,6 +16,7 @@ from ledger_lake.extract import TABLES, Extract
 from ledger_lake.maintenance import backfill, merge, repair, retention
 from ledger_lake.maintenance.compaction import compact
 from ledger_lake.maintenance.queries import file_recall
+from ledger_lake.monitoring.patterns import standing_payments
 from ledger_lake.monitoring.queries import recurring_payments
 from ledger_lake.operators import lookup
 from ledger_lake.operators.upsert import classify_changes
@@ -411,3 +412,17 @@ def test_overdrafts_neither_group_nor_sort_the_rows_of_other_accounts(spark, mea
         episodes = bag(overdrafts(transactions, accounts, *period))
     assert episodes == exactly(("0", *period, 61, -ROWS // PARTIES, True))
     assert figures["shuffled"] < ROWS
+
+
+def test_standing_payments_sort_only_the_debits_of_a_long_series(spark, no_broadcast, measured):
+    debits = spark.range(ROWS).selectExpr(
+        "'1' AS account_id",
+        "if(id < 3, 'Rent', sha2(string(id div 2), 256)) AS description",
+        "cast(-5 AS decimal(38,22)) AS amount",
+        "add_months(date'2025-01-01', int(id % 12)) AS transaction_date",
+        "false AS date_defaulted",
+    )
+    with measured() as figures:
+        found = bag(standing_payments(debits))
+    assert found == exactly(("1", "Rent", -5, 3, 2, date(2025, 1, 1), date(2025, 3, 1)))
+    assert figures["shuffled"] < ONE_KEY_EACH / 4
